@@ -1,0 +1,16 @@
+"""Keeping all cores busy when an input is stored in only a few pieces."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Deal rows out over the cores ahead of costly row-by-row work, if their scan cannot.
+
+    ``scan`` is the plain file scan that most of the rows come from, by default ``rows`` itself.
+    An input with at least as many splits as there are cores is left alone and is not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    splits = (rows if scan is None else scan).rdd.getNumPartitions()
+    return rows.repartition(cores) if splits < cores else rows

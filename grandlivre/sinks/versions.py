@@ -1,0 +1,100 @@
+"""Output folders in which a rerun replaces the earlier result without deleting it.
+
+Each write goes to a new numbered subfolder and counts only once an empty marker file for it exists
+in ``_commits``. Creating one file is atomic on every file system, object stores included, so
+readers never see half a write and a failed rerun leaves the last good result in force. A folder
+has one writer at a time.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from urllib.parse import quote, unquote
+
+from pyspark.sql import DataFrame, SparkSession
+
+FULL = "full"
+CHANGE = "change"
+
+
+@dataclass(frozen=True, order=True)
+class Version:
+    """One write: the ``FULL`` contents or a ``CHANGE`` to them, with the writer's ``tag``."""
+
+    number: int
+    kind: str
+    tag: str
+    path: str
+
+
+class VersionedFolder:
+    """An output folder on any file system that Spark can write to."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path.rstrip("/")
+        self._as_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._files = self._as_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def history(self) -> list[Version]:
+        """All committed versions, oldest first."""
+        markers = (name.split("-", 2) for name in self.names_in(f"{self.path}/_commits"))
+        return sorted(self._version(int(n), kind, unquote(tag)) for n, kind, tag in markers)
+
+    def in_force(self) -> list[Version]:
+        """The last full version, if any, and the changes after it."""
+        history = self.history()
+        start = max((version.number for version in history if version.kind == FULL), default=0)
+        return [version for version in history if version.number >= start]
+
+    def latest_path(self) -> str:
+        """Where the files of the last committed version lie."""
+        history = self.history()
+        if not history:
+            raise FileNotFoundError(f"Nothing has been published in {self.path}")
+        return history[-1].path
+
+    def obsolete_paths(self) -> list[str]:
+        """Superseded and abandoned subfolders, for the storage's retention policy to remove."""
+        in_force = {version.number for version in self.in_force()}
+        older = [number for number in self._numbers_used() if number < max(in_force, default=0)]
+        return [self._version(number).path for number in sorted(set(older) - in_force)]
+
+    def has(self, tag: str) -> bool:
+        """Whether a version with this tag was ever committed."""
+        return any(version.tag == tag for version in self.history())
+
+    @contextmanager
+    def new_version(self, kind: str = FULL, tag: str = "") -> Iterator[Version]:
+        """Name an unused subfolder to write to, and commit it if the block ends without error."""
+        version = self._version(max(self._numbers_used(), default=0) + 1, kind, tag)
+        yield version
+        marker = f"{self.path}/_commits/{version.number:06d}-{kind}-{quote(tag, safe='')}"
+        self._files.create(self._as_path(marker), False).close()
+
+    def names_in(self, folder: str) -> list[str]:
+        """The names in a folder of the same file system; none if it does not exist."""
+        path = self._as_path(folder)
+        entries = self._files.listStatus(path) if self._files.exists(path) else []
+        return [entry.getPath().getName() for entry in entries]
+
+    def _numbers_used(self) -> list[int]:
+        return [int(name[1:]) for name in self.names_in(self.path) if re.fullmatch(r"v\d+", name)]
+
+    def _version(self, number: int, kind: str = FULL, tag: str = "") -> Version:
+        return Version(number, kind, tag, f"{self.path}/v{number:06d}")
+
+
+def publish_table(rows: DataFrame, path: str) -> DataFrame:
+    """Replace the Parquet table at ``path`` by ``rows``, and return them as read back."""
+    spark = rows.sparkSession
+    with VersionedFolder(spark, path).new_version() as version:
+        rows.write.parquet(version.path)
+    return spark.read.schema(rows.schema).parquet(version.path)
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The table that ``publish_table`` last wrote at ``path``."""
+    return spark.read.parquet(VersionedFolder(spark, path).latest_path())
