@@ -15,6 +15,7 @@ import re
 import sys
 from collections import defaultdict
 from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -31,9 +32,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 KINDS = ("literal", "regex", "mark", "masked", "masked_regex")
 MAX_NESTED_RULES = 40
 
-# Makes the JVM read a pattern as Python does: '.' stops only at a line feed, classes are Unicode.
-JVM_REGEX_FLAGS = "(?dU)"
-
 
 class Rule(NamedTuple):
     """One rewrite rule; ``seq`` is its place in the order of application."""
@@ -60,6 +58,11 @@ class Rule(NamedTuple):
             return ""
         return max(re.split(r"[.+()]", self.pattern), key=len)
 
+    @property
+    def jvm_regex(self) -> str:
+        """The pattern for Spark's own regex functions, with '.' stopping only at a line feed."""
+        return f"(?dU){self.pattern}" if self.is_regex else re.escape(self.pattern)
+
     def matches(self, text: str) -> bool:
         return bool(re.search(self.pattern, text)) if self.is_regex else self.pattern in text
 
@@ -78,7 +81,7 @@ def rewrite(text: Column, rules: Sequence[Rule]) -> Column:
             text = F.replace(text, F.lit(rule.pattern), F.lit(rule.replacement))
         elif rule.kind == "regex":
             plain = re.sub(r"[\\$]", r"\\\g<0>", rule.replacement)
-            text = F.regexp_replace(text, JVM_REGEX_FLAGS + rule.pattern, plain)
+            text = F.regexp_replace(text, rule.jvm_regex, plain)
     return text
 
 
@@ -88,6 +91,12 @@ def rewrite_steps(text: Column, rules: Sequence[Rule]) -> Column:
     return _per_distinct_text(_RuleIndex(rules).steps, pa.list_(step))(text)
 
 
+def rewrite_passes(text: Column, rules: Sequence[Rule], max_passes: int) -> Column:
+    """An array with the result of each pass over the last result, for as long as it changes."""
+    passes = partial(_RuleIndex(rules).passes, max_passes=max_passes)
+    return _per_distinct_text(passes, pa.list_(pa.string()))(text)
+
+
 def matching_rules(text: Column, rules: Sequence[Rule]) -> Column:
     """An array with the ``seq`` of each rule whose pattern matches the untouched text."""
     return _per_distinct_text(_RuleIndex(rules).matching, pa.list_(pa.int64()))(text)
@@ -148,3 +157,10 @@ class _RuleIndex:
     def rewritten(self, text: str) -> str:
         steps = self.steps(text)
         return steps[-1][1] if steps else text
+
+    def passes(self, text: str, max_passes: int) -> list[str]:
+        results = []
+        while len(results) < max_passes and (result := self.rewritten(text)) != text:
+            results.append(result)
+            text = result
+        return results

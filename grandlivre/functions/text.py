@@ -95,6 +95,16 @@ def words(text: Column) -> Column:
     return F.transform(runs, lambda run: F.upper(run))
 
 
+def phrases(word_list: Column, max_words: int) -> Column:
+    """The distinct runs of one to ``max_words`` consecutive words, joined by single spaces."""
+
+    def of_size(size: int) -> Column:
+        runs = F.transform(word_list, lambda _, place: F.slice(word_list, place + 1, size))
+        return F.transform(runs, lambda run: F.array_join(run, " "))
+
+    return F.array_distinct(F.concat(*[of_size(size) for size in range(1, max_words + 1)]))
+
+
 def character_grams(text: Column, size: int) -> Column:
     """All substrings of ``size`` code points, from left to right."""
     return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{size}}}))."), 1)

@@ -7,7 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grandlivre.workspace import materialize
+
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+TILE_ROWS = 1000
 
 
 def keyed_join(
@@ -24,6 +27,40 @@ def keyed_join(
     return rows.join(table.withColumnsRenamed(names), same_keys, how).drop(*names.values())
 
 
+def tiled_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS
+) -> DataFrame:
+    """A many-to-many inner join that shares the pairs of a crowded key among many tasks.
+
+    The pairs of such a key form a grid, which is cut into tiles of about ``tile_rows`` squared.
+    Every pair falls in exactly one tile. Both sides are read twice, first to count their keys.
+    """
+    sides = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
+    grids = (
+        sides.groupBy(*keys)
+        .agg(
+            F.ceil(F.count_if("_left") / tile_rows).alias("_down"),
+            F.ceil(F.count_if(~F.col("_left")) / tile_rows).alias("_across"),
+        )
+        .where(F.col("_down") * F.col("_across") > 1)
+    )
+    # Spark underestimates exploded inputs, so the hint keeps it from broadcasting one.
+    if grids.isEmpty():
+        return left.hint("merge").join(right, list(keys))
+    grids = materialize(grids)
+
+    def tiled(rows: DataFrame, picked: str, repeated: str) -> DataFrame:
+        return (
+            keyed_join(rows, grids, keys)
+            .fillna(1, [picked, repeated])
+            .withColumn(picked, F.pmod(F.xxhash64(*rows.columns), F.col(picked)))
+            .withColumn(repeated, F.explode(F.sequence(F.lit(0), F.col(repeated) - 1)))
+        )
+
+    lefts, rights = tiled(left, "_down", "_across"), tiled(right, "_across", "_down")
+    return lefts.hint("merge").join(rights, [*keys, "_down", "_across"]).drop("_down", "_across")
+
+
 def fits_in_broadcast(table: DataFrame) -> bool:
     """Measure a table and tell whether every executor can hold a copy of it."""
     size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]

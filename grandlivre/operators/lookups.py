@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grandlivre.operators.joins import keyed_join
@@ -67,10 +67,15 @@ def account_columns(
     )
 
 
+def vendor_number(name: Column) -> Column:
+    """A vendor's auxiliary number, which the audit file makes from its name; null without one."""
+    return F.concat(F.lit(VENDOR_PREFIX), name)
+
+
 def vendor_columns(rows: DataFrame, vendors: DataFrame) -> DataFrame:
     """Set ``CompAuxLib`` to the name of the offsetting vendor and make ``CompAuxNum`` from it."""
     named = lookup_map(rows, "offset_acct", vendors, "CompAuxLib")
-    return named.withColumn("CompAuxNum", F.concat(F.lit(VENDOR_PREFIX), "CompAuxLib"))
+    return named.withColumn("CompAuxNum", vendor_number(F.col("CompAuxLib")))
 
 
 def journal_label(rows: DataFrame, headers: DataFrame, codes: DataFrame) -> DataFrame:

@@ -9,8 +9,8 @@ from grandlivre import schemas
 from grandlivre.functions.text import sanitize
 from grandlivre.operators import entries, labels, layout
 from grandlivre.operators.balance import balance_totals, warn_if_unbalanced
+from grandlivre.operators.evaluation import spread
 from grandlivre.operators.ordering import global_ranks
-from grandlivre.operators.parallelism import spread
 from grandlivre.plans.audit.job import DEFAULT_YEAR
 from grandlivre.sinks.versions import publish_table
 from grandlivre.sources.books import Books

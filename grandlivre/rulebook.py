@@ -11,6 +11,7 @@ from enum import IntEnum
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from grandlivre import vocabulary
 from grandlivre.functions.rewrite import KINDS, Rule
 from grandlivre.schemas import LABELS
 
@@ -48,6 +49,18 @@ class RuleBook:
             lists[row.target, Phase(row.phase)].append(rule)
         return cls({key: sorted(rules) for key, rules in lists.items()})
 
+    @classmethod
+    def builtin(cls) -> RuleBook:
+        """The general accounting vocabulary, for a company that has no rule table yet."""
+        main = []
+        for dictionary in vocabulary.DICTIONARIES:
+            main += [("mark", "", ""), *(("masked", *entry) for entry in dictionary)]
+        main += [("regex" if "." in old else "literal", old, new) for old, new in vocabulary.TERMS]
+        polish = [("literal", *entry) for entry in vocabulary.UPPER_CASE_TERMS]
+        rules = [Rule(seq, *entry) for seq, entry in enumerate(main + polish, start=1)]
+        lists = {(target, Phase.MAIN): rules[: len(main)] for target in LABELS}
+        return cls({**lists, ("EcritureLib", Phase.POLISH): rules[len(main) :]})
+
 
 def _checked_rule(row: Row) -> Rule:
     rule = Rule(row.seq, row.kind, row.pattern or "", row.replacement or "")

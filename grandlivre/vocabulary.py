@@ -1,0 +1,192 @@
+"""General English accounting terms and their French wording, in their order of application.
+
+Case and outer spaces matter, and a dot in a term stands for any character. Wording that belongs to
+one company, such as its suppliers, periods and invoice codes, goes in that company's rule table.
+"""
+
+# Whole expressions. The entries of one dictionary do not act on one another's results.
+DICTIONARIES = (
+    (
+        ("Valuation on", "Évaluation sur"),
+        ("Reverse Posting", "Contre-Passation d'Ecriture - Conversion de devise sur"),
+        ("Translation Using", "Conversion de devise sur"),
+    ),
+    (
+        ("Reclass from", "Reclassification de"),
+        ("reclass from", "Reclassification de"),
+        ("TAX FEES", "FRAIS D'IMPÔT"),
+        ("SOCIAL SECURITY: URSSAF", "SÉCURITÉ SOCIALE: URSSAF"),
+        ("MARCH", "MARS"),
+        ("MAY", "MAI"),
+        ("APRIL", "AVRIL"),
+        ("AUDIT FEES", "FRAIS D'AUDIT"),
+        ("Exhibit Expenses", "Frais d'exposition"),
+        ("Hotel Tax", "Taxe hôtelière"),
+        ("Company Events", "Événements d'entreprise"),
+        ("Public Transport", "Transport public"),
+        ("Agency Booking Fees", "Frais de Réservation d'Agence"),
+        ("Airfare", "Billet d'avion"),
+        ("Office Supplies", "Fournitures de bureau"),
+        ("Tolls", "Péages"),
+        ("PAYROLL INCOME TAXES", "IMPÔTS SUR LE REVENU DE LA PAIE"),
+        ("TRAINING TAX TRUE UP", "TAXE DE FORMATION"),
+        ("Computer Supplies", "Fournitures informatiques"),
+        ("HOLIDAY BONUS ACCRUAL ", "ACCUMULATION DE BONUS DE VACANCES"),
+        ("TRAVEL COST", "FRAIS DE VOYAGE"),
+        ("HOUSING TAX", "TAXE SUR LE LOGEMENT"),
+        ("IC SETTLEMENT", "Règlement Interentreprises"),
+        ("VACATION TAKEN", "VACANCES PRISES"),
+    ),
+)
+
+# Words and phrases. Each sees the result of those before it.
+TERMS = (
+    ("COST-PLUS", "Revient Majoré"),
+    ("MEDICAL INSURANCE", "ASSURANCE MÉDICALE"),
+    ("UNASSIGNED", "NON ATTRIBUÉ"),
+    ("Payout", "Paiement"),
+    ("FRINGE COST", "COÛT MARGINAL"),
+    ("PROJECT INITIATION", "LANCEMENT DU PROJET"),
+    ("ACCRUAL", "ACCUMULATION"),
+    ("CREDITCARD", "CARTE DE CRÉDIT"),
+    ("ACCR ", "ACCUM "),
+    ("VAT ", "TVA "),
+    ("SOCIAL SECURITY ", "SÉCURITÉ SOCIALE"),
+    ("SEPTEMBER", "SEPT"),
+    ("BASE RENT", "Location Base"),
+    ("Rent ", "Location "),
+    ("RENT ", "Location "),
+    ("CLEARING", "compensation "),
+    ("clearing", "compensation "),
+    ("BILLING CHARGES", "FRAIS DE FACTURATION "),
+    ("UNPAID", "NON PAYÉ"),
+    ("PROPERTY TAX", "IMPÔT FONCIER "),
+    ("Trans. Using", "Conversion sur"),
+    ("SALARIES", "Salaires"),
+    ("Refund", "Remboursement"),
+    ("REFUND", "Remboursement"),
+    ("no invoice", "pas de facture"),
+    ("SETTLEMENT", "RÈGLEMENT "),
+    ("PURCHASE", "ACHAT"),
+    ("PAID ", " Payé "),
+    ("FEES ", "Frais"),
+    ("January", "Janvier"),
+    ("February", "Février"),
+    ("March", "Mars"),
+    ("April", "Avril"),
+    ("May", "Mai"),
+    ("June", "Juin"),
+    ("July", "Juillet"),
+    ("September", "Septembre"),
+    ("Aug.", "Août"),
+    ("JANUARY", "Janvier"),
+    ("FEBRUARY", "Février"),
+    ("JUNE", "Juin"),
+    ("JULY", "Juillet"),
+    ("AUGUST.", "Août"),
+    ("NOVEMBER.", "Novembre"),
+    ("DECEMBER.", "Décembre"),
+    ("December", "Décembre"),
+    ("Feb.", "Fév."),
+    ("Mar.", "Mars"),
+    ("Apr.", "Avril"),
+    ("Reverse ", "Contre-passation "),
+    ("INTEREST CHARGE", "CHARGE D'INTÉRÊT"),
+    ("INSTALMENT", "VERSEMENT"),
+    ("FIRST", "1ere"),
+    ("SOCIAL SECURITY:", "SÉCURITÉ SOCIALE:"),
+    ("Trip from", "Voyage de:"),
+    (" To ", " à"),
+    ("Shipping", "Livraison"),
+    ("INCOME TAX", "IMPÔT SUR LE REVENU"),
+    ("Rideshare", "Covoiturage"),
+    ("Travel Meals", "Repas de Travail"),
+    ("Fees", "Frais"),
+    ("Phone", "Téléphone"),
+    ("Books", "Abonnements"),
+    ("Meals", "Repas"),
+    ("Entertainment", "divertissement "),
+    ("Third Party", "tiers "),
+    ("FOR", "POUR"),
+    ("ROUNDING", "ARRONDISSEMENT"),
+    ("STORAGE", "STOCKAGE"),
+    ("RECEIVABLE ", "Recevables"),
+    ("CLEAN UP ", "APUREMENT"),
+    ("CORRECTION OF", "CORRECTION DE"),
+    ("TAXES PAYROLL", "IMPÔTS SUR LA MASSE SALARIALE"),
+    ("ACCOUNT", "COMPTE"),
+    ("TAX", "Impôt"),
+    ("GROSS SALARY", "SALAIRE BRUT"),
+    ("Cleaning Services", "Nettoyage"),
+    ("Freight", "Fret"),
+    ("Membership", "adhésion"),
+    ("subscription", "abonnement"),
+    ("Electricity ", "Electricité "),
+    ("Security monitoring", "Surveillance de la sécurité"),
+    ("Water", "L'EAU"),
+    ("Statutory Audit", "Audit statutaire"),
+    ("Office Rent", "Location de Bureau"),
+    ("Health costs ", "Coûts santé"),
+    ("FILING", "DÉPÔT"),
+    ("ORDERS", "ORDRES"),
+    ("DOUBLE PAYMENT", "DOUBLE PAIEMENT"),
+    ("DUTIES", "DROITS"),
+    ("Previous balance", "Solde Précédent"),
+    ("PAYROLL INCOME", "REVENU DE PAIE"),
+    ("TELEPHONE CHARGES", "Frais de Téléphone"),
+    ("Clearing", "Compensation"),
+    ("Hotel", "Hôtel"),
+    ("Miscellaneous", "Divers"),
+    ("rounding", "Arrondissement"),
+    ("Credit for Charges", "Crédit pour frais"),
+    ("Lunch vouchers ", "Bons déjeuner"),
+    ("Charges ", "Frais "),
+    ("RECLASS ", "RECLASSIFICATION "),
+    ("Purchase Accounting", "Comptabilité d'achat"),
+    ("EXPAT ", " Expatrié "),
+    ("FROM ", "DE "),
+    ("INVOICE", "FACTURE"),
+    ("CLEANUP", "APUREMENT"),
+    ("Repayment", "Restitution"),
+    ("Office Furniture", "Meubles de bureau"),
+    ("Office Location", "Location de bureau"),
+    ("Showroom", "Salle d'exposition"),
+    ("Consultant ", "Expert-conseil"),
+    ("Corporate", "Entreprise"),
+    ("COST ", "COÛT "),
+    ("TRAINING", "Formation"),
+    ("INSU ", "ASSURANCE "),
+    ("PATENT AWARD", "BREVET"),
+    ("WITHHOLDING", "RETRAIT"),
+    ("Clear ", "Reglement "),
+    ("Pay ", "Paiement "),
+    ("PAYMENT", "Paiement "),
+    ("Bank", "Banque"),
+    (" ACTIVITY ", " activité "),
+    ("COÛT PLUS ", "Revient Majoré"),
+    ("Airline Frais", "Tarifs aériens"),
+    (" Rent", " Location"),
+    ("Payment Posting", "Paiements"),
+    ("ImpôtE", "Impôt"),
+    ("NET PAY", "SALAIRE NET"),
+    ("CASH ", "ARGENT "),
+    ("Acct. ", "Comptab. "),
+    ("Cash Balance", "Solde de caisse"),
+    ("PAYROLL", "PAIE"),
+    ("Cash", "Argent "),
+    ("cash ", "argent "),
+    ("ImpôtS ", "Impôts "),
+)
+
+# Terms looked for once more in the upper-cased entry label.
+UPPER_CASE_TERMS = (
+    ("CLEANING SERVICES", "SERVICES DE NETTOYAGE"),
+    ("DUTIES", "DROITS"),
+    ("WIRE", "VIREMENT"),
+    ("LAUNDRY", "BLANCHISSERIE"),
+    ("CAR RENTAL", "LOCATION DE VOITURE"),
+    ("MEMBERSHIP", "ABONNEMENT"),
+    ("STATEMENT", "RELEVÉ BANCAIRE"),
+    ("CASH", "ARGENT"),
+    ("ANNUAL MAINTENANCE", "MAINTENANCE ANNUELLE"),
+)
