@@ -18,6 +18,11 @@ def credit_part(amount: Column) -> Column:
     return F.least(amount, F.lit(0).cast(AMOUNT))
 
 
+def magnitude(amount: Column | str) -> Column:
+    """How many digits the amount has before the point; 0 below one unit, and for null."""
+    return F.greatest(F.floor(F.log10(F.abs(amount))) + 1, F.lit(0))
+
+
 def as_total(amount: Column) -> Column:
     """The amount in the widest decimal type, null counting as 0."""
     return F.coalesce(amount.cast(TOTAL), F.lit(0).cast(TOTAL))

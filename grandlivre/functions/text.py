@@ -89,10 +89,14 @@ def sanitize(text: Column) -> Column:
     return strip_leading_blanks(keep_basic_chars(fold_accents(from_first_word)))
 
 
+def letter_runs(text: Column) -> Column:
+    """The runs of letters in the text, as they are spelled."""
+    return F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0)
+
+
 def words(text: Column) -> Column:
     """The runs of letters in the text, each upper-cased."""
-    runs = F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0)
-    return F.transform(runs, lambda run: F.upper(run))
+    return F.transform(letter_runs(text), lambda run: F.upper(run))
 
 
 def phrases(word_list: Column, max_words: int) -> Column:

@@ -11,6 +11,7 @@ from grandlivre.operators.balance import balance_totals, warn_if_unbalanced
 from grandlivre.operators.entries import fiscal_window
 from grandlivre.operators.layout import OpeningEntry, carry, union_carry
 from grandlivre.operators.profiles import CURRENT, LEGACY
+from grandlivre.rulebook import RuleBook
 from grandlivre.sinks.audit_table import write_ledger
 from grandlivre.sinks.audit_text import read_records, write_pipe_text
 from grandlivre.sources.books import Books
@@ -38,18 +39,19 @@ def run_audit_job(
     year: str,
     outputs: AuditOutputs,
     *,
+    rules: RuleBook | None = None,
     apply_fiscal_window: bool = False,
     include_carryforward: bool = False,
     opening_entry: OpeningEntry = OpeningEntry(),
 ) -> DataFrame:
     """Write the audit file in document order, warn if it does not balance, and return it.
 
-    By default the file holds the whole ledger and opening balances go only to their own file.
-    All inputs are checked before anything is written.
+    By default the file holds the whole ledger, translated by the books' own rule table, and opening
+    balances go only to their own file. All inputs are checked before anything is written.
     """
     financial_year(year)
     lines = fiscal_window(books.lines, year) if apply_fiscal_window else books.lines
-    entries = CURRENT.sorted_entries(lines, books.maps, books.rules(CURRENT.name))
+    entries = CURRENT.sorted_entries(lines, books.maps, rules or books.rules(CURRENT.name))
     if outputs.carry_forward or include_carryforward:
         carried = carry(books.opening_balances, books.accounts, opening_entry)
         if outputs.carry_forward:
@@ -59,9 +61,10 @@ def run_audit_job(
     return _deliver(entries, outputs.table, outputs.text)
 
 
-def run_legacy_job(books: Books, table: str) -> DataFrame:
+def run_legacy_job(books: Books, table: str, *, rules: RuleBook | None = None) -> DataFrame:
     """Write the audit file in the legacy profile, warn if it does not balance, and return it."""
-    return _deliver(LEGACY.sorted_entries(books.lines, books.maps, books.rules(LEGACY.name)), table)
+    entries = LEGACY.sorted_entries(books.lines, books.maps, rules or books.rules(LEGACY.name))
+    return _deliver(entries, table)
 
 
 def _deliver(entries: DataFrame, table: str, text: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grandlivre.functions.rewrite import Rule
-from grandlivre.rulebook import RuleBook
+from grandlivre.rulebook import Phase, RuleBook
 from grandlivre.schemas import LABEL_SOURCES, LABELS
 
 
@@ -29,11 +29,13 @@ def count_texts(lines: DataFrame) -> DataFrame:
     return texts.groupBy(F.col("text").alias("label")).agg(F.count("*").alias("lines"))
 
 
-def by_target(function: Callable[[Column, Sequence[Rule]], Column], rules: RuleBook) -> Column:
-    """Apply a rewrite function to ``label`` with the main rules of the row's ``target``."""
+def by_target(
+    function: Callable[[Column, Sequence[Rule]], Column], rules: RuleBook, phase: Phase = Phase.MAIN
+) -> Column:
+    """Apply a rewrite function to ``label`` with the rules of the row's ``target``."""
     return F.coalesce(
         *[
-            function(F.when(F.col("target") == target, F.col("label")), rules.of(target))
+            function(F.when(F.col("target") == target, F.col("label")), rules.of(target, phase))
             for target in LABELS
         ]
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from grandlivre.functions.rewrite import Rule, rewrite, rewrite_passes, rewrite_steps
 from grandlivre.functions.text import phrases, words
 from grandlivre.operators.entries import union_entries
+from grandlivre.operators.evaluation import computed_once
 from grandlivre.plans.wording.distinct_labels import by_target, count_labels, count_texts
 from grandlivre.rulebook import RuleBook
 from grandlivre.sources.books import Books
@@ -54,16 +55,20 @@ def repeat_rewrites(lines: DataFrame, rules: Sequence[Rule], max_passes: int) ->
     )
 
 
+def untouched_texts(lines: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The distinct line texts that come out of the rules unchanged, with their ``lines``."""
+    label = F.col("label")
+    judged = computed_once(count_texts(lines), "untouched", rewrite(label, rules) == label)
+    return judged.where("untouched").drop("untouched")
+
+
 def count_untouched_phrases(
     lines: DataFrame, rules: Sequence[Rule], min_lines: int = 5, max_words: int = 3
 ) -> DataFrame:
     """Runs of up to ``max_words`` words on at least ``min_lines`` lines that no rule changes."""
-    label = F.col("label")
     return (
-        count_texts(lines)
-        # Testing the count as well keeps Spark from applying the rules before it aggregates.
-        .where(F.when(F.col("lines") > 0, rewrite(label, rules) == label))
-        .withColumn("words", words(label))
+        untouched_texts(lines, rules)
+        .withColumn("words", words(F.col("label")))
         .select("lines", F.explode(phrases(F.col("words"), max_words)).alias("phrase"))
         .groupBy("phrase")
         .agg(F.sum("lines").alias("lines"), F.count("*").alias("labels"))
