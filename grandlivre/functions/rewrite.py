@@ -17,6 +17,7 @@ from collections import defaultdict
 from collections.abc import Callable, Sequence
 from functools import partial
 from itertools import accumulate
+from operator import methodcaller
 from typing import NamedTuple
 
 import ahocorasick
@@ -66,10 +67,10 @@ class Rule(NamedTuple):
     def matches(self, text: str) -> bool:
         return bool(re.search(self.pattern, text)) if self.is_regex else self.pattern in text
 
-    def apply(self, text: str) -> str:
+    def replacer(self) -> Callable[[str], str]:
         if self.is_regex:
-            return re.sub(self.pattern, lambda _: self.replacement, text)
-        return text.replace(self.pattern, self.replacement)
+            return partial(re.compile(self.pattern).sub, self.replacement.replace("\\", "\\\\"))
+        return methodcaller("replace", self.pattern, self.replacement)
 
 
 def rewrite(text: Column, rules: Sequence[Rule]) -> Column:
@@ -115,42 +116,35 @@ class _RuleIndex:
     """Rules indexed by their anchors, so that only those that can match a text are tried."""
 
     def __init__(self, rules: Sequence[Rule]) -> None:
-        self._rules = list(rules)
-        self._dictionary = list(accumulate(int(rule.kind == "mark") for rule in rules))
-        places = defaultdict(list)
+        dictionaries = accumulate(int(rule.kind == "mark") for rule in rules)
+        self._rules = [(r, r.is_masked, r.replacer(), d) for r, d in zip(rules, dictionaries)]
+        # Each scanned text gets a line feed added, which is the anchor of rules that have none.
+        places = defaultdict(list, {"\n": []})
         for place, rule in enumerate(rules):
             if rule.kind != "mark":
-                places[rule.anchor].append(place)
-        self._unanchored = places.pop("", [])
+                places[rule.anchor or "\n"].append(place)
         self._anchors = ahocorasick.Automaton()
         for anchor, anchored in places.items():
             self._anchors.add_word(anchor, anchored)
         self._anchors.make_automaton()
 
-    def _candidates(self, text: str, after: int = -1) -> list[int]:
-        """Places of the later rules whose anchor is in the text, the first to apply last."""
-        found = set(self._unanchored)
-        for _, anchored in self._anchors.iter(text) if self._anchors else ():
-            found.update(anchored)
-        return sorted([place for place in found if place > after], reverse=True) if found else []
+    def _candidates(self, text: str, after: int) -> list[int]:
+        found = self._anchors.iter(text + "\n")
+        return [place for _, anchored in found for place in anchored if place > after]
 
     def matching(self, text: str) -> list[int]:
-        rules = (self._rules[place] for place in reversed(self._candidates(text)))
-        return [rule.seq for rule in rules if rule.matches(text)]
+        rules = {self._rules[place][0] for place in self._candidates(text, after=-1)}
+        return sorted(rule.seq for rule in rules if rule.matches(text))
 
     def steps(self, text: str) -> list[tuple[int, str]]:
-        steps, dictionary, remembered = [], 0, text
-        pending = self._candidates(text)
-        while pending:
-            place = pending.pop()
-            rule = self._rules[place]
-            if self._dictionary[place] != dictionary:
-                dictionary, remembered = self._dictionary[place], text
-            if rule.is_masked and not rule.matches(remembered):
-                continue
-            changed = rule.apply(text)
-            if changed != text:
-                text, pending = changed, self._candidates(changed, after=place)
+        steps, place, open_dictionary, remembered = [], -1, 0, text
+        while later := self._candidates(text, place):
+            place = min(later)
+            rule, is_masked, replace, dictionary = self._rules[place]
+            if dictionary != open_dictionary:
+                open_dictionary, remembered = dictionary, text
+            if (not is_masked or rule.matches(remembered)) and (changed := replace(text)) != text:
+                text = changed
                 steps.append((rule.seq, text))
         return steps
 

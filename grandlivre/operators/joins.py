@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,7 +62,8 @@ def tiled_join(
     return lefts.hint("merge").join(rights, [*keys, "_down", "_across"]).drop("_down", "_across")
 
 
-def fits_in_broadcast(table: DataFrame) -> bool:
-    """Measure a table and tell whether every executor can hold a copy of it."""
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+def fit_in_broadcast(*tables: DataFrame) -> bool:
+    """Measure tables and tell whether every executor can hold a copy of them all."""
+    row_sizes = [table.select(F.octet_length(F.to_json(F.struct("*")))) for table in tables]
+    size = reduce(DataFrame.union, row_sizes).groupBy().sum().first()[0]
     return (size or 0) <= MAX_BROADCAST_BYTES

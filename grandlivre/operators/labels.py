@@ -110,7 +110,7 @@ def clean(entries: DataFrame, codes: DataFrame) -> DataFrame:
     is_number = text.is_numeric_label(F.col("EcritureLib"))
     return (
         change_labels(entries, text.whole_cell_ampersand, AUDIT_TEXTS)
-        .transform(change_labels, _permitted_characters)
+        .transform(_keep_permitted_characters)
         .transform(entry_label_prefix)
         .transform(change_labels, text.strip_leading_blanks)
         .transform(journal_label_numeric, codes)
@@ -131,9 +131,16 @@ def _translate_wording(entries: DataFrame, rules: RuleBook, codes: DataFrame) ->
     )
 
 
-def _permitted_characters(label: Column) -> Column:
-    # Opening digits leave a space, which keeps what follows them from being taken for a code.
-    return text.keep_basic_chars(text.strip_leading_digits(text.fold_accents(label), " "))
+def _keep_permitted_characters(entries: DataFrame) -> DataFrame:
+    def reduced(label: Column) -> Column:
+        # Opening digits leave a space, which keeps what follows them from being taken for a code.
+        return text.keep_basic_chars(text.strip_leading_digits(text.fold_accents(label), " "))
+
+    # An array function also ends the generated code of the steps before it. As a single method,
+    # translating and cleaning would exceed the 8,000 bytes up to which the JVM compiles code.
+    together = entries.withColumn("_reduced", F.transform(F.array(*LABELS), reduced))
+    apart = {name: F.get("_reduced", place) for place, name in enumerate(LABELS)}
+    return together.withColumns(apart).drop("_reduced")
 
 
 def _relabel(entries: DataFrame, condition: Column, label: Column) -> DataFrame:

@@ -84,6 +84,11 @@ def final_columns(entries: DataFrame, columns: Sequence[str] = tuple(AUDIT_COLUM
 
 def transform(lines: DataFrame, maps: Maps) -> DataFrame:
     """Fill all audit columns of ledger lines, leaving the labels untranslated."""
+    return fill_columns(vendor_columns(lines, maps.vendors), maps)
+
+
+def fill_columns(lines: DataFrame, maps: Maps) -> DataFrame:
+    """The rest of ``transform``, for lines that have their vendor columns already."""
     return (
         map_gl_columns(lines)
         .withColumn("EcritureLib", collapse_blanks(F.col("EcritureLib")))
@@ -92,8 +97,8 @@ def transform(lines: DataFrame, maps: Maps) -> DataFrame:
     )
 
 
-def transform_legacy(lines: DataFrame, maps: Maps) -> DataFrame:
-    """Like ``transform``, with lettering, uncollapsed spaces and no digits opening a label."""
+def fill_legacy_columns(lines: DataFrame, maps: Maps) -> DataFrame:
+    """Like ``fill_columns``, with lettering, uncollapsed spaces and no digits opening a label."""
     return (
         map_gl_columns(lines)
         .transform(_derive_columns, maps)
@@ -104,10 +109,8 @@ def transform_legacy(lines: DataFrame, maps: Maps) -> DataFrame:
 
 
 def _derive_columns(entries: DataFrame, maps: Maps) -> DataFrame:
-    # The vendor map grows with the ledger and may need a shuffle, so it meets the narrowest rows.
     return (
-        vendor_columns(entries, maps.vendors)
-        .transform(account_columns, maps.accounts)
+        account_columns(entries, maps.accounts)
         .transform(journal_label, maps.headers, maps.codes)
         .transform(entry_label_fallback)
         .transform(debit_credit_split)

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grandlivre.operators import labels, layout
-from grandlivre.operators.joins import fits_in_broadcast
-from grandlivre.operators.lookups import Maps
+from grandlivre.operators.joins import fit_in_broadcast
+from grandlivre.operators.lookups import Maps, vendor_columns
 from grandlivre.operators.ordering import document_order, partition_in_order, sort_entries
 from grandlivre.rulebook import RuleBook
 from grandlivre.schemas import AUDIT_COLUMNS, LEGACY_AUDIT_COLUMNS
@@ -19,37 +19,45 @@ from grandlivre.workspace import materialize
 
 @dataclass(frozen=True)
 class Profile:
-    """How to lay out lines and finish their labels. ``name`` selects the rewrite rules."""
+    """How to fill the audit columns and finish their labels. ``name`` selects the rewrite rules."""
 
     name: str
-    lay_out: Callable[[DataFrame, Maps], DataFrame]
+    fill: Callable[[DataFrame, Maps], DataFrame]
     finish: Callable[[DataFrame, RuleBook, DataFrame], DataFrame]
     columns: Sequence[str]
 
     def entries(self, lines: DataFrame, maps: Maps, rules: RuleBook) -> DataFrame:
         """The lines with their finished audit columns added. Works on streams too."""
-        return self.finish(self.lay_out(lines, maps), rules, maps.codes)
+        return self._after_vendors(vendor_columns(lines, maps.vendors), maps, rules)
 
     def sorted_entries(self, lines: DataFrame, maps: Maps, rules: RuleBook) -> DataFrame:
         """Only the finished audit columns, in document order.
 
-        Range partitioning runs its input twice, once to sample it. So it comes before the costly
-        translation, which keeps the partitions as long as the journal codes can be broadcast.
+        Range partitioning runs its input twice, once to sample it, so it comes as early as it can:
+        after the vendor map, which grows with the ledger and may need a shuffle of its own. All
+        later steps keep the partitions, provided that the other maps are small enough to broadcast.
         """
-        entries = self.lay_out(lines, maps)
-        if fits_in_broadcast(maps.codes):
-            ranged = partition_in_order(entries, [document_order()])
-            finished = self.finish(ranged, rules, F.broadcast(maps.codes))
+        named = vendor_columns(lines, maps.vendors)
+        fixed_size = (maps.accounts, maps.headers, maps.codes)
+        if fit_in_broadcast(*fixed_size):
+            broadcast = Maps(*map(F.broadcast, fixed_size), maps.vendors)
+            ranged = partition_in_order(named, [document_order()])
+            finished = self._after_vendors(ranged, broadcast, rules)
             ordered = finished.sortWithinPartitions(document_order())
         else:
-            finished = self.finish(entries, rules, maps.codes)
+            finished = self._after_vendors(named, maps, rules)
             ordered = sort_entries(materialize(finished.select("doc_number", *self.columns)))
         return layout.final_columns(ordered, self.columns)
 
+    def _after_vendors(self, named: DataFrame, maps: Maps, rules: RuleBook) -> DataFrame:
+        return self.finish(self.fill(named, maps), rules, maps.codes)
+
 
 def _translate_and_clean(entries: DataFrame, rules: RuleBook, codes: DataFrame) -> DataFrame:
     return labels.clean(labels.translate(entries, rules, codes), codes)
 
 
-CURRENT = Profile("current", layout.transform, _translate_and_clean, AUDIT_COLUMNS)
-LEGACY = Profile("legacy", layout.transform_legacy, labels.translate_legacy, LEGACY_AUDIT_COLUMNS)
+CURRENT = Profile("current", layout.fill_columns, _translate_and_clean, AUDIT_COLUMNS)
+LEGACY = Profile(
+    "legacy", layout.fill_legacy_columns, labels.translate_legacy, LEGACY_AUDIT_COLUMNS
+)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from grandlivre.functions.text import whole_cell_ampersand
+from grandlivre.operators.layout import transform
 from grandlivre.operators.lookups import Maps
 from grandlivre.operators.profiles import CURRENT
 from grandlivre.rulebook import RuleBook
@@ -44,7 +45,7 @@ class CorrectableAuditTable:
         The log is committed first and under the same tag, so a stop in between logs nothing twice.
         """
         before = {f"old_{name}": F.col(name) for name in (*_LOGGED, "CompAuxNum")}
-        laid_out = CURRENT.lay_out(self.entries.read().withColumns(before), maps)
+        laid_out = transform(self.entries.read().withColumns(before), maps)
         stale = laid_out.where(_any_changed("CompteNum", "CompteLib", "CompAuxNum"))
         corrected = materialize(CURRENT.finish(stale, rules, maps.codes))
         if corrected.isEmpty():

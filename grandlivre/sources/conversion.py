@@ -26,11 +26,13 @@ def try_convert(cell: Column, field: Field) -> Column:
     """A text cell in the field's type; null if it holds no such value.
 
     Dates are yyyy-MM-dd or ddMMyyyy. Whole numbers may end in the '.0' that spreadsheets add.
+    An amount may carry floating-point noise, but no fraction of a cent.
     """
     if field.type == TEXT:
         return cell
     if field.type == AMOUNT:
-        return cell.try_cast(AMOUNT)
+        cents = cell.try_cast(AMOUNT)
+        return F.when(cents == cell.try_cast("decimal(19,3)"), cents)
     if field.type == DAY:
         is_iso = cell.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}")
         return F.when(is_iso, cell.try_cast(DAY)).otherwise(parse_entry_date(cell))
