@@ -50,6 +50,7 @@ def _parser() -> argparse.ArgumentParser:
         )
     inputs.add_argument("--builtin-vocabulary", action="store_true", help="use no rule table")
     inputs.add_argument("--table", required=True, help="output folder of the audit table")
+    inputs.add_argument("--workbooks", help="output folder of a copy in .xlsx workbooks")
 
     parser = argparse.ArgumentParser(prog="grandlivre", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -80,7 +81,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _audit(options: argparse.Namespace) -> None:
-    outputs = AuditOutputs(options.table, options.text, options.carry_forward)
+    outputs = AuditOutputs(options.table, options.text, options.carry_forward, options.workbooks)
     run_audit_job(
         _books(options),
         options.year,
@@ -94,12 +95,12 @@ def _audit(options: argparse.Namespace) -> None:
             journal_name=options.opening_journal,
         ),
     )
-    _print_locations(outputs.table, outputs.text, outputs.carry_forward)
+    _print_locations(outputs.table, outputs.text, outputs.carry_forward, outputs.workbooks)
 
 
 def _legacy(options: argparse.Namespace) -> None:
-    run_legacy_job(_books(options), options.table, rules=_rules(options))
-    _print_locations(options.table)
+    run_legacy_job(_books(options), options.table, options.workbooks, rules=_rules(options))
+    _print_locations(options.table, options.workbooks)
 
 
 def _report(options: argparse.Namespace) -> None:

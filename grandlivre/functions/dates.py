@@ -8,8 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 AUDIT_DATE_FORMAT = "yyyyMMdd"
+EXPORT_DATE_FORMAT = "ddMMyyyy"
 FIRST_MONTH_OF_YEAR = 10
-EARLIEST_EXPORT_YEAR = 1900
 
 
 def format_date(day: Column) -> Column:
@@ -24,12 +24,8 @@ def parse_audit_date(text: Column) -> Column:
 
 def parse_entry_date(text: Column) -> Column:
     """The day that an export writes as ddMMyyyy; null unless it is a real day of 1900 or later."""
-    day, month, year = (
-        F.substring(text, start, length).try_cast("int")
-        for start, length in ((1, 2), (3, 2), (5, 4))
-    )
-    well_formed = text.rlike(r"\A[0-9]{8}\z") & (year >= EARLIEST_EXPORT_YEAR)
-    return F.when(well_formed, F.concat_ws("-", year, month, day).try_cast("date"))
+    well_formed = text.rlike(r"\A[0-9]{4}(19|[2-9][0-9])[0-9]{2}\z")
+    return F.when(well_formed, F.try_to_date(text, EXPORT_DATE_FORMAT))
 
 
 def carry_date(text: str) -> Column:

@@ -14,6 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grandlivre.operators.evaluation import spread
 from grandlivre.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -23,20 +24,21 @@ MAX_WEIGHTS = 1 << 20
 MAX_HASH_BUCKETS = 1 << 16
 
 
-def suggest_classes(items: DataFrame, smoothing: float = 0.01) -> DataFrame:
-    """Give every item a ``suggested`` class and a ``confidence`` in place of its ``clues``.
+def suggest_classes(items: DataFrame, clues: Column, smoothing: float = 0.01) -> DataFrame:
+    """Give every item a ``suggested`` class and a ``confidence``, judging by an array of clues.
 
-    ``clues`` is an array of values. The model learns from the items that have a ``known`` class
-    and are not ``held_out``; without any, both new columns are null.
+    The model learns from the items that have a ``known`` class and are not ``held_out``; without
+    any, both new columns are null. A column named ``clues`` is used up.
     """
     class_type = items.schema["known"].dataType
+    kept = items.drop("clues").columns
     taught = F.when(~F.col("held_out"), F.col("known").cast("string"))
-    items = materialize(items.withColumn("taught", taught))
-    kept = [name for name in items.columns if name not in ("clues", "taught")]
+    items = spread(materialize(items)).withColumns({"taught": taught, "clues": clues})
     training = items.where(F.col("taught").isNotNull())
     if training.isEmpty():
-        nothing = {"suggested": F.lit(None).cast(class_type), "confidence": F.lit(None) * 1.0}
-        return items.select(*kept).withColumns(nothing)
+        return items.select(*kept).withColumns(
+            {"suggested": F.lit(None).cast(class_type), "confidence": F.lit(None).cast("double")}
+        )
 
     indexer = StringIndexer(inputCol="taught", outputCol="index", stringOrderType="alphabetAsc")
     classes = indexer.fit(training)

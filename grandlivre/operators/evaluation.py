@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,3 +26,12 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     Spark would copy the expression into the filter and evaluate it again; a generator stops that.
     """
     return rows.withColumn(name, F.explode_outer(F.array(value)))
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for several writes. Lost partitions are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

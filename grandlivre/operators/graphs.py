@@ -25,9 +25,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     one, other = edges.columns
     links = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("lower"))
-    links = materialize(_contract_batches(links.where(F.col("node") != F.col("lower")).distinct()))
+    links = materialize(_shortcut_batches(links.where(F.col("node") != F.col("lower")).distinct()))
     while not _is_forest_of_stars(links):
-        links = materialize(_contract_batches(_small_star(_large_star(links))))
+        links = materialize(_shortcut_batches(_small_star(_large_star(links))))
     centres = links.select("lower", "lower").distinct()
     return links.union(centres).toDF("node", "component")
 
@@ -96,10 +96,10 @@ def _is_forest_of_stars(links: DataFrame) -> bool:
     return degrees.where((F.col("down") > 0) & (F.col("all") > 1)).isEmpty()
 
 
-def _contract_batches(links: DataFrame) -> DataFrame:
+def _shortcut_batches(links: DataFrame) -> DataFrame:
     """Turn the paths inside each Arrow batch into stars: a map-side shortcut that saves passes."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ends = np.concatenate([column.to_numpy() for column in batch.columns])
             nodes, places = np.unique(ends, return_inverse=True)
@@ -112,4 +112,4 @@ def _contract_batches(links: DataFrame) -> DataFrame:
             outer = nodes != nodes[centre]
             yield pa.record_batch({"node": nodes[outer], "lower": nodes[centre][outer]})
 
-    return links.mapInArrow(contract, "node long, lower long")
+    return links.mapInArrow(to_stars, "node long, lower long")

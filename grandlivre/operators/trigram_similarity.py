@@ -68,7 +68,8 @@ def _parity_bits(hashes: str) -> Column:
 
 def _band_keys(hashes: Column, bands: int, band_length: int) -> Column:
     """One key per band of MinHash values, for non-empty arrays of 64-bit hashes."""
-    multipliers = np.random.default_rng(0).integers(2**64, size=(bands, band_length), dtype="u8") | 1
+    generator = np.random.default_rng(seed=0)
+    multipliers = generator.integers(2**64, size=(bands, band_length), dtype="u8") | 1
 
     def band_keys(sets: pa.Array) -> pa.Array:
         members = sets.flatten().to_numpy().view("u8")

@@ -1,0 +1 @@
+{{audit_file}}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from grandlivre.functions.dates import financial_year
 from grandlivre.operators.balance import balance_totals, warn_if_unbalanced
 from grandlivre.operators.entries import fiscal_window
+from grandlivre.operators.evaluation import cached
 from grandlivre.operators.layout import OpeningEntry, carry, union_carry
 from grandlivre.operators.profiles import CURRENT, LEGACY
 from grandlivre.rulebook import RuleBook
+from grandlivre.schemas import AUDIT_FILE
 from grandlivre.sinks.audit_table import write_ledger
 from grandlivre.sinks.audit_text import read_records, write_pipe_text
+from grandlivre.sinks.workbooks import write_workbooks
 from grandlivre.sources.books import Books
+from grandlivre.sources.workbooks import read_workbooks
 from grandlivre.workspace import output_folder
 
 DEFAULT_YEAR = "2019"
@@ -22,15 +27,16 @@ DEFAULT_YEAR = "2019"
 
 @dataclass(frozen=True)
 class AuditOutputs:
-    """Where the audit job writes. The text copy and the carry-forward file may be left out."""
+    """Where the audit job writes. All but the table may be left out."""
 
     table: str
     text: str | None = None
     carry_forward: str | None = None
+    workbooks: str | None = None
 
     @classmethod
     def in_folder(cls, folder: str) -> AuditOutputs:
-        """All three outputs under their usual names."""
+        """The table, its text copy and the carry-forward file under their usual names."""
         return cls(f"{folder}/audit_table", f"{folder}/audit_text", f"{folder}/carry_forward")
 
 
@@ -58,26 +64,25 @@ def run_audit_job(
             write_ledger(carried, outputs.carry_forward)
         if include_carryforward:
             entries = union_carry(carried, entries)
-    return _deliver(entries, outputs.table, outputs.text)
+    return _deliver(entries, outputs)
 
 
-def run_legacy_job(books: Books, table: str, *, rules: RuleBook | None = None) -> DataFrame:
+def run_legacy_job(
+    books: Books, table: str, workbooks: str | None = None, *, rules: RuleBook | None = None
+) -> DataFrame:
     """Write the audit file in the legacy profile, warn if it does not balance, and return it."""
     entries = LEGACY.sorted_entries(books.lines, books.maps, rules or books.rules(LEGACY.name))
-    return _deliver(entries, table)
-
-
-def _deliver(entries: DataFrame, table: str, text: str | None = None) -> DataFrame:
-    if text is None:
-        written = write_ledger(entries, table)
-    else:
-        # Both copies come from one sorted result: reading the table back would lose its order.
-        entries.persist()
-        try:
-            written = write_ledger(entries, table)
-            write_pipe_text(entries, text)
-        finally:
-            entries.unpersist()
+    return _deliver(entries, AuditOutputs(table, workbooks=workbooks))
+
+
+def _deliver(entries: DataFrame, outputs: AuditOutputs) -> DataFrame:
+    # All copies come from one sorted result: reading the table back would lose its order.
+    with cached(entries) if outputs.text or outputs.workbooks else nullcontext():
+        written = write_ledger(entries, outputs.table)
+        if outputs.text:
+            write_pipe_text(entries, outputs.text)
+        if outputs.workbooks:
+            write_workbooks(entries, outputs.workbooks)
     warn_if_unbalanced(balance_totals(written))
     return written
 
@@ -127,3 +132,13 @@ def audit_text_export(
     folder = output_folder(spark, "audit_text_export", output_dir)
     write_pipe_text(CURRENT.sorted_entries(books.lines, books.maps, books.rules()), folder)
     return read_records(spark, folder)
+
+
+def audit_workbook_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The audit file, written as spreadsheet workbooks for accountants and read back."""
+    books = Books(spark, data_dir)
+    entries = CURRENT.sorted_entries(books.lines, books.maps, books.rules())
+    files = write_workbooks(entries, output_folder(spark, "audit_workbook_export", output_dir))
+    return read_workbooks(spark, files, AUDIT_FILE)

@@ -32,7 +32,8 @@ class CorrectableAuditTable:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         schema = StructType(POSTED.schema.fields + AUDIT_SCHEMA.fields)
         # Lines with the same two accounts are mapped alike, so they are corrected together.
-        self.entries = StoredTable(spark, f"{folder}/entries", schema, ["gl_account", "offset_acct"])
+        key = ["gl_account", "offset_acct"]
+        self.entries = StoredTable(spark, f"{folder}/entries", schema, key)
         self.change_log = StoredTable(spark, f"{folder}/change_log", _LOG_SCHEMA, ["EcritureNum"])
 
     def build(self, lines: DataFrame, maps: Maps, rules: RuleBook) -> None:

@@ -49,7 +49,9 @@ def validate(entries: DataFrame, failures_path: str) -> DataFrame:
     return checks.join(counts, "check_name", "left").fillna(0)
 
 
-def compare_profiles(lines: DataFrame, maps: Maps, legacy: RuleBook, current: RuleBook) -> DataFrame:
+def compare_profiles(
+    lines: DataFrame, maps: Maps, legacy: RuleBook, current: RuleBook
+) -> DataFrame:
     """Count the lines per pair of labels that differ between the profiles by more than case.
 
     Both profiles run on the same row, one after the other, as lines have no id to join on.

@@ -57,7 +57,8 @@ def reconcile(posted: DataFrame, parked: DataFrame, opening: DataFrame, year: st
     outcome = (
         F.when(F.col("superseded"), "superseded")
         .when(F.col("amount").isNull(), "no_amount")
-        .when((F.col("source") == "opening") | in_fiscal_window(F.col("posting_date"), year), "kept")
+        .when(F.col("source") == "opening", "kept")
+        .when(in_fiscal_window(F.col("posting_date"), year), "kept")
         .otherwise("outside_year")
     )
     return (

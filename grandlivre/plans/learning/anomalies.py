@@ -24,7 +24,7 @@ def rank_unusual(lines: DataFrame, accounts: DataFrame) -> DataFrame:
     A trait that one in 2**n of the journal's documents shows is worth n bits of surprise. In each
     aspect a document is judged by its rarest trait, and only by how far that lies above what is
     usual there: rare words are ordinary in a journal of free texts. ``score`` adds up the aspects;
-    ``reason`` and ``detail`` name the strongest.
+    ``reason`` and ``detail`` name the strongest, and are null if nothing stands out.
     """
     traits = materialize(_traits(statutory_prefix(lines.dropna(subset="doc_number"), accounts)))
     trait = ["doc_type", "aspect", "trait"]
@@ -45,15 +45,18 @@ def rank_unusual(lines: DataFrame, accounts: DataFrame) -> DataFrame:
         above = (surprise[aspect] - F.col(f"{aspect}_mean")) / (F.col(f"{aspect}_spread") + 1)
         return F.round(F.greatest(above, F.lit(0.0)), 4)
 
-    findings = [
-        F.struct(excess(a).alias("excess"), F.lit(a).alias("reason"), F.col(a).trait.alias("detail"))
-        for a in ASPECTS
-    ]
+    def finding(aspect: str) -> Column:
+        reason, detail = F.lit(aspect).alias("reason"), F.col(aspect).trait.alias("detail")
+        return F.struct(excess(aspect).alias("excess"), reason, detail)
+
     scored = keyed_join(rarest, usual, "doc_type").select(
-        *_DOCUMENT, sum(map(excess, ASPECTS)).alias("score"), F.greatest(*findings).alias("main")
+        *_DOCUMENT,
+        F.round(sum(map(excess, ASPECTS)), 4).alias("score"),
+        F.greatest(*map(finding, ASPECTS)).alias("main"),
     )
     ranked = running_sums(scored, ["doc_type"], [F.desc("score"), "doc_number"], place=F.lit(1))
-    return ranked.select(*_DOCUMENT, "place", "score", "main.reason", "main.detail")
+    explained = ranked.withColumn("main", F.when(F.col("score") > 0, F.col("main")))
+    return explained.select(*_DOCUMENT, "place", "score", "main.reason", "main.detail")
 
 
 def _traits(lines: DataFrame) -> DataFrame:

@@ -72,7 +72,7 @@ def learn_words(translations: DataFrame) -> DataFrame:
 def propose_rules(
     lines: DataFrame, rules: Sequence[Rule], translations: DataFrame, min_lines: int = 5
 ) -> DataFrame:
-    """Literal rules, spelled as in the ledger, for phrases on at least ``min_lines`` untouched lines.
+    """Literal rules, spelled as in the ledger, for phrases on ``min_lines`` untouched lines.
 
     The ``basis`` is 'phrase' where the whole phrase is known in some other case, else 'words' where
     each word is. Add the accepted rules in descending order of ``words``, longest first.

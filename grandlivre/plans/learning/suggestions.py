@@ -34,20 +34,24 @@ def learn_prefixes(posted: DataFrame, accounts: DataFrame) -> DataFrame:
         F.array(_clue("journal", "doc_type", side), _clue("size", magnitude("amount"), side)),
         _word_clues("text"),
     )
-    sizes = posted.dropna(subset="gl_account").groupBy("gl_account").agg(F.count("*").alias("lines"))
+    posted = posted.dropna(subset="gl_account")
+    sizes = posted.groupBy("gl_account").agg(F.count("*").alias("lines"))
     weight = F.round(F.col("count") * _FULL_WEIGHT / F.col("lines")).cast("int")
     profiles = (
         posted.select("gl_account", F.explode(F.array_distinct(clues)).alias("clue"))
         .groupBy("gl_account", "clue")
         .count()
-        .transform(keyed_join, sizes, "gl_account", "inner")
+        .transform(keyed_join, sizes, "gl_account")
         .groupBy("gl_account", "lines")
         .agg(F.flatten(F.collect_list(F.array_repeat("clue", weight))).alias("clues"))
         .transform(lookup_map, "gl_account", accounts.select("account", "fr_map"), "known")
+        .withColumn("held_out", _held_out("gl_account"))
     )
-    suggestions = suggest_classes(profiles.withColumn("held_out", _held_out("gl_account")))
+    suggestions = suggest_classes(profiles, F.col("clues"))
     report_accuracy(suggestions, "accounts")
-    return suggestions.withColumnsRenamed({"known": "known_prefix", "suggested": "suggested_prefix"})
+    return suggestions.withColumnsRenamed(
+        {"known": "known_prefix", "suggested": "suggested_prefix"}
+    )
 
 
 def learn_document_types(posted: DataFrame) -> DataFrame:
@@ -66,8 +70,9 @@ def learn_document_types(posted: DataFrame) -> DataFrame:
         .select("doc_number", "doc_type", F.explode(clues).alias("clue"))
         .groupBy("doc_number")
         .agg(F.min("doc_type").alias("known"), F.collect_set("clue").alias("clues"))
+        .withColumn("held_out", _held_out("doc_number"))
     )
-    suggestions = suggest_classes(documents.withColumn("held_out", _held_out("doc_number")))
+    suggestions = suggest_classes(documents, F.col("clues"))
     report_accuracy(suggestions, "documents")
     return suggestions.withColumnsRenamed({"known": "known_type", "suggested": "suggested_type"})
 
@@ -86,10 +91,9 @@ def learn_languages(posted: DataFrame, rules: DataFrame) -> DataFrame:
     texts = posted.select(F.upper("text").alias("label")).dropna()
     labels = texts.union(examples.select("label")).distinct().join(examples, "label", "left")
     spaced = F.regexp_replace(F.concat(F.lit(" "), "label", F.lit(" ")), r"\P{L}+", " ")
-    clues = F.concat(*[character_grams(F.col("spaced"), size) for size in (1, 2, 3, 4)])
+    clues = F.concat(*[character_grams(spaced, size) for size in (1, 2, 3, 4)])
     held_out = _held_out(F.length("label"), HOLD_OUT_LENGTH_MULTIPLE)
-    items = labels.withColumn("spaced", spaced).withColumns({"held_out": held_out, "clues": clues})
-    suggestions = suggest_classes(items.drop("spaced"), smoothing=0.1)
+    suggestions = suggest_classes(labels.withColumn("held_out", held_out), clues, smoothing=0.1)
     report_accuracy(suggestions, "examples")
 
     confidence = F.col("confidence")
@@ -105,7 +109,7 @@ def learn_languages(posted: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _clue(kind: str, *values: Column | str) -> Column:
-    """Values as one of a fixed number of buckets, which bounds the clues that an item can gather."""
+    """Values as one of a fixed number of buckets, which bounds the clues of an item."""
     return F.pmod(F.hash(F.lit(kind), *values), F.lit(MAX_HASH_BUCKETS))
 
 

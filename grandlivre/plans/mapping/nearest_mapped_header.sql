@@ -12,7 +12,8 @@ coded AS MATERIALIZED ({{single_bytes}}),
 nearest AS (
     SELECT header_text, doc_header AS nearest_header, label_fr,
            levenshtein(a.spelling, b.spelling)::INTEGER AS distance
-    FROM unmapped JOIN coded a ON a.header = header_text, mapped JOIN coded b ON b.header = doc_header
+    FROM unmapped JOIN coded a ON a.header = header_text,
+         mapped JOIN coded b ON b.header = doc_header
     WHERE distance <= 4
     QUALIFY row_number() OVER (PARTITION BY header_text ORDER BY distance, doc_header) = 1
 )

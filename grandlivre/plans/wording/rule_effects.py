@@ -43,7 +43,8 @@ def find_feeding_pairs(lines: DataFrame, rules: RuleBook) -> DataFrame:
         _traced_labels(lines, rules)
         .withColumn("seq", F.explode(F.array_except("altered", "matched")))
         .join(_rule_table(lines.sparkSession, rules), ["seq", "target"])
-        .groupBy(F.get(enabling, 0).seq.alias("feeder_seq"), F.col("seq").alias("fed_seq"), "target")
+        .withColumns({"feeder_seq": F.get(enabling, 0).seq, "fed_seq": F.col("seq")})
+        .groupBy("feeder_seq", "fed_seq", "target")
         .agg(*_labels_concerned())
     )
 

@@ -156,12 +156,14 @@ LEGACY_AUDIT_COLUMNS = [*AUDIT_COLUMNS[:-1], "Idevise"]
 AUDIT_DATES = ("EcritureDate", "PieceDate", "ValidDate")
 AUDIT_AMOUNTS = ("Debit", "Credit")
 AUDIT_TEXTS = tuple(name for name in AUDIT_COLUMNS if name not in AUDIT_DATES + AUDIT_AMOUNTS)
-AUDIT_SCHEMA = StructType(
-    [
-        StructField(name, DAY if name in AUDIT_DATES else AMOUNT if name in AUDIT_AMOUNTS else TEXT)
+AUDIT_FILE = Table(
+    "audit_file",
+    tuple(
+        Field(name, DAY if name in AUDIT_DATES else AMOUNT if name in AUDIT_AMOUNTS else TEXT, name)
         for name in AUDIT_COLUMNS
-    ]
+    ),
 )
+AUDIT_SCHEMA = AUDIT_FILE.schema
 
 # The three free-text labels of the audit file and the ledger column that each is made from.
 LABEL_SOURCES = {"JournalLib": "header_text", "PieceRef": "reference", "EcritureLib": "text"}

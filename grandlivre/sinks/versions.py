@@ -74,6 +74,12 @@ class VersionedFolder:
         marker = f"{self.path}/_commits/{version.number:06d}-{kind}-{quote(tag, safe='')}"
         self._files.create(self._as_path(marker), False).close()
 
+    def create(self, version: Version) -> str:
+        """Make a version's subfolder for a writer other than Spark's, and give its full URI."""
+        path = self._files.makeQualified(self._as_path(version.path))
+        self._files.mkdirs(path)
+        return path.toUri().toASCIIString()
+
     def names_in(self, folder: str) -> list[str]:
         """The names in a folder of the same file system; none if it does not exist."""
         path = self._as_path(folder)

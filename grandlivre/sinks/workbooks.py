@@ -1,0 +1,117 @@
+"""A table as a folder of spreadsheet workbooks (.xlsx), written in parallel."""
+
+from __future__ import annotations
+
+import re
+import sys
+from collections.abc import Iterable, Iterator
+from datetime import date
+from functools import partial
+from itertools import chain, islice
+from typing import BinaryIO
+from zipfile import ZIP_DEFLATED, ZipFile
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark import TaskContext, cloudpickle
+from pyspark.sql import DataFrame
+
+from grandlivre.sinks.versions import VersionedFolder
+from grandlivre.sources.workbooks import DAY_ZERO, RELATION_NAMESPACE, SHEET_NAMESPACE
+
+# Tasks carry this module's code with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Half of what a sheet can hold, which also keeps it within the 2 GiB of a plain zip entry.
+MAX_SHEET_ROWS = 500_000
+
+# The fixed parts of a workbook with one sheet, whose style 1 shows dates as yyyymmdd.
+_PACKAGE = "http://schemas.openxmlformats.org/package/2006"
+_MEDIA = "application/vnd.openxmlformats"
+_FIXED_PARTS = {
+    "[Content_Types].xml": f"""<Types xmlns="{_PACKAGE}/content-types">
+        <Default Extension="rels" ContentType="{_MEDIA}-package.relationships+xml"/>
+        <Override PartName="/xl/workbook.xml"
+            ContentType="{_MEDIA}-officedocument.spreadsheetml.sheet.main+xml"/>
+        <Override PartName="/xl/worksheets/sheet1.xml"
+            ContentType="{_MEDIA}-officedocument.spreadsheetml.worksheet+xml"/>
+        <Override PartName="/xl/styles.xml"
+            ContentType="{_MEDIA}-officedocument.spreadsheetml.styles+xml"/>
+        </Types>""",
+    "_rels/.rels": f"""<Relationships xmlns="{_PACKAGE}/relationships">
+        <Relationship Id="rId1" Type="{RELATION_NAMESPACE}/officeDocument"
+            Target="xl/workbook.xml"/>
+        </Relationships>""",
+    "xl/_rels/workbook.xml.rels": f"""<Relationships xmlns="{_PACKAGE}/relationships">
+        <Relationship Id="rId1" Type="{RELATION_NAMESPACE}/worksheet"
+            Target="worksheets/sheet1.xml"/>
+        <Relationship Id="rId2" Type="{RELATION_NAMESPACE}/styles" Target="styles.xml"/>
+        </Relationships>""",
+    "xl/workbook.xml": f"""<workbook xmlns="{SHEET_NAMESPACE}" xmlns:r="{RELATION_NAMESPACE}">
+        <sheets><sheet name="Sheet 1" sheetId="1" r:id="rId1"/></sheets>
+        </workbook>""",
+    "xl/styles.xml": f"""<styleSheet xmlns="{SHEET_NAMESPACE}">
+        <numFmts><numFmt numFmtId="164" formatCode="yyyymmdd"/></numFmts>
+        <fonts><font/></fonts>
+        <fills><fill><patternFill patternType="none"/></fill></fills>
+        <borders><border/></borders>
+        <cellStyleXfs><xf/></cellStyleXfs>
+        <cellXfs><xf/><xf numFmtId="164" applyNumberFormat="1"/></cellXfs>
+        </styleSheet>""",
+}
+_SHEET_START = f"""<worksheet xmlns="{SHEET_NAMESPACE}">
+    <cols><col min="1" max="16384" width="40" customWidth="1"/></cols><sheetData>"""
+_SHEET_END = "</sheetData></worksheet>"
+
+_DAY_ZERO = date.fromisoformat(DAY_ZERO)
+_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;"}
+_NEEDS_ESCAPE = re.compile(r"[&<>\x00-\x08\x0b-\x1f\U0000fffe\U0000ffff]|_(?=x[0-9A-Fa-f]{4})")
+
+
+def write_workbooks(rows: DataFrame, path: str, max_rows: int = MAX_SHEET_ROWS) -> str:
+    """Publish rows in their present order, and return the folder that holds the workbooks.
+
+    Tasks write through Arrow's file systems, so ``path`` must be on one of those.
+    """
+    folder = VersionedFolder(rows.sparkSession, path)
+    with folder.new_version() as version:
+        uri = re.sub("^s3a:", "s3:", folder.create(version))
+        write = partial(_write_partition, uri=uri, headings=rows.columns, max_rows=max_rows)
+        numbered = rows.toDF(*[f"cell_{place}" for place in range(len(rows.columns))])
+        numbered.mapInArrow(write, "file string").count()
+    return version.path
+
+
+def _write_partition(
+    batches: Iterator[pa.RecordBatch], uri: str, headings: list[str], max_rows: int
+) -> Iterator[pa.RecordBatch]:
+    task, (files, folder) = TaskContext.get(), FileSystem.from_uri(uri)
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    for number, first in enumerate(rows):
+        # Only a finished workbook gets its name, so a lost or repeated task leaves no broken one.
+        name = f"part-{task.partitionId():06d}-{number:04d}.xlsx"
+        draft = f"{folder}/.{name}.{task.taskAttemptId()}"
+        with files.open_output_stream(draft) as stream:
+            _write_workbook(stream, chain([headings, first], islice(rows, max_rows - 1)))
+        files.move(draft, f"{folder}/{name}")
+        yield pa.record_batch({"file": [name]})
+
+
+def _write_workbook(stream: BinaryIO, rows: Iterable[Iterable[object]]) -> None:
+    with ZipFile(stream, "w", ZIP_DEFLATED, compresslevel=1) as archive:
+        for name, content in _FIXED_PARTS.items():
+            archive.writestr(name, content)
+        with archive.open("xl/worksheets/sheet1.xml", "w") as sheet:
+            sheet.write(_SHEET_START.encode())
+            for row in rows:
+                sheet.write(f"<row>{''.join(map(_cell, row))}</row>".encode())
+            sheet.write(_SHEET_END.encode())
+
+
+def _cell(value: object) -> str:
+    if isinstance(value, str):
+        text = _NEEDS_ESCAPE.sub(lambda m: _ENTITIES.get(m[0], f"_x{ord(m[0]):04X}_"), value)
+        return f'<c t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
+    if isinstance(value, date):
+        return f'<c s="1"><v>{(value - _DAY_ZERO).days}</v></c>'
+    return "<c/>" if value is None else f"<c><v>{value}</v></c>"

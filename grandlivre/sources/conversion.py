@@ -8,7 +8,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from grandlivre.functions.dates import parse_entry_date
-from grandlivre.schemas import AMOUNT, DAY, TEXT, Field
+from grandlivre.schemas import AMOUNT, DAY, POSITION, TEXT, Field, Table
+
+# How many rows of one file a derived position has room for; also those of one task's row ids.
+MAX_FILE_ROWS = 1 << 33
 
 
 class MissingColumnsError(ValueError):
@@ -22,6 +25,18 @@ def require_columns(required: Iterable[str], present: Collection[str], location:
         raise MissingColumnsError(f"{location} lacks the required columns {missing}")
 
 
+def require_headings(table: Table, present: Collection[str], location: str) -> None:
+    """Refuse an exported file that lacks any of the table's headings. Positions can be derived."""
+    required = [field.heading for field in table.fields if field != POSITION]
+    require_columns(required, present, location)
+
+
+def position_in_files(files: list[str], file: Column, row: Column) -> Column:
+    """A position that ascends with the ``files`` as listed and then with the row in each."""
+    file_number = F.array_position(F.lit(files).cast("array<string>"), file) - 1
+    return (file_number * MAX_FILE_ROWS + row).alias(POSITION.name)
+
+
 def try_convert(cell: Column, field: Field) -> Column:
     """A text cell in the field's type; null if it holds no such value.
 

@@ -9,20 +9,22 @@ from collections import defaultdict
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grandlivre.schemas import POSITION, Table
-from grandlivre.sources.conversion import convert, require_columns
+from grandlivre.schemas import Table
+from grandlivre.sources.conversion import (
+    MAX_FILE_ROWS,
+    convert,
+    position_in_files,
+    require_headings,
+)
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # Quotes are doubled and nothing is trimmed, as in RFC 4180.
 EXACT_CSV = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-# The low bits of a monotonically increasing id, which count the rows of one task.
-_ROW_BITS = 33
-
 
 def read_delimited(spark: SparkSession, path: str, table: Table, separator: str = ",") -> DataFrame:
     """Read UTF-8 files into the table's declared types, refusing any that lacks a column.
@@ -33,18 +35,19 @@ def read_delimited(spark: SparkSession, path: str, table: Table, separator: str
     """
     layouts = _files_by_header(spark, path)
     all_files = sorted(file for files in layouts.values() for file in files)
+    row = F.monotonically_increasing_id() % MAX_FILE_ROWS + 1
+    position = position_in_files(all_files, F.col("_metadata.file_path"), row)
     parts = []
     for header, files in layouts.items():
         headings = next(csv.reader([header.removeprefix(BYTE_ORDER_MARK)], delimiter=separator))
-        required = [field.heading for field in table.fields if field != POSITION]
-        require_columns(required, headings, unquote(files[0]))
+        require_headings(table, headings, unquote(files[0]))
         line_end = "\r\n" if header.endswith("\r") else "\n"
         paths = [_literal_path(file) for file in files]
         cells = read_cells(spark, paths, len(headings), separator, line_end)
         columns = [
             convert(cells[headings.index(field.heading)], field)
             if field.heading in headings
-            else _position(all_files)
+            else position
             for field in table.fields
         ]
         parts.append(cells.select(*columns))
@@ -63,6 +66,8 @@ def read_cells(
         header=True,
         multiLine=True,
         mode="FAILFAST",
+        # Left at its default, this makes the reader swallow NUL characters in cells with quotes.
+        charToEscapeQuoteEscaping='"',
         # The reader nulls every cell equal to this, which by default includes the quoted empty one.
         nullValue=uuid.uuid4().hex,
     )
@@ -91,9 +96,3 @@ def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
 
 def _literal_path(uri: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
-
-
-def _position(files: list[str]) -> Column:
-    file_number = F.array_position(F.lit(files), F.col("_metadata.file_path")) - 1
-    row_number = F.monotonically_increasing_id() % (1 << _ROW_BITS) + 1
-    return (F.shiftleft(file_number, _ROW_BITS) + row_number).alias(POSITION.name)

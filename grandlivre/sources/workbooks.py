@@ -1,0 +1,124 @@
+"""Spreadsheet workbooks (.xlsx) whose first sheet holds a table under a row of headings.
+
+A sheet holds about a million rows at most, so a large export is a folder of many workbooks, and
+these are read in parallel.
+"""
+
+from __future__ import annotations
+
+import io
+import re
+import sys
+from collections.abc import Iterator
+from functools import partial
+from itertools import batched, chain
+from xml.etree import ElementTree
+from zipfile import ZipFile
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from grandlivre.schemas import DAY, POSITION, Field, Table
+from grandlivre.sources.conversion import convert, position_in_files, require_headings
+from grandlivre.workspace import materialize
+
+# Tasks carry this module's code with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Namespaces of the Office Open XML format, and day 0 of its two calendars.
+SHEET_NAMESPACE = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+RELATION_NAMESPACE = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+DAY_ZERO = "1899-12-30"
+DAY_ZERO_1904 = "1904-01-01"
+
+_NS = f"{{{SHEET_NAMESPACE}}}"
+_BATCH_ROWS = 10_000
+
+
+def read_workbooks(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """Read workbooks into the table's declared types, refusing any that lacks a column."""
+    headings = [field.heading for field in table.fields]
+    rows = materialize(
+        spark.read.format("binaryFile")
+        .load(path)
+        .mapInArrow(
+            partial(_unpack, headings=headings),
+            "file string, day_zero string, row long, cells array<string>",
+        )
+    )
+    headers = sorted(rows.where(F.col("row") == 0).select("file", "cells").collect())
+    for file, found in headers:
+        require_headings(table, found, file)
+
+    def typed(place: int, field: Field) -> Column:
+        cell = F.get("cells", place)
+        if field.type == DAY:
+            counted = F.date_add(F.to_date("day_zero"), cell.try_cast("double").try_cast("int"))
+            is_count = cell.rlike(r"\A-?[0-9]{1,7}(\.[0-9]+)?\z")
+            cell = F.when(is_count, counted.cast("string")).otherwise(cell)
+        if field == POSITION:
+            derived = position_in_files([file for file, _ in headers], F.col("file"), F.col("row"))
+            return F.coalesce(convert(cell, field), derived).alias(field.name)
+        return convert(cell, field)
+
+    return rows.where(F.col("row") > 0).select(*[typed(*each) for each in enumerate(table.fields)])
+
+
+def _unpack(batches: Iterator[pa.RecordBatch], headings: list[str]) -> Iterator[pa.RecordBatch]:
+    """The cells under the wanted headings in every row of every file; row 0 is the headings."""
+    text = pa.string()
+    schema = pa.schema({"file": text, "day_zero": text, "row": pa.int64(), "cells": pa.list_(text)})
+    for file in (file for batch in batches for file in batch.to_pylist()):
+        archive = ZipFile(io.BytesIO(file["content"]))
+        sheet, day_zero = _first_sheet(archive)
+        rows = filter(None, _sheet_rows(archive, sheet))
+        header = next(rows, {})
+        columns = {heading: column for column, heading in reversed(header.items())}
+        wanted = [columns.get(heading) for heading in headings]
+        picked = ([row.get(column) for column in wanted] for row in chain([header], rows))
+        for batch in batched(enumerate(picked), _BATCH_ROWS):
+            constants = [[value] * len(batch) for value in (file["path"], day_zero)]
+            yield pa.record_batch([*constants, *zip(*batch)], schema=schema)
+
+
+def _first_sheet(archive: ZipFile) -> tuple[str, str]:
+    """The first sheet's name in the archive, and the day from which its dates are counted."""
+    book = ElementTree.fromstring(archive.read("xl/workbook.xml"))
+    relations = ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels"))
+    relation = book.find(f"{_NS}sheets/{_NS}sheet").get(f"{{{RELATION_NAMESPACE}}}id")
+    target = relations.find(f"*[@Id='{relation}']").get("Target")
+    from_1904 = any(each.get("date1904") in ("1", "true") for each in book.iter(f"{_NS}workbookPr"))
+    return f"xl/{target.removeprefix('/xl/')}", DAY_ZERO_1904 if from_1904 else DAY_ZERO
+
+
+def _sheet_rows(archive: ZipFile, sheet: str) -> Iterator[dict[int, str]]:
+    """The filled cells of each row by column number."""
+    shared = [_text(item) for item in _elements(archive, "xl/sharedStrings.xml", "si")]
+    for row in _elements(archive, sheet, "row"):
+        cells, column = {}, 0
+        for cell in row:
+            letters = reversed(cell.get("r", "").rstrip("0123456789"))
+            column = sum((ord(c) - ord("@")) * 26**n for n, c in enumerate(letters)) or column + 1
+            if (inline := cell.find(f"{_NS}is")) is not None:
+                cells[column] = _text(inline)
+            elif value := cell.findtext(f"{_NS}v"):
+                cells[column] = shared[int(value)] if cell.get("t") == "s" else value
+        yield cells
+
+
+def _elements(archive: ZipFile, name: str, tag: str) -> Iterator[ElementTree.Element]:
+    if name in archive.namelist():
+        for _, element in ElementTree.iterparse(archive.open(name)):
+            if element.tag == _NS + tag:
+                yield element
+                element.clear()
+
+
+def _text(item: ElementTree.Element) -> str:
+    """A plain or formatted text, with the format's _xHHHH_ escapes undone."""
+    text = "".join([run.findtext(f"{_NS}t", "") for run in (item, *item.findall(f"{_NS}r"))])
+    if "_x" not in text:
+        return text
+    return re.sub("_x([0-9A-Fa-f]{4})_", lambda escape: chr(int(escape[1], 16)), text)

@@ -12,7 +12,8 @@ pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 def skewed(spark, count, name):
     """Rows of which a third have the key 0."""
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 500)
-    return spark.range(count, numPartitions=8).select(key.alias("key"), F.xxhash64("id").alias(name))
+    numbers = spark.range(count, numPartitions=8)
+    return numbers.select(key.alias("key"), F.xxhash64("id").alias(name))
 
 
 def test_hot_key_is_split_in_a_join_to_an_aggregate(spark, configure):

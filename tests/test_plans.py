@@ -33,7 +33,8 @@ def test_audit_entries_are_sorted_once_and_translated_once_afterwards(audit_entr
 def test_generated_code_stays_small_enough_to_be_compiled(audit_entries, capsys):
     audit_entries.collect()
     audit_entries.explain("codegen")
-    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(-?\d+)", capsys.readouterr().out)]
+    code = capsys.readouterr().out
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(-?\d+)", code)]
     assert 0 < min(sizes) <= max(sizes) < JVM_COMPILE_LIMIT
 
 

@@ -17,7 +17,8 @@ def edits(one, other):
     for place, letter in enumerate(one, start=1):
         above, row = row, [place]
         for column, other_letter in enumerate(other):
-            row.append(min(row[-1] + 1, above[column + 1] + 1, above[column] + (letter != other_letter)))
+            replaced = above[column] + (letter != other_letter)
+            row.append(min(row[-1] + 1, above[column + 1] + 1, replaced))
     return row[-1]
 
 

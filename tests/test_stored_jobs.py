@@ -61,7 +61,8 @@ def test_deliveries_supersede_parked_documents_in_either_order(spark, tmp_path):
     assert deliveries.merge_delivery(ledger, 2, lines(2, None), lines(1, 2, 3))
     assert not deliveries.merge_delivery(ledger, 1, lines(1), lines(2, 3, None))
     assert stored() == Counter(
-        [("posted", 1, 1), ("posted", 2, 2), ("posted", 2, None), ("parked", 1, 3), ("parked", 2, 3)]
+        [("posted", 1, 1), ("posted", 2, 2), ("posted", 2, None)]
+        + [("parked", 1, 3), ("parked", 2, 3)]
     )
 
 

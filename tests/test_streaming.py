@@ -110,7 +110,9 @@ def test_unmapped_accounts_are_reported_with_their_reason(posted, books_of, outp
     accounts = books_of(account_map=[(1, 1, 61, "A"), (2, 2, 62, "B"), (3, 2, None, "B")]).accounts
     job = monitors.watch_unmapped_accounts(posted.stream, accounts, output)
     posted.receive(*[line(amount="-2.00", gl_account=account) for account in (1, 2, 3, 3, None)])
-    assert drained(job) == Counter([(2, "no_prefix", 1, 2, DAY, DAY), (3, "absent", 2, 4, DAY, DAY)])
+    assert drained(job) == Counter(
+        [(2, "no_prefix", 1, 2, DAY, DAY), (3, "absent", 2, 4, DAY, DAY)]
+    )
 
 
 def test_batch_that_failed_after_its_merge_is_not_merged_twice(posted, output):

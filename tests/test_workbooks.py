@@ -1,0 +1,88 @@
+"""Workbooks: an exact way there and back, and files as spreadsheet programs write them."""
+
+from datetime import date
+from decimal import Decimal
+from pathlib import Path
+from xml.etree import ElementTree
+from zipfile import ZipFile
+
+import pytest
+
+from grandlivre import schemas
+from grandlivre.sinks.workbooks import write_workbooks
+from grandlivre.sources.conversion import MissingColumnsError
+from grandlivre.sources.tables import read_table
+from grandlivre.sources.workbooks import RELATION_NAMESPACE, SHEET_NAMESPACE, read_workbooks
+from tests.awkward_books import POSTED
+from tests.helpers import frame, line, tuples
+
+PAYMENTS = schemas.Table(
+    "payments",
+    (
+        schemas.POSITION,
+        schemas.Field("name", schemas.TEXT, "Name"),
+        schemas.Field("day", schemas.DAY, "Day"),
+        schemas.Field("amount", schemas.AMOUNT, "Sum"),
+    ),
+)
+
+
+def spreadsheet(path, settings=""):
+    """A workbook with shared and formatted strings, gaps, a formula and an unusual first sheet."""
+    with ZipFile(path, "w") as archive:
+        archive.writestr(
+            "xl/workbook.xml",
+            f"""<workbook xmlns="{SHEET_NAMESPACE}" xmlns:r="{RELATION_NAMESPACE}">{settings}
+            <sheets><sheet r:id="b"/><sheet r:id="a"/></sheets></workbook>""",
+        )
+        archive.writestr(
+            "xl/_rels/workbook.xml.rels",
+            '<all><one Id="a" Target="other.xml"/><one Id="b" Target="/xl/data.xml"/></all>',
+        )
+        archive.writestr(
+            "xl/sharedStrings.xml",
+            f"""<sst xmlns="{SHEET_NAMESPACE}"><si><t>Sum</t></si><si><t>Name</t></si>
+            <si><t>Day</t></si><si><r><t>Au</t></r><r><t>be_x000D_</t></r></si></sst>""",
+        )
+        archive.writestr(
+            "xl/data.xml",
+            f"""<worksheet xmlns="{SHEET_NAMESPACE}"><sheetData>
+            <row><c r="A1" t="s"><v>0</v></c><c r="Z1" t="s"><v>1</v></c><c t="s"><v>2</v></c></row>
+            <row><c r="A2"><f>0.1+0.2</f><v>0.30000000000000004</v></c><c r="AA2"><v>43539.5</v></c>
+            </row>
+            <row><c r="A3" s="4"/></row>
+            <row><c r="Z9" t="s"><v>3</v></c><c r="AA9" t="str"><v>01022019</v></c></row>
+            </sheetData></worksheet>""",
+        )
+    return str(path)
+
+
+def test_workbooks_give_back_every_value_and_respect_the_row_limit(spark, tmp_path):
+    escapes = [line(text=text) for text in ("\0\x1f", "_x0041_", "_x0041\r", "<a>]]>&amp;")]
+    rows = frame(spark, POSTED + escapes).coalesce(1)
+    headed = rows.toDF(*[field.heading for field in schemas.POSTED.fields])
+    folder = write_workbooks(headed, str(tmp_path / "année 2019"), max_rows=50)
+    assert tuples(read_workbooks(spark, folder, schemas.POSTED)) == tuples(rows)
+
+    sizes = []
+    for file in sorted(Path(folder).iterdir()):
+        with ZipFile(file) as archive:
+            parts = [ElementTree.fromstring(archive.read(name)) for name in archive.namelist()]
+        sizes.append(len(parts[-1].findall(".//{*}row")) - 1)
+    assert sizes == [50] * (rows.count() // 50) + [rows.count() % 50]
+
+
+@pytest.mark.parametrize(
+    ("settings", "day"),
+    [("", date(2019, 3, 15)), ('<workbookPr date1904="1"/>', date(2023, 3, 16))],
+)
+def test_first_sheet_is_read_by_its_headings(spark, tmp_path, settings, day):
+    assert read_table(spark, spreadsheet(tmp_path / "a.xlsx", settings), PAYMENTS).collect() == [
+        (1, None, day, Decimal("0.30")),
+        (2, "Aube\r", date(2019, 2, 1), None),
+    ]
+
+
+def test_workbook_without_a_required_column_is_refused_by_name(spark, tmp_path):
+    with pytest.raises(MissingColumnsError, match=r"a\.xlsx lacks .*'No'"):
+        read_table(spark, spreadsheet(tmp_path / "a.xlsx"), schemas.VENDOR_MAP)
