@@ -31,22 +31,25 @@ def read_arrivals(
 
 @dataclass(frozen=True)
 class StreamJob:
-    """Streaming writes and a way to ``read`` their result. Every start resumes from the last."""
+    """Streaming writes and a way to ``read`` their result. Every start resumes from the last.
+
+    The first start fixes the number of ``state_partitions``, by default to that of the shuffles.
+    """
 
     spark: SparkSession
     writers: Sequence[DataStreamWriter]
     read: Callable[[], DataFrame]
 
-    def start(self, interval: str) -> list[StreamingQuery]:
+    def start(self, interval: str, state_partitions: int | None = None) -> list[StreamingQuery]:
         """Keep running in the background, with a batch at each interval, such as '1 minute'."""
-        with _state_on_disk(self.spark):
+        with _state_settings(self.spark, state_partitions):
             return [writer.trigger(processingTime=interval).start() for writer in self.writers]
 
-    def drain(self) -> None:
+    def drain(self, state_partitions: int | None = None) -> None:
         """Process everything that has arrived so far, then stop."""
-        for writer in self.writers:
-            with _state_on_disk(self.spark):
-                query = writer.trigger(availableNow=True).start()
+        with _state_settings(self.spark, state_partitions):
+            queries = [writer.trigger(availableNow=True).start() for writer in self.writers]
+        for query in queries:
             query.awaitTermination()
 
 
@@ -86,13 +89,22 @@ def maintain_table(
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Lend the session the ``STATE_SETTINGS`` that it lacks; a query copies them as it starts."""
-    lacking = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in lacking:
-        spark.conf.set(name, STATE_SETTINGS[name])
+def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Lend the session the settings for state that it lacks; a query copies them as it starts."""
+    lent = {name: spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
+    if partitions is not None:
+        lent["spark.sql.shuffle.partitions"] = str(partitions)
+    before = {name: spark.conf.get(name, None) for name in lent}
+    _configure(spark, lent)
     try:
         yield
     finally:
-        for name in lacking:
+        _configure(spark, before)
+
+
+def _configure(spark: SparkSession, settings: dict[str, str | None]) -> None:
+    for name, value in settings.items():
+        if value is None:
             spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
