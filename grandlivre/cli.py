@@ -8,14 +8,20 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.sql import DataFrame
+
 from grandlivre import schemas
 from grandlivre.catalog import reports
 from grandlivre.operators.layout import OpeningEntry
 from grandlivre.plans.audit.job import AuditOutputs, run_audit_job, run_legacy_job
+from grandlivre.plans.audit.remap import CorrectableAuditTable
+from grandlivre.plans.intake.deliveries import merge_delivery, open_combined_ledger
 from grandlivre.rulebook import RuleBook
 from grandlivre.session import build_session
 from grandlivre.sinks.versions import VersionedFolder, publish_table
 from grandlivre.sources.books import Books
+from grandlivre.streaming.catalog import STREAMS
+from grandlivre.streaming.jobs import read_arrivals
 
 INPUT_OPTIONS = {
     "--posted": schemas.POSTED,
@@ -42,20 +48,28 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="grandlivre", description=__doc__)
+    commands = parser.add_subparsers(required=True)
+
+    def command(run: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        name, purpose = run.__name__.lstrip("_"), run.__doc__
+        added = commands.add_parser(name, parents=parents, help=purpose, description=purpose)
+        added.set_defaults(command=run)
+        return added
+
     inputs = argparse.ArgumentParser(add_help=False)
     inputs.add_argument("--data", metavar="FOLDER", help="holds the inputs not named one by one")
     for option, table in INPUT_OPTIONS.items():
         inputs.add_argument(
             option, dest=table.name, metavar="PATH", help=f"default: FOLDER/{table.name}.parquet"
         )
-    inputs.add_argument("--builtin-vocabulary", action="store_true", help="use no rule table")
-    inputs.add_argument("--table", required=True, help="output folder of the audit table")
-    inputs.add_argument("--workbooks", help="output folder of a copy in .xlsx workbooks")
+    inputs.add_argument("--table", required=True, help="folder of the table to write")
 
-    parser = argparse.ArgumentParser(prog="grandlivre", description=__doc__)
-    commands = parser.add_subparsers(required=True)
+    either_profile = argparse.ArgumentParser(add_help=False, parents=[inputs])
+    either_profile.add_argument("--builtin-vocabulary", action="store_true", help="needs no rules")
+    either_profile.add_argument("--workbooks", help="output folder of a copy in .xlsx workbooks")
 
-    audit = commands.add_parser("audit", parents=[inputs], help="write the audit file")
+    audit = command(_audit, either_profile)
     audit.add_argument("year", help="financial year, four digits")
     audit.add_argument("--text", help="output folder of the pipe-separated copy")
     audit.add_argument("--carry-forward", help="output folder of the carry-forward file")
@@ -64,23 +78,28 @@ def _parser() -> argparse.ArgumentParser:
     audit.add_argument("--opening-date", type=date.fromisoformat, default=OpeningEntry.date)
     audit.add_argument("--opening-number", default=OpeningEntry.number)
     audit.add_argument("--opening-journal", default=OpeningEntry.journal_name)
-    audit.set_defaults(command=_audit)
 
-    legacy = commands.add_parser("legacy", parents=[inputs], help="write it in the legacy profile")
-    legacy.set_defaults(command=_legacy)
+    command(_legacy, either_profile)
+    command(_remap, inputs)
+    command(_merge, inputs).add_argument("number", type=int, help="number of the delivery")
 
-    report = commands.add_parser("report", help="run a job or report by name")
+    stream = command(_stream, inputs)
+    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("--inbox", required=True, help="holds a folder of arrivals per table")
+    stream.add_argument("--interval", help="keep running, such as every '1 minute'")
+
+    report = command(_report)
     report.add_argument("name", choices=reports(), metavar="NAME", help="see the list command")
     report.add_argument("--data", required=True, metavar="FOLDER", help="holds the input tables")
     report.add_argument("--output", help="output folder of the result; default: show its top")
     report.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE")
-    report.set_defaults(command=_report)
 
-    commands.add_parser("list", help="list the jobs and reports").set_defaults(command=_list)
+    command(_list)
     return parser
 
 
 def _audit(options: argparse.Namespace) -> None:
+    """Write the audit file of a financial year."""
     outputs = AuditOutputs(options.table, options.text, options.carry_forward, options.workbooks)
     run_audit_job(
         _books(options),
@@ -99,11 +118,48 @@ def _audit(options: argparse.Namespace) -> None:
 
 
 def _legacy(options: argparse.Namespace) -> None:
+    """Write the audit file in the legacy profile."""
     run_legacy_job(_books(options), options.table, options.workbooks, rules=_rules(options))
     _print_locations(options.table, options.workbooks)
 
 
+def _remap(options: argparse.Namespace) -> None:
+    """Build a correctable audit table, or correct it after the account or vendor map changed."""
+    books = _books(options)
+    table = CorrectableAuditTable(books.spark, options.table)
+    if table.entries.exists():
+        print("Corrected" if table.remap(books.maps, books.rules()) else "Nothing to correct")
+    else:
+        table.build(books.lines, books.maps, books.rules())
+        print("Built")
+
+
+def _merge(options: argparse.Namespace) -> None:
+    """Merge a delivery of posted and parked lines into a stored ledger."""
+    books = _books(options)
+    ledger = open_combined_ledger(books.spark, options.table)
+    merged = merge_delivery(ledger, options.number, books.posted, books.parked)
+    print("Merged" if merged else "Merged before")
+
+
+def _stream(options: argparse.Namespace) -> None:
+    """Update a table from the Parquet files that have arrived since the last run."""
+    books = _books(options)
+
+    def arrivals(table: schemas.Table) -> DataFrame:
+        return read_arrivals(books.spark, f"{options.inbox}/{table.name}", table)
+
+    job = STREAMS[options.name](arrivals, books, options.table)
+    if options.interval is None:
+        job.drain()
+        job.read().show(truncate=40)
+    else:
+        job.start(options.interval)
+        books.spark.streams.awaitAnyTermination()
+
+
 def _report(options: argparse.Namespace) -> None:
+    """Run a job or report by name."""
     report = reports()[options.name]
     defaults = _defaults(report)
     chosen = {}
@@ -120,6 +176,7 @@ def _report(options: argparse.Namespace) -> None:
 
 
 def _list(_: argparse.Namespace) -> None:
+    """List the jobs and reports with their parameters."""
     for name, report in reports().items():
         parameters = "".join(f" [{key}={value}]" for key, value in _defaults(report).items())
         print(f"{name}{parameters}\n    {inspect.getdoc(report).splitlines()[0]}")

@@ -116,11 +116,14 @@ def carry_forward_file(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    opening_entry: OpeningEntry = OpeningEntry(),
+    date: str = OpeningEntry.date,
+    number: str = OpeningEntry.number,
+    journal_name: str = OpeningEntry.journal_name,
 ) -> DataFrame:
     """Opening balances as carry-forward entries in the audit layout, written to their own file."""
     books = Books(spark, data_dir)
-    carried = carry(books.opening_balances, books.accounts, opening_entry)
+    entry = OpeningEntry(date, number, journal_name=journal_name)
+    carried = carry(books.opening_balances, books.accounts, entry)
     return write_ledger(carried, output_folder(spark, "carry_forward_file", output_dir))
 
 

@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grandlivre.functions.dates import month_start
-from grandlivre.operators.entries import combine, drop_null_amount
 from grandlivre.operators.joins import keyed_join
 from grandlivre.operators.quantiles import exact_medians
-from grandlivre.schemas import PARKED_WITH_CURRENCIES, POSTED_WITH_CURRENCIES
 from grandlivre.sources.books import Books
 
 
@@ -37,6 +35,4 @@ def compare_rates(lines: DataFrame) -> DataFrame:
 
 def foreign_currency_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amounts in document currency, with rates side by side so that a mistyped one stands out."""
-    books = Books(spark, data_dir)
-    lines = combine(books.read(POSTED_WITH_CURRENCIES), books.read(PARKED_WITH_CURRENCIES))
-    return compare_rates(drop_null_amount(lines))
+    return compare_rates(Books(spark, data_dir).lines_with_currencies)

@@ -11,7 +11,8 @@ from grandlivre.operators.joins import keyed_join
 from grandlivre.operators.ordering import running_sums
 from grandlivre.sources.books import Books
 
-_LETTER = ["gl_account", "assignment"]
+# A clearing letter holds only within one account.
+LETTER = ["gl_account", "assignment"]
 
 
 def check_lettering(lines: DataFrame) -> DataFrame:
@@ -19,7 +20,7 @@ def check_lettering(lines: DataFrame) -> DataFrame:
     settled = (F.sum("amount") == 0) & (F.count("*") > 1)
     return (
         _lettered(lines)
-        .groupBy(*_LETTER)
+        .groupBy(*LETTER)
         .agg(
             F.count("*").alias("lines"),
             F.count_distinct("doc_number").alias("documents"),
@@ -34,17 +35,17 @@ def cluster_cleared(posted: DataFrame) -> DataFrame:
     """Connect the documents of each letter that sums to 0, and name clusters by their lowest."""
     members = (
         _lettered(posted.dropna(subset=["amount", "doc_number"]))
-        .groupBy(*_LETTER, "doc_number")
+        .groupBy(*LETTER, "doc_number")
         .agg(F.sum("amount").alias("amount"))
     )
     settled = (
-        members.groupBy(*_LETTER)
+        members.groupBy(*LETTER)
         .agg(F.min("doc_number").alias("first_doc"), F.sum("amount").alias("residual"))
         .where(F.col("residual") == 0)
     )
 
     # Linking each document to its letter's first connects them all, with one edge per document.
-    edges = keyed_join(members, settled, _LETTER, "inner").select("doc_number", "first_doc")
+    edges = keyed_join(members, settled, LETTER, "inner").select("doc_number", "first_doc")
     clusters = connected_components(edges).toDF("doc_number", "cluster_id")
     sizes = clusters.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
     return keyed_join(clusters, sizes, "cluster_id")

@@ -50,6 +50,12 @@ class Books:
         """The ledger: posted and still-parked lines that have an amount."""
         return drop_null_amount(combine(self.posted, self.parked))
 
+    @cached_property
+    def lines_with_currencies(self) -> DataFrame:
+        """The ledger with its currency columns, which the exports must then have."""
+        posted = self.read(schemas.POSTED_WITH_CURRENCIES)
+        return drop_null_amount(combine(posted, self.read(schemas.PARKED_WITH_CURRENCIES)))
+
     @cached_property
     def accounts(self) -> DataFrame:
         return dedupe_last(self.read(schemas.ACCOUNT_MAP), "account")

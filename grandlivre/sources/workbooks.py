@@ -93,8 +93,8 @@ def _first_sheet(archive: ZipFile) -> tuple[str, str]:
     return f"xl/{target.removeprefix('/xl/')}", DAY_ZERO_1904 if from_1904 else DAY_ZERO
 
 
-def _sheet_rows(archive: ZipFile, sheet: str) -> Iterator[dict[int, str]]:
-    """The filled cells of each row by column number."""
+def _sheet_rows(archive: ZipFile, sheet: str) -> Iterator[dict[int, str | None]]:
+    """The cells of each row by column number, without those that only carry a style."""
     shared = [_text(item) for item in _elements(archive, "xl/sharedStrings.xml", "si")]
     for row in _elements(archive, sheet, "row"):
         cells, column = {}, 0
@@ -105,6 +105,8 @@ def _sheet_rows(archive: ZipFile, sheet: str) -> Iterator[dict[int, str]]:
                 cells[column] = _text(inline)
             elif value := cell.findtext(f"{_NS}v"):
                 cells[column] = shared[int(value)] if cell.get("t") == "s" else value
+            elif "s" not in cell.attrib:
+                cells[column] = None
         yield cells
 
 

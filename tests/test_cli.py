@@ -32,6 +32,27 @@ def test_legacy_writes_its_own_last_column(data, capsys):
     assert list(in_file_order(capsys.readouterr().out.strip())[0])[-1] == "Idevise"
 
 
+def test_remap_builds_first_and_corrects_later(data, tmp_path, capsys):
+    (tmp_path / "vendors.csv").write_text("No,Name\n7,Aube\n")
+    command = ["remap", "--data", data, "--table", f"{data}/t"]
+    main(command)
+    main([*command, "--vendor-map", f"{data}/vendors.csv"])
+    assert capsys.readouterr().out.splitlines() == ["Built", "Corrected"]
+
+
+def test_merge_recognises_a_repeated_delivery(data, capsys):
+    for _ in range(2):
+        main(["merge", "1", "--data", data, "--table", f"{data}/t"])
+    assert capsys.readouterr().out.splitlines() == ["Merged", "Merged before"]
+
+
+def test_stream_processes_what_has_arrived(spark, data, capsys):
+    spark.read.parquet(f"{data}/gl_posted.parquet").write.parquet(f"{data}/in/gl_posted")
+    folders = ["--data", data, "--inbox", f"{data}/in", "--table", f"{data}/t"]
+    main(["stream", "unmapped_accounts", *folders])
+    assert "600|absent" in capsys.readouterr().out
+
+
 def test_report_takes_parameters(data, capsys):
     main(["report", "largest_entries", "--data", data, "--set", "top=1", "--output", f"{data}/r"])
     assert [row["doc_number"] for row in in_file_order(capsys.readouterr().out.strip())] == [1]
