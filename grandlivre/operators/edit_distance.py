@@ -15,13 +15,15 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grandlivre.operators.joins import keyed_join
+from grandlivre.operators.evaluation import spread
+from grandlivre.operators.joins import broadcast_if_small, keyed_join
 from grandlivre.workspace import materialize
 
 
 def close_pairs(texts: DataFrame, max_edits: int) -> DataFrame:
     """Each unordered pair (``text``, ``other``, ``distance``) among a column of distinct texts."""
     text, other = F.col("text"), F.col("other")
+    texts = spread(materialize(texts))
     candidates = _candidates(texts, texts, max_edits, range(max_edits + 1))
     one_way = (F.length(text) < F.length(other)) | (text < other)
     return _verified(candidates.where(one_way), max_edits)
@@ -29,6 +31,7 @@ def close_pairs(texts: DataFrame, max_edits: int) -> DataFrame:
 
 def close_matches(texts: DataFrame, others: DataFrame, max_edits: int) -> DataFrame:
     """Each pair (``text``, ``other``, ``distance``) between two columns, the larger given first."""
+    texts, others = spread(materialize(texts)), materialize(others)
     candidates = _candidates(texts, others, max_edits, range(-max_edits, max_edits + 1))
     return _verified(candidates, max_edits)
 
@@ -52,9 +55,9 @@ def _candidates(
     ]
     left = _in_buckets(texts, [(0, segment, 0) for segment in segments], max_edits)
     right = _in_buckets(others, probes, max_edits)
-    crowded = _crowded_buckets(left, right, max_edits)
+    crowded = materialize(_crowded_buckets(left, right, max_edits))
     if not crowded.isEmpty():
-        crowded = materialize(crowded)
+        crowded = broadcast_if_small(crowded)
         left, right = (_split_buckets(side, crowded, max_edits) for side in (left, right))
     partners = right.select("bucket", F.col("text").alias("other"))
     return left.hint("merge").join(partners, "bucket").select("text", "other")

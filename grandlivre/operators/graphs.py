@@ -6,6 +6,7 @@ Each pass is checkpointed in the shared folder, so losing an executor costs at m
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -15,21 +16,26 @@ from pyspark.sql import functions as F
 from grandlivre.operators.joins import keyed_join
 from grandlivre.workspace import materialize
 
+_BATCHES_PER_RUN = 50
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that two-column ``edges`` link to another, and its ``component``'s lowest node.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014). Both are aggregates and joins, so no task gathers the
-    neighbours of a hub.
+    neighbours of a hub. A component that has become a star takes no part in later passes.
     """
     one, other = edges.columns
     links = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("lower"))
     links = materialize(_shortcut_batches(links.where(F.col("node") != F.col("lower")).distinct()))
-    while not _is_forest_of_stars(links):
-        links = materialize(_shortcut_batches(_small_star(_large_star(links))))
-    centres = links.select("lower", "lower").distinct()
-    return links.union(centres).toDF("node", "component")
+    stars = links.limit(0)
+    while not (unfinished := materialize(_unfinished_centres(links))).isEmpty():
+        stars = stars.union(keyed_join(links, unfinished, "lower", "anti"))
+        remaining = keyed_join(links, unfinished, "lower", "semi")
+        links = materialize(_shortcut_batches(_small_star(_large_star(remaining))))
+    stars = stars.union(links)
+    return stars.union(stars.select("lower", "lower").distinct()).toDF("node", "component")
 
 
 def follow_parents(links: DataFrame) -> DataFrame:
@@ -89,19 +95,20 @@ def _small_star(links: DataFrame) -> DataFrame:
     )
 
 
-def _is_forest_of_stars(links: DataFrame) -> bool:
-    """Whether no node that has a lower neighbour has any other."""
-    ends = links.select(F.posexplode(F.array("lower", "node")).alias("is_upper", "node"))
-    degrees = ends.groupBy("node").agg(F.sum("is_upper").alias("down"), F.count("*").alias("all"))
-    return degrees.where((F.col("down") > 0) & (F.col("all") > 1)).isEmpty()
+def _unfinished_centres(links: DataFrame) -> DataFrame:
+    """The lower ends of all links at a node that has a lower neighbour and some other one."""
+    ends = links.select("lower", F.explode(F.array("lower", "node")).alias("end"))
+    is_inner = (F.min("lower") < F.col("end")) & (F.count("*") > 1)
+    inner = ends.groupBy("end").agg(is_inner.alias("is_inner")).where("is_inner")
+    return keyed_join(ends, inner, "end", "semi").select("lower").distinct()
 
 
 def _shortcut_batches(links: DataFrame) -> DataFrame:
-    """Turn the paths inside each Arrow batch into stars: a map-side shortcut that saves passes."""
+    """Turn the paths within a run of Arrow batches into stars, which saves whole passes."""
 
     def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ends = np.concatenate([column.to_numpy() for column in batch.columns])
+        for run in batched(batches, _BATCHES_PER_RUN):
+            ends = np.concatenate([side.to_numpy() for side in pa.Table.from_batches(run).columns])
             nodes, places = np.unique(ends, return_inverse=True)
             ends, centre = places.reshape(2, -1), np.arange(len(nodes))
             while (ends[0] != ends[1]).any():

@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grandlivre.workspace import materialize
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 TILE_ROWS = 1000
+_SAMPLED_PER_TILE = 30
 
 
 def keyed_join(
@@ -34,21 +35,24 @@ def tiled_join(
     """A many-to-many inner join that shares the pairs of a crowded key among many tasks.
 
     The pairs of such a key form a grid, which is cut into tiles of about ``tile_rows`` squared.
-    Every pair falls in exactly one tile. Both sides are read twice, first to count their keys.
+    Every pair falls in exactly one tile; a sample of both sides decides only how many there are.
     """
+    share = min(1.0, _SAMPLED_PER_TILE / tile_rows)
     sides = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
-    grids = (
-        sides.groupBy(*keys)
-        .agg(
-            F.ceil(F.count_if("_left") / tile_rows).alias("_down"),
-            F.ceil(F.count_if(~F.col("_left")) / tile_rows).alias("_across"),
-        )
+
+    def tiles(side: Column) -> Column:
+        return F.greatest(F.ceil(F.count_if(side) / share / tile_rows), F.lit(1))
+
+    grids = materialize(
+        sides.sample(share, seed=0)
+        .groupBy(*keys)
+        .agg(tiles(F.col("_left")).alias("_down"), tiles(~F.col("_left")).alias("_across"))
         .where(F.col("_down") * F.col("_across") > 1)
     )
     # Spark underestimates exploded inputs, so the hint keeps it from broadcasting one.
     if grids.isEmpty():
         return left.hint("merge").join(right, list(keys))
-    grids = materialize(grids)
+    grids = broadcast_if_small(grids)
 
     def tiled(rows: DataFrame, picked: str, repeated: str) -> DataFrame:
         return (
@@ -62,6 +66,14 @@ def tiled_join(
     return lefts.hint("merge").join(rights, [*keys, "_down", "_across"]).drop("_down", "_across")
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Measure a table that is cheap to compute, and mark it for broadcast if it fits.
+
+    Left to its estimates, Spark would shuffle the other side before seeing how small this one is.
+    """
+    return F.broadcast(table) if fit_in_broadcast(table) else table
+
+
 def fit_in_broadcast(*tables: DataFrame) -> bool:
     """Measure tables and tell whether every executor can hold a copy of them all."""
     row_sizes = [table.select(F.octet_length(F.to_json(F.struct("*")))) for table in tables]

@@ -17,12 +17,23 @@ from grandlivre.workspace import materialize
 
 _SLICE = "_slice"
 _START = Window.unboundedPreceding
+_FEW_PER_CORE = 4
 
 
 def partition_in_order(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Range-partition rows. Ties are split by where they came from, so no value is too common."""
-    traced = rows.withColumn("_origin", F.spark_partition_id())
-    return traced.repartitionByRange(*order, "_origin").drop("_origin")
+    """Range-partition rows so that no value, not even a row's exact copies, overfills a partition.
+
+    Ties are split by position. The local sort makes positions the same when a task is run again.
+    """
+    settled = rows.sortWithinPartitions(*order, *rows.columns)
+    placed = settled.withColumn("_position", F.monotonically_increasing_id())
+
+    # Spark merges partitions by compressed size, which would reunite copies. A stated count stops
+    # that, at the price of small partitions, so it is stated only where these are few per core.
+    spark = rows.sparkSession
+    count = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    stated = [count] if count <= _FEW_PER_CORE * spark.sparkContext.defaultParallelism else []
+    return placed.repartitionByRange(*stated, *order, "_position").drop("_position")
 
 
 def document_order() -> Column:
@@ -68,12 +79,12 @@ def global_ranks(rows: DataFrame, key: str) -> DataFrame:
 
     The partitions of the result hold the rows in ``row_number`` order.
     """
-    sliced = materialize(_slices(rows, [F.asc_nulls_last(key)]))
+    sliced = _slices(rows, [F.asc_nulls_last(key)])
     within = Window.partitionBy(_SLICE).orderBy(F.asc_nulls_last(key))
     local_rank = F.rank().over(within)
     continued_rank = F.when(local_rank == 1, F.col("_continued_rank"))
     return (
-        sliced.repartitionById(max(1, sliced.rdd.getNumPartitions()), _SLICE)
+        _one_task_per_slice(sliced)
         .join(F.broadcast(_rank_offsets(sliced, key)), _SLICE, "left")
         .select(
             *rows.columns,
@@ -86,8 +97,13 @@ def global_ranks(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Number the slices. Their bounds are sampled, so materialize before using them twice."""
-    return partition_in_order(rows, order).withColumn(_SLICE, F.spark_partition_id())
+    """Number the slices. Their bounds are sampled, so they are stored for all uses to agree."""
+    return materialize(partition_in_order(rows, order).withColumn(_SLICE, F.spark_partition_id()))
+
+
+def _one_task_per_slice(sliced: DataFrame) -> DataFrame:
+    """Spare a window its hash shuffle, which would put several slices into some tasks."""
+    return sliced.repartitionById(max(1, sliced.rdd.getNumPartitions()), _SLICE)
 
 
 def _accumulate(
@@ -99,35 +115,30 @@ def _accumulate(
     merge: Callable[[Column, Column], Column],
     last_row: int,
 ) -> DataFrame:
-    within = Window.partitionBy(_SLICE, *keys).orderBy(*order)
-
-    def up_to(row: int) -> Column:
-        frame = within.rowsBetween(_START, row)
-        return F.struct(*[aggregate(v).over(frame).alias(name) for name, v in values.items()])
-
-    ends_group = F.lead(_SLICE).over(within).isNull()
-    local = materialize(
-        _slices(rows, [*keys, *order]).withColumns(
-            {"_local": up_to(last_row), "_total": F.when(ends_group, up_to(Window.currentRow))}
-        )
-    )
+    sliced = _slices(rows, [*keys, *order])
+    group = [_SLICE, *keys]
 
     # Only the last group of a slice can run on into the next: one row per slice to broadcast.
+    last_groups = sliced.groupBy(_SLICE).agg(F.max(F.struct(*group)).alias("last")).select("last.*")
     tails = (
-        local.where(F.col("_total").isNotNull())
-        .groupBy(_SLICE)
-        .agg(F.max(F.struct(*keys, "_total")).alias("tail"))
-        .select(F.col(_SLICE).alias("_ended"), "tail.*")
+        keyed_join(sliced, F.broadcast(last_groups), group, "semi")
+        .groupBy(F.col(_SLICE).alias("_ended"), *keys)
+        .agg(*[aggregate(value).alias(name) for name, value in values.items()])
     )
     so_far = Window.partitionBy(*keys).orderBy("_ended")
-    totals = [aggregate(F.col("_total")[name]).over(so_far).alias(name) for name in values]
     carried = tails.select(
         F.lead("_ended").over(Window.orderBy("_ended")).alias(_SLICE),
         *keys,
-        F.struct(*totals).alias("_carried"),
+        *[aggregate(F.col(name)).over(so_far).alias(f"_carried_{name}") for name in values],
     )
-    merged = [merge(F.col("_carried")[name], F.col("_local")[name]).alias(name) for name in values]
-    return keyed_join(local, F.broadcast(carried), [_SLICE, *keys]).select(*rows.columns, *merged)
+
+    within = Window.partitionBy(*group).orderBy(*order).rowsBetween(_START, last_row)
+    results = [
+        merge(F.col(f"_carried_{name}"), aggregate(value).over(within)).alias(name)
+        for name, value in values.items()
+    ]
+    joined = keyed_join(_one_task_per_slice(sliced), F.broadcast(carried), group)
+    return joined.select(*rows.columns, *results)
 
 
 def _rank_offsets(sliced: DataFrame, key: str) -> DataFrame:

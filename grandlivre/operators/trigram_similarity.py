@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grandlivre.functions.text import character_grams
-from grandlivre.operators.evaluation import computed_once
-from grandlivre.operators.joins import tiled_join
+from grandlivre.operators.evaluation import computed_once, spread
+from grandlivre.operators.joins import keyed_join, tiled_join
 from grandlivre.workspace import materialize
 
 # Texts this similar count as unrelated; a bucket should hold about one such stranger.
@@ -25,37 +25,50 @@ def similar_pairs(texts: DataFrame, threshold: float, miss_rate: float = 0.005)
     probability ``miss_rate``, and a closer one less often. Bands get longer and more numerous as
     the texts do, which keeps chance meetings from growing with the square of their number.
     """
-    texts = materialize(texts.toDF("text").where(F.length("text") >= 3))
+    texts = materialize(texts.toDF("text")).where(F.length("text") >= 3)
     band_length = max(4, math.ceil(math.log(texts.count() + 1, 1 / _UNRELATED)))
     bands = math.ceil(-math.log(miss_rate) / threshold**band_length)
-    hashed = texts.withColumn("hashes", F.transform(_trigrams("text"), lambda g: F.xxhash64(g)))
-    signed = hashed.select(
-        F.struct("text", F.size("hashes").alias("size"), _parity_bits("hashes").alias("bits")),
-        _band_keys(F.col("hashes"), bands, band_length),
+    hashes = F.transform(character_grams(F.col("text"), 3), lambda trigram: F.xxhash64(trigram))
+    signed = materialize(
+        spread(texts)
+        .withColumns({"id": F.monotonically_increasing_id(), "hashes": F.array_distinct(hashes)})
+        .withColumn("bits", _parity_bits("hashes"))
+        .withColumn("keys", _band_keys(F.col("hashes"), bands, band_length))
     )
-    buckets = materialize(signed.toDF("a", "keys")).select("a", F.explode("keys").alias("key"))
-
-    # Each trigram that only one text has flips one parity bit, which rules out most pairs cheaply.
-    a, b = F.col("a"), F.col("b")
-    max_unshared = (a.size + b.size) * (1 - threshold) / (1 + threshold)
-    plausible = F.bit_count(a.bits.bitwiseXOR(b.bits)) <= F.ceil(max_unshared)
-    candidates = (
-        tiled_join(buckets, buckets.toDF("b", "key"), ["key"])
-        .where(plausible & (a.text < b.text))
-        .select(a.text.alias("text"), b.text.alias("other"), (a.size + b.size).alias("sizes"))
-        .distinct()
-    )
-    shared = F.size(F.array_intersect(_trigrams("text"), _trigrams("other")))
-    similarity = (F.col("shared") / (F.col("sizes") - F.col("shared"))).alias("similarity")
+
+    def side(name: str) -> DataFrame:
+        return signed.select("id", F.struct("text", "hashes")).toDF(f"{name}_id", name)
+
+    a, b, shared = F.col("a"), F.col("b"), F.col("shared")
     return (
-        computed_once(candidates, "shared", shared)
-        .select("text", "other", similarity)
+        _candidates(signed, threshold)
+        .transform(keyed_join, side("a").hint("merge"), "a_id")
+        .transform(keyed_join, side("b").hint("merge"), "b_id")
+        .transform(computed_once, "shared", F.size(F.array_intersect(a.hashes, b.hashes)))
+        .select(
+            F.least(a.text, b.text).alias("text"),
+            F.greatest(a.text, b.text).alias("other"),
+            (shared / (F.size(a.hashes) + F.size(b.hashes) - shared)).alias("similarity"),
+        )
         .where(F.col("similarity") >= threshold)
     )
 
 
-def _trigrams(column: str) -> Column:
-    return F.array_distinct(character_grams(F.col(column), 3))
+def _candidates(signed: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of ids that share a band key, less those that their parity bits rule out.
+
+    Each trigram that only one of two texts has flips one bit, so few bits may differ.
+    """
+    buckets = signed.select(F.explode("keys"), "id", F.size("hashes"), "bits")
+    a, b = (buckets.toDF("key", f"{side}_id", f"{side}_size", f"{side}_bits") for side in "ab")
+    max_unshared = (F.col("a_size") + F.col("b_size")) * (1 - threshold) / (1 + threshold)
+    return (
+        tiled_join(a, b, ["key"])
+        .where(F.col("a_id") < F.col("b_id"))
+        .where(F.bit_count(F.col("a_bits").bitwiseXOR(F.col("b_bits"))) <= F.ceil(max_unshared))
+        .select("a_id", "b_id")
+        .distinct()
+    )
 
 
 def _parity_bits(hashes: str) -> Column:

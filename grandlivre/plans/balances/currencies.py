@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grandlivre.functions.dates import month_start
-from grandlivre.operators.joins import keyed_join
+from grandlivre.operators.joins import broadcast_if_small, keyed_join
 from grandlivre.operators.quantiles import exact_medians
 from grandlivre.sources.books import Books
+from grandlivre.workspace import materialize
 
 
 def compare_rates(lines: DataFrame) -> DataFrame:
@@ -20,8 +21,8 @@ def compare_rates(lines: DataFrame) -> DataFrame:
             "rate": F.try_divide(F.col("amount_doc").cast("double"), "amount"),
         }
     )
-    usual = exact_medians(foreign.dropna(subset="month"), market, "rate")
-    return keyed_join(foreign, usual, market).select(
+    usual = materialize(exact_medians(foreign.dropna(subset="month"), market, "rate"))
+    return keyed_join(foreign, broadcast_if_small(usual), market).select(
         "doc_number",
         "gl_account",
         "posting_date",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from grandlivre.functions.dates import month_name, month_start
 from grandlivre.functions.text import WHITE_SPACE
 from grandlivre.operators.trigram_similarity import similar_pairs
-from grandlivre.plans.wording.distinct_labels import count_texts, stack_labels
+from grandlivre.plans.wording.distinct_labels import stack_labels
 from grandlivre.sources.books import Books
 
 
@@ -76,8 +76,8 @@ def estimate_distinct(lines: DataFrame, precision_bits: int = 14) -> DataFrame:
 
 def pair_spelling_variants(lines: DataFrame, threshold: float) -> DataFrame:
     """Pairs of line texts, reduced to upper-case words, that share nearly all their trigrams."""
-    reduced = F.trim(F.regexp_replace(F.upper("label"), r"\P{L}+", " "))
-    labels = count_texts(lines).select(reduced.alias("label")).distinct()
+    reduced = F.trim(F.regexp_replace(F.upper("text"), r"\P{L}+", " "))
+    labels = lines.select(reduced.alias("label")).distinct()
     return similar_pairs(labels, threshold).toDF("label_a", "label_b", "similarity")
 
 

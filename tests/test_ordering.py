@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from grandlivre.operators import ordering
 from grandlivre.operators.quantiles import exact_medians
+from grandlivre.workspace import materialize
 from tests.helpers import frame, tuples, values
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
@@ -59,12 +60,22 @@ def test_global_ranks_equal_a_window_and_come_in_order(table, rows):
     assert [row.row_number for row in ranked.collect()] == list(range(1, len(rows) + 1))
 
 
-def test_copies_of_one_row_are_split_over_partitions(table, rows):
-    sliced = ordering.partition_in_order(table, ["account", "value"])
+@pytest.mark.parametrize("input_partitions", [1, 8])
+def test_copies_of_one_row_are_split_over_partitions(table, rows, input_partitions):
+    sliced = ordering.partition_in_order(table.repartition(input_partitions), ["account", "value"])
     sizes = values(sliced.groupBy(F.spark_partition_id()).count(), "count")
     assert max(sizes) < len(rows) / 5
 
 
+def test_partitions_do_not_depend_on_the_order_in_which_rows_arrive(table):
+    def partitions(arrival):
+        arrived = materialize(table.repartition(1).sortWithinPartitions(arrival))
+        sliced = ordering.partition_in_order(arrived, ["account"])
+        return tuples(sliced.withColumn("partition", F.spark_partition_id()))
+
+    assert partitions(F.asc("value")) == partitions(F.desc("value"))
+
+
 def test_exact_medians_equal_those_of_sorted_lists(table, rows):
     groups = {}
     for account, value in rows:
