@@ -8,6 +8,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from grandlivre import schemas
@@ -43,7 +44,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("grandlivre").setLevel(logging.INFO)
     try:
         options.command(options)
-    except ValueError as refusal:
+    except (ValueError, AnalysisException) as refusal:
         parser.error(str(refusal))
 
 
@@ -64,6 +65,7 @@ def _parser() -> argparse.ArgumentParser:
             option, dest=table.name, metavar="PATH", help=f"default: FOLDER/{table.name}.parquet"
         )
     inputs.add_argument("--table", required=True, help="folder of the table to write")
+    inputs.add_argument("--partitions", type=int, help="of each shuffle; 1 gives single files")
 
     either_profile = argparse.ArgumentParser(add_help=False, parents=[inputs])
     either_profile.add_argument("--builtin-vocabulary", action="store_true", help="needs no rules")
@@ -189,7 +191,10 @@ def _defaults(report: Callable) -> dict[str, object]:
 
 def _books(options: argparse.Namespace) -> Books:
     given = {table.name: getattr(options, table.name) for table in INPUT_OPTIONS.values()}
-    return Books(build_session(), options.data, **{k: path for k, path in given.items() if path})
+    spark = build_session()
+    if options.partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", options.partitions)
+    return Books(spark, options.data, **{name: path for name, path in given.items() if path})
 
 
 def _rules(options: argparse.Namespace) -> RuleBook | None:

@@ -8,6 +8,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from grandlivre.session import lent_settings
+
 
 def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     """Deal rows out over the cores, if their input is stored in too few pieces to occupy them.
@@ -31,7 +33,10 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for several writes. Lost partitions are computed again."""
+    merge_small_partitions = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with lent_settings(rows.sparkSession, merge_small_partitions):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()

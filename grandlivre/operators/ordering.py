@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from grandlivre.operators.joins import keyed_join
@@ -106,6 +106,11 @@ def _one_task_per_slice(sliced: DataFrame) -> DataFrame:
     return sliced.repartitionById(max(1, sliced.rdd.getNumPartitions()), _SLICE)
 
 
+def _across_slices(number: str, *keys: str) -> WindowSpec:
+    """A window over one row per slice, with a constant partition so that Spark does not warn."""
+    return Window.partitionBy(F.col(number) >= 0, *keys).orderBy(number)
+
+
 def _accumulate(
     rows: DataFrame,
     keys: Sequence[str],
@@ -125,9 +130,9 @@ def _accumulate(
         .groupBy(F.col(_SLICE).alias("_ended"), *keys)
         .agg(*[aggregate(value).alias(name) for name, value in values.items()])
     )
-    so_far = Window.partitionBy(*keys).orderBy("_ended")
+    so_far = _across_slices("_ended", *keys)
     carried = tails.select(
-        F.lead("_ended").over(Window.orderBy("_ended")).alias(_SLICE),
+        F.lead("_ended").over(_across_slices("_ended")).alias(_SLICE),
         *keys,
         *[aggregate(F.col(name)).over(so_far).alias(f"_carried_{name}") for name in values],
     )
@@ -156,7 +161,7 @@ def _rank_offsets(sliced: DataFrame, key: str) -> DataFrame:
             F.max_by("count", place).alias("last_rows"),
         )
     )
-    in_turn = Window.orderBy(_SLICE)
+    in_turn = _across_slices(_SLICE)
     continues, keys, rows_so_far = F.col("continues"), F.col("keys"), F.col("rows_so_far")
     new_keys = keys - continues.cast("int")
     last_rank = F.when(new_keys > 0, rows_so_far - F.col("last_rows") + 1)

@@ -48,7 +48,11 @@ def find_frequent(lines: DataFrame, min_share: float) -> DataFrame:
         texts.join(F.broadcast(candidates.toDF("label")), F.col("text") == F.col("label"), "left")
         .groupBy("label")
         .agg(F.count("*").alias("estimated_lines"))
-        .withColumn("total_lines", F.sum("estimated_lines").over(Window.partitionBy()))
+        .agg(
+            F.collect_list(F.struct("*")).alias("counted"),
+            F.sum("estimated_lines").alias("total_lines"),
+        )
+        .select(F.inline("counted"), "total_lines")
         .where(F.col("label").isNotNull())
         .where(F.col("estimated_lines") / F.col("total_lines") >= min_share)
     )

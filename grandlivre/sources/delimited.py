@@ -11,8 +11,9 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from grandlivre.schemas import Table
+from grandlivre.schemas import TEXT, Table
 from grandlivre.sources.conversion import (
     MAX_FILE_ROWS,
     convert,
@@ -43,7 +44,7 @@ def read_delimited(spark: SparkSession, path: str, table: Table, separator: str
         require_headings(table, headings, unquote(files[0]))
         line_end = "\r\n" if header.endswith("\r") else "\n"
         paths = [_literal_path(file) for file in files]
-        cells = read_cells(spark, paths, len(headings), separator, line_end)
+        cells = read_cells(spark, paths, headings, separator, line_end)
         columns = [
             convert(cells[headings.index(field.heading)], field)
             if field.heading in headings
@@ -55,12 +56,14 @@ def read_delimited(spark: SparkSession, path: str, table: Table, separator: str
 
 
 def read_cells(
-    spark: SparkSession, paths: list[str], width: int, separator: str, line_end: str
+    spark: SparkSession, paths: list[str], headings: list[str], separator: str, line_end: str
 ) -> DataFrame:
     """The text cells below the header of each file. Quoted cells may hold line breaks."""
-    return spark.read.options(**EXACT_CSV).csv(
+    numbered = [f"cell_{place}" for place in range(len(headings))]
+    names = headings if len(set(map(str.lower, headings))) == len(headings) else numbered
+    cells = spark.read.options(**EXACT_CSV).csv(
         paths,
-        schema=", ".join(f"cell_{place} string" for place in range(width)),
+        schema=StructType([StructField(name, TEXT) for name in names]),
         sep=separator,
         lineSep=line_end,
         header=True,
@@ -71,6 +74,7 @@ def read_cells(
         # The reader nulls every cell equal to this, which by default includes the quoted empty one.
         nullValue=uuid.uuid4().hex,
     )
+    return cells.toDF(*numbered)
 
 
 def write_delimited(rows: DataFrame, path: str, table: Table, separator: str = ",") -> None:

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from grandlivre.schemas import Table
+from grandlivre.session import lent_settings
 from grandlivre.sinks.stored_table import REPLACE, StoredTable, with_effect
 
 # State grows with the number of documents, so it lives on disk and only its changes are uploaded.
@@ -88,23 +89,9 @@ def maintain_table(
     return StreamJob(spark, [writer.options(checkpointLocation=f"{folder}/checkpoint")], table.read)
 
 
-@contextmanager
-def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+def _state_settings(spark: SparkSession, partitions: int | None) -> AbstractContextManager:
     """Lend the session the settings for state that it lacks; a query copies them as it starts."""
-    lent = {name: spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
+    settings = {name: spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
     if partitions is not None:
-        lent["spark.sql.shuffle.partitions"] = str(partitions)
-    before = {name: spark.conf.get(name, None) for name in lent}
-    _configure(spark, lent)
-    try:
-        yield
-    finally:
-        _configure(spark, before)
-
-
-def _configure(spark: SparkSession, settings: dict[str, str | None]) -> None:
-    for name, value in settings.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
+    return lent_settings(spark, settings)

@@ -76,6 +76,15 @@ def test_rerun_replaces_the_table_and_balanced_books_give_no_warning(
     assert "differ" not in caplog.text
 
 
+def test_small_ledger_gives_one_text_file_however_many_partitions(
+    spark, sample_dir, tmp_path, configure
+):
+    configure({"spark.sql.shuffle.partitions": "2000"})
+    outputs = AuditOutputs.in_folder(str(tmp_path))
+    run_audit_job(Books(spark, sample_dir), "2019", outputs)
+    assert len(list(Path(latest(spark, outputs.text)).glob("*.txt"))) == 1
+
+
 def test_nothing_is_written_if_an_input_lacks_a_column(spark, sample_dir, tmp_path):
     books = Books(spark, sample_dir, opening_balances=f"{sample_dir}/gl_posted.parquet")
     with pytest.raises(ValueError, match="balance"):

@@ -27,7 +27,7 @@ def test_delimited_files_give_back_every_value(spark, tmp_path):
 
 def test_each_file_has_its_own_column_order_and_line_ends(spark, tmp_path):
     (tmp_path / "a [1].csv").write_bytes(b'\xef\xbb\xbf"G/L acct",Balance\r\n1.0,2.50\r\n')
-    (tmp_path / "b.csv").write_bytes(b'Note,Balance,G/L acct\n"x\ny",-3,4\n,,\n')
+    (tmp_path / "b.csv").write_bytes(b'Note,Balance,G/L acct,note\n"x\ny",-3,4,\n,,,\n')
     (tmp_path / "empty.csv").write_bytes(b"")
     read = read_delimited(spark, str(tmp_path), schemas.OPENING_BALANCES)
     assert set(tuples(read)) == {(1, Decimal("2.50")), (4, -3), (None, None)}
