@@ -6,7 +6,7 @@ also matches that remembered text, so the entries of a dictionary do not trigger
 
 A short list becomes nested built-in expressions. A list of hundreds, tried rule by rule, spends
 nearly all its time on rules that do not match. Such a list runs as an Arrow function that finds
-the few matching rules in one Aho-Corasick scan, once per distinct text of a batch.
+the few matching rules in one Aho-Corasick scan, and reuses its results for recurring texts.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import re
 import sys
 from collections import defaultdict
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import cached_property, lru_cache, partial
 from itertools import accumulate
 from operator import methodcaller
 from typing import NamedTuple
@@ -32,6 +32,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 KINDS = ("literal", "regex", "mark", "masked", "masked_regex")
 MAX_NESTED_RULES = 40
+_RECENT_TEXTS = 30_000
 
 
 class Rule(NamedTuple):
@@ -65,9 +66,11 @@ class Rule(NamedTuple):
         return f"(?dU){self.pattern}" if self.is_regex else re.escape(self.pattern)
 
     def matches(self, text: str) -> bool:
+        """Whether the pattern occurs anywhere in the text."""
         return bool(re.search(self.pattern, text)) if self.is_regex else self.pattern in text
 
     def replacer(self) -> Callable[[str], str]:
+        """A function that replaces all matches in a text."""
         if self.is_regex:
             return partial(re.compile(self.pattern).sub, self.replacement.replace("\\", "\\\\"))
         return methodcaller("replace", self.pattern, self.replacement)
@@ -148,8 +151,12 @@ class _RuleIndex:
                 steps.append((rule.seq, text))
         return steps
 
+    @cached_property
+    def _recent_steps(self) -> Callable[[str], list[tuple[int, str]]]:
+        return lru_cache(_RECENT_TEXTS)(self.steps)
+
     def rewritten(self, text: str) -> str:
-        steps = self.steps(text)
+        steps = self._recent_steps(text)
         return steps[-1][1] if steps else text
 
     def passes(self, text: str, max_passes: int) -> list[str]:

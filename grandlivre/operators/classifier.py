@@ -6,8 +6,6 @@ hashed, which bounds the model however large the vocabulary is, and scoring need
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
@@ -17,14 +15,14 @@ from pyspark.sql import functions as F
 from grandlivre.operators.evaluation import spread
 from grandlivre.workspace import materialize
 
-log = logging.getLogger(__name__)
-
 # The model is sent to every executor. It holds at most this many weights, 8 MiB in all.
 MAX_WEIGHTS = 1 << 20
 MAX_HASH_BUCKETS = 1 << 16
 
 
-def suggest_classes(items: DataFrame, clues: Column, smoothing: float = 0.01) -> DataFrame:
+def suggest_classes(
+    items: DataFrame, clues: Column, smoothing: float = 0.01, buckets: int = MAX_HASH_BUCKETS
+) -> DataFrame:
     """Give every item a ``suggested`` class and a ``confidence``, judging by an array of clues.
 
     The model learns from the items that have a ``known`` class and are not ``held_out``; without
@@ -42,7 +40,7 @@ def suggest_classes(items: DataFrame, clues: Column, smoothing: float = 0.01) ->
 
     indexer = StringIndexer(inputCol="taught", outputCol="index", stringOrderType="alphabetAsc")
     classes = indexer.fit(training)
-    buckets = max(1, min(MAX_HASH_BUCKETS, MAX_WEIGHTS // len(classes.labels)))
+    buckets = max(1, min(buckets, MAX_WEIGHTS // len(classes.labels)))
     hashing = HashingTF(inputCol="clues", outputCol="features", numFeatures=buckets)
     model = NaiveBayes(labelCol="index", smoothing=smoothing).fit(
         hashing.transform(classes.transform(training))
@@ -53,9 +51,8 @@ def suggest_classes(items: DataFrame, clues: Column, smoothing: float = 0.01) ->
     return materialize(scored.select(*kept, F.col("suggested").cast(class_type), confidence))
 
 
-def report_accuracy(suggestions: DataFrame, subject: str) -> float | None:
-    """Log and return the share of held-out items that got their known class, if there are any."""
-    correct = (F.col("suggested") == F.col("known")).cast("int")
-    count, accuracy = suggestions.where("held_out").agg(F.count("*"), F.avg(correct)).first()
-    log.info("Accuracy on %d held-out %s: %s", count, subject, accuracy)
-    return accuracy
+def held_out_accuracy(suggestions: DataFrame, known: str, suggested: str) -> DataFrame:
+    """One row: how many ``items`` were held out, and the ``accuracy`` of their suggestions."""
+    correct = (F.col(suggested) == F.col(known)).cast("int")
+    held_out = suggestions.where("held_out")
+    return held_out.agg(F.count("*").alias("items"), F.avg(correct).alias("accuracy"))

@@ -1,6 +1,6 @@
 """Graph closures over numbered nodes, in a number of passes logarithmic in the path length.
 
-Each pass is checkpointed in the shared folder, so losing an executor costs at most one pass.
+Each pass is written to the shared folder, so losing an executor costs at most one pass.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grandlivre.operators.joins import keyed_join
-from grandlivre.workspace import materialize
+from grandlivre.workspace import materialize_as_table
 
 _BATCHES_PER_RUN = 50
 
@@ -27,13 +27,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbours of a hub. A component that has become a star takes no part in later passes.
     """
     one, other = edges.columns
-    links = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("lower"))
-    links = materialize(_shortcut_batches(links.where(F.col("node") != F.col("lower")).distinct()))
+    links = (
+        edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("lower"))
+        .where(F.col("node") != F.col("lower"))
+        .distinct()
+        .transform(_shortcut_batches)
+        .transform(materialize_as_table)
+    )
     stars = links.limit(0)
-    while not (unfinished := materialize(_unfinished_centres(links))).isEmpty():
+    while not (unfinished := materialize_as_table(_unfinished_centres(links))).isEmpty():
         stars = stars.union(keyed_join(links, unfinished, "lower", "anti"))
         remaining = keyed_join(links, unfinished, "lower", "semi")
-        links = materialize(_shortcut_batches(_small_star(_large_star(remaining))))
+        links = materialize_as_table(_shortcut_batches(_small_star(_large_star(remaining))))
     stars = stars.union(links)
     return stars.union(stars.select("lower", "lower").distinct()).toDF("node", "component")
 
@@ -44,10 +49,10 @@ def follow_parents(links: DataFrame) -> DataFrame:
     Both are null where following parents never ends. Every pass doubles the distance jumped.
     """
     jump = {"reached": F.col("parent"), "depth": F.lit(1).cast("long"), "at_root": F.lit(False)}
-    pending = materialize(links.withColumns(jump))
+    pending = materialize_as_table(links.withColumns(jump))
     arrived = pending.limit(0)
     while True:
-        pending = materialize(_jump(pending, pending.unionByName(arrived)))
+        pending = materialize_as_table(_jump(pending, pending.unionByName(arrived)))
         newly_arrived = pending.where("at_root")
         # Of the nodes that have a root the nearest always arrives, so those left now have none.
         if newly_arrived.isEmpty():

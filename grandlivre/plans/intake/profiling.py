@@ -12,7 +12,7 @@ from grandlivre.operators.entries import union_entries
 from grandlivre.operators.evaluation import spread
 from grandlivre.operators.joins import keyed_join
 from grandlivre.plans.audit.job import DEFAULT_YEAR
-from grandlivre.schemas import LINE_COLUMNS, LINE_FIELDS, TEXT
+from grandlivre.schemas import DAY, LINE_COLUMNS, LINE_FIELDS, TEXT, Field
 from grandlivre.sources.books import Books
 
 
@@ -24,10 +24,14 @@ def profile_columns(posted: DataFrame, parked: DataFrame) -> DataFrame:
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
-    as_text = [F.col(name).cast("string").alias(name) for name in LINE_COLUMNS]
+    def as_text(field: Field) -> Column:
+        # Day numbers tell dates apart just as well, and are much cheaper to spell.
+        plain = F.unix_date(field.name) if field.type == DAY else F.col(field.name)
+        return plain.cast("string").alias(field.name)
+
     counted = (
         union_entries(posted, parked)
-        .unpivot("source", as_text, "column_name", "value")
+        .unpivot("source", list(map(as_text, LINE_FIELDS)), "column_name", "value")
         .groupBy("source", "column_name", "value")
         .count()
     )

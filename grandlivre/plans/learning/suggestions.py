@@ -1,16 +1,18 @@
 """Filling gaps by example: statutory prefixes, journal codes and the language of a text.
 
-Each job holds some known cases out of training and logs its accuracy on them.
+Each job holds some known cases out of training and publishes its ``accuracy`` on them.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grandlivre.functions.amounts import magnitude
 from grandlivre.functions.text import character_grams, words
-from grandlivre.operators.classifier import MAX_HASH_BUCKETS, report_accuracy, suggest_classes
+from grandlivre.operators.classifier import MAX_HASH_BUCKETS, held_out_accuracy, suggest_classes
 from grandlivre.operators.evaluation import spread
 from grandlivre.operators.joins import keyed_join
 from grandlivre.operators.lookups import lookup_map
@@ -19,6 +21,8 @@ from grandlivre.sinks.versions import publish_table
 from grandlivre.sources.books import Books
 from grandlivre.workspace import output_folder
 
+log = logging.getLogger(__name__)
+
 HOLD_OUT_EVERY = 5
 HOLD_OUT_LENGTH_MULTIPLE = 4
 MIN_EXAMPLE_LENGTH = 8
@@ -48,7 +52,6 @@ def learn_prefixes(posted: DataFrame, accounts: DataFrame) -> DataFrame:
         .withColumn("held_out", _held_out("gl_account"))
     )
     suggestions = suggest_classes(profiles, F.col("clues"))
-    report_accuracy(suggestions, "accounts")
     return suggestions.withColumnsRenamed(
         {"known": "known_prefix", "suggested": "suggested_prefix"}
     )
@@ -73,7 +76,6 @@ def learn_document_types(posted: DataFrame) -> DataFrame:
         .withColumn("held_out", _held_out("doc_number"))
     )
     suggestions = suggest_classes(documents, F.col("clues"))
-    report_accuracy(suggestions, "documents")
     return suggestions.withColumnsRenamed({"known": "known_type", "suggested": "suggested_type"})
 
 
@@ -90,11 +92,10 @@ def learn_languages(posted: DataFrame, rules: DataFrame) -> DataFrame:
     )
     texts = posted.select(F.upper("text").alias("label")).dropna()
     labels = texts.union(examples.select("label")).distinct().join(examples, "label", "left")
-    spaced = F.regexp_replace(F.concat(F.lit(" "), "label", F.lit(" ")), r"\P{L}+", " ")
-    clues = F.concat(*[character_grams(spaced, size) for size in (1, 2, 3, 4)])
-    held_out = _held_out(F.length("label"), HOLD_OUT_LENGTH_MULTIPLE)
-    suggestions = suggest_classes(labels.withColumn("held_out", held_out), clues, smoothing=0.1)
-    report_accuracy(suggestions, "examples")
+    spaced = F.regexp_replace(F.concat(F.lit(" "), "label", F.lit(" ")), r"[^\p{L}'’]+", " ")
+    clues = F.concat(*[character_grams(spaced, size) for size in (1, 2, 3)])
+    items = labels.withColumn("held_out", _held_out(F.length("label"), HOLD_OUT_LENGTH_MULTIPLE))
+    suggestions = suggest_classes(items, clues, smoothing=0.1, buckets=1 << 13)
 
     confidence = F.col("confidence")
     french = F.when(F.col("suggested") == "fr", confidence).otherwise(1 - confidence)
@@ -121,28 +122,39 @@ def _held_out(number: Column | str, every: int = HOLD_OUT_EVERY) -> Column:
     return F.col("known").isNotNull() & (F.pmod(number, F.lit(every)) == 0)
 
 
+def _report_accuracy(suggestions: DataFrame, known: str, suggested: str, folder: str) -> None:
+    accuracy = held_out_accuracy(suggestions, known, suggested)
+    report = publish_table(accuracy, f"{folder}/accuracy").first()
+    log.info("Accuracy of %s on %d held-out cases: %s", suggested, report.items, report.accuracy)
+
+
 def suggest_account_prefix(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The statutory prefix that suits each account. Those of unmapped accounts are published."""
+    """The statutory prefix that suits each account. Those of ``unmapped`` ones are published."""
     books = Books(spark, data_dir)
+    folder = output_folder(spark, "suggest_account_prefix", output_dir)
     suggestions = learn_prefixes(spread(books.posted), books.accounts)
-    unmapped = suggestions.where(F.col("known_prefix").isNull())
-    publish_table(unmapped, output_folder(spark, "suggest_account_prefix", output_dir))
+    _report_accuracy(suggestions, "known_prefix", "suggested_prefix", folder)
+    publish_table(suggestions.where(F.col("known_prefix").isNull()), f"{folder}/unmapped")
     return suggestions
 
 
 def suggest_document_type(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The journal code that suits each document. Those of untyped documents are published."""
+    """The journal code that suits each document. Those of ``untyped`` ones are published."""
+    folder = output_folder(spark, "suggest_document_type", output_dir)
     suggestions = learn_document_types(spread(Books(spark, data_dir).posted))
-    untyped = suggestions.where(F.col("known_type").isNull())
-    publish_table(untyped, output_folder(spark, "suggest_document_type", output_dir))
+    _report_accuracy(suggestions, "known_type", "suggested_type", folder)
+    publish_table(suggestions.where(F.col("known_type").isNull()), f"{folder}/untyped")
     return suggestions
 
 
-def label_language(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_language(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The language of every line text, which tells those that still need translating."""
     books = Books(spark, data_dir)
-    return learn_languages(books.posted, books.read(LABEL_RULES))
+    folder = output_folder(spark, "label_language", output_dir)
+    languages = learn_languages(books.posted, books.read(LABEL_RULES))
+    _report_accuracy(languages, "known_language", "language", folder)
+    return languages

@@ -9,9 +9,10 @@ has one writer at a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import count
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,13 +36,18 @@ class VersionedFolder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
+        self._commits = f"{self.path}/_commits"
+        self._history: list[Version] = []
         self._as_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._as_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def history(self) -> list[Version]:
         """All committed versions, oldest first."""
-        markers = (name.split("-", 2) for name in self.names_in(f"{self.path}/_commits"))
-        return sorted(self._version(int(n), kind, unquote(tag)) for n, kind, tag in markers)
+        # Markers are only ever added, so a stream need not fetch its thousands after each batch.
+        if len(self._entries(self._commits)) != len(self._history):
+            markers = (name.split("-", 2) for name in self.names_in(self._commits))
+            self._history = [self._version(int(n), kind, unquote(tag)) for n, kind, tag in markers]
+        return sorted(self._history)
 
     def in_force(self) -> list[Version]:
         """The last full version, if any, and the changes after it."""
@@ -59,8 +65,9 @@ class VersionedFolder:
     def obsolete_paths(self) -> list[str]:
         """Superseded and abandoned subfolders, for the storage's retention policy to remove."""
         in_force = {version.number for version in self.in_force()}
-        older = [number for number in self._numbers_used() if number < max(in_force, default=0)]
-        return [self._version(number).path for number in sorted(set(older) - in_force)]
+        used = {int(name[1:]) for name in self.names_in(self.path) if re.fullmatch(r"v\d+", name)}
+        older = [number for number in used - in_force if number < max(in_force, default=0)]
+        return [self._version(number).path for number in sorted(older)]
 
     def has(self, tag: str) -> bool:
         """Whether a version with this tag was ever committed."""
@@ -69,10 +76,13 @@ class VersionedFolder:
     @contextmanager
     def new_version(self, kind: str = FULL, tag: str = "") -> Iterator[Version]:
         """Name an unused subfolder to write to, and commit it if the block ends without error."""
-        version = self._version(max(self._numbers_used(), default=0) + 1, kind, tag)
+        last = max((version.number for version in self.history()), default=0)
+        later = (self._version(number, kind, tag) for number in count(last + 1))
+        version = next(version for version in later if not self._exists(version.path))
         yield version
-        marker = f"{self.path}/_commits/{version.number:06d}-{kind}-{quote(tag, safe='')}"
+        marker = f"{self._commits}/{version.number:06d}-{kind}-{quote(tag, safe='')}"
         self._files.create(self._as_path(marker), False).close()
+        self._history.append(version)
 
     def create(self, version: Version) -> str:
         """Make a version's subfolder for a writer other than Spark's, and give its full URI."""
@@ -82,12 +92,13 @@ class VersionedFolder:
 
     def names_in(self, folder: str) -> list[str]:
         """The names in a folder of the same file system; none if it does not exist."""
-        path = self._as_path(folder)
-        entries = self._files.listStatus(path) if self._files.exists(path) else []
-        return [entry.getPath().getName() for entry in entries]
+        return [entry.getPath().getName() for entry in self._entries(folder)]
 
-    def _numbers_used(self) -> list[int]:
-        return [int(name[1:]) for name in self.names_in(self.path) if re.fullmatch(r"v\d+", name)]
+    def _entries(self, folder: str) -> Sequence:
+        return self._files.listStatus(self._as_path(folder)) if self._exists(folder) else []
+
+    def _exists(self, path: str) -> bool:
+        return self._files.exists(self._as_path(path))
 
     def _version(self, number: int, kind: str = FULL, tag: str = "") -> Version:
         return Version(number, kind, tag, f"{self.path}/v{number:06d}")

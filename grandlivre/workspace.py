@@ -32,3 +32,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for the passes of a loop.
+
+    A checkpoint keeps the planner's size estimate, which every join multiplies until planning takes
+    longer than the work. A written table has its real size.
+    """
+    spark = rows.sparkSession
+    path = output_folder(spark, "pass")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

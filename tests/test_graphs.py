@@ -5,9 +5,10 @@ from collections import Counter
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from grandlivre.operators.graphs import connected_components, follow_parents
-from tests.helpers import frame, tuples
+from tests.helpers import frame, tuples, values
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -29,6 +30,12 @@ def test_components_of_a_long_path_a_hub_and_scattered_edges(spark, configure):
     assert tuples(components) == Counter((node, min(group)) for node, group in groups.items())
 
 
+def test_path_that_takes_many_passes_is_one_component(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "100"})
+    path = spark.range(20_000).select(F.xxhash64("id"), F.xxhash64(F.col("id") + 1)).toDF("a", "b")
+    assert values(connected_components(path).groupBy("component").count(), "count") == [20_001]
+
+
 def test_parents_are_followed_through_long_chains_and_loops_are_recognised(spark):
     draw = random.Random(3)
     parents = {node: node + 1 for node in range(70)}

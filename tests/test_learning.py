@@ -1,6 +1,5 @@
 """Learned suggestions are accurate on held-out cases and never learn from them."""
 
-import logging
 from collections import Counter
 from datetime import date
 
@@ -18,11 +17,13 @@ from tests.helpers import frame, line, tuples, values, write_books
 
 
 @pytest.mark.parametrize(
-    ("job", "subject"),
-    [(suggestions.suggest_account_prefix, "prefix"), (suggestions.suggest_document_type, "type")],
+    ("job", "subject", "gaps"),
+    [
+        (suggestions.suggest_account_prefix, "prefix", "unmapped"),
+        (suggestions.suggest_document_type, "type", "untyped"),
+    ],
 )
-def test_suggestions_beat_the_commonest_class(spark, awkward_dir, tmp_path, caplog, job, subject):
-    caplog.set_level(logging.INFO, "grandlivre")
+def test_suggestions_beat_the_commonest_class(spark, awkward_dir, tmp_path, job, subject, gaps):
     known, suggested = f"known_{subject}", f"suggested_{subject}"
     rows = job(spark, awkward_dir, str(tmp_path)).collect()
     held_out = [row for row in rows if row.held_out]
@@ -34,8 +35,9 @@ def test_suggestions_beat_the_commonest_class(spark, awkward_dir, tmp_path, capl
     assert all(row.held_out == (row[known] is not None and row[0] % 5 == 0) for row in rows)
     assert {row[suggested] for row in rows} <= {row[known] for row in rows if not row.held_out}
     assert all(0 <= row.confidence <= 1 for row in rows)
-    assert f"{len(held_out)} held-out" in caplog.text
-    published = read_published(spark, str(tmp_path))
+    reported = read_published(spark, f"{tmp_path}/accuracy").first()
+    assert reported == (len(held_out), pytest.approx(correct / len(held_out)))
+    published = read_published(spark, f"{tmp_path}/{gaps}")
     assert tuples(published) == Counter(tuple(row) for row in rows if row[known] is None)
 
 

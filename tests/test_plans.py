@@ -12,7 +12,7 @@ from grandlivre.plans.balances.accounts import trial_balance
 from grandlivre.plans.controls.sampling import largest_entries
 from grandlivre.plans.wording.translation import untranslated_phrases
 from grandlivre.sources.books import Books
-from grandlivre.workspace import shared_folder
+from grandlivre.workspace import materialize_as_table, shared_folder
 from tests.helpers import final_plan
 
 JVM_COMPILE_LIMIT = 8000
@@ -63,6 +63,13 @@ def test_input_with_enough_splits_is_not_shuffled(spark):
     assert spread(rows) is rows
 
 
+def test_size_estimate_does_not_grow_over_the_passes_of_a_loop(spark):
+    rows = spark.range(10, numPartitions=1)
+    for _ in range(4):
+        rows = materialize_as_table(rows.join(rows, "id"))
+    assert int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) < 10_000
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
