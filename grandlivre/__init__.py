@@ -1,3 +1,3 @@
-"""Turn general-ledger exports into a French statutory audit file, and review them, on Spark."""
+"""Turn general-ledger exports into a French statutory audit file, and check them, on Spark."""
 
 __version__ = "0.1.0"

@@ -23,7 +23,7 @@ MAX_HASH_BUCKETS = 1 << 16
 def suggest_classes(
     items: DataFrame, clues: Column, smoothing: float = 0.01, buckets: int = MAX_HASH_BUCKETS
 ) -> DataFrame:
-    """Give every item a ``suggested`` class and a ``confidence``, judging by an array of clues.
+    """Give every item a ``suggested`` class and a ``confidence``, based on an array of clues.
 
     The model learns from the items that have a ``known`` class and are not ``held_out``; without
     any, both new columns are null. A column named ``clues`` is used up.

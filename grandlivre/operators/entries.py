@@ -32,5 +32,5 @@ def drop_null_amount(lines: DataFrame) -> DataFrame:
 
 
 def fiscal_window(lines: DataFrame, year: str, date_column: str = "posting_date") -> DataFrame:
-    """Keep the lines dated within the window of a financial year, each judged alone."""
+    """Keep the lines dated within the window of a financial year, each on its own date."""
     return lines.where(in_fiscal_window(F.col(date_column), year))

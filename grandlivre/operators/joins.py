@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from grandlivre.session import shuffle_partitions
 from grandlivre.workspace import materialize
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -60,6 +61,8 @@ def tiled_join(
             .fillna(1, [picked, repeated])
             .withColumn(picked, F.pmod(F.xxhash64(*rows.columns), F.col(picked)))
             .withColumn(repeated, F.explode(F.sequence(F.lit(0), F.col(repeated) - 1)))
+            # Tiles are small until they are joined; a stated count keeps Spark from merging them.
+            .repartition(shuffle_partitions(rows.sparkSession), *keys, "_down", "_across")
         )
 
     lefts, rights = tiled(left, "_down", "_across"), tiled(right, "_across", "_down")

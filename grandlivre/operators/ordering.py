@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from grandlivre.operators.joins import keyed_join
+from grandlivre.session import shuffle_partitions
 from grandlivre.workspace import materialize
 
 _SLICE = "_slice"
@@ -31,7 +32,7 @@ def partition_in_order(rows: DataFrame, order: Sequence[Column | str]) -> DataFr
     # Spark merges partitions by compressed size, which would reunite copies. A stated count stops
     # that, at the price of small partitions, so it is stated only where these are few per core.
     spark = rows.sparkSession
-    count = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    count = shuffle_partitions(spark)
     stated = [count] if count <= _FEW_PER_CORE * spark.sparkContext.defaultParallelism else []
     return placed.repartitionByRange(*stated, *order, "_position").drop("_position")
 

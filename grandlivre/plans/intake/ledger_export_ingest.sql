@@ -1 +1 @@
-SELECT line_id, {{line_columns}} FROM ({{judged_lines}}) WHERE outcome = 'accepted'
+SELECT line_id, {{line_columns}} FROM ({{parsed_lines}}) WHERE outcome = 'accepted'

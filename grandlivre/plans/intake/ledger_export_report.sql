@@ -1,3 +1,3 @@
 SELECT file_name, outcome, count(*) AS lines, min(line_id) AS first_line_id,
        CASE WHEN outcome = 'accepted' THEN coalesce(sum(amount), 0) END AS amount
-FROM ({{judged_lines}}) GROUP BY file_name, outcome
+FROM ({{parsed_lines}}) GROUP BY file_name, outcome

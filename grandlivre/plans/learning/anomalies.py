@@ -22,7 +22,7 @@ def rank_unusual(lines: DataFrame, accounts: DataFrame) -> DataFrame:
     """Score every document, and give its ``place`` among those of its journal, strangest first.
 
     A trait that one in 2**n of the journal's documents shows is worth n bits of surprise. In each
-    aspect a document is judged by its rarest trait, and only by how far that lies above what is
+    aspect a document is scored by its rarest trait, and only by how far that lies above what is
     usual there: rare words are ordinary in a journal of free texts. ``score`` adds up the aspects;
     ``reason`` and ``detail`` name the strongest, and are null if nothing stands out.
     """

@@ -58,8 +58,8 @@ def repeat_rewrites(lines: DataFrame, rules: Sequence[Rule], max_passes: int) ->
 def untouched_texts(lines: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The distinct line texts that come out of the rules unchanged, with their ``lines``."""
     label = F.col("label")
-    judged = computed_once(count_texts(lines), "untouched", rewrite(label, rules) == label)
-    return judged.where("untouched").drop("untouched")
+    marked = computed_once(count_texts(lines), "untouched", rewrite(label, rules) == label)
+    return marked.where("untouched").drop("untouched")
 
 
 def count_untouched_phrases(

@@ -17,7 +17,7 @@ from grandlivre.sources.raw_export import (
     ACCEPTED,
     SKIPPED,
     accepted_lines,
-    judge_lines,
+    parse_lines,
     rejected_lines,
 )
 from grandlivre.streaming.jobs import StreamJob, append_to_table, maintain_table
@@ -36,12 +36,12 @@ def ingest_export_lines(raw: DataFrame, folder: str) -> StreamJob:
     as the accepted lines; ``read_quarantine`` gives the others.
     """
     outcome = F.col("outcome")
-    judged = (
-        judge_lines(raw.dropDuplicates(["line_id"]))
+    parsed = (
+        parse_lines(raw.dropDuplicates(["line_id"]))
         .where(outcome != SKIPPED)
         .withColumn("raw_line", F.when(outcome != ACCEPTED, F.col("raw_line")))
     )
-    job = append_to_table(judged, folder, "outcome")
+    job = append_to_table(parsed, folder, "outcome")
     return replace(job, read=lambda: accepted_lines(job.read()))
 
 

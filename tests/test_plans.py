@@ -44,6 +44,14 @@ def test_fiscal_window_reaches_the_scan(spark, sample_dir):
     )
 
 
+def test_date_filter_on_finished_entries_reaches_the_scan(spark, sample_dir, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    books = Books(spark, sample_dir)
+    entries = CURRENT.entries(spread(books.lines, books.posted), books.maps, books.rules())
+    plan = final_plan(entries.where("EcritureDate < DATE '2018-01-01'"))
+    assert "LessThan(posting_date,2018-01-01)" in plan
+
+
 def test_trial_balance_reads_no_text(spark, sample_dir):
     read = re.findall(r"ReadSchema: (\S+)", final_plan(trial_balance(spark, sample_dir)))
     assert read and not any("text" in schema or "reference" in schema for schema in read)

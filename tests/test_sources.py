@@ -11,7 +11,7 @@ from grandlivre import schemas
 from grandlivre.sources.books import Books
 from grandlivre.sources.conversion import MissingColumnsError
 from grandlivre.sources.delimited import read_delimited, write_delimited
-from grandlivre.sources.raw_export import accepted_lines, judge_lines, rejected_lines
+from grandlivre.sources.raw_export import accepted_lines, parse_lines, rejected_lines
 from grandlivre.sources.tables import read_table
 from tests.awkward_books import POSTED, RAW_LINES
 from tests.helpers import DAY, frame, line, tuples, values
@@ -62,13 +62,13 @@ def test_table_without_a_location_is_refused(spark):
 
 def test_raw_lines_are_accepted_skipped_or_rejected_with_a_reason(spark):
     raw = [(number, "export.txt", text) for number, text in enumerate(RAW_LINES)]
-    judged = judge_lines(frame(spark, raw, schemas.EXPORT_LINES.schema))
-    parsed = (81, "GJ", None, DAY, date(2020, 2, 29), None, 600, None, " ", '"x', -1.5, "A")
-    assert accepted_lines(judged).collect() == [
-        *[(number, *parsed) for number in (0, 1, 2)],
+    parsed = parse_lines(frame(spark, raw, schemas.EXPORT_LINES.schema))
+    fields = (81, "GJ", None, DAY, date(2020, 2, 29), None, 600, None, " ", '"x', -1.5, "A")
+    assert accepted_lines(parsed).collect() == [
+        *[(number, *fields) for number in (0, 1, 2)],
         (4, *[None] * 12),
     ]
-    rejected = rejected_lines(judged)
+    rejected = rejected_lines(parsed)
     assert dict(rejected.select("line_id", "reason").collect()) == {
         3: "doc_number",
         7: "field_count",
