@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from contextlib import nullcontext
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,6 +34,11 @@ class AuditOutputs:
     carry_forward: str | None = None
     workbooks: str | None = None
 
+    def __post_init__(self) -> None:
+        folders = [folder.rstrip("/") for folder in astuple(self) if folder]
+        if len(set(folders)) < len(folders):
+            raise ValueError("Each output needs a folder of its own, or it replaces the others")
+
     @classmethod
     def in_folder(cls, folder: str) -> AuditOutputs:
         """The table, its text copy and the carry-forward file under their usual names."""

@@ -33,7 +33,7 @@ def require_headings(table: Table, present: Collection[str], location: str) -> N
 
 def position_in_files(files: list[str], file: Column, row: Column) -> Column:
     """A position that ascends with the ``files`` as listed and then with the row in each."""
-    file_number = F.array_position(F.lit(files).cast("array<string>"), file) - 1
+    file_number = F.array_position(F.split(F.lit("\n".join(files)), "\n"), file) - 1
     return (file_number * MAX_FILE_ROWS + row).alias(POSITION.name)
 
 

@@ -11,7 +11,10 @@ from grandlivre.sources.workbooks import read_workbooks
 
 
 def read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """The table's columns in their declared order and types, refusing data that lacks one."""
+    """The table's columns in their declared order and types, refusing data that lacks one.
+
+    As usual in Spark, one file of a folder stands for the schema of them all.
+    """
     stored = spark.read.parquet(path)
     require_columns(table.columns, stored.columns, path)
     return stored.to(table.schema)

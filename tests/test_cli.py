@@ -67,6 +67,8 @@ def test_list_describes_the_reports(capsys):
     ("arguments", "reason"),
     [
         (["audit", "19", "--table", "unused"], "four digits"),
+        (["audit", "2019", "--table", "unused", "--text", "unused/"], "folder of its own"),
+        (["legacy", "--table", "unused", "--posted", "/no/such/export"], "does not exist"),
         (["report", "trial_balance", "--set", "top=1"], "no parameter 'top'"),
     ],
 )
