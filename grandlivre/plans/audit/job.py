@@ -14,12 +14,9 @@ from grandlivre.operators.evaluation import cached
 from grandlivre.operators.layout import OpeningEntry, carry, union_carry
 from grandlivre.operators.profiles import CURRENT, LEGACY
 from grandlivre.rulebook import RuleBook
-from grandlivre.schemas import AUDIT_FILE
 from grandlivre.sinks.audit_table import write_ledger
 from grandlivre.sinks.audit_text import read_records, write_pipe_text
-from grandlivre.sinks.workbooks import write_workbooks
 from grandlivre.sources.books import Books
-from grandlivre.sources.workbooks import read_workbooks
 from grandlivre.workspace import output_folder
 
 DEFAULT_YEAR = "2019"
@@ -32,7 +29,6 @@ class AuditOutputs:
     table: str
     text: str | None = None
     carry_forward: str | None = None
-    workbooks: str | None = None
 
     def __post_init__(self) -> None:
         folders = [folder.rstrip("/") for folder in astuple(self) if folder]
@@ -72,22 +68,18 @@ def run_audit_job(
     return _deliver(entries, outputs)
 
 
-def run_legacy_job(
-    books: Books, table: str, workbooks: str | None = None, *, rules: RuleBook | None = None
-) -> DataFrame:
+def run_legacy_job(books: Books, table: str, *, rules: RuleBook | None = None) -> DataFrame:
     """Write the audit file in the legacy profile, warn if it does not balance, and return it."""
     entries = LEGACY.sorted_entries(books.lines, books.maps, rules or books.rules(LEGACY.name))
-    return _deliver(entries, AuditOutputs(table, workbooks=workbooks))
+    return _deliver(entries, AuditOutputs(table))
 
 
 def _deliver(entries: DataFrame, outputs: AuditOutputs) -> DataFrame:
-    # All copies come from one sorted result: reading the table back would lose its order.
-    with cached(entries) if outputs.text or outputs.workbooks else nullcontext():
+    # Both copies come from one sorted result: reading the table back would lose its order.
+    with cached(entries) if outputs.text else nullcontext():
         written = write_ledger(entries, outputs.table)
         if outputs.text:
             write_pipe_text(entries, outputs.text)
-        if outputs.workbooks:
-            write_workbooks(entries, outputs.workbooks)
     warn_if_unbalanced(balance_totals(written))
     return written
 
@@ -140,13 +132,3 @@ def audit_text_export(
     folder = output_folder(spark, "audit_text_export", output_dir)
     write_pipe_text(CURRENT.sorted_entries(books.lines, books.maps, books.rules()), folder)
     return read_records(spark, folder)
-
-
-def audit_workbook_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """The audit file, written as spreadsheet workbooks for accountants and read back."""
-    books = Books(spark, data_dir)
-    entries = CURRENT.sorted_entries(books.lines, books.maps, books.rules())
-    files = write_workbooks(entries, output_folder(spark, "audit_workbook_export", output_dir))
-    return read_workbooks(spark, files, AUDIT_FILE)

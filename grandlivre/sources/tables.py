@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from grandlivre.schemas import Table
 from grandlivre.sources.conversion import require_columns
 from grandlivre.sources.delimited import read_delimited
-from grandlivre.sources.workbooks import read_workbooks
 
 
 def read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
@@ -21,12 +20,10 @@ def read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """Read a file or folder by how its name ends: .csv, .tsv, .xlsx, or else as Parquet."""
+    """Read a file or folder by how its name ends: .csv, .tsv, or else as Parquet."""
     name = path.rstrip("/").lower()
     if name.endswith(".csv"):
         return read_delimited(spark, path, table)
     if name.endswith(".tsv"):
         return read_delimited(spark, path, table, separator="\t")
-    if name.endswith(".xlsx"):
-        return read_workbooks(spark, path, table)
     return read_parquet(spark, path, table)
