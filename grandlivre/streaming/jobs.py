@@ -21,13 +21,16 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# By default Spark silently skips a file stamped a week before the newest one that it has seen.
+_ANY_AGE = "365000d"
+
 
 def read_arrivals(
     spark: SparkSession, folder: str, table: Table, max_files_per_batch: int = 1000
 ) -> DataFrame:
-    """A stream of the Parquet files that arrive in a folder, with the table's declared schema."""
-    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(folder)
+    """A stream of the Parquet files that arrive in a folder, however old their timestamps are."""
+    reader = spark.readStream.options(maxFilesPerTrigger=max_files_per_batch, maxFileAge=_ANY_AGE)
+    return reader.schema(table.schema).parquet(folder)
 
 
 @dataclass(frozen=True)

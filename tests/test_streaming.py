@@ -1,5 +1,7 @@
 """Streaming jobs after each batch, across restarts, and when a batch is replayed."""
 
+import os
+import time
 import uuid
 from collections import Counter
 from datetime import date
@@ -10,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from grandlivre import schemas
 from grandlivre.streaming import loading, monitors
+from grandlivre.streaming.catalog import STREAMS
 from grandlivre.streaming.jobs import STATE_SETTINGS, maintain_table, read_arrivals
 from tests.awkward_books import RAW_LINES
 from tests.helpers import DAY, line, to_arrow, tuples, values
@@ -23,8 +26,10 @@ class Inbox:
         self._folder.mkdir()
         self.stream = read_arrivals(spark, str(self._folder), table)
 
-    def receive(self, *rows):
-        pq.write_table(to_arrow(rows, self._table.schema), self._folder / f"{uuid.uuid4()}.parquet")
+    def receive(self, *rows, days_old=0):
+        file = self._folder / f"{uuid.uuid4()}.parquet"
+        pq.write_table(to_arrow(rows, self._table.schema), file)
+        os.utime(file, (time.time() - days_old * 86_400,) * 2)
 
 
 @pytest.fixture
@@ -52,6 +57,16 @@ def test_audit_lines_are_appended_once(posted, books_of, output):
     assert values(job.read(), "EcritureLib") == ["LOYER E"] * 2
 
 
+@pytest.mark.parametrize(("name", "debit"), [("audit_file", "Debit"), ("balance_monitor", "debit")])
+def test_file_stamped_a_year_ago_counts_once_after_restarts(posted, books_of, output, name, debit):
+    books = books_of()
+    for days_old in (0, 365, 0):
+        posted.receive(line(), days_old=days_old)
+        job = STREAMS[name](lambda _: posted.stream, books, output)
+        job.drain()
+    assert sum(values(job.read(), debit)) == 30
+
+
 def test_resent_export_lines_are_loaded_and_quarantined_once(spark, tmp_path, output):
     inbox = Inbox(spark, tmp_path, schemas.EXPORT_LINES)
     job = loading.ingest_export_lines(inbox.stream, output)
