@@ -7,6 +7,7 @@ also matches that remembered text, so the entries of a dictionary do not trigger
 A short list becomes nested built-in expressions. A list of hundreds, tried rule by rule, spends
 nearly all its time on rules that do not match. Such a list runs as an Arrow function that finds
 the few matching rules in one Aho-Corasick scan, and reuses its results for recurring texts.
+Patterns always mean what they mean in Python, however long their list is.
 """
 
 from __future__ import annotations
@@ -51,14 +52,17 @@ class Rule(NamedTuple):
     def is_masked(self) -> bool:
         return self.kind in ("masked", "masked_regex")
 
+    @property
+    def is_plain(self) -> bool:
+        """Whether the pattern keeps to '.', '+' and groups, which Python and Java read alike."""
+        return not (self.is_regex and re.search(r"[\\\[{?*|^$]", self.pattern))
+
     @property
     def anchor(self) -> str:
         """A substring of every match; empty if the pattern guarantees none."""
         if not self.is_regex:
             return self.pattern
-        if re.search(r"[\\\[{?*|^$]", self.pattern):
-            return ""
-        return max(re.split(r"[.+()]", self.pattern), key=len)
+        return max(re.split(r"[.+()]", self.pattern), key=len) if self.is_plain else ""
 
     @property
     def jvm_regex(self) -> str:
@@ -78,7 +82,7 @@ class Rule(NamedTuple):
 
 def rewrite(text: Column, rules: Sequence[Rule]) -> Column:
     """The text after all rules, applied in the given order."""
-    if len(rules) > MAX_NESTED_RULES or any(rule.is_masked for rule in rules):
+    if len(rules) > MAX_NESTED_RULES or any(r.is_masked or not r.is_plain for r in rules):
         return _per_distinct_text(_RuleIndex(rules).rewritten, pa.string())(text)
     for rule in rules:
         if rule.kind == "literal":

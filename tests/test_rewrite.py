@@ -54,6 +54,7 @@ def labels(spark, texts):
         ([("regex", "a (b)", "_")], {"a (b)": "a (b)", "a b": "_"}),
         ([("regex", "a + b", "_")], {"a + b": "a + b", "a   b": "_"}),
         ([("regex", r"^\d+", "")], {"٣1a2": "a2"}),
+        ([("regex", r"\w+", "X")], {"m²": "X"}),
         ([("regex", "(a)", r"$1\1")], {"a": r"$1\1"}),
         ([("literal", "a.", "_")], {"ab a.": "ab _"}),
         ([("literal", "aa", "a")], {"aaaaa": "aaa"}),
