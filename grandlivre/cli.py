@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from grandlivre import schemas
 from grandlivre.catalog import reports
 from grandlivre.operators.layout import OpeningEntry
+from grandlivre.operators.profiles import CURRENT, LEGACY, Profile
 from grandlivre.plans.audit.job import AuditOutputs, run_audit_job, run_legacy_job
 from grandlivre.plans.audit.remap import CorrectableAuditTable
 from grandlivre.plans.intake.deliveries import merge_delivery, open_combined_ledger
@@ -106,7 +107,7 @@ def _audit(options: argparse.Namespace) -> None:
         _books(options),
         options.year,
         outputs,
-        rules=_rules(options),
+        rules=_rules(options, CURRENT),
         apply_fiscal_window=options.fiscal_window,
         include_carryforward=options.include_opening,
         opening_entry=OpeningEntry(
@@ -120,7 +121,7 @@ def _audit(options: argparse.Namespace) -> None:
 
 def _legacy(options: argparse.Namespace) -> None:
     """Write the audit file in the legacy profile."""
-    run_legacy_job(_books(options), options.table, rules=_rules(options))
+    run_legacy_job(_books(options), options.table, rules=_rules(options, LEGACY))
     _print_locations(options.table)
 
 
@@ -196,8 +197,8 @@ def _books(options: argparse.Namespace) -> Books:
     return Books(spark, options.data, **{name: path for name, path in given.items() if path})
 
 
-def _rules(options: argparse.Namespace) -> RuleBook | None:
-    return RuleBook.builtin() if options.builtin_vocabulary else None
+def _rules(options: argparse.Namespace, profile: Profile) -> RuleBook | None:
+    return RuleBook.builtin(profile.name) if options.builtin_vocabulary else None
 
 
 def _print_locations(*folders: str | None) -> None:

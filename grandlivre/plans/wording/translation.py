@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grandlivre.functions.rewrite import Rule, rewrite, rewrite_passes, rewrite_steps
@@ -12,7 +12,8 @@ from grandlivre.functions.text import phrases, words
 from grandlivre.operators.entries import union_entries
 from grandlivre.operators.evaluation import computed_once
 from grandlivre.plans.wording.distinct_labels import by_target, count_labels, count_texts
-from grandlivre.rulebook import RuleBook
+from grandlivre.rulebook import Phase, RuleBook
+from grandlivre.schemas import LABELS
 from grandlivre.sources.books import Books
 
 
@@ -25,6 +26,21 @@ def rewrite_distinct(lines: DataFrame, rules: RuleBook) -> DataFrame:
     )
 
 
+def translate_distinct(lines: DataFrame, rules: RuleBook) -> DataFrame:
+    """Each distinct label after its main rules and repairs, and then ``polished`` in upper case."""
+
+    def after(phase: Phase, text: Column) -> Column:
+        own = [F.when(F.col("target") == t, rewrite(text, rules.of(t, phase))) for t in LABELS]
+        return F.coalesce(*own)
+
+    return (
+        rewrite_distinct(lines, rules)
+        .withColumn("rewritten", after(Phase.REPAIRS, F.col("rewritten")))
+        .withColumn("changed", F.col("rewritten") != F.col("label"))
+        .withColumn("polished", after(Phase.POLISH, F.upper("rewritten")))
+    )
+
+
 def trace_rewrites(lines: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Each change that a rule makes to a distinct line text, with the text before and after."""
     traced = count_texts(lines).withColumn("steps", rewrite_steps(F.col("label"), rules))
@@ -86,7 +102,14 @@ def rewrite_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def translate_builtin_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct label of both exports, translated by the built-in accounting vocabulary."""
     books = Books(spark, data_dir)
-    return rewrite_distinct(union_entries(books.posted, books.parked), RuleBook.builtin())
+    return translate_distinct(union_entries(books.posted, books.parked), RuleBook.builtin())
+
+
+def translate_legacy_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same by the legacy profile's vocabulary, which removes slashes and does not polish."""
+    books = Books(spark, data_dir)
+    lines = union_entries(books.posted, books.parked)
+    return translate_distinct(lines, RuleBook.builtin("legacy")).drop("polished")
 
 
 def rewrite_trace(spark: SparkSession, data_dir: str) -> DataFrame:

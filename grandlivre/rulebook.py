@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import csv
+import logging
 import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from enum import IntEnum
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from grandlivre import vocabulary
 from grandlivre.functions.rewrite import KINDS, Rule
 from grandlivre.schemas import LABELS
 
+log = logging.getLogger(__name__)
+
 # Rules are hand-written configuration that travels with every task. This bounds what may travel.
 MAX_RULES = 200_000
 
@@ -50,16 +54,20 @@ class RuleBook:
         return cls({key: sorted(rules) for key, rules in lists.items()})
 
     @classmethod
-    def builtin(cls) -> RuleBook:
-        """The general accounting vocabulary, for a company that has no rule table yet."""
-        main = []
-        for dictionary in vocabulary.DICTIONARIES:
-            main += [("mark", "", ""), *(("masked", *entry) for entry in dictionary)]
-        main += [("regex" if "." in old else "literal", old, new) for old, new in vocabulary.TERMS]
-        polish = [("literal", *entry) for entry in vocabulary.UPPER_CASE_TERMS]
-        rules = [Rule(seq, *entry) for seq, entry in enumerate(main + polish, start=1)]
-        lists = {(target, Phase.MAIN): rules[: len(main)] for target in LABELS}
-        return cls({**lists, ("EcritureLib", Phase.POLISH): rules[len(main) :]})
+    def builtin(cls, profile: str = "current") -> RuleBook:
+        """One profile of ``vocabulary.csv``, for a company that has no rule table yet."""
+        log.warning(
+            "The built-in vocabulary is partial: it holds general accounting terms only. "
+            "Suppliers, dated phrases and invoice codes need a rule table."
+        )
+        table = (files("grandlivre") / "vocabulary.csv").read_text(encoding="utf-8").splitlines()
+        lists = defaultdict(list)
+        for seq, row in enumerate(csv.DictReader(line for line in table if line[0] != "#")):
+            if row["profile"] in ("", profile):
+                rule = Rule(seq, row["kind"], row["pattern"], row["replacement"])
+                for target in row["target"].split() or LABELS:
+                    lists[target, Phase(int(row["phase"]))].append(rule)
+        return cls(dict(lists))
 
 
 def _checked_rule(row: Row) -> Rule:

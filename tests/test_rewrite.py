@@ -15,9 +15,12 @@ from grandlivre.functions.rewrite import (
     rewrite_passes,
     rewrite_steps,
 )
-from grandlivre.plans.wording.translation import translate_builtin_vocabulary
+from grandlivre.plans.wording.translation import (
+    translate_builtin_vocabulary,
+    translate_legacy_vocabulary,
+)
 from grandlivre.rulebook import Phase, RuleBook
-from grandlivre.schemas import LABEL_RULES
+from grandlivre.schemas import LABEL_RULES, LABEL_SOURCES
 from tests.helpers import frame, line, tuples, values, write_books
 
 MARK = ("mark", "", "")
@@ -134,7 +137,7 @@ def test_rule_book_refuses_unusable_rules(spark, rule):
 def test_builtin_vocabulary_translates_all_three_labels(spark, tmp_path):
     posted = [line(text="TAX FEES DECEMBER 18", header_text="Hotel Tax & Meals", reference="Aug 1")]
     folder = write_books(tmp_path, gl_posted=posted, gl_parked=[line(text=""), line(text=None)])
-    assert set(tuples(translate_builtin_vocabulary(spark, folder))) == {
+    assert set(tuples(translate_builtin_vocabulary(spark, folder).drop("polished"))) == {
         ("EcritureLib", "TAX FEES DECEMBER 18", "FRAIS D'IMPÔT Décembre18", True),
         ("EcritureLib", "", "", False),
         ("JournalLib", "Hotel Tax & Meals", "Taxe hôtelière & Repas", True),
@@ -145,4 +148,27 @@ def test_builtin_vocabulary_translates_all_three_labels(spark, tmp_path):
 def test_builtin_vocabulary_agrees_with_a_fold(spark, awkward_dir):
     book = RuleBook.builtin()
     for row in translate_builtin_vocabulary(spark, awkward_dir).collect():
-        assert row.rewritten == fold(row.label, book.of(row.target))[0]
+        main, repairs, polish = (book.of(row.target, phase) for phase in Phase)
+        assert row.rewritten == fold(row.label, [*main, *repairs])[0]
+        assert row.polished == fold(row.rewritten.upper(), polish)[0]
+
+
+def test_each_label_and_profile_has_its_own_builtin_rules(spark, tmp_path, caplog):
+    current_and_legacy = {
+        ("JournalLib", "T&E"): ("VD", "VD"),
+        ("EcritureLib", "T&E"): ("T&E", "T&E"),
+        ("EcritureLib", "T/&E"): ("VD", "T&E"),
+        ("PieceRef", "Inv 12/3"): ("Facture 12/3", "Facture 123"),
+        ("EcritureLib", "A-B"): ("AB", "AB"),
+        ("JournalLib", "A-B"): ("A-B", "A-B"),
+        ("EcritureLib", "VAT REPORT"): ("TVA ", "TVA "),
+        ("PieceRef", "FX Valuation on"): ("FX Évaluation", "FX Évaluation sur"),
+    }
+    posted = [line(**{LABEL_SOURCES[target]: label}) for target, label in current_and_legacy]
+    folder = write_books(tmp_path, gl_posted=posted)
+    current, legacy = (
+        {(row.target, row.label): row.rewritten for row in translate(spark, folder).collect()}
+        for translate in (translate_builtin_vocabulary, translate_legacy_vocabulary)
+    )
+    assert {key: (current[key], legacy[key]) for key in current_and_legacy} == current_and_legacy
+    assert "vocabulary is partial" in caplog.text
