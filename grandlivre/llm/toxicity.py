@@ -34,6 +34,8 @@ _SENTENCES = pa.list_(pa.list_(pa.string()))
 # The score is the logistic function of this multiple of the margin; 0.95 at a margin of one.
 _SHARPNESS = 3.0
 _LOWEST_MARGIN = -2.0
+# As suspect as a word that four toxic texts have and no clean one.
+_MIN_SUSPICION = 2.0
 
 
 @dataclass(frozen=True)
@@ -54,9 +56,9 @@ class Training:
     max_clean_texts: int = 20_000
     max_toxic_sentences: int = 200_000
     max_clean_words: int = 500_000
-    landmarks: int = 768
-    cost: float = 30.0
-    passes: int = 5
+    landmarks: int = 384
+    cost: float = 10.0
+    passes: int = 3
     hard_words_per_pass: int = 1200
     kernel: SubsequenceKernel = SubsequenceKernel()
     seed: int = 0
@@ -197,11 +199,14 @@ def _fit(
     """Alternate between fitting the machine and letting it pick its own hardest examples.
 
     ``bags`` are the toxic texts as indexes into ``vocabulary``; each is stood for by its worst
-    word. Every clean word is a negative example, but only those near the margin join the fit.
+    word, and one without any suspect word is taken for a wrong label. Every clean word is a
+    negative example, but only those near the margin join the fit.
     """
     kernel, random = training.kernel, np.random.default_rng(training.seed)
     clean = np.array(list(clean_uses), object)
     suspicion = _first_suspicion(vocabulary, bags, clean_uses)
+    is_suspect = suspicion >= min(_MIN_SUSPICION, suspicion.max())
+    bags = [bag[is_suspect[bag]] for bag in bags if is_suspect[bag].any()]
     hard = [*clean[: training.hard_words_per_pass], *random.choice(clean, training.hard_words_per_pass)]
     negatives: dict[str, float] = {}
     for _ in range(training.passes):
@@ -213,7 +218,7 @@ def _fit(
         model = _fit_machine(positives, negatives, landmarks, training)
 
         weights = kernel.fold(model.landmarks, model.coefficients)
-        suspicion = kernel.weighted_sums(vocabulary, weights)
+        suspicion[is_suspect] = kernel.weighted_sums(vocabulary[is_suspect], weights)
         margins = kernel.weighted_sums(clean, weights)
         hard = clean[np.argsort(-margins, kind="stable")[: training.hard_words_per_pass]]
     return model
