@@ -1,14 +1,14 @@
 """Learning how far to trust labelling rules, without labels (Dawid and Skene, 1979).
 
-A rule votes ``YES`` or ``NO`` on a row, or abstains. Given the row's unknown class, rules err
-independently, each with its own accuracy. Spark counts the rows of each pattern of votes over all
-data; expectation-maximisation then runs on these counts, of which there are at most 3 ** rules.
+A rule votes ``YES`` or ``NO`` on a row, or abstains; given the row's unknown class, rules vote
+independently. Spark counts the rows of each pattern of votes over all data, and
+expectation-maximisation then runs on these counts, of which there are at most 3 ** rules.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 YES, ABSTAIN, NO = 1, 0, -1
 MAX_RULES = 12
 # A rule is believed to be this accurate, with the weight of this many votes.
-_BELIEF, _BELIEF_VOTES = 0.8, 10.0
-_MAX_ITERATIONS, _TOLERANCE = 1000, 1e-10
+_BELIEF, _BELIEF_VOTES = 0.8, 1.0
+_MAX_ITERATIONS, _TOLERANCE = 500, 1e-8
 
 
 def vote(yes: Column | None = None, no: Column | None = None) -> Column:
@@ -34,36 +34,53 @@ def vote(yes: Column | None = None, no: Column | None = None) -> Column:
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of rows whose class is ``YES``, and how often each rule's votes are right."""
+    """The share of ``YES`` rows, how often each rule's votes are right, and their ``evidence``.
+
+    A rule's evidence is the log-likelihood ratio of its ``NO``, ``ABSTAIN`` and ``YES``.
+    """
 
     prior: float
     accuracies: Mapping[str, float]
+    evidence: Mapping[str, Sequence[float]]
 
     def probability(self, votes: Mapping[str, Column]) -> Column:
         """The posterior probability of ``YES``."""
-        evidence = [votes[rule] * _log_odds(right) for rule, right in self.accuracies.items()]
-        return 1 / (1 + F.exp(-sum(evidence, F.lit(_log_odds(self.prior)))))
+        terms = [F.lit(list(own))[votes[rule] - NO] for rule, own in self.evidence.items()]
+        return 1 / (1 + F.exp(-sum(terms, F.lit(_log_odds(self.prior)))))
+
 
+def fit_label_model(
+    rows: DataFrame, votes: Mapping[str, Column], specialists: bool = False
+) -> LabelModel:
+    """Estimate the model from the votes on all rows. Without rows, the initial beliefs stand.
 
-def fit_label_model(rows: DataFrame, votes: Mapping[str, Column]) -> LabelModel:
-    """Estimate the model from the votes on all rows. Without rows, the initial beliefs stand."""
+    Each rule gets its own rates of voting in either class. Rules that are ``specialists`` judge
+    only some sorts of rows, so that their silence says nothing about the class: each then has one
+    accuracy, and both classes start out equally likely.
+    """
     if len(votes) > MAX_RULES:
         raise ValueError(f"At most {MAX_RULES} rules, which keeps the patterns of votes few")
     patterns = rows.groupBy(*[cast.alias(rule) for rule, cast in votes.items()]).count()
     table = np.array(sorted(patterns.collect()), float).reshape(-1, len(votes) + 1)
-    cast, counts = table[:, :-1], table[:, -1]
+    cast, counts = table[:, :-1, None] == [NO, ABSTAIN, YES], table[:, -1]
 
-    prior, accuracy = 0.5, np.full(len(votes), _BELIEF)
+    belief = np.array([1 - _BELIEF, 1, _BELIEF]) * _BELIEF_VOTES
+    prior, evidence = 0.5, np.tile(np.log(belief / belief[::-1]), (len(votes), 1))
     for _ in range(_MAX_ITERATIONS):
-        log_odds = _log_odds(prior) + cast @ np.log(accuracy / (1 - accuracy))
-        yes = counts / (1 + np.exp(-log_odds))
-        right = yes @ (cast == YES) + (counts - yes) @ (cast == NO) + _BELIEF * _BELIEF_VOTES
-        # No rule is taken to be worse than chance, which keeps the two classes from swapping.
-        before, accuracy = accuracy, np.maximum(right / (counts @ abs(cast) + _BELIEF_VOTES), 0.5)
-        prior = float((yes.sum() + 1) / (counts.sum() + 2))
-        if abs(accuracy - before).max() < _TOLERANCE:
+        yes = counts / (1 + np.exp(-_log_odds(prior) - (cast * evidence).sum(axis=(1, 2))))
+        # Per rule, in each class: its wrong votes, abstentions and right votes.
+        in_yes = np.tensordot(yes, cast, 1) + belief
+        in_no = np.tensordot(counts - yes, cast, 1)[:, ::-1] + belief
+        wrong, _, right = (in_yes + in_no).T
+        if specialists:
+            in_yes = in_no = in_yes + in_no
+        else:
+            prior = float((yes.sum() + 1) / (counts.sum() + 2))
+        before, evidence = evidence, np.log(in_yes / in_yes.sum() / (in_no / in_no.sum())[:, ::-1])
+        if abs(evidence - before).max() < _TOLERANCE:
             break
-    return LabelModel(prior, dict(zip(votes, accuracy.tolist())))
+    accuracies = dict(zip(votes, (right / (right + wrong)).tolist()))
+    return LabelModel(prior, accuracies, dict(zip(votes, evidence.tolist())))
 
 
 def _log_odds(probability: float) -> float:

@@ -19,6 +19,7 @@ from grandlivre.llm.columns import let, unwrapped, wrapped
 from grandlivre.llm.label_model import LabelModel, fit_label_model, vote
 from grandlivre.llm.personal_spans import candidate_spans
 from grandlivre.llm.redaction import redacted
+from grandlivre.operators.evaluation import computed_once
 from grandlivre.workspace import materialize_as_table
 
 # Spans of these kinds that pass their format's check are reported whatever the classifier says.
@@ -112,7 +113,7 @@ def train_personal_data(
         )
     )
     stored_votes = {labeler: F.col(labeler) for labeler in votes}
-    labelers = fit_label_model(voted, stored_votes)
+    labelers = fit_label_model(voted, stored_votes, specialists=True)
     sample = (
         voted.orderBy("draw")
         .limit(max_spans)
@@ -159,8 +160,10 @@ def find_personal_data(docs: DataFrame, model: PersonalDataModel) -> DataFrame:
 def redact_personal_data(docs: DataFrame, model: PersonalDataModel) -> DataFrame:
     """Put ``<KIND>`` in ``text`` in place of all that ``find_personal_data`` finds."""
     found = find_personal_data(wrapped(docs, "text"), model)
-    text = redacted(F.col("text"), F.col("personal_data"))
-    return found.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    # Spark cannot hand a Python function an argument that still holds lambdas.
+    settled = computed_once(found, "spans", F.col("personal_data"))
+    text = redacted(F.col("text"), F.col("spans"))
+    return settled.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
 def _any_of(words: Iterable[str]) -> str:
