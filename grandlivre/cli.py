@@ -20,7 +20,7 @@ from grandlivre.plans.audit.remap import CorrectableAuditTable
 from grandlivre.plans.intake.deliveries import merge_delivery, open_combined_ledger
 from grandlivre.rulebook import RuleBook
 from grandlivre.session import build_session
-from grandlivre.sinks.versions import VersionedFolder, publish_table
+from grandlivre.sinks.publishing import current_path, publish_table
 from grandlivre.sources.books import Books
 from grandlivre.streaming.catalog import STREAMS
 from grandlivre.streaming.jobs import read_arrivals
@@ -203,4 +203,4 @@ def _rules(options: argparse.Namespace, profile: Profile) -> RuleBook | None:
 
 def _print_locations(*folders: str | None) -> None:
     for folder in filter(None, folders):
-        print(VersionedFolder(build_session(), folder).latest_path())
+        print(current_path(folder))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,3 +41,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def fingerprint(*tables: DataFrame) -> str:
+    """A text that tells these tables from others, whatever the order and files of their rows."""
+    row = F.to_json(F.struct("*"))
+    hashes = [table.select(F.xxhash64(F.lit(place), row)) for place, table in enumerate(tables)]
+    everything = reduce(DataFrame.union, hashes).toDF("hash")
+    count, checksum = everything.agg(F.count("*"), F.sum(F.col("hash").cast("decimal(38)"))).first()
+    return f"{count} rows hashing to {checksum}"

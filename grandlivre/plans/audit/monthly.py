@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Sequence
 from itertools import batched, islice
 
@@ -12,10 +13,12 @@ from pyspark.sql import functions as F
 from grandlivre.functions.amounts import total
 from grandlivre.functions.dates import month_name, month_start
 from grandlivre.functions.text import join_pieces
-from grandlivre.operators.evaluation import spread
+from grandlivre.operators.evaluation import fingerprint, spread
 from grandlivre.operators.profiles import CURRENT
-from grandlivre.schemas import AUDIT_COLUMNS, AUDIT_SCHEMA, LABELS
-from grandlivre.sinks.versions import CHANGE, VersionedFolder, publish_table
+from grandlivre.schemas import AUDIT_COLUMNS, AUDIT_SCHEMA, LABEL_RULES, LABELS
+from grandlivre.sinks.commits import Commits
+from grandlivre.sinks.folders import Folder
+from grandlivre.sinks.publishing import publish_table
 from grandlivre.sources.books import Books
 from grandlivre.workspace import output_folder
 
@@ -32,35 +35,40 @@ class MonthlyAuditFile:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        self._folder = VersionedFolder(spark, path)
+        self._folder = Folder(spark, path)
+        self._commits = Commits(self._folder)
 
     def complete_months(self) -> dict[str, str]:
         """The folder of each month that is complete."""
-        return {
-            name.removeprefix("month="): f"{step.path}/{name}"
-            for step in self._folder.history()
-            for name in self._folder.names_in(step.path)
-            if name.startswith("month=")
-        }
+        steps = self._commits.state().get("months", {})
+        return {month: self._folder / f"{step}/month={month}" for month, step in steps.items()}
 
     def read(self) -> DataFrame:
         """The entries of the complete months."""
         reader = self._spark.read.schema(AUDIT_SCHEMA).option("recursiveFileLookup", True)
         return reader.parquet(*self.complete_months().values())
 
-    def resume(self, entries: DataFrame, steps: int = 12, stop_after: int | None = None) -> None:
+    def resume(
+        self, entries: DataFrame, inputs: str, steps: int = 12, stop_after: int | None = None
+    ) -> None:
         """Write the months of ``entries`` that are not complete, spread over ``steps`` commits.
 
+        ``inputs`` identifies what the entries are made from; a file begun from others is refused.
         A failure loses only the step under way. ``stop_after`` ends the run after that many steps.
         """
+        state = {"inputs": inputs, "months": {}} | self._commits.state()
+        if state["inputs"] != inputs:
+            raise ValueError(f"{self._folder.path} was begun from other inputs; use a new folder")
         starts = entries.select(month_start("EcritureDate").alias("start")).distinct()
         months = {row.month for row in starts.select(month_of_entry("start")).collect()}
-        missing = sorted(months - self.complete_months().keys())
+        missing = sorted(months - state["months"].keys())
         for step in islice(batched(missing, max(1, math.ceil(len(missing) / steps))), stop_after):
             dated = entries.where(_in_months(step)).select(*AUDIT_COLUMNS, month_of_entry())
-            with self._folder.new_version(CHANGE) as version:
-                # Rebalancing gives a quiet month one file and splits a busy one among tasks.
-                dated.hint("rebalance", "month").write.partitionBy("month").parquet(version.path)
+            name = f"step-{step[0]}-{uuid.uuid4().hex[:8]}"
+            # Rebalancing gives a quiet month one file and splits a busy one among tasks.
+            dated.hint("rebalance", "month").write.partitionBy("month").parquet(self._folder / name)
+            state["months"] |= dict.fromkeys(step, name)
+            self._commits.commit(state)
 
 
 def _in_months(months: Sequence[str]) -> Column:
@@ -89,12 +97,14 @@ def audit_file_restart(
     """Write the audit file by month in several sittings, and publish control totals of it.
 
     Each sitting stops after its share of the months. The next knows only what the folder records,
-    exactly like a run after a crash.
+    exactly like a run after a crash. A folder begun from another ledger, map or rule is refused.
     """
     books = Books(spark, data_dir)
     folder = output_folder(spark, "audit_file_restart", output_dir)
     entries = CURRENT.entries(spread(books.lines, books.posted), books.maps, books.rules())
     monthly = MonthlyAuditFile(spark, f"{folder}/months")
+    maps = books.accounts, books.headers, books.codes, books.vendors
+    inputs = fingerprint(books.posted, books.parked, *maps, books.read(LABEL_RULES))
     for sittings_left in range(sittings, 0, -1):
-        monthly.resume(entries, steps=sittings_left, stop_after=1)
+        monthly.resume(entries, inputs, steps=sittings_left, stop_after=1)
     return publish_table(control_totals(monthly.read()), f"{folder}/control_totals")

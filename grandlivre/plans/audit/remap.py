@@ -18,6 +18,8 @@ from grandlivre.schemas import AUDIT_SCHEMA, POSTED, TEXT
 from grandlivre.sinks.stored_table import ADD, REPLACE, StoredTable, with_effect
 from grandlivre.workspace import materialize
 
+# Lines with the same two accounts are mapped alike, so they are corrected together.
+_KEY = ("gl_account", "offset_acct")
 _MAPPED = ("CompteNum", "CompteLib", "CompAuxLib")
 _LOGGED = (*_MAPPED, "EcritureLib")
 _LOG_SCHEMA = StructType(
@@ -31,9 +33,7 @@ class CorrectableAuditTable:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         schema = StructType(POSTED.schema.fields + AUDIT_SCHEMA.fields)
-        # Lines with the same two accounts are mapped alike, so they are corrected together.
-        key = ["gl_account", "offset_acct"]
-        self.entries = StoredTable(spark, f"{folder}/entries", schema, key)
+        self.entries = StoredTable(spark, f"{folder}/entries", schema, _KEY)
         self.change_log = StoredTable(spark, f"{folder}/change_log", _LOG_SCHEMA, ["EcritureNum"])
 
     def build(self, lines: DataFrame, maps: Maps, rules: RuleBook) -> None:
@@ -43,21 +43,27 @@ class CorrectableAuditTable:
     def remap(self, maps: Maps, rules: RuleBook) -> bool:
         """Redo and log only the lines that the maps now treat differently; tell if there were any.
 
-        The log is committed first and under the same tag, so a stop in between logs nothing twice.
+        Finding them reads five narrow columns; whole lines are read only from their buckets. The log
+        is committed first and under the same tag, so a stop in between logs nothing twice.
         """
-        before = {f"old_{name}": F.col(name) for name in (*_LOGGED, "CompAuxNum")}
-        laid_out = transform(self.entries.read().withColumns(before), maps)
-        stale = laid_out.where(_any_changed("CompteNum", "CompteLib", "CompAuxNum"))
-        corrected = materialize(CURRENT.finish(stale, rules, maps.codes))
-        if corrected.isEmpty():
+        stale_keys = materialize(_stale(self.entries.read(), maps).select(*_KEY).distinct())
+        if stale_keys.isEmpty():
             return False
-        tag = f"correction of {self.entries.folder.history()[-1].number}"
+        stale = _stale(self.entries.read(near=stale_keys), maps)
+        corrected = materialize(CURRENT.finish(stale, rules, maps.codes))
+        tag = f"correction of {self.entries.commits.last_number()}"
         after = {name: f"new_{name}" for name in _LOGGED}
         logged = corrected.where(_any_changed(*_MAPPED)).withColumnsRenamed(after)
         self.change_log.merge(with_effect(logged, ADD), tag)
         return self.entries.merge(with_effect(corrected, REPLACE), tag)
 
 
+def _stale(entries: DataFrame, maps: Maps) -> DataFrame:
+    before = {f"old_{name}": F.col(name) for name in (*_LOGGED, "CompAuxNum")}
+    laid_out = transform(entries.withColumns(before), maps)
+    return laid_out.where(_any_changed("CompteNum", "CompteLib", "CompAuxNum"))
+
+
 def _any_changed(*columns: str) -> Column:
     return reduce(
         or_, [~whole_cell_ampersand(F.col(c)).eqNullSafe(F.col(f"old_{c}")) for c in columns]

@@ -12,7 +12,7 @@ from grandlivre.operators.balance import balance_totals, warn_if_unbalanced
 from grandlivre.operators.evaluation import spread
 from grandlivre.operators.ordering import global_ranks
 from grandlivre.plans.audit.job import DEFAULT_YEAR
-from grandlivre.sinks.versions import publish_table
+from grandlivre.sinks.publishing import publish_table
 from grandlivre.sources.books import Books
 from grandlivre.workspace import materialize, output_folder
 

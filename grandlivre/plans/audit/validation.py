@@ -12,7 +12,7 @@ from grandlivre.operators.lookups import UNMAPPED_PREFIX, Maps
 from grandlivre.operators.profiles import CURRENT, LEGACY
 from grandlivre.rulebook import RuleBook
 from grandlivre.schemas import AUDIT_DATES, AUDIT_TEXTS, LABELS
-from grandlivre.sinks.versions import publish_table
+from grandlivre.sinks.publishing import publish_table
 from grandlivre.sources.books import Books
 from grandlivre.workspace import output_folder
 

@@ -17,7 +17,7 @@ from grandlivre.operators.evaluation import spread
 from grandlivre.operators.joins import keyed_join
 from grandlivre.operators.lookups import lookup_map
 from grandlivre.schemas import LABEL_RULES
-from grandlivre.sinks.versions import publish_table
+from grandlivre.sinks.publishing import publish_table
 from grandlivre.sources.books import Books
 from grandlivre.workspace import output_folder
 

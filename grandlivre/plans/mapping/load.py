@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grandlivre import schemas
-from grandlivre.sinks.versions import publish_table
+from grandlivre.sinks.publishing import publish_table
 from grandlivre.sources.books import Books
 from grandlivre.workspace import output_folder
 

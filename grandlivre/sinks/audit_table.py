@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from grandlivre.functions.dates import format_date, parse_audit_date
 from grandlivre.schemas import AUDIT_DATES
-from grandlivre.sinks.versions import publish_table, read_published
+from grandlivre.sinks.publishing import publish_table, read_published
 
 
 def write_ledger(entries: DataFrame, path: str) -> DataFrame:

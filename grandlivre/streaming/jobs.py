@@ -7,11 +7,13 @@ from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from grandlivre.operators.evaluation import cached
 from grandlivre.schemas import Table
 from grandlivre.session import lent_settings
-from grandlivre.sinks.stored_table import REPLACE, StoredTable, with_effect
+from grandlivre.sinks.stored_table import REMOVE, REPLACE, StoredTable, with_effect
 
 # State grows with the number of documents, so it lives on disk and only its changes are uploaded.
 STATE_SETTINGS = {
@@ -69,21 +71,25 @@ def maintain_table(
     aggregate: DataFrame,
     folder: str,
     key: Sequence[str],
-    effect: Column | str = REPLACE,
+    withdrawn: Column | None = None,
     after_batch: Callable[[DataFrame], object] | None = None,
 ) -> StreamJob:
     """A job that merges the changed rows of a streaming aggregate into a stored table.
 
-    ``effect`` says whether a changed row replaces or removes its key. ``after_batch`` is shown the
-    whole table. A batch that is replayed after a stop is recognised and not merged twice.
+    A changed row replaces its key, or removes it if it is ``withdrawn``. ``after_batch`` is shown
+    the whole table. A batch that is replayed after a stop is recognised and not merged twice.
     """
     spark = aggregate.sparkSession
     table = StoredTable(spark, f"{folder}/table", aggregate.schema, key)
 
     def merge(changed: DataFrame, batch_id: int) -> None:
-        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        if not table.merge(with_effect(changed, effect), f"{query_id}.{batch_id}"):
-            # The aggregate's state advances only if the batch is computed.
+        tag = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}.{batch_id}"
+        if withdrawn is not None:
+            with cached(with_effect(changed, F.when(withdrawn, REMOVE).otherwise(REPLACE))) as marked:
+                # The aggregate's state advances only where the batch is computed.
+                marked.count()
+                table.merge(table.without_idle_removals(marked), tag)
+        elif not table.merge(with_effect(changed, REPLACE), tag):
             changed.write.format("noop").mode("append").save()
         if after_batch is not None:
             after_batch(table.read())

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from grandlivre.functions.amounts import debit_and_credit_totals, total
 from grandlivre.operators.balance import balance_totals, warn_if_unbalanced, with_difference
 from grandlivre.operators.entries import drop_null_amount, union_entries
-from grandlivre.sinks.stored_table import REMOVE, REPLACE
 from grandlivre.streaming.jobs import StreamJob, maintain_table
 
 
@@ -38,8 +37,7 @@ def watch_unbalanced_documents(posted: DataFrame, folder: str) -> StreamJob:
             F.max("entry_date").alias("last_entry"),
         )
     )
-    effect = F.when(F.col("difference") == 0, REMOVE).otherwise(REPLACE)
-    return maintain_table(documents, folder, ["doc_number"], effect)
+    return maintain_table(documents, folder, ["doc_number"], withdrawn=F.col("difference") == 0)
 
 
 def watch_parked_documents(posted: DataFrame, parked: DataFrame, folder: str) -> StreamJob:

@@ -7,18 +7,23 @@ from pathlib import Path
 import pytest
 
 from grandlivre.operators import joins
-from grandlivre.plans.audit.job import AuditOutputs, run_audit_job
+from grandlivre.plans.audit.job import (
+    AuditOutputs,
+    audit_file,
+    audit_file_legacy,
+    audit_text_export,
+    carry_forward_file,
+    run_audit_job,
+)
 from grandlivre.plans.audit.stages import balance_check, sort_entries
+from grandlivre.plans.intake.exports import ledger_export_ingest
 from grandlivre.schemas import AUDIT_COLUMNS
 from grandlivre.sinks.audit_table import read_ledger
-from grandlivre.sinks.versions import VersionedFolder
+from grandlivre.sinks.publishing import current_path
 from grandlivre.sources.books import Books
 from grandlivre.statements import statement
-from tests.helpers import DAY, assert_equals_sql, in_file_order, line, values, write_books
-
-
-def latest(spark, path):
-    return VersionedFolder(spark, str(path)).latest_path()
+from tests.awkward_books import RAW_LINES
+from tests.helpers import DAY, assert_equals_sql, in_file_order, line, run_sql, values, write_books
 
 
 def assert_in_document_order(numbers):
@@ -37,17 +42,20 @@ def test_table_and_text_ascend_across_files(
     assert_equals_sql(written, statement("audit_file"), awkward_dir)
     assert "differ by" in caplog.text
 
-    rows = in_file_order(latest(spark, outputs.table))
+    rows = in_file_order(current_path(outputs.table))
     assert_in_document_order([row["EcritureNum"] for row in rows])
     assert rows[0]["EcritureDate"] == "20190315"
 
-    files, records = sorted(Path(latest(spark, outputs.text)).glob("*.txt")), []
+    files, records = sorted(Path(current_path(outputs.text)).glob("*.txt")), []
     for file in files:
         with file.open(encoding="utf-8-sig", newline="") as text:
             header, *rest = csv.reader(text, delimiter="|")
         assert header == AUDIT_COLUMNS
         records += rest
     assert len(files) > 1
+    body = b"".join(file.read_bytes().partition(b"\n")[2] for file in files)
+    stated = run_sql(statement("audit_text_export"), awkward_dir)["record"].to_pylist()
+    assert sorted(body.split(b"\n")) == sorted("\n".join([*stated, ""]).encode().split(b"\n"))
     assert {len(record) for record in records} == {18}
     assert [record[2] for record in records] == [row["EcritureNum"] or " " for row in rows]
 
@@ -59,7 +67,7 @@ def test_table_and_text_ascend_across_files(
 def test_opening_entries_come_first(spark, awkward_dir, tmp_path):
     outputs = AuditOutputs(str(tmp_path))
     run_audit_job(Books(spark, awkward_dir), "2019", outputs, include_carryforward=True)
-    numbers = [row["EcritureNum"] for row in in_file_order(latest(spark, tmp_path))]
+    numbers = [row["EcritureNum"] for row in in_file_order(tmp_path / "current")]
     opening = numbers.count("AN000001")
     assert opening > 0
     assert_in_document_order(numbers[opening:])
@@ -76,13 +84,34 @@ def test_rerun_replaces_the_table_and_balanced_books_give_no_warning(
     assert "differ" not in caplog.text
 
 
+@pytest.mark.parametrize(
+    ("job", "outputs"),
+    [
+        (audit_file, {"audit_table": 1, "audit_text": 2, "carry_forward": 1}),
+        (audit_file_legacy, {".": 1}),
+        (carry_forward_file, {".": 1}),
+        (audit_text_export, {".": 2}),
+        (ledger_export_ingest, {"accepted": 1, "quarantine": 1}),
+    ],
+)
+def test_plain_readers_see_only_the_last_run(spark, tmp_path_factory, tmp_path, job, outputs):
+    for size in (2, 1):
+        raw = [(at, "a.txt", text) for at, text in enumerate([RAW_LINES[0], "cut"] * size)]
+        tables = {"gl_posted": [line()] * size, "opening_balances": [(600, 1)] * size}
+        job(spark, write_books(tmp_path_factory.mktemp("in"), gl_export_lines=raw, **tables), str(tmp_path))
+    for name, rows in outputs.items():
+        reader = spark.read.format("text" if any((tmp_path / name).rglob("*.txt")) else "parquet")
+        assert reader.load(str(tmp_path / name / "current")).count() == rows
+        assert reader.load(str(tmp_path / name), recursiveFileLookup=True).count() == rows
+
+
 def test_small_ledger_gives_one_text_file_however_many_partitions(
     spark, sample_dir, tmp_path, configure
 ):
     configure({"spark.sql.shuffle.partitions": "2000"})
     outputs = AuditOutputs.in_folder(str(tmp_path))
     run_audit_job(Books(spark, sample_dir), "2019", outputs)
-    assert len(list(Path(latest(spark, outputs.text)).glob("*.txt"))) == 1
+    assert len(list(Path(current_path(outputs.text)).glob("*.txt"))) == 1
 
 
 def test_nothing_is_written_if_an_input_lacks_a_column(spark, sample_dir, tmp_path):
@@ -103,6 +132,6 @@ def test_balance_check_is_exact_to_the_cent(spark, tmp_path, caplog):
 def test_sorted_entries_are_numbered_without_gaps_in_file_order(spark, awkward_dir, tmp_path):
     numbered = sort_entries(spark, awkward_dir, str(tmp_path))
     assert_equals_sql(numbered.drop("line_no"), statement("entry_numbers"), awkward_dir)
-    rows = in_file_order(latest(spark, tmp_path))
+    rows = in_file_order(tmp_path / "current")
     assert [row["line_no"] for row in rows] == list(range(1, len(rows) + 1))
     assert_in_document_order([row["doc_number"] for row in rows])

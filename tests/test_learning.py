@@ -11,7 +11,7 @@ from grandlivre.plans.learning import suggestions
 from grandlivre.plans.learning.anomalies import rank_unusual
 from grandlivre.plans.learning.proposals import propose_rewrite_rules
 from grandlivre.plans.wording.translation import untouched_texts
-from grandlivre.sinks.versions import read_published
+from grandlivre.sinks.publishing import read_published
 from grandlivre.sources.books import Books
 from tests.helpers import frame, line, tuples, values, write_books
 

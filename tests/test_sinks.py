@@ -11,9 +11,9 @@ from pyspark.sql.types import StructType
 
 from grandlivre.schemas import AUDIT_SCHEMA
 from grandlivre.sinks.audit_text import read_records, write_pipe_text
+from grandlivre.sinks.publishing import publish_table, read_published
 from grandlivre.sinks.stored_table import ADD, REMOVE, REPLACE, StoredTable, with_effect
-from grandlivre.sinks.versions import VersionedFolder, publish_table, read_published
-from tests.helpers import DAY, frame, tuples, values
+from tests.helpers import DAY, frame, in_file_order, tuples, values
 
 
 def test_failed_rerun_leaves_the_last_table_and_foreign_files_alone(spark, tmp_path):
@@ -26,10 +26,17 @@ def test_failed_rerun_leaves_the_last_table_and_foreign_files_alone(spark, tmp_p
 
     publish_table(spark.range(5, 6), path)
     assert values(read_published(spark, path), "id") == [5]
-    assert VersionedFolder(spark, path).obsolete_paths() == [f"{path}/v000001", f"{path}/v000002"]
+    (earlier,) = (tmp_path / "_earlier").iterdir()
+    assert in_file_order(earlier) == [{"id": 0}]
     assert notes.read_text() == "keep"
 
 
+def test_a_foreign_folder_under_the_fixed_name_is_not_replaced(spark, tmp_path):
+    (tmp_path / "current").mkdir()
+    with pytest.raises(ValueError, match="not replaced"):
+        publish_table(spark.range(1), str(tmp_path))
+
+
 def test_reading_an_unpublished_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_published(spark, str(tmp_path))
@@ -51,7 +58,7 @@ def test_stored_table_adds_replaces_and_removes_by_key(spark, tmp_path, compact_
     assert not merge("b-2", (1, None, REMOVE))
     expected = [(1, "a"), (1, "a"), (1, "f"), (2, "g"), (None, "d"), (None, "e")]
     assert tuples(table.read()) == Counter(expected)
-    assert len(table.folder.in_force()) == min(compact_after, 3)
+    assert max(map(len, table.commits.state()["parts"].values())) == min(compact_after, 3)
 
 
 def test_text_file_quotes_only_what_it_must(spark, tmp_path):

@@ -3,17 +3,18 @@
 from collections import Counter
 from datetime import date
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from grandlivre.plans.audit.monthly import MonthlyAuditFile
+from grandlivre.plans.audit.monthly import MonthlyAuditFile, audit_file_restart
 from grandlivre.plans.audit.remap import CorrectableAuditTable
 from grandlivre.plans.intake import deliveries
 from grandlivre.plans.mapping.load import mapping_tables_load
 from grandlivre.schemas import AUDIT_SCHEMA
-from grandlivre.sinks.versions import read_published
+from grandlivre.sinks.publishing import read_published
 from tests.awkward_books import RAW_LINES
 from tests.helpers import frame, line, tuples, values, write_books
 
@@ -29,19 +30,43 @@ def test_monthly_file_resumes_after_a_crash_without_touching_complete_months(spa
     entries = frame(spark, [{"EcritureDate": day} for day in days], AUDIT_SCHEMA)
     monthly = MonthlyAuditFile(spark, str(tmp_path))
     with pytest.raises(PySparkException, match="stopped"):
-        monthly.resume(failing_where(entries, "Debit", F.month("EcritureDate") == 2), steps=4)
+        monthly.resume(failing_where(entries, "Debit", F.month("EcritureDate") == 2), "same", steps=4)
     january = monthly.complete_months()
     files = {file: file.stat().st_mtime_ns for file in Path(january["2019-01"]).iterdir()}
     assert list(january) == ["2019-01"]
     assert monthly.read().count() == 2
 
-    monthly.resume(entries, steps=2)
+    monthly.resume(entries, "same", steps=2)
     assert sorted(monthly.complete_months()) == ["2019-01", "2019-02", "2019-03", "none"]
     assert monthly.complete_months()["2019-01"] == january["2019-01"]
     assert {file: file.stat().st_mtime_ns for file in files} == files
     assert tuples(monthly.read()) == tuples(entries)
 
 
+def test_monthly_file_is_not_resumed_from_other_inputs(spark, tmp_path):
+    audit_file_restart(spark, write_books(tmp_path, gl_posted=[line()]), f"{tmp_path}/out", 1)
+    for changed in ({"gl_posted": [line(2)]}, {"gl_posted": [line()], "code_map": [(1, "GJ", "OD")]}):
+        with pytest.raises(ValueError, match="other inputs"):
+            audit_file_restart(spark, write_books(tmp_path, **changed), f"{tmp_path}/out")
+
+
+def test_small_delivery_reads_and_compacts_only_its_own_bucket(spark, tmp_path):
+    ledger = deliveries.open_posted_ledger(spark, str(tmp_path))
+    ledger.replace(frame(spark, [line(number * 5000) for number in range(40)]))
+    delivery = frame(spark, [line(5000, "7.00")])
+    (own,) = ledger.read(near=delivery).inputFiles()
+    others = set(ledger.read().inputFiles()) - {own}
+    for file in others:
+        # Made-up damage, so that any read of another bucket fails.
+        Path(urlparse(file).path).write_text("unreadable")
+
+    ledger._compact_after = 1
+    assert deliveries.merge_redelivery(ledger, delivery)
+    assert len(others) > 3
+    assert len(ledger.read(near=delivery).inputFiles()) == 1
+    assert values(ledger.read(near=delivery).where("doc_number = 5000"), "amount") == [7]
+
+
 def test_deliveries_supersede_parked_documents_in_either_order(spark, tmp_path):
     ledger = deliveries.open_combined_ledger(spark, str(tmp_path))
 

@@ -5,6 +5,7 @@ import time
 import uuid
 from collections import Counter
 from datetime import date
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -110,6 +111,15 @@ def test_alert_is_withdrawn_and_raised_again_while_the_job_runs(spark, posted, o
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
 
+def test_documents_that_were_never_alerted_leave_no_row(posted, output):
+    job = monitors.watch_unbalanced_documents(posted.stream, output)
+    for number in (1, 2):
+        posted.receive(line(number), line(number, "-10.00"), line(9))
+        job.drain()
+    files = Path(output, "table").rglob("*.parquet")
+    assert [key for file in files for key in pq.ParquetFile(file).read()[0].to_pylist()] == [9, 9]
+
+
 def test_parked_status_follows_either_arrival_order(spark, posted, tmp_path, output):
     parked = Inbox(spark, tmp_path, schemas.PARKED)
     job = monitors.watch_parked_documents(posted.stream, parked.stream, output)
