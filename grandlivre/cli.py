@@ -67,6 +67,7 @@ def _parser() -> argparse.ArgumentParser:
         )
     inputs.add_argument("--table", required=True, help="folder of the table to write")
     inputs.add_argument("--partitions", type=int, help="of each shuffle; 1 gives single files")
+    inputs.add_argument("--no-line-breaks", action="store_true", help="in cells; splits large files")
 
     either_profile = argparse.ArgumentParser(add_help=False, parents=[inputs])
     either_profile.add_argument("--builtin-vocabulary", action="store_true", help="needs no rules")
@@ -194,7 +195,8 @@ def _books(options: argparse.Namespace) -> Books:
     spark = build_session()
     if options.partitions:
         spark.conf.set("spark.sql.shuffle.partitions", options.partitions)
-    return Books(spark, options.data, **{name: path for name, path in given.items() if path})
+    locations = {name: path for name, path in given.items() if path}
+    return Books(spark, options.data, line_breaks=not options.no_line_breaks, **locations)
 
 
 def _rules(options: argparse.Namespace, profile: Profile) -> RuleBook | None:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grandlivre.operators.evaluation import spread
-from grandlivre.operators.joins import broadcast_if_small, keyed_join
+from grandlivre.operators.joins import broadcast_if_small, fit_in_broadcast, keyed_join
 from grandlivre.workspace import materialize
 
 
@@ -60,7 +60,9 @@ def _candidates(
         crowded = broadcast_if_small(crowded)
         left, right = (_split_buckets(side, crowded, max_edits) for side in (left, right))
     partners = right.select("bucket", F.col("text").alias("other"))
-    return left.hint("merge").join(partners, "bucket").select("text", "other")
+    # Spark underestimates exploded inputs, so their measured size decides how they are joined.
+    strategy = "broadcast" if fit_in_broadcast(partners) else "merge"
+    return left.join(partners.hint(strategy), "bucket").select("text", "other")
 
 
 def _in_buckets(texts: DataFrame, cuts: list[tuple[int, int, int]], max_edits: int) -> DataFrame:

@@ -30,6 +30,18 @@ def keyed_join(
     return rows.join(table.withColumnsRenamed(names), same_keys, how).drop(*names.values())
 
 
+def join_past_nulls(
+    rows: DataFrame, table: DataFrame, key: str, scatter_by: Sequence[str]
+) -> DataFrame:
+    """A left join on a whole-number key in which null matches nothing and crowds no partition.
+
+    A row without a key travels under a hash of other columns, and then fails the comparison.
+    """
+    route = F.coalesce(key, F.xxhash64(F.lit(key), *scatter_by))
+    same_key = route.eqNullSafe(F.col("_table_key")) & F.col(key).isNotNull()
+    return rows.join(table.withColumnRenamed(key, "_table_key"), same_key, "left").drop("_table_key")
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS
 ) -> DataFrame:

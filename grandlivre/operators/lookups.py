@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grandlivre.operators.joins import keyed_join
+from grandlivre.operators.joins import join_past_nulls, keyed_join
 
 UNMAPPED_PREFIX = "<NA>"
 VENDOR_PREFIX = "F"
@@ -74,7 +74,9 @@ def vendor_number(name: Column) -> Column:
 
 def vendor_columns(rows: DataFrame, vendors: DataFrame) -> DataFrame:
     """Set ``CompAuxLib`` to the name of the offsetting vendor and make ``CompAuxNum`` from it."""
-    named = lookup_map(rows, "offset_acct", vendors, "CompAuxLib")
+    table = vendors.toDF("offset_acct", "CompAuxLib")
+    varied = [name for name in ("doc_number", "amount") if name in rows.columns]
+    named = join_past_nulls(rows, table, "offset_acct", scatter_by=varied)
     return named.withColumn("CompAuxNum", vendor_number(F.col("CompAuxLib")))
 
 

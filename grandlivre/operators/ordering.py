@@ -7,6 +7,7 @@ slices, and one summary row per slice carries the result over into the next.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -19,6 +20,8 @@ from grandlivre.workspace import materialize
 _SLICE = "_slice"
 _START = Window.unboundedPreceding
 _FEW_PER_CORE = 4
+_MIN_ROWS_PER_RANGE = 30_000
+_SAMPLED_PER_RANGE = 200
 
 
 def partition_in_order(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -42,9 +45,25 @@ def document_order() -> Column:
     return F.asc_nulls_last("doc_number")
 
 
+def partition_by_document(lines: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Deal lines into consecutive ranges of document numbers, without sorting them first.
+
+    The bounds are sampled from the numbers alone, those of ``like`` if it is cheaper to compute.
+    Only a document that the sample shows to fill several ranges is split, by settled positions.
+    """
+    bounds, number = _document_bounds(lines if like is None else like), F.col("doc_number")
+    dealt = _with_bounds_below(lines, number, [bound for bound in bounds if bound is not None])
+    if wide := {bound: ranges for bound, ranges in Counter(bounds).items() if ranges > 1}:
+        ranges = F.coalesce(*[F.when(number.eqNullSafe(key), n) for key, n in wide.items()])
+        settled = dealt.where(ranges.isNotNull()).sortWithinPartitions(*lines.columns)
+        split = settled.withColumn(_SLICE, F.col(_SLICE) + F.monotonically_increasing_id() % ranges)
+        dealt = dealt.where(ranges.isNull()).union(split)
+    return dealt.repartitionById(len(bounds) + 1, F.col(_SLICE).cast("int")).drop(_SLICE)
+
+
 def sort_entries(lines: DataFrame) -> DataFrame:
     """Sort lines into ``document_order``, within and across partitions."""
-    return partition_in_order(lines, [document_order()]).sortWithinPartitions(document_order())
+    return partition_by_document(lines).sortWithinPartitions(document_order())
 
 
 def running_sums(
@@ -97,6 +116,27 @@ def global_ranks(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
+def _document_bounds(lines: DataFrame) -> list[int | None]:
+    """The last number of each range but the last, from a sample of bounded size."""
+    spark, numbers = lines.sparkSession, lines.select("doc_number")
+    ranges, rows = shuffle_partitions(spark), numbers.count()
+    if ranges > _FEW_PER_CORE * spark.sparkContext.defaultParallelism:
+        ranges = min(ranges, 1 + rows // _MIN_ROWS_PER_RANGE)
+    sample = numbers.sample(min(1.0, _SAMPLED_PER_RANGE * ranges / max(rows, 1)), seed=0).toArrow()
+    drawn = sample.sort_by("doc_number")["doc_number"]
+    return [drawn[len(drawn) * end // ranges].as_py() for end in range(1, ranges) if len(drawn)]
+
+
+def _with_bounds_below(rows: DataFrame, value: Column, bounds: Sequence[int]) -> DataFrame:
+    """Number each row's slice by a binary search; a null value comes after all bounds."""
+    table, passed = F.from_json(F.lit(str(list(bounds))), "array<long>"), F.col(_SLICE)
+    rows = rows.withColumn(_SLICE, F.when(value.isNull(), len(bounds)).otherwise(0))
+    for step in reversed([1 << bit for bit in range(len(bounds).bit_length())]):
+        is_beyond = F.get(table, passed + (step - 1)) < value
+        rows = rows.withColumn(_SLICE, passed + F.when(is_beyond, step).otherwise(0))
+    return rows
+
+
 def _slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Number the slices. Their bounds are sampled, so they are stored for all uses to agree."""
     return materialize(partition_in_order(rows, order).withColumn(_SLICE, F.spark_partition_id()))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from grandlivre.operators import labels, layout
 from grandlivre.operators.joins import fit_in_broadcast
 from grandlivre.operators.lookups import Maps, vendor_columns
-from grandlivre.operators.ordering import document_order, partition_in_order, sort_entries
+from grandlivre.operators.ordering import document_order, partition_by_document, sort_entries
 from grandlivre.rulebook import RuleBook
 from grandlivre.schemas import AUDIT_COLUMNS, LEGACY_AUDIT_COLUMNS
 from grandlivre.workspace import materialize
@@ -33,15 +33,15 @@ class Profile:
     def sorted_entries(self, lines: DataFrame, maps: Maps, rules: RuleBook) -> DataFrame:
         """Only the finished audit columns, in document order.
 
-        Range partitioning runs its input twice, once to sample it, so it comes as early as it can:
-        after the vendor map, which grows with the ledger and may need a shuffle of its own. All
-        later steps keep the partitions, provided that the other maps are small enough to broadcast.
+        Lines are dealt into ranges while they are still narrow, but after the vendor map, which
+        grows with the ledger and may need a shuffle of its own. All later steps keep the
+        partitions, provided that the other maps are small enough to broadcast.
         """
         named = vendor_columns(lines, maps.vendors)
         fixed_size = (maps.accounts, maps.headers, maps.codes)
         if fit_in_broadcast(*fixed_size):
             broadcast = Maps(*map(F.broadcast, fixed_size), maps.vendors)
-            ranged = partition_in_order(named, [document_order()])
+            ranged = partition_by_document(named, like=lines)
             finished = self._after_vendors(ranged, broadcast, rules)
             ordered = finished.sortWithinPartitions(document_order())
         else:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grandlivre.operators.joins import keyed_join
+from grandlivre.operators.joins import broadcast_if_small, keyed_join
 from grandlivre.operators.ordering import running_sums
 
 
@@ -19,7 +19,7 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     """
     counted = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count()
     ranked = running_sums(counted, keys, [value], _rank=F.col("count"))
-    sizes = ranked.groupBy(*keys).agg(F.sum("count").alias("_size"))
+    sizes = broadcast_if_small(ranked.groupBy(*keys).agg(F.sum("count").alias("_size")))
     past_middle = F.col("_rank") * 2 - F.col("_size")
     lower = F.min(F.when(past_middle >= 0, F.col(value)))
     upper = F.min(F.when(past_middle > 0, F.col(value)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from grandlivre.functions.amounts import magnitude
 from grandlivre.functions.text import words
 from grandlivre.operators.evaluation import spread
-from grandlivre.operators.joins import keyed_join
+from grandlivre.operators.joins import broadcast_if_small, keyed_join
 from grandlivre.operators.lookups import statutory_prefix
 from grandlivre.operators.ordering import running_sums
 from grandlivre.sources.books import Books
@@ -16,6 +16,8 @@ from grandlivre.workspace import materialize
 
 ASPECTS = ("account", "amount", "dates", "wording")
 _DOCUMENT = ["doc_type", "doc_number"]
+_TRAIT = ["doc_type", "aspect", "trait"]
+_COMMON_WORD_DOCUMENTS = 10_000
 
 
 def rank_unusual(lines: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -27,9 +29,8 @@ def rank_unusual(lines: DataFrame, accounts: DataFrame) -> DataFrame:
     ``reason`` and ``detail`` name the strongest, and are null if nothing stands out.
     """
     traits = materialize(_traits(statutory_prefix(lines.dropna(subset="doc_number"), accounts)))
-    trait = ["doc_type", "aspect", "trait"]
     rarest = materialize(
-        keyed_join(traits, traits.groupBy(*trait).count(), trait)
+        _with_counts(traits)
         .groupBy(*_DOCUMENT)
         .agg(*[_rarest_in(aspect).alias(aspect) for aspect in ASPECTS])
     )
@@ -49,7 +50,7 @@ def rank_unusual(lines: DataFrame, accounts: DataFrame) -> DataFrame:
         reason, detail = F.lit(aspect).alias("reason"), F.col(aspect).trait.alias("detail")
         return F.struct(excess(aspect).alias("excess"), reason, detail)
 
-    scored = keyed_join(rarest, usual, "doc_type").select(
+    scored = keyed_join(rarest, broadcast_if_small(materialize(usual)), "doc_type").select(
         *_DOCUMENT,
         F.round(sum(map(excess, ASPECTS)), 4).alias("score"),
         F.greatest(*map(finding, ASPECTS)).alias("main"),
@@ -59,6 +60,15 @@ def rank_unusual(lines: DataFrame, accounts: DataFrame) -> DataFrame:
     return explained.select(*_DOCUMENT, "place", "score", "main.reason", "main.detail")
 
 
+def _with_counts(traits: DataFrame) -> DataFrame:
+    """Add how many documents show each trait. Only rare words are shuffled to meet their count."""
+    counts = materialize(traits.groupBy(*_TRAIT).count())
+    is_common = (F.col("aspect") != "wording") | (F.col("count") >= _COMMON_WORD_DOCUMENTS)
+    looked_up = keyed_join(traits, broadcast_if_small(counts.where(is_common)), _TRAIT)
+    rare = looked_up.where(F.col("count").isNull()).drop("count")
+    return looked_up.dropna(subset="count").union(keyed_join(rare, counts.where(~is_common), _TRAIT))
+
+
 def _traits(lines: DataFrame) -> DataFrame:
     """The distinct (``aspect``, ``trait``) pairs of each document, with traits in plain words."""
     side = F.when(F.col("amount") < 0, "credit to ").otherwise("debit to ")

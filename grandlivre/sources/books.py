@@ -17,18 +17,27 @@ class Books:
     """The inputs of the jobs.
 
     A table is looked for at the location given under its name, such as ``gl_posted="in/gl.csv"``,
-    and otherwise at ``<folder>/<name>.parquet``.
+    and otherwise at ``<folder>/<name>.parquet``. Delimited files whose cells hold no
+    ``line_breaks`` can be split among tasks.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, **locations: str) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        *,
+        line_breaks: bool = True,
+        **locations: str,
+    ) -> None:
         self.spark = spark
         self._folder = folder
+        self._line_breaks = line_breaks
         self._locations = locations
 
     def read(self, table: schemas.Table) -> DataFrame:
         """All rows of a table, with its declared schema."""
         if table.name in self._locations:
-            return read_table(self.spark, self._locations[table.name], table)
+            return read_table(self.spark, self._locations[table.name], table, self._line_breaks)
         if self._folder is None:
             raise ValueError(f"No location is given for {table.name}")
         return read_table(self.spark, f"{self._folder}/{table.name}.parquet", table)

@@ -6,14 +6,18 @@ import csv
 import re
 import uuid
 from collections import defaultdict
+from collections.abc import Iterator
 from functools import reduce
+from itertools import islice
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from grandlivre.schemas import TEXT, Table
+from grandlivre.schemas import POSITION, TEXT, Table
+from grandlivre.session import lent_settings
 from grandlivre.sources.conversion import (
     MAX_FILE_ROWS,
     convert,
@@ -26,13 +30,22 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # Quotes are doubled and nothing is trimmed, as in RFC 4180.
 EXACT_CSV = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+_ONE_TASK_PER_FILE = {
+    "spark.sql.files.maxPartitionBytes": "1t",
+    "spark.sql.files.openCostInBytes": "1t",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "16",
+}
 
-def read_delimited(spark: SparkSession, path: str, table: Table, separator: str = ",") -> DataFrame:
+
+def read_delimited(
+    spark: SparkSession, path: str, table: Table, separator: str = ",", line_breaks: bool = True
+) -> DataFrame:
     """Read UTF-8 files into the table's declared types, refusing any that lacks a column.
 
     Each file may order its columns in its own way and hold others besides. An unquoted empty
     cell is null and a quoted one is the empty text. A map without an ``ord`` column is numbered
-    by file name and then by row.
+    by file name and then by row. If no cell holds ``line_breaks``, say so: a large file is then
+    shared among many tasks.
     """
     layouts = _files_by_header(spark, path)
     all_files = sorted(file for files in layouts.values() for file in files)
@@ -44,7 +57,8 @@ def read_delimited(spark: SparkSession, path: str, table: Table, separator: str
         require_headings(table, headings, unquote(files[0]))
         line_end = "\r\n" if header.endswith("\r") else "\n"
         paths = [_literal_path(file) for file in files]
-        cells = read_cells(spark, paths, headings, separator, line_end)
+        unsplit = line_breaks or POSITION in table.fields
+        cells = read_cells(spark, paths, headings, separator, line_end, unsplit)
         columns = [
             convert(cells[headings.index(field.heading)], field)
             if field.heading in headings
@@ -56,9 +70,14 @@ def read_delimited(spark: SparkSession, path: str, table: Table, separator: str
 
 
 def read_cells(
-    spark: SparkSession, paths: list[str], headings: list[str], separator: str, line_end: str
+    spark: SparkSession,
+    paths: list[str],
+    headings: list[str],
+    separator: str,
+    line_end: str,
+    line_breaks: bool = True,
 ) -> DataFrame:
-    """The text cells below the header of each file. Quoted cells may hold line breaks."""
+    """The text cells below the header of each file. Quoted cells may hold ``line_breaks``."""
     numbered = [f"cell_{place}" for place in range(len(headings))]
     names = headings if len(set(map(str.lower, headings))) == len(headings) else numbered
     cells = spark.read.options(**EXACT_CSV).csv(
@@ -67,7 +86,7 @@ def read_cells(
         sep=separator,
         lineSep=line_end,
         header=True,
-        multiLine=True,
+        multiLine=line_breaks,
         mode="FAILFAST",
         # Left at its default, this makes the reader swallow NUL characters in cells with quotes.
         charToEscapeQuoteEscaping='"',
@@ -84,16 +103,16 @@ def write_delimited(rows: DataFrame, path: str, table: Table, separator: str = "
 
 
 def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """The URI of every file, grouped by its first line. Only one row per file is collected."""
-    headers = (
-        spark.read.text(path, lineSep="\n")
-        .where(F.col("_metadata.file_block_start") == 0)
-        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("row"))
-        .groupBy("file_path")
-        .agg(F.min_by("value", "row"))
-    )
+    """The URI of every file, grouped by its first line. A task reads no further than that."""
+
+    def first_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch[:1] for batch in islice(batches, 1))
+
+    with lent_settings(spark, _ONE_TASK_PER_FILE):
+        lines = spark.read.text(path, lineSep="\n").select("_metadata.file_path", "value")
+        headers = lines.mapInArrow(first_only, "file_path string, value string").collect()
     layouts = defaultdict(list)
-    for file, header in sorted(headers.collect()):
+    for file, header in sorted(headers):
         layouts[header].append(file)
     return layouts
 

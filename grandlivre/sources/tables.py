@@ -19,11 +19,11 @@ def read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
     return stored.to(table.schema)
 
 
-def read_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
+def read_table(spark: SparkSession, path: str, table: Table, line_breaks: bool = True) -> DataFrame:
     """Read a file or folder by how its name ends: .csv, .tsv, or else as Parquet."""
     name = path.rstrip("/").lower()
     if name.endswith(".csv"):
-        return read_delimited(spark, path, table)
+        return read_delimited(spark, path, table, ",", line_breaks)
     if name.endswith(".tsv"):
-        return read_delimited(spark, path, table, separator="\t")
+        return read_delimited(spark, path, table, "\t", line_breaks)
     return read_parquet(spark, path, table)

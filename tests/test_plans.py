@@ -10,6 +10,7 @@ from grandlivre.operators.profiles import CURRENT
 from grandlivre.plans.audit.stages import fiscal_window
 from grandlivre.plans.balances.accounts import trial_balance
 from grandlivre.plans.controls.sampling import largest_entries
+from grandlivre.plans.learning import anomalies
 from grandlivre.plans.wording.translation import untranslated_phrases
 from grandlivre.sources.books import Books
 from grandlivre.workspace import materialize_as_table, shared_folder
@@ -26,8 +27,24 @@ def audit_entries(spark, sample_dir):
 
 def test_audit_entries_are_sorted_once_and_translated_once_afterwards(audit_entries):
     plan = final_plan(audit_entries)
-    assert plan.count("rangepartitioning") == plan.count("ArrowEvalPython") == 1
-    assert plan.index("ArrowEvalPython") < plan.index("rangepartitioning")
+    assert plan.count("shufflepartitionidpassthrough") == plan.count("ArrowEvalPython") == 1
+    above, _, below = plan.partition("shufflepartitionidpassthrough")
+    assert "ArrowEvalPython" in above
+    assert not re.search(r"Sort \[[^\]]*\btext#", below)
+    assert "assignment" not in below
+
+
+def test_no_join_of_the_ranking_shuffles_on_the_journal(spark, sample_dir, monkeypatch, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plans = []
+
+    def note_plan(scored, *_, place):
+        plans.append(final_plan(scored))
+        return scored.withColumn("place", place)
+
+    monkeypatch.setattr(anomalies, "running_sums", note_plan)
+    anomalies.unusual_documents(spark, sample_dir)
+    assert "hashpartitioning" not in plans[0]
 
 
 def test_generated_code_stays_small_enough_to_be_compiled(audit_entries, capsys):

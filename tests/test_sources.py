@@ -33,6 +33,14 @@ def test_each_file_has_its_own_column_order_and_line_ends(spark, tmp_path):
     assert set(tuples(read)) == {(1, Decimal("2.50")), (4, -3), (None, None)}
 
 
+def test_large_file_without_line_breaks_is_split(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "8k"})
+    (tmp_path / "a.csv").write_text("G/L acct,Balance\r\n" + "1,2\r\n" * 5000)
+    read = read_delimited(spark, str(tmp_path), schemas.OPENING_BALANCES, line_breaks=False)
+    assert read.rdd.getNumPartitions() > 2
+    assert tuples(read) == {(1, 2): 5000}
+
+
 def test_file_without_a_required_column_is_refused_by_name(spark, tmp_path):
     (tmp_path / "a.csv").write_text("G/L acct,Balance\n1,2\n")
     (tmp_path / "b.csv").write_text("G/L acct,Total\n1,2\n")
