@@ -1,54 +1,74 @@
-"""Suggesting classes from clues with multinomial naive Bayes.
+"""Suggesting classes from weighted clues with multinomial naive Bayes.
 
-Training is one aggregate of whole counts, so the same input always gives the same model. Clues are
-hashed, which bounds the model however large the vocabulary is, and scoring needs no shuffle.
+Training is one aggregate of whole numbers, so the same input always gives the same model. Clues are
+hashed into a fixed number of buckets, and scoring needs no shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grandlivre.operators.evaluation import spread
 from grandlivre.workspace import materialize
 
-# The model is sent to every executor. It holds at most this many weights, 8 MiB in all.
-MAX_WEIGHTS = 1 << 20
-MAX_HASH_BUCKETS = 1 << 16
+HASH_BUCKETS = 1 << 16
+# The model is sent to every executor, so one with more pairs of class and bucket is refused.
+MAX_WEIGHTS = 1 << 22
+# Weights are added up in these fractions, rounded up so that no clue is lost.
+_WEIGHT_UNITS = 1 << 20
 
 
-def suggest_classes(
-    items: DataFrame, clues: Column, smoothing: float = 0.01, buckets: int = MAX_HASH_BUCKETS
-) -> DataFrame:
-    """Give every item a ``suggested`` class and a ``confidence``, based on an array of clues.
+def clue(*values: Column | str) -> Column:
+    """The bucket of some values."""
+    return F.pmod(F.hash(*values), F.lit(HASH_BUCKETS))
 
-    The model learns from the items that have a ``known`` class and are not ``held_out``; without
-    any, both new columns are null. A column named ``clues`` is used up.
+
+def equally_weighted(clues: Column) -> Column:
+    """An array of buckets as clues of weight one."""
+    return F.transform(clues, lambda one: F.struct(one.alias("clue"), F.lit(1.0).alias("weight")))
+
+
+def suggest_classes(items: DataFrame, clues: Column, smoothing: float = 0.01) -> DataFrame:
+    """Give every item a ``suggested`` class and a ``confidence``.
+
+    ``clues`` is an array of ``clue`` and ``weight``. The model learns from the items that have a
+    ``known`` class and are not ``held_out``; without any, both new columns are null. A column
+    named ``clues`` is used up.
     """
-    class_type = items.schema["known"].dataType
-    kept = items.drop("clues").columns
-    taught = F.when(~F.col("held_out"), F.col("known").cast("string"))
-    items = spread(materialize(items)).withColumns({"taught": taught, "clues": clues})
-    training = items.where(F.col("taught").isNotNull())
-    if training.isEmpty():
+    class_type, kept = items.schema["known"].dataType, items.drop("clues").columns
+    items = spread(materialize(items.withColumn("clues", F.sort_array(clues))))
+    training = items.where(F.col("known").isNotNull() & ~F.col("held_out"))
+    sizes = _bounded(training.groupBy("known").count()).sort_by("known")
+    if not sizes.num_rows:
         return items.select(*kept).withColumns(
             {"suggested": F.lit(None).cast(class_type), "confidence": F.lit(None).cast("double")}
         )
+    units = F.ceil(F.col("weight") * _WEIGHT_UNITS)
+    seen = _bounded(
+        training.select("known", F.inline("clues"))
+        .groupBy("known", "clue")
+        .agg((F.sum(units) / _WEIGHT_UNITS).alias("weight"))
+    ).sort_by([("known", "ascending"), ("clue", "ascending")])
+    model = items.sparkSession.sparkContext.broadcast(_log_odds(sizes, seen, smoothing))
+    classes = sizes["known"].combine_chunks()
+
+    def score(lists: pa.Array) -> pa.Array:
+        buckets, weights = (field.to_numpy() for field in lists.flatten().flatten())
+        item = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+        odds = np.empty((len(classes), len(lists)))
+        for number, (prior, unseen, own_buckets, gains) in enumerate(model.value):
+            likelihood = np.full(HASH_BUCKETS, unseen)
+            likelihood[own_buckets] += gains
+            odds[number] = prior + np.bincount(item, weights * likelihood[buckets], len(lists))
+        confidence = 1 / sum(np.exp(odds - odds.max(axis=0)))
+        columns = [classes.take(odds.argmax(axis=0)), pa.array(confidence)]
+        return pa.StructArray.from_arrays(columns, ["suggested", "confidence"])
 
-    indexer = StringIndexer(inputCol="taught", outputCol="index", stringOrderType="alphabetAsc")
-    classes = indexer.fit(training)
-    buckets = max(1, min(buckets, MAX_WEIGHTS // len(classes.labels)))
-    hashing = HashingTF(inputCol="clues", outputCol="features", numFeatures=buckets)
-    model = NaiveBayes(labelCol="index", smoothing=smoothing).fit(
-        hashing.transform(classes.transform(training))
-    )
-    naming = IndexToString(inputCol="prediction", outputCol="suggested", labels=classes.labels)
-    scored = naming.transform(model.transform(hashing.transform(items)))
-    confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
-    return materialize(scored.select(*kept, F.col("suggested").cast(class_type), confidence))
+    scored = F.arrow_udf(score, f"suggested {class_type.simpleString()}, confidence double")
+    return materialize(items.withColumn("clues", scored("clues")).select(*kept, "clues.*"))
 
 
 def held_out_accuracy(suggestions: DataFrame, known: str, suggested: str) -> DataFrame:
@@ -56,3 +76,20 @@ def held_out_accuracy(suggestions: DataFrame, known: str, suggested: str) -> Dat
     correct = (F.col(suggested) == F.col(known)).cast("int")
     held_out = suggestions.where("held_out")
     return held_out.agg(F.count("*").alias("items"), F.avg(correct).alias("accuracy"))
+
+
+def _bounded(counts: DataFrame) -> pa.Table:
+    table = counts.limit(MAX_WEIGHTS + 1).toArrow()
+    if table.num_rows > MAX_WEIGHTS:
+        raise ValueError(f"The model would hold more than {MAX_WEIGHTS} weights")
+    return table
+
+
+def _log_odds(sizes: pa.Table, seen: pa.Table, smoothing: float) -> list[tuple]:
+    """Per class: its log prior, the log likelihood of an unseen clue, and what seen ones add."""
+    model, (owners, buckets, weights) = [], (column.to_numpy() for column in seen.columns)
+    for known, size in zip(sizes["known"].to_pylist(), sizes["count"].to_pylist()):
+        own = slice(owners.searchsorted(known), owners.searchsorted(known, "right"))
+        unseen = -np.log(weights[own].sum() / smoothing + HASH_BUCKETS)
+        model.append((np.log(size), unseen, buckets[own], np.log1p(weights[own] / smoothing)))
+    return model

@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 
 from grandlivre.functions.amounts import magnitude
 from grandlivre.functions.text import character_grams, words
-from grandlivre.operators.classifier import MAX_HASH_BUCKETS, held_out_accuracy, suggest_classes
+from grandlivre.operators.classifier import (
+    clue,
+    equally_weighted,
+    held_out_accuracy,
+    suggest_classes,
+)
 from grandlivre.operators.evaluation import spread
 from grandlivre.operators.joins import keyed_join
 from grandlivre.operators.lookups import lookup_map
@@ -40,14 +45,14 @@ def learn_prefixes(posted: DataFrame, accounts: DataFrame) -> DataFrame:
     )
     posted = posted.dropna(subset="gl_account")
     sizes = posted.groupBy("gl_account").agg(F.count("*").alias("lines"))
-    weight = F.round(F.col("count") * _FULL_WEIGHT / F.col("lines")).cast("int")
+    weight = (F.col("count") * _FULL_WEIGHT / F.col("lines")).alias("weight")
     profiles = (
         posted.select("gl_account", F.explode(F.array_distinct(clues)).alias("clue"))
         .groupBy("gl_account", "clue")
         .count()
         .transform(keyed_join, sizes, "gl_account")
         .groupBy("gl_account", "lines")
-        .agg(F.flatten(F.collect_list(F.array_repeat("clue", weight))).alias("clues"))
+        .agg(F.collect_list(F.struct("clue", weight)).alias("clues"))
         .transform(lookup_map, "gl_account", accounts.select("account", "fr_map"), "known")
         .withColumn("held_out", _held_out("gl_account"))
     )
@@ -75,7 +80,7 @@ def learn_document_types(posted: DataFrame) -> DataFrame:
         .agg(F.min("doc_type").alias("known"), F.collect_set("clue").alias("clues"))
         .withColumn("held_out", _held_out("doc_number"))
     )
-    suggestions = suggest_classes(documents, F.col("clues"))
+    suggestions = suggest_classes(documents, equally_weighted(F.col("clues")))
     return suggestions.withColumnsRenamed({"known": "known_type", "suggested": "suggested_type"})
 
 
@@ -93,9 +98,10 @@ def learn_languages(posted: DataFrame, rules: DataFrame) -> DataFrame:
     texts = posted.select(F.upper("text").alias("label")).dropna()
     labels = texts.union(examples.select("label")).distinct().join(examples, "label", "left")
     spaced = F.regexp_replace(F.concat(F.lit(" "), "label", F.lit(" ")), r"[^\p{L}'’]+", " ")
-    clues = F.concat(*[character_grams(spaced, size) for size in (1, 2, 3)])
+    grams = F.concat(*[character_grams(spaced, size) for size in (1, 2, 3)])
+    clues = equally_weighted(F.transform(grams, lambda gram: clue(gram)))
     items = labels.withColumn("held_out", _held_out(F.length("label"), HOLD_OUT_LENGTH_MULTIPLE))
-    suggestions = suggest_classes(items, clues, smoothing=0.1, buckets=1 << 13)
+    suggestions = suggest_classes(items, clues, smoothing=0.1)
 
     confidence = F.col("confidence")
     french = F.when(F.col("suggested") == "fr", confidence).otherwise(1 - confidence)
@@ -111,7 +117,7 @@ def learn_languages(posted: DataFrame, rules: DataFrame) -> DataFrame:
 
 def _clue(kind: str, *values: Column | str) -> Column:
     """Values as one of a fixed number of buckets, which bounds the clues of an item."""
-    return F.pmod(F.hash(F.lit(kind), *values), F.lit(MAX_HASH_BUCKETS))
+    return clue(F.lit(kind), *values)
 
 
 def _word_clues(column: str) -> Column:

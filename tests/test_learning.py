@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from grandlivre.functions.rewrite import Rule
+from grandlivre.operators import classifier
 from grandlivre.plans.learning import suggestions
 from grandlivre.plans.learning.anomalies import rank_unusual
 from grandlivre.plans.learning.proposals import propose_rewrite_rules
@@ -59,6 +60,24 @@ def test_nothing_is_suggested_without_training_documents(spark):
     }
 
 
+def test_a_clue_on_one_line_in_a_hundred_reaches_the_model(books_of):
+    def account(number, rare_text):
+        return [line(gl_account=number)] * 99 + [line(gl_account=number, text=rare_text)]
+
+    books = books_of(
+        gl_posted=account(1, "Eau") + account(2, "Gaz") + account(3, "Eau") + account(4, "Gaz"),
+        account_map=[(1, 1, 601, ""), (2, 2, 602, "")],
+    )
+    learned = suggestions.learn_prefixes(books.posted, books.accounts).orderBy("gl_account")
+    assert values(learned, "suggested_prefix") == [601, 602, 601, 602]
+
+
+def test_a_model_too_large_to_send_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(classifier, "MAX_WEIGHTS", 2)
+    with pytest.raises(ValueError, match="more than 2 weights"):
+        suggestions.learn_document_types(frame(spark, [line(1)]))
+
+
 def test_language_is_right_for_most_held_out_examples(spark, awkward_dir):
     rows = suggestions.label_language(spark, awkward_dir).collect()
     held_out = [row for row in rows if row.held_out]
