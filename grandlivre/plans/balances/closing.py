@@ -2,43 +2,88 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grandlivre.functions.amounts import total
+from grandlivre.functions.dates import financial_year, in_fiscal_window
 from grandlivre.functions.text import starts_with
-from grandlivre.plans.balances.accounts import balance_accounts
+from grandlivre.operators.lookups import statutory_prefix
 from grandlivre.sources.books import Books
 
-# In the French chart, classes 6 and 7 hold expenses and income, and 120 the result of the year.
+log = logging.getLogger(__name__)
+
+# In the French chart, classes 6 and 7 hold expenses and income. Their balance goes to an account
+# in 12 for the year that is closed, and to one in 11 for earlier years.
 RESULT_CLASSES = ("6", "7")
-RESULT_ACCOUNT = 120000
+RESULT_PREFIX, RETAINED_PREFIX = "12", "11"
 
 
 def close_year(
-    lines: DataFrame, opening: DataFrame, accounts: DataFrame, last_day: str, result_account: int
+    lines: DataFrame,
+    opening: DataFrame,
+    accounts: DataFrame,
+    year: str,
+    result_account: int | None = None,
+    retained_account: int | None = None,
 ) -> DataFrame:
-    """The non-zero balances on ``last_day``, with expenses and income moved to one account.
+    """The non-zero balances at the end of a financial year, each with its ``nature``.
 
+    Expenses and income within the year go to ``result_account``, and earlier ones to
+    ``retained_account``. Both are company accounts that the map must give a fitting prefix, by
+    default the lowest such. If the map has none, that is logged and the row has no account.
     Undated lines belong to no year. An unmapped account keeps its balance, so that it stays seen.
     """
-    in_year = lines.where(F.col("posting_date") <= F.lit(last_day).cast("date"))
-    is_result = starts_with(F.col("CompteNum"), *RESULT_CLASSES)
-    carried_on = F.when(is_result, result_account).otherwise(F.col("gl_account"))
+    day, last_day = F.col("posting_date"), F.lit(f"{financial_year(year)}-12-31").cast("date")
+    balances = (
+        lines.where(day <= last_day)
+        .select("gl_account", "amount", in_fiscal_window(day, year).alias("in_year"))
+        .union(opening.select("gl_account", "balance", F.lit(False)))
+        .groupBy("gl_account", "in_year")
+        .agg(total("amount").alias("balance"))
+    )
+
+    def carried(account: Column, nature: str) -> Column:
+        return F.struct(account.alias("gl_account"), F.lit(nature).alias("nature"))
+
+    result = carried(_account(accounts, RESULT_PREFIX, result_account), "result of the year")
+    retained = carried(_account(accounts, RETAINED_PREFIX, retained_account), "earlier results")
+    target = F.when(
+        starts_with(F.col("prefix"), *RESULT_CLASSES),
+        F.when(F.col("in_year"), result).otherwise(retained),
+    ).otherwise(carried(F.col("gl_account"), "balance sheet"))
     return (
-        balance_accounts(in_year, opening, accounts)
-        .groupBy(carried_on.alias("gl_account"))
-        .agg(total("closing").alias("balance"))
+        statutory_prefix(balances, accounts)
+        .groupBy(target.alias("target"))
+        .agg(total("balance").alias("balance"))
         .where(F.col("balance") != 0)
+        .select("target.gl_account", "balance", "target.nature")
     )
 
 
+def _account(accounts: DataFrame, prefix: str, chosen: int | None) -> Column:
+    fitting = accounts.where(F.col("fr_map").cast("string").startswith(prefix))
+    if chosen is not None:
+        fitting = fitting.where(F.col("account") == int(chosen))
+    (account,) = fitting.agg(F.min("account")).first()
+    if account is None and chosen is not None:
+        raise ValueError(f"Account {chosen} is not mapped to a prefix in {prefix}")
+    if account is None:
+        log.warning("No account is mapped to a prefix in %s; add one to carry results to", prefix)
+    return F.lit(account).cast("long")
+
+
 def next_opening_balances(
     spark: SparkSession,
     data_dir: str,
-    last_day: str = "2019-12-31",
-    result_account: int = RESULT_ACCOUNT,
+    year: str = "2019",
+    result_account: int | None = None,
+    retained_account: int | None = None,
 ) -> DataFrame:
-    """Next year's opening balances: the balance sheet, with this year's result on one account."""
+    """Next year's opening balances: the balance sheet, this year's result and earlier results."""
     books = Books(spark, data_dir)
-    return close_year(books.lines, books.opening_balances, books.accounts, last_day, result_account)
+    return close_year(
+        books.lines, books.opening_balances, books.accounts, year, result_account, retained_account
+    )

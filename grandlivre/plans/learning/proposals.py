@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from grandlivre.functions.rewrite import Rule
 from grandlivre.functions.text import letter_runs, phrases, words
-from grandlivre.operators.joins import keyed_join
 from grandlivre.plans.wording.translation import untouched_texts
 from grandlivre.schemas import LABEL_RULES
 from grandlivre.sources.books import Books
 from grandlivre.workspace import materialize
 
 MAX_PHRASE_WORDS = 3
+MIN_DICE = 0.6
 
 # Shorter French words are articles and prepositions, which translate no English noun.
 MIN_CONTENT_LETTERS = 3
@@ -39,33 +39,65 @@ def known_translations(rules: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def learn_words(translations: DataFrame) -> DataFrame:
-    """The likeliest ``french`` word for each ``english`` one, with its share of the evidence.
+    """The ``french`` word of each ``english`` one that the translations leave in no doubt.
 
-    Two words correspond when they keep occurring in the same translations (Dice's coefficient).
-    Similar spelling breaks ties, and so does mirrored position: French reverses English compounds.
+    Words are aligned by evidence, never by position. Two correspond when they keep occurring in
+    the same translations (Dice's coefficient, the ``confidence``) and each is the other's single
+    best match. Where such pairs explain all but one word on either side, those two correspond.
     """
-    content = F.filter(words(F.col("french")), lambda word: F.length(word) >= MIN_CONTENT_LETTERS)
-    sentences = translations.select(F.split("english", " ").alias("en"), content.alias("fr"))
+    sentences = materialize(_sentences(translations).distinct())
 
     def occurrences(side: str, name: str) -> DataFrame:
         listed = sentences.select(F.explode(side).alias(name))
         return listed.groupBy(name).agg(F.count("*").alias(f"{side}_count"))
 
-    def position(side: str) -> Column:
-        return (F.col(f"{side}_place") + 0.5) / F.size(side)
+    def is_single_best(word: str) -> Column:
+        return F.count("*").over(Window.partitionBy(word).orderBy(F.desc("confidence"))) == 1
 
-    mirrored = 1 - F.abs(position("en") + position("fr") - 1)
-    longer = F.greatest(F.length("english"), F.length("french"))
-    spelled_alike = 1 - F.levenshtein("english", "french") / longer
-    dice = 2 * F.col("together") / (F.col("en_count") + F.col("fr_count"))
-    return (
-        sentences.select("*", F.posexplode("en").alias("en_place", "english"))
-        .select("*", F.posexplode("fr").alias("fr_place", "french"))
-        .groupBy("english", "french")
-        .agg(F.count("*").alias("together"), F.max(mirrored).alias("mirrored"))
+    pairs = sentences.withColumn("english", F.explode("en")).withColumn("french", F.explode("fr"))
+    recurring = materialize(
+        pairs.groupBy("english", "french")
+        .count()
         .join(occurrences("en", "english"), "english")
         .join(occurrences("fr", "french"), "french")
-        .transform(_likeliest, (dice * (1 + F.col("mirrored") + 2 * spelled_alike**2)) ** 2)
+        .withColumn("confidence", 2 * F.col("count") / (F.col("en_count") + F.col("fr_count")))
+        .withColumn("mutual", is_single_best("english") & is_single_best("french"))
+        .where(F.col("mutual") & (F.col("count") > 1) & (F.col("confidence") >= MIN_DICE))
+        .select("english", "french", "confidence")
+    )
+    left_over = (
+        pairs.join(recurring, ["english", "french"], "left")
+        .groupBy("en", "fr")
+        .agg(
+            *[
+                F.array_except(side, F.collect_set(F.when(F.col("confidence") > 0, F.col(word))))
+                for side, word in (("en", "english"), ("fr", "french"))
+            ],
+            F.coalesce(F.min("confidence"), F.lit(1.0)),
+        )
+        .toDF("en", "fr", "english", "french", "confidence")
+        .where((F.size("english") == 1) & (F.size("french") == 1))
+        .withColumns({"english": F.col("english")[0], "french": F.col("french")[0]})
+        .join(recurring, "english", "anti")
+        .transform(_likeliest, F.col("confidence"))
+    )
+    return recurring.unionByName(left_over.where(F.col("confidence") > 0.5))
+
+
+def held_out_precision(translations: DataFrame, every: int = 5) -> DataFrame:
+    """One row: how many learned ``words`` occur in held-out translations, and the share right.
+
+    A word is right if the held-out French text has the word that was learned for it.
+    """
+    held_out = F.crc32("english") % every == 0
+    return (
+        _sentences(translations.where(held_out))
+        .withColumn("english", F.explode("en"))
+        .join(learn_words(translations.where(~held_out)), "english")
+        .agg(
+            F.count("*").alias("words"),
+            F.avg(F.array_contains("fr", F.col("french")).cast("int")).alias("precision"),
+        )
     )
 
 
@@ -74,8 +106,9 @@ def propose_rules(
 ) -> DataFrame:
     """Literal rules, spelled as in the ledger, for phrases on ``min_lines`` untouched lines.
 
-    The ``basis`` is 'phrase' where the whole phrase is known in some other case, else 'words' where
-    each word is. Add the accepted rules in descending order of ``words``, longest first.
+    The ``basis`` is 'phrase' where the whole phrase is known in some other case, or 'word' for a
+    single learned word. Longer phrases are not pieced together, since French would reorder and
+    inflect their words. Add the accepted rules in descending order of ``words``, longest first.
     """
     translations = materialize(translations)
     label = F.col("label")
@@ -90,9 +123,11 @@ def propose_rules(
         .withColumns({"english": F.upper("pattern"), "words": F.size(F.split("pattern", " "))})
     )
     whole = wanted.join(_likeliest(translations, F.col("rows")), "english")
-    composed = _word_by_word(wanted.join(translations, "english", "anti"), translations)
+    french_words = translations.select(F.explode(words(F.col("french"))).alias("english"))
+    lexicon = learn_words(translations).join(french_words, "english", "anti")
+    single = wanted.join(translations, "english", "anti").join(lexicon, "english")
     proposals = whole.withColumn("basis", F.lit("phrase")).unionByName(
-        composed.withColumn("basis", F.lit("words")), allowMissingColumns=True
+        single.withColumn("basis", F.lit("word"))
     )
     return _without_fragments(materialize(proposals)).select(
         "pattern",
@@ -111,22 +146,14 @@ def _likeliest(candidates: DataFrame, evidence: Column) -> DataFrame:
     )
 
 
-def _word_by_word(wanted: DataFrame, translations: DataFrame) -> DataFrame:
-    """Translate the phrases all of whose words are known to be English and not also French."""
-    french_words = translations.select(F.explode(words(F.col("french"))).alias("english"))
-    lexicon = learn_words(translations).join(french_words, "english", "anti")
-    mirrored = F.sort_array(F.collect_list(F.struct("place", "french")), asc=False)
-    return (
-        wanted.select("pattern", "lines", "words", F.posexplode(F.split("english", " ")))
-        .toDF("pattern", "lines", "words", "place", "english")
-        .transform(keyed_join, lexicon, "english")
-        .groupBy("pattern", "lines", "words")
-        .agg(
-            F.lower(F.array_join(mirrored.french, " ")).alias("french"),
-            F.product(F.coalesce("confidence", F.lit(0.0))).alias("confidence"),
-        )
-        .where(F.col("confidence") > 0)
-    )
+def _sentences(translations: DataFrame) -> DataFrame:
+    """Each translation as its sets of English and French content words."""
+
+    def content(text: str) -> Column:
+        long = F.filter(words(F.col(text)), lambda word: F.length(word) >= MIN_CONTENT_LETTERS)
+        return F.sort_array(F.array_distinct(long))
+
+    return translations.select(content("english").alias("en"), content("french").alias("fr"))
 
 
 def _without_fragments(proposals: DataFrame) -> DataFrame:

@@ -66,8 +66,13 @@ def keep_basic_chars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def working_meals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each label with half-translated working meals repaired."""
-    return _preview(Books(spark, data_dir), labels.working_meals)
+    """Each label ``translated`` and upper-cased, and then with its working meals repaired."""
+    books = Books(spark, data_dir)
+    return (
+        count_labels(books.posted)
+        .withColumn("translated", F.upper(by_target(rewrite, books.rules())))
+        .withColumn("result", labels.working_meals(F.col("translated")))
+    )
 
 
 def masked_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:

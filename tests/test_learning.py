@@ -10,8 +10,13 @@ from grandlivre.functions.rewrite import Rule
 from grandlivre.operators import classifier
 from grandlivre.plans.learning import suggestions
 from grandlivre.plans.learning.anomalies import rank_unusual
-from grandlivre.plans.learning.proposals import propose_rewrite_rules
+from grandlivre.plans.learning.proposals import (
+    held_out_precision,
+    known_translations,
+    propose_rewrite_rules,
+)
 from grandlivre.plans.wording.translation import untouched_texts
+from grandlivre.schemas import LABEL_RULES
 from grandlivre.sinks.publishing import read_published
 from grandlivre.sources.books import Books
 from tests.helpers import frame, line, tuples, values, write_books
@@ -128,11 +133,18 @@ def test_rules_are_proposed_from_known_phrases_and_from_learned_words(spark, tmp
     )
     assert set(tuples(propose_rewrite_rules(spark, folder), "pattern", "replacement", "basis")) == {
         ("RED DOOR", "PORTE ROUGE", "phrase"),
-        ("green roof", "toit verte", "words"),
-        ("roof", "toit", "words"),
+        ("green", "verte", "word"),
+        ("roof", "toit", "word"),
     }
 
 
+def test_learned_words_are_right_in_held_out_translations(spark, sample_dir):
+    books = Books(spark, sample_dir)
+    measured = held_out_precision(known_translations(books.read(LABEL_RULES), books.headers)).first()
+    assert measured.words >= 20
+    assert measured.precision >= 0.7
+
+
 def test_proposed_rules_translate_lines_that_were_left_alone(spark, sample_dir):
     books = Books(spark, sample_dir)
     rules = books.rules().of("EcritureLib")
