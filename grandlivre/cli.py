@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame
 from grandlivre import schemas
 from grandlivre.catalog import reports
 from grandlivre.operators.layout import OpeningEntry
+from grandlivre.operators.lookups import UNMAPPED_PREFIX
 from grandlivre.operators.profiles import CURRENT, LEGACY, Profile
+from grandlivre.plans.audit.differences import compare_deliveries, read_delivery
 from grandlivre.plans.audit.job import AuditOutputs, run_audit_job, run_legacy_job
 from grandlivre.plans.audit.remap import CorrectableAuditTable
 from grandlivre.plans.intake.deliveries import merge_delivery, open_combined_ledger
@@ -81,6 +83,7 @@ def _parser() -> argparse.ArgumentParser:
     audit.add_argument("--opening-date", type=date.fromisoformat, default=OpeningEntry.date)
     audit.add_argument("--opening-number", default=OpeningEntry.number)
     audit.add_argument("--opening-journal", default=OpeningEntry.journal_name)
+    audit.add_argument("--unmapped-prefix", default=UNMAPPED_PREFIX, help="marks unmapped accounts")
 
     command(_legacy, either_profile)
     command(_remap, inputs)
@@ -91,6 +94,11 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--inbox", required=True, help="holds a folder of arrivals per table")
     stream.add_argument("--interval", help="keep running, such as every '1 minute'")
 
+    diff = command(_diff)
+    diff.add_argument("earlier", help="folder of the text files that were delivered")
+    diff.add_argument("later", help="folder of the corrected text files")
+    diff.add_argument("--output", help="output folder of the result; default: show its top")
+
     report = command(_report)
     report.add_argument("name", choices=reports(), metavar="NAME", help="see the list command")
     report.add_argument("--data", required=True, metavar="FOLDER", help="holds the input tables")
@@ -116,6 +124,7 @@ def _audit(options: argparse.Namespace) -> None:
             number=options.opening_number,
             journal_name=options.opening_journal,
         ),
+        unmapped_prefix=options.unmapped_prefix,
     )
     _print_locations(outputs.table, outputs.text, outputs.carry_forward)
 
@@ -170,12 +179,13 @@ def _report(options: argparse.Namespace) -> None:
         if name not in defaults:
             raise ValueError(f"{options.name} has no parameter {name!r}, only {list(defaults)}")
         chosen[name] = value if defaults[name] is None else type(defaults[name])(value)
-    result = report(build_session(), options.data, **chosen)
-    if options.output is None:
-        result.show(truncate=40)
-    else:
-        publish_table(result, options.output)
-        _print_locations(options.output)
+    _show_or_publish(report(build_session(), options.data, **chosen), options.output)
+
+
+def _diff(options: argparse.Namespace) -> None:
+    """List the entries that differ between two delivered audit files."""
+    deliveries = [read_delivery(build_session(), files) for files in (options.earlier, options.later)]
+    _show_or_publish(compare_deliveries(*deliveries), options.output)
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -203,6 +213,14 @@ def _rules(options: argparse.Namespace, profile: Profile) -> RuleBook | None:
     return RuleBook.builtin(profile.name) if options.builtin_vocabulary else None
 
 
+def _show_or_publish(result: DataFrame, folder: str | None) -> None:
+    if folder is None:
+        result.show(truncate=40)
+    else:
+        publish_table(result, folder)
+        _print_locations(folder)
+
+
 def _print_locations(*folders: str | None) -> None:
     for folder in filter(None, folders):
         print(current_path(folder))

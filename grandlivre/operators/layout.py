@@ -16,7 +16,13 @@ from grandlivre.functions.amounts import credit_part, debit_part
 from grandlivre.functions.dates import carry_date, format_date
 from grandlivre.functions.text import collapse_blanks, join_pieces, strip_leading_digits
 from grandlivre.operators.entries import drop_null_amount
-from grandlivre.operators.lookups import Maps, account_columns, journal_label, vendor_columns
+from grandlivre.operators.lookups import (
+    UNMAPPED_PREFIX,
+    Maps,
+    account_columns,
+    journal_label,
+    vendor_columns,
+)
 from grandlivre.schemas import AUDIT_COLUMNS, AUDIT_DATES
 
 UNUSED_COLUMNS = ("EcritureLet", "DateLet", "MontantDevise", "ldevise")
@@ -60,9 +66,16 @@ def lettering_columns(lines: DataFrame) -> DataFrame:
 
 
 def debit_credit_split(lines: DataFrame) -> DataFrame:
-    """Split ``amount`` into ``Debit`` and ``Credit``. Credits keep their sign."""
+    """Split ``amount`` into ``Debit`` and ``Credit``. Credits keep their sign.
+
+    If lines have an ``own_debit`` and ``own_credit``, a side that the amount does not fill keeps it.
+    """
     amount = F.col("amount")
-    return lines.withColumns({"Debit": debit_part(amount), "Credit": credit_part(amount)})
+    debit, credit = debit_part(amount), credit_part(amount)
+    if "own_debit" in lines.columns:
+        debit = F.coalesce(F.when(amount <= 0, F.col("own_debit")), debit)
+        credit = F.coalesce(F.when(amount >= 0, F.col("own_credit")), credit)
+    return lines.withColumns({"Debit": debit, "Credit": credit})
 
 
 def abs_credit(entries: DataFrame) -> DataFrame:
@@ -110,7 +123,7 @@ def fill_legacy_columns(lines: DataFrame, maps: Maps) -> DataFrame:
 
 def _derive_columns(entries: DataFrame, maps: Maps) -> DataFrame:
     return (
-        account_columns(entries, maps.accounts)
+        account_columns(entries, maps.accounts, maps.unmapped_prefix)
         .transform(journal_label, maps.headers, maps.codes)
         .transform(entry_label_fallback)
         .transform(debit_credit_split)
@@ -131,14 +144,17 @@ def carry_columns(balances: DataFrame, entry: OpeningEntry = OpeningEntry()) ->
 
 
 def carry(
-    balances: DataFrame, accounts: DataFrame, entry: OpeningEntry = OpeningEntry()
+    balances: DataFrame,
+    accounts: DataFrame,
+    entry: OpeningEntry = OpeningEntry(),
+    unmapped_prefix: str | None = UNMAPPED_PREFIX,
 ) -> DataFrame:
     """Carry-forward entries in the audit layout, one per balance. Credits keep their sign."""
     return (
         carry_columns(balances, entry)
         .transform(drop_null_amount)
         .transform(debit_credit_split)
-        .transform(account_columns, accounts)
+        .transform(account_columns, accounts, unmapped_prefix)
         .transform(final_columns)
     )
 

@@ -21,6 +21,7 @@ class Maps:
     headers: DataFrame
     codes: DataFrame
     vendors: DataFrame
+    unmapped_prefix: str | None = UNMAPPED_PREFIX
 
 
 def dedupe_last(rows: DataFrame, key: str) -> DataFrame:

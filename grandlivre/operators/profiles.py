@@ -40,7 +40,7 @@ class Profile:
         named = vendor_columns(lines, maps.vendors)
         fixed_size = (maps.accounts, maps.headers, maps.codes)
         if fit_in_broadcast(*fixed_size):
-            broadcast = Maps(*map(F.broadcast, fixed_size), maps.vendors)
+            broadcast = Maps(*map(F.broadcast, fixed_size), maps.vendors, maps.unmapped_prefix)
             ranged = partition_by_document(named, like=lines)
             finished = self._after_vendors(ranged, broadcast, rules)
             ordered = finished.sortWithinPartitions(document_order())

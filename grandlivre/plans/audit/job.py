@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from contextlib import nullcontext
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +12,7 @@ from grandlivre.operators.balance import balance_totals, warn_if_unbalanced
 from grandlivre.operators.entries import fiscal_window
 from grandlivre.operators.evaluation import cached
 from grandlivre.operators.layout import OpeningEntry, carry, union_carry
+from grandlivre.operators.lookups import UNMAPPED_PREFIX
 from grandlivre.operators.profiles import CURRENT, LEGACY
 from grandlivre.rulebook import RuleBook
 from grandlivre.sinks.audit_table import write_ledger
@@ -50,6 +51,7 @@ def run_audit_job(
     apply_fiscal_window: bool = False,
     include_carryforward: bool = False,
     opening_entry: OpeningEntry = OpeningEntry(),
+    unmapped_prefix: str | None = UNMAPPED_PREFIX,
 ) -> DataFrame:
     """Write the audit file in document order, warn if it does not balance, and return it.
 
@@ -57,10 +59,12 @@ def run_audit_job(
     balances go only to their own file. All inputs are checked before anything is written.
     """
     financial_year(year)
-    lines = fiscal_window(books.lines, year) if apply_fiscal_window else books.lines
-    entries = CURRENT.sorted_entries(lines, books.maps, rules or books.rules(CURRENT.name))
+    lines, maps = books.lines_with_sides, replace(books.maps, unmapped_prefix=unmapped_prefix)
+    if apply_fiscal_window:
+        lines = fiscal_window(lines, year)
+    entries = CURRENT.sorted_entries(lines, maps, rules or books.rules(CURRENT.name))
     if outputs.carry_forward or include_carryforward:
-        carried = carry(books.opening_balances, books.accounts, opening_entry)
+        carried = carry(books.opening_balances, books.accounts, opening_entry, unmapped_prefix)
         if outputs.carry_forward:
             write_ledger(carried, outputs.carry_forward)
         if include_carryforward:
@@ -70,7 +74,8 @@ def run_audit_job(
 
 def run_legacy_job(books: Books, table: str, *, rules: RuleBook | None = None) -> DataFrame:
     """Write the audit file in the legacy profile, warn if it does not balance, and return it."""
-    entries = LEGACY.sorted_entries(books.lines, books.maps, rules or books.rules(LEGACY.name))
+    rules = rules or books.rules(LEGACY.name)
+    entries = LEGACY.sorted_entries(books.lines_with_sides, books.maps, rules)
     return _deliver(entries, AuditOutputs(table))
 
 
@@ -130,5 +135,6 @@ def audit_text_export(
     """The records of the audit file, written as pipe-separated text and read back."""
     books = Books(spark, data_dir)
     folder = output_folder(spark, "audit_text_export", output_dir)
-    write_pipe_text(CURRENT.sorted_entries(books.lines, books.maps, books.rules()), folder)
+    entries = CURRENT.sorted_entries(books.lines_with_sides, books.maps, books.rules())
+    write_pipe_text(entries, folder)
     return read_records(spark, folder)

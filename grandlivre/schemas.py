@@ -29,6 +29,7 @@ class Field:
     name: str
     type: DataType
     heading: str
+    required: bool = True
 
 
 @dataclass(frozen=True)
@@ -71,9 +72,13 @@ GROUP_CURRENCY_FIELDS = (
     Field("amount_local2", AMOUNT, "Amount in loc.curr.2"),
     Field("local_currency2", TEXT, "Local currency 2"),
 )
+# Some exports bring their own two sides beside the signed amount. An absent one counts as null.
+SIDE_FIELDS = tuple(Field(side, AMOUNT, side, required=False) for side in ("Debit", "Credit"))
 
 POSTED = Table("gl_posted", LINE_FIELDS)
 PARKED = Table("gl_parked", LINE_FIELDS)
+POSTED_WITH_SIDES = Table("gl_posted", LINE_FIELDS + SIDE_FIELDS)
+PARKED_WITH_SIDES = Table("gl_parked", LINE_FIELDS + SIDE_FIELDS)
 POSTED_WITH_CURRENCIES = Table("gl_posted", LINE_FIELDS + CURRENCY_FIELDS + GROUP_CURRENCY_FIELDS)
 PARKED_WITH_CURRENCIES = Table("gl_parked", LINE_FIELDS + CURRENCY_FIELDS)
 OPENING_BALANCES = Table(

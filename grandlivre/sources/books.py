@@ -59,6 +59,13 @@ class Books:
         """The ledger: posted and still-parked lines that have an amount."""
         return drop_null_amount(combine(self.posted, self.parked))
 
+    @cached_property
+    def lines_with_sides(self) -> DataFrame:
+        """The ledger with the exports' ``own_debit`` and ``own_credit``; null if they have none."""
+        lines = combine(self.read(schemas.POSTED_WITH_SIDES), self.read(schemas.PARKED_WITH_SIDES))
+        own = {"Debit": "own_debit", "Credit": "own_credit"}
+        return drop_null_amount(lines).withColumnsRenamed(own)
+
     @cached_property
     def lines_with_currencies(self) -> DataFrame:
         """The ledger with its currency columns, which the exports must then have."""

@@ -27,7 +27,7 @@ def require_columns(required: Iterable[str], present: Collection[str], location:
 
 def require_headings(table: Table, present: Collection[str], location: str) -> None:
     """Refuse an exported file that lacks any of the table's headings. Positions can be derived."""
-    required = [field.heading for field in table.fields if field != POSITION]
+    required = [field.heading for field in table.fields if field.required and field != POSITION]
     require_columns(required, present, location)
 
 

@@ -62,7 +62,7 @@ def read_delimited(
         columns = [
             convert(cells[headings.index(field.heading)], field)
             if field.heading in headings
-            else position
+            else (position if field == POSITION else F.lit(None).cast(field.type).alias(field.name))
             for field in table.fields
         ]
         parts.append(cells.select(*columns))

@@ -15,7 +15,7 @@ def read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
     As usual in Spark, one file of a folder stands for the schema of them all.
     """
     stored = spark.read.parquet(path)
-    require_columns(table.columns, stored.columns, path)
+    require_columns([field.name for field in table.fields if field.required], stored.columns, path)
     return stored.to(table.schema)
 
 

@@ -17,13 +17,22 @@ from grandlivre.plans.audit.job import (
 )
 from grandlivre.plans.audit.stages import balance_check, sort_entries
 from grandlivre.plans.intake.exports import ledger_export_ingest
-from grandlivre.schemas import AUDIT_COLUMNS
+from grandlivre.schemas import AUDIT_COLUMNS, POSTED_WITH_SIDES
 from grandlivre.sinks.audit_table import read_ledger
 from grandlivre.sinks.publishing import current_path
 from grandlivre.sources.books import Books
 from grandlivre.statements import statement
 from tests.awkward_books import RAW_LINES
-from tests.helpers import DAY, assert_equals_sql, in_file_order, line, run_sql, values, write_books
+from tests.helpers import (
+    DAY,
+    assert_equals_sql,
+    frame,
+    in_file_order,
+    line,
+    run_sql,
+    values,
+    write_books,
+)
 
 
 def assert_in_document_order(numbers):
@@ -105,6 +114,16 @@ def test_plain_readers_see_only_the_last_run(spark, tmp_path_factory, tmp_path,
         assert reader.load(str(tmp_path / name), recursiveFileLookup=True).count() == rows
 
 
+def test_own_sides_survive_where_the_amount_leaves_them(spark, tmp_path):
+    cases = {(5, 1, -2): (5, 2), (-5, -1, 2): (-1, 5), (0, 1, 2): (1, 2), (5, None, None): (5, 0)}
+    posted = [line(n, amount, Debit=debit, Credit=credit) for n, (amount, debit, credit) in enumerate(cases)]
+    frame(spark, posted, POSTED_WITH_SIDES.schema).write.parquet(f"{tmp_path}/own")
+    books = Books(spark, write_books(tmp_path, gl_parked=[line(9, "-3")]), gl_posted=f"{tmp_path}/own")
+    written = run_audit_job(books, "2019", AuditOutputs(f"{tmp_path}/out"), unmapped_prefix="471")
+    assert written.orderBy("EcritureNum").select("Debit", "Credit").collect() == [*cases.values(), (0, 3)]
+    assert set(values(written, "CompteNum")) == {"471600"}
+
+
 def test_small_ledger_gives_one_text_file_however_many_partitions(
     spark, sample_dir, tmp_path, configure
 ):

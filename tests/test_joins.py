@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from grandlivre.operators.joins import keyed_join, tiled_join
+from grandlivre.operators.joins import join_past_nulls, keyed_join, tiled_join
 from tests.helpers import final_plan, tuples, values
 
 
@@ -30,6 +30,15 @@ def test_hot_key_is_split_in_a_join_to_an_aggregate(spark, configure):
     assert joined.count() == 9000
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_rows_without_a_key_are_scattered_and_match_nothing(spark):
+    rows = skewed(spark, 3000, "payload").withColumn("key", F.nullifzero("key"))
+    table = spark.range(500).select(F.col("id").alias("key"), F.col("id").alias("found"))
+    joined = join_past_nulls(rows, table, "key", ["payload"])
+    assert tuples(joined) == tuples(rows.withColumn("found", F.col("key")))
+    assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) < 3000 / 5
+
+
 def test_tiles_hold_every_pair_once_and_spread_a_crowded_key(spark):
     left, right = skewed(spark, 300, "a"), skewed(spark, 240, "b")
     tiled = tiled_join(left, right, ["key"], tile_rows=10)
