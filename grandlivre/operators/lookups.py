@@ -77,7 +77,7 @@ def vendor_columns(rows: DataFrame, vendors: DataFrame) -> DataFrame:
     """Set ``CompAuxLib`` to the name of the offsetting vendor and make ``CompAuxNum`` from it."""
     table = vendors.toDF("offset_acct", "CompAuxLib")
     varied = [name for name in ("doc_number", "amount") if name in rows.columns]
-    named = join_past_nulls(rows, table, "offset_acct", scatter_by=varied)
+    named = join_past_nulls(rows.drop("CompAuxLib"), table, "offset_acct", scatter_by=varied)
     return named.withColumn("CompAuxNum", vendor_number(F.col("CompAuxLib")))
 
 
