@@ -69,7 +69,7 @@ def _parser() -> argparse.ArgumentParser:
         )
     inputs.add_argument("--table", required=True, help="folder of the table to write")
     inputs.add_argument("--partitions", type=int, help="of each shuffle; 1 gives single files")
-    inputs.add_argument("--no-line-breaks", action="store_true", help="in cells; splits large files")
+    inputs.add_argument("--no-line-breaks", action="store_true", help="in cells; splits big files")
 
     either_profile = argparse.ArgumentParser(add_help=False, parents=[inputs])
     either_profile.add_argument("--builtin-vocabulary", action="store_true", help="needs no rules")
@@ -184,7 +184,8 @@ def _report(options: argparse.Namespace) -> None:
 
 def _diff(options: argparse.Namespace) -> None:
     """List the entries that differ between two delivered audit files."""
-    deliveries = [read_delivery(build_session(), files) for files in (options.earlier, options.later)]
+    spark = build_session()
+    deliveries = [read_delivery(spark, files) for files in (options.earlier, options.later)]
     _show_or_publish(compare_deliveries(*deliveries), options.output)
 
 

@@ -39,7 +39,8 @@ def join_past_nulls(
     """
     route = F.coalesce(key, F.xxhash64(F.lit(key), *scatter_by))
     same_key = route.eqNullSafe(F.col("_table_key")) & F.col(key).isNotNull()
-    return rows.join(table.withColumnRenamed(key, "_table_key"), same_key, "left").drop("_table_key")
+    joined = rows.join(table.withColumnRenamed(key, "_table_key"), same_key, "left")
+    return joined.drop("_table_key")
 
 
 def tiled_join(

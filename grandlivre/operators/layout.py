@@ -68,7 +68,7 @@ def lettering_columns(lines: DataFrame) -> DataFrame:
 def debit_credit_split(lines: DataFrame) -> DataFrame:
     """Split ``amount`` into ``Debit`` and ``Credit``. Credits keep their sign.
 
-    If lines have an ``own_debit`` and ``own_credit``, a side that the amount does not fill keeps it.
+    A side that the amount does not fill keeps the line's ``own_debit`` or ``own_credit``, if any.
     """
     amount = F.col("amount")
     debit, credit = debit_part(amount), credit_part(amount)

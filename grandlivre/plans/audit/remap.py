@@ -43,7 +43,7 @@ class CorrectableAuditTable:
     def remap(self, maps: Maps, rules: RuleBook) -> bool:
         """Redo and log only the lines that the maps now treat differently; tell if there were any.
 
-        Finding them reads five narrow columns; whole lines are read only from their buckets. The log
+        Finding them reads five narrow columns; only their buckets are then read whole. The log
         is committed first and under the same tag, so a stop in between logs nothing twice.
         """
         stale_keys = materialize(_stale(self.entries.read(), maps).select(*_KEY).distinct())

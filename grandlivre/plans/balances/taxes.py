@@ -19,7 +19,8 @@ PURCHASES, DEDUCTIBLE_TAX = ("20", "21", "60", "61", "62"), "4456"
 def total_by_rate(lines: DataFrame, accounts: DataFrame) -> DataFrame:
     """Bases and tax per month, side and the rate that each document's own amounts imply."""
     prefix, amount = F.col("prefix"), F.col("amount")
-    is_sale, is_tax = (starts_with(prefix, COLLECTED_TAX, other) for other in (SALES, DEDUCTIBLE_TAX))
+    is_sale = starts_with(prefix, SALES, COLLECTED_TAX)
+    is_tax = starts_with(prefix, COLLECTED_TAX, DEDUCTIBLE_TAX)
     signed = F.when(is_sale, -amount).otherwise(amount)
     documents = (
         statutory_prefix(lines.dropna(subset="doc_number"), accounts)
@@ -41,7 +42,8 @@ def _percent(part: str, whole: str) -> Column:
     above, below = ((F.abs(name) * 100).cast("decimal(30)") for name in (part, whole))
     dividend, divisor = above * 2000 + below, F.nullifzero(below) * 2
     tenths = (dividend - dividend % divisor) / divisor
-    return (F.when(F.sign(part) == F.sign(whole), tenths).otherwise(-tenths) / 10).cast("decimal(38,1)")
+    signed = F.when(F.sign(part) == F.sign(whole), tenths).otherwise(-tenths)
+    return (signed / 10).cast("decimal(38,1)")
 
 
 def vat_by_rate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,7 +66,8 @@ def _with_counts(traits: DataFrame) -> DataFrame:
     is_common = (F.col("aspect") != "wording") | (F.col("count") >= _COMMON_WORD_DOCUMENTS)
     looked_up = keyed_join(traits, broadcast_if_small(counts.where(is_common)), _TRAIT)
     rare = looked_up.where(F.col("count").isNull()).drop("count")
-    return looked_up.dropna(subset="count").union(keyed_join(rare, counts.where(~is_common), _TRAIT))
+    common = looked_up.dropna(subset="count")
+    return common.union(keyed_join(rare, counts.where(~is_common), _TRAIT))
 
 
 def _traits(lines: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     """Name a new folder to write to, which becomes the current one if the block ends well."""
     folder, now = Folder(spark, path), f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
     if folder.has(CURRENT) and not folder.has(f"{CURRENT}/{_OWN_MARK}"):
-        raise ValueError(f"{folder / CURRENT} is no result of an earlier run, so it is not replaced")
+        raise ValueError(f"{folder / CURRENT} is from no earlier run, so it is not replaced")
     unfinished = f"_unfinished-{now}"
     yield folder / unfinished
     folder.create(f"{unfinished}/{_OWN_MARK}")

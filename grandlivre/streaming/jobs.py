@@ -85,7 +85,8 @@ def maintain_table(
     def merge(changed: DataFrame, batch_id: int) -> None:
         tag = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}.{batch_id}"
         if withdrawn is not None:
-            with cached(with_effect(changed, F.when(withdrawn, REMOVE).otherwise(REPLACE))) as marked:
+            effect = F.when(withdrawn, REMOVE).otherwise(REPLACE)
+            with cached(with_effect(changed, effect)) as marked:
                 # The aggregate's state advances only where the batch is computed.
                 marked.count()
                 table.merge(table.without_idle_removals(marked), tag)

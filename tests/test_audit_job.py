@@ -107,7 +107,8 @@ def test_plain_readers_see_only_the_last_run(spark, tmp_path_factory, tmp_path,
     for size in (2, 1):
         raw = [(at, "a.txt", text) for at, text in enumerate([RAW_LINES[0], "cut"] * size)]
         tables = {"gl_posted": [line()] * size, "opening_balances": [(600, 1)] * size}
-        job(spark, write_books(tmp_path_factory.mktemp("in"), gl_export_lines=raw, **tables), str(tmp_path))
+        folder = write_books(tmp_path_factory.mktemp("in"), gl_export_lines=raw, **tables)
+        job(spark, folder, str(tmp_path))
     for name, rows in outputs.items():
         reader = spark.read.format("text" if any((tmp_path / name).rglob("*.txt")) else "parquet")
         assert reader.load(str(tmp_path / name / "current")).count() == rows
@@ -116,11 +117,13 @@ def test_plain_readers_see_only_the_last_run(spark, tmp_path_factory, tmp_path,
 
 def test_own_sides_survive_where_the_amount_leaves_them(spark, tmp_path):
     cases = {(5, 1, -2): (5, 2), (-5, -1, 2): (-1, 5), (0, 1, 2): (1, 2), (5, None, None): (5, 0)}
-    posted = [line(n, amount, Debit=debit, Credit=credit) for n, (amount, debit, credit) in enumerate(cases)]
+    posted = [line(n, case[0], Debit=case[1], Credit=case[2]) for n, case in enumerate(cases)]
     frame(spark, posted, POSTED_WITH_SIDES.schema).write.parquet(f"{tmp_path}/own")
-    books = Books(spark, write_books(tmp_path, gl_parked=[line(9, "-3")]), gl_posted=f"{tmp_path}/own")
+    folder = write_books(tmp_path, gl_parked=[line(9, "-3")])
+    books = Books(spark, folder, gl_posted=f"{tmp_path}/own")
     written = run_audit_job(books, "2019", AuditOutputs(f"{tmp_path}/out"), unmapped_prefix="471")
-    assert written.orderBy("EcritureNum").select("Debit", "Credit").collect() == [*cases.values(), (0, 3)]
+    sides = written.orderBy("EcritureNum").select("Debit", "Credit").collect()
+    assert sides == [*cases.values(), (0, 3)]
     assert set(values(written, "CompteNum")) == {"471600"}
 
 

@@ -35,7 +35,8 @@ def test_kept_source_rows_make_up_the_years_file(run):
 
 
 def test_closed_year_is_carried_forward_on_mapped_accounts(books_of, caplog):
-    days = {1: date(2018, 9, 30), 20: date(2018, 10, 1), 300: date(2019, 12, 31), 9: date(2020, 1, 1)}
+    days = {1: date(2018, 9, 30), 20: date(2018, 10, 1), 300: date(2019, 12, 31)}
+    days[9] = date(2020, 1, 1)
     books = books_of(
         gl_posted=[
             line(1, sign * amount, gl_account=account, posting_date=day)

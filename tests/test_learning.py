@@ -140,7 +140,8 @@ def test_rules_are_proposed_from_known_phrases_and_from_learned_words(spark, tmp
 
 def test_learned_words_are_right_in_held_out_translations(spark, sample_dir):
     books = Books(spark, sample_dir)
-    measured = held_out_precision(known_translations(books.read(LABEL_RULES), books.headers)).first()
+    translations = known_translations(books.read(LABEL_RULES), books.headers)
+    measured = held_out_precision(translations).first()
     assert measured.words >= 20
     assert measured.precision >= 0.7
 

@@ -70,7 +70,7 @@ def test_copies_of_one_row_are_split_over_partitions(table, rows, input_partitio
 @pytest.mark.parametrize("hot", [50, None])
 def test_a_document_with_half_the_lines_is_split_and_stays_in_order(spark, hot):
     numbers = [*range(300), *[hot] * 300, None]
-    lines = ordering.sort_entries(frame(spark, [(number,) for number in numbers], "doc_number long"))
+    lines = ordering.sort_entries(frame(spark, [(n,) for n in numbers], "doc_number long"))
     assert values(lines, "doc_number") == sorted(numbers, key=lambda n: (n is None, n))
     assert max(values(lines.groupBy(F.spark_partition_id()).count(), "count")) < len(numbers) / 4
 

@@ -30,7 +30,8 @@ def test_monthly_file_resumes_after_a_crash_without_touching_complete_months(spa
     entries = frame(spark, [{"EcritureDate": day} for day in days], AUDIT_SCHEMA)
     monthly = MonthlyAuditFile(spark, str(tmp_path))
     with pytest.raises(PySparkException, match="stopped"):
-        monthly.resume(failing_where(entries, "Debit", F.month("EcritureDate") == 2), "same", steps=4)
+        broken = failing_where(entries, "Debit", F.month("EcritureDate") == 2)
+        monthly.resume(broken, "same", steps=4)
     january = monthly.complete_months()
     files = {file: file.stat().st_mtime_ns for file in Path(january["2019-01"]).iterdir()}
     assert list(january) == ["2019-01"]
@@ -45,7 +46,8 @@ def test_monthly_file_resumes_after_a_crash_without_touching_complete_months(spa
 
 def test_monthly_file_is_not_resumed_from_other_inputs(spark, tmp_path):
     audit_file_restart(spark, write_books(tmp_path, gl_posted=[line()]), f"{tmp_path}/out", 1)
-    for changed in ({"gl_posted": [line(2)]}, {"gl_posted": [line()], "code_map": [(1, "GJ", "OD")]}):
+    other_map = {"gl_posted": [line()], "code_map": [(1, "GJ", "OD")]}
+    for changed in ({"gl_posted": [line(2)]}, other_map):
         with pytest.raises(ValueError, match="other inputs"):
             audit_file_restart(spark, write_books(tmp_path, **changed), f"{tmp_path}/out")
 

@@ -296,7 +296,7 @@ def test_working_meals_are_repaired_once_translated(check):
 
 def test_completed_file_shows_only_settled_letters_and_foreign_amounts(spark, tmp_path):
     foreign = {"amount_doc": 12, "doc_currency": "USD", "local_currency": "EUR"}
-    posted = [line(1, assignment="A", **foreign), line(2, "-10", assignment="A", entry_date=later(1))]
+    posted = [line(1, assignment="A", **foreign), line(2, -10, assignment="A", entry_date=later(1))]
     folder = write_books(tmp_path, gl_posted=[*posted, line(3, assignment="B")])
     entries = REPORTS["audit_file_completed"](spark, folder).orderBy("EcritureNum")
     assert entries.select("EcritureLet", "DateLet", "MontantDevise", "ldevise").collect() == [
