@@ -21,7 +21,7 @@ _LANE_BYTES = 256
 
 @dataclass(frozen=True)
 class ByteAutomaton:
-    """``steps[state, byte]`` is the next state; bit ``i`` of ``accepts[state]`` is pattern ``i``."""
+    """``steps[state, byte]`` is the next state; ``accepts[state]`` has one bit per pattern."""
 
     steps: np.ndarray
     accepts: np.ndarray
@@ -103,7 +103,7 @@ class _Positions:
                 ends = {self._add(_byte_set(operation, value, flags))}
         return ends
 
-    def _repeat(self, least: int, most: int, body: Iterable, ends: set[int], flags: int) -> set[int]:
+    def _repeat(self, least: int, most: int, body: list, ends: set[int], flags: int) -> set[int]:
         for _ in range(least):
             ends = self._append(body, ends, flags)
         if most is not _parser.MAXREPEAT:
@@ -154,7 +154,7 @@ def _subsets(positions: _Positions, restart: bool) -> tuple[np.ndarray, np.ndarr
             if numbers.setdefault(target, len(subsets)) == len(subsets):
                 subsets.append(target)
         if len(subsets) > MAX_STATES:
-            raise ValueError(f"The patterns need over {MAX_STATES} states; use fewer counted repeats")
+            raise ValueError(f"The patterns need over {MAX_STATES} states; avoid counted repeats")
         steps.append([numbers[target] for target in targets])
         accepts.append(sum({positions.accepts[position] for position in subset}))
     return np.array(steps), np.array(accepts, np.min_scalar_type(max(accepts))), class_of_byte

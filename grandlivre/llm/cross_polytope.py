@@ -46,7 +46,7 @@ class CrossPolytope:
         shape = (3, width, self.hashes, self.tables, 1)
         signs = np.random.default_rng(self.seed).choice(np.float32([-1, 1]), shape)
         step = max(1, _VALUES_PER_STEP // signs[0].size)
-        parts = [self._hash(vectors[start : start + step], signs) for start in range(0, count, step)]
+        parts = [self._hash(vectors[at : at + step], signs) for at in range(0, count, step)]
         return np.concatenate(parts)
 
     def _hash(self, vectors: np.ndarray, signs: np.ndarray) -> np.ndarray:

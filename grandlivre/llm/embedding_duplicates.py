@@ -99,7 +99,8 @@ def _hashed(vectors: DataFrame, index: CrossPolytope) -> DataFrame:
             for alike in (batch.filter(lengths == length) for length in np.unique(lengths)):
                 buckets = index.buckets(_unit_rows(alike["embedding"]))
                 homes, probes = buckets[:, :, 0], buckets[:, :, 1:].reshape(len(alike), -1)
-                yield pa.record_batch({"node": alike["node"], "homes": [*homes], "probes": [*probes]})
+                lists = {"homes": list(homes), "probes": list(probes)}
+                yield pa.record_batch({"node": alike["node"], **lists})
 
     return vectors.mapInArrow(hash_batches, "node long, homes array<long>, probes array<long>")
 
@@ -123,7 +124,7 @@ def _cliques(vectors: DataFrame, hashed: DataFrame, min_cosine: float) -> DataFr
         .join(vectors.toDF("leader_id", "leader", "clique"), "clique")
         .where(_dot(own, leader) >= half_angle_cosine * lengths)
         .groupBy("node", "vec_id")
-        .agg(*[F.min_by(name, F.xxhash64("clique")).alias(name) for name in ("clique", "leader_id")])
+        .agg(*[F.min_by(key, F.xxhash64("clique")).alias(key) for key in ("clique", "leader_id")])
     )
 
 
@@ -156,7 +157,8 @@ def _tiles(hashed: DataFrame, block_rows: int) -> DataFrame:
     block = F.when(is_split & in_main, other_blocks + F.pmod(F.xxhash64("node"), main_blocks))
     block = block.otherwise(F.pmod(F.xxhash64("node"), other_blocks))
     partners = other_blocks + F.when(in_main, 0).otherwise(main_blocks)
-    low, high = F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
+    low = F.least("block", "partner").alias("low")
+    high = F.greatest("block", "partner").alias("high")
     return (
         keyed_join(entries.hint("merge"), buckets, "bucket", "inner")
         .withColumn("block", block)

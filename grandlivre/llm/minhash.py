@@ -212,7 +212,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, settings: MinHash) -> DataFra
 
 
 def _unsettled(members: DataFrame, to_pivots: DataFrame) -> DataFrame:
-    """The members of buckets with untried pairs. Members of one ``group`` are known to be linked."""
+    """The members of buckets with untried pairs. Those of one ``group`` are already linked."""
     groups = to_pivots.groupBy("node").agg(F.max(F.struct("company", "other")).alias("pivot"))
     grouped = (
         members.where(F.col("size") > 2)

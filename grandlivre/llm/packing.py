@@ -102,7 +102,8 @@ def pack_documents(
     integers. A queue holds its documents by id, null first. Every row is packed, repeated ones as
     often as they come; a null or empty text gives just ``end_id``.
     """
-    ids, id_type = token_ids(docs.sparkSession, F.col("text").cast("string"), tokenizer_path, end_id)
+    text = F.col("text").cast("string")
+    ids, id_type = token_ids(docs.sparkSession, text, tokenizer_path, end_id)
     tokenized = materialize_as_table(
         docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), ids.alias("ids"))
         .withColumn("doc_tokens", (F.length("ids") / id_type.itemsize).cast("long"))
@@ -125,7 +126,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, sequence_tokens: int, pad_id: int) -> DataFrame:
-    """One row per sequence: padded ``ids``, ``n_tokens`` before padding, and its pieces' origins."""
+    """Per sequence: its padded ``ids``, ``n_tokens`` before padding, and its pieces' origins."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     padding = F.lit(pad_id.to_bytes(4, "little"))

@@ -105,7 +105,8 @@ class PieceLattice:
         skipped, before = self.states(text, start)[entry]
         beyond, last = self.states(text, end)[exit]
         if not (inner := self._whole_words(text, start, end)):
-            return np.frombuffer(self._path(text[start + skipped : end + beyond], before, last), "i4")
+            whole = self._path(text[start + skipped : end + beyond], before, last)
+            return np.frombuffer(whole, np.int32)
         head = self._path(text[start + skipped : inner.start], before)
         middle = self.encode([text[inner]]).flatten().to_numpy().tobytes()
         tail = self._path(text[inner.stop : end + beyond], last=last)

@@ -92,7 +92,9 @@ def repeated_passage_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in the sequences, with a checksum of its ids."""
     pieces = pack_documents(
         read_table(spark, data_dir, "documents"),

@@ -45,7 +45,8 @@ def encode_pieces(docs: DataFrame, model_path: str, chunk_chars: int = CHUNK_CHA
     null ids need no care; a null or empty text has no ids. Of equally good unigram paths any one
     may come. User-defined symbols are treated as ordinary pieces.
     """
-    lattice = once_per_worker(docs.sparkSession, partial(PieceLattice, Path(model_path).read_bytes()))
+    model = Path(model_path).read_bytes()
+    lattice = once_per_worker(docs.sparkSession, partial(PieceLattice, model))
 
     def encode(texts: pa.Array) -> pa.Array:
         return lattice().encode([lattice().normalize(text) for text in texts.to_pylist()])
@@ -82,7 +83,8 @@ def decode_pieces(ids: Column, model_path: str) -> Column:
         first = np.searchsorted(spoken, offsets(lists.value_lengths().fill_null(0).to_numpy()))
         flat = flat[spoken]
         flat[first[first < len(flat)]] += len(silent)
-        return [raw.decode(errors="replace") for raw in as_bytes(join_runs(surfaces.take(flat), first))]
+        encoded = as_bytes(join_runs(surfaces.take(flat), first))
+        return [text.decode(errors="replace") for text in encoded]
 
     def decode(lists: pa.Array) -> pa.Array:
         bounds = slice_bounds(4 * lists.value_lengths().fill_null(0).to_numpy().astype(np.int64))

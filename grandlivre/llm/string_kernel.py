@@ -78,7 +78,7 @@ class SubsequenceKernel:
             for length in self.lengths
             for rest in combinations(range(1, length + self.max_skipped), length - 1)
         }
-        squares = sum(np.maximum(sizes - shape[-1], 0) * value**2 for shape, value in shapes.items())
+        squares = sum((sizes - shape[-1]).clip(0) * value**2 for shape, value in shapes.items())
         scale = squares[word] ** -0.5
         for shape, value in shapes.items():
             count, hashes = max(len(word) - shape[-1], 0), np.uint64(len(shape))

@@ -53,7 +53,7 @@ def text_function(compute: Callable[..., pa.Array], result: pa.DataType) -> Call
 
 
 def once_per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
-    """A function that gives a task the result of ``build``, which later tasks of its worker reuse."""
+    """A function that gives a task the result of ``build``, kept for its worker's later tasks."""
     shared = spark.sparkContext.broadcast({"build": cloudpickle.dumps(build)})
 
     def get() -> T:

@@ -114,7 +114,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         worst = _maxima(margins().values(words).to_numpy(), first)
         return pa.array(1 / (1 + np.exp(-_SHARPNESS * worst)))
 
-    return docs.withColumn("toxicity", text_function(score, pa.float64())(F.col("text").cast("string")))
+    text = F.col("text").cast("string")
+    return docs.withColumn("toxicity", text_function(score, pa.float64())(text))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -207,7 +208,8 @@ def _fit(
     suspicion = _first_suspicion(vocabulary, bags, clean_uses)
     is_suspect = suspicion >= min(_MIN_SUSPICION, suspicion.max())
     bags = [bag[is_suspect[bag]] for bag in bags if is_suspect[bag].any()]
-    hard = [*clean[: training.hard_words_per_pass], *random.choice(clean, training.hard_words_per_pass)]
+    per_pass = training.hard_words_per_pass
+    hard = [*clean[:per_pass], *random.choice(clean, per_pass)]
     negatives: dict[str, float] = {}
     for _ in range(training.passes):
         witnesses = Counter(vocabulary[bag[suspicion[bag].argmax()]] for bag in bags)
@@ -220,7 +222,7 @@ def _fit(
         weights = kernel.fold(model.landmarks, model.coefficients)
         suspicion[is_suspect] = kernel.weighted_sums(vocabulary[is_suspect], weights)
         margins = kernel.weighted_sums(clean, weights)
-        hard = clean[np.argsort(-margins, kind="stable")[: training.hard_words_per_pass]]
+        hard = clean[np.argsort(-margins, kind="stable")[:per_pass]]
     return model
 
 
@@ -274,7 +276,8 @@ def _fit_machine(
     kernel = training.kernel
     spectrum, basis = np.linalg.eigh(kernel.gram(landmarks, landmarks))
     whitening = basis[:, spectrum > 1e-6] / np.sqrt(spectrum[spectrum > 1e-6])
-    features = kernel.gram([*positives, *negatives], landmarks) @ np.pad(whitening, [(0, 0), (0, 1)])
+    with_bias = np.pad(whitening, [(0, 0), (0, 1)])
+    features = kernel.gram([*positives, *negatives], landmarks) @ with_bias
     features[:, -1] = 1
     features[len(positives) :] *= -1
     costs = training.cost * np.array([*positives.values(), *negatives.values()], float)

@@ -23,7 +23,7 @@ _BITS_PER_WORD = 62
 
 
 def url_host(url: Column) -> Column:
-    """From the first ``://`` to the next ``/``, ``?`` or ``#``, with A-Z lower-cased; else empty."""
+    """From the first ``://`` to the next ``/``, ``?`` or ``#``, A-Z lower-cased; else empty."""
     return _ascii_lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"://([^/?#]*)", 1))
 
 
@@ -51,7 +51,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> D
     ranked = F.struct(F.length("rule"), F.length("host"), "rule", "verdict").alias("ranked")
     rule_key = _path_key(_host_key(F.col("host")), F.col("path")).alias("prefix")
 
-    rows = wrapped(pages, url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
+    url = F.col("url")
+    rows = wrapped(pages, url_host(url).alias("host"), url_path(url).alias("path"))
     hosts = rows.select("host").distinct().withColumn("key", _host_key(F.col("host")))
     domains = prefix_join(hosts, listed.select(_host_key(F.col("host")).alias("prefix")))
     places = keyed_join(rows.select("host", "path"), domains, "host", "inner").select(
@@ -88,7 +89,8 @@ def prefix_join(points: DataFrame, prefixes: DataFrame) -> DataFrame:
             F.lit(2), start, F.lit(_OPEN), F.concat(start, F.lit(b"\xff")), F.lit(_CLOSE)
         ).alias("place", "event"),
     )
-    visits = wrapped(points, F.col("key").cast("binary").alias("place"), F.lit(_POINT).alias("event"))
+    place = F.col("key").cast("binary").alias("place")
+    visits = wrapped(points, place, F.lit(_POINT).alias("event"))
 
     def change(own: tuple[int, ...]) -> Column:
         bits = F.map_from_arrays(F.lit(list(own)), F.lit([1 << bit for bit in range(len(own))]))

@@ -63,7 +63,8 @@ class Words:
         for done in range(0, _SHORT_WORD_BYTES, 8):
             left = lengths[longer] - done
             surplus_bits = (8 * np.maximum(8 - left, 0)).astype(np.uint64)
-            hashes[longer] = chain(hashes[longer], eights[self.starts[longer] + done] << surplus_bits)
+            own_bytes = eights[self.starts[longer] + done] << surplus_bits
+            hashes[longer] = chain(hashes[longer], own_bytes)
             longer = longer[left > 8]
         for word in longer:
             hashes[word] = xxhash.xxh3_64_intdigest(self.data[self.starts[word] : self.ends[word]])

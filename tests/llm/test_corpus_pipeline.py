@@ -14,7 +14,8 @@ from tests.llm.corpus import documents, prose, with_clashing_columns
 
 def packed_ids(spark, folder, texts, labels):
     docs = documents(spark, [(key, text, None, f"source{key % 3}") for key, text in texts])
-    with_clashing_columns(docs, "toxicity", "kept", "ids").write.parquet(f"{folder}/documents.parquet")
+    docs = with_clashing_columns(docs, "toxicity", "kept", "ids")
+    docs.write.parquet(f"{folder}/documents.parquet")
     frame(spark, labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
     ids = defaultdict(list)
     for piece in corpus_pipeline.run(spark, str(folder)).orderBy("start").collect():
@@ -37,7 +38,7 @@ def test_planted_cases(spark, tmp_path):
 
     kept = clean | {202: prose(99, "own"), 203: "Log in with <ASSIGN> now."}
     encode = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER)).encode
-    expected = {key: encode(text or "", add_special_tokens=False).ids + [1] for key, text in kept.items()}
+    expected = {key: encode(text or "").ids + [1] for key, text in kept.items()}
     assert packed_ids(spark, tmp_path, texts, labels) == expected
 
 

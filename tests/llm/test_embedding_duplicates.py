@@ -21,7 +21,8 @@ def all_pairs(vectors):
     linked, component = units @ units.T >= 0.95, np.arange(len(vectors))
     while ((lowest := np.where(linked, component, len(vectors)).min(axis=1)) != component).any():
         component = lowest
-    return Counter((key, linked[key].sum() - 1, own, key == own) for key, own in enumerate(component))
+    links = linked.sum(axis=1) - 1
+    return Counter((key, links[key], own, key == own) for key, own in enumerate(component))
 
 
 def test_equals_all_pairs_with_tight_and_loose_crowds(spark):
@@ -65,5 +66,5 @@ def test_pairs_at_the_threshold_meet_and_strangers_do_not():
 
 
 def test_fast_transform_equals_the_hadamard_matrix():
-    matrix = np.array([[(-1) ** (row & column).bit_count() for column in range(16)] for row in range(16)])
+    matrix = [[(-1) ** (row & column).bit_count() for column in range(16)] for row in range(16)]
     assert (hadamard(np.eye(16)) == matrix).all()

@@ -64,7 +64,8 @@ def expected_ids(name):
 def test_every_id_lies_in_one_piece(spark, name):
     texts = [None, "", " \n", "It's ΟΔΟΣ e\u0301 \u0301x\xa0y\x1c 東京 <|endoftext|>!", "q" * 3000]
     texts += [prose(9000, "long"), *[prose(size, size) for size in range(1, 200, 9)]]
-    rows = [(key, text, "en", ["a", "a", "b", None, "c"][key % 5]) for key, text in enumerate(texts)]
+    sources = ["a", "a", "b", None, "c"]
+    rows = [(key, text, "en", sources[key % 5]) for key, text in enumerate(texts)]
     rows += [rows[7], (None, "no id", None, "a")]
     docs = with_clashing_columns(documents(spark, rows), "ids", "queue", "start")
     pieces = pack_documents(docs, tokenizer_file(name), 1, Mixture(64, max_sources=2)).collect()
@@ -85,7 +86,8 @@ def test_every_id_lies_in_one_piece(spark, name):
 def test_sequences_follow_the_targets_until_a_source_runs_dry(spark, as_on_a_cluster):
     rows = [(key, "a " * 99, "en", ["web", "web", "code", "rest"][key % 4]) for key in range(40)]
     mixture = Mixture(128, {"web": 0.3, "code": 0.7})
-    pieces = pack_documents(documents(spark, rows, 5), tokenizer_file(PACKING_TOKENIZER), 1, mixture)
+    docs = documents(spark, rows, partitions=5)
+    pieces = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), 1, mixture)
     tokens = defaultdict(Counter)
     for piece in pieces.collect():
         tokens[piece.sequence_id][piece.source] += piece.length

@@ -80,12 +80,14 @@ def test_fixed_formats_equal_plain_searches(spark, model):
     assert len(found) == len(rows)
     assert {span.kind for row in found for span in row.personal_data} >= PLAIN.keys()
     for row in found:
-        assert [s[:3] for s in row.personal_data if s.kind in CERTAIN_KINDS] == plain_spans(row.text)
+        certain = [span[:3] for span in row.personal_data if span.kind in CERTAIN_KINDS]
+        assert certain == plain_spans(row.text)
 
 
 def test_redaction_of_very_long_runs(spark, model):
     runs = " ".join(unit * 100_000 for unit in ("a", "7", "@", "Ab")) + " x "
-    docs = with_clashing_columns(documents(spark, [(1, runs + "a@example.org 10.0.0.1"), (2, None)]))
+    rows = [(1, runs + "a@example.org 10.0.0.1"), (2, None)]
+    docs = with_clashing_columns(documents(spark, rows))
     redacted = redact_personal_data(docs, model).orderBy("doc_id")
     assert redacted.columns == docs.columns
     assert [row.text for row in redacted.collect()] == [runs + "<EMAIL> <IP>", None]

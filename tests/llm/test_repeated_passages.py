@@ -65,7 +65,8 @@ def test_layout_and_other_columns_survive(spark):
     docs = with_clashing_columns(documents(spark, rows), "cuts", "text_hash", "n_words")
     cut = cut_repeated_passages(docs, Passages(3, 2))
     assert cut.columns == docs.columns
-    assert dict(tuples(cut, "doc_id", "text").keys()) == {1: "a b c", 2: " x\n\ny z\n", 4: None, 5: " "}
+    expected = {1: "a b c", 2: " x\n\ny z\n", 4: None, 5: " "}
+    assert tuples(cut, "doc_id", "text") == Counter(expected.items())
 
 
 def test_occurrences_name_the_first_holder(spark):

@@ -16,8 +16,12 @@ from tests.llm.corpus import documents, with_clashing_columns
 
 PATTERNS = ["a(b|cd)*a", "[^a]{2,3}c", "(?i:B)+d?", "(ab?){2}", "(a*b)+c"]
 FINDER = start_finder(PATTERNS)
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-PLAIN = {"assign": (ASSIGNMENT, 2, 8), "access": ("AKIA[A-Z0-9]+", 0, 16), "hex": ("[0-9a-f]+", 0, 32)}
+NAMES = "password|passwd|secret|token|api_?key"
+PLAIN = {
+    "assign": (rf"""(?ai)({NAMES})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    "access": ("AKIA[A-Z0-9]+", 0, 16),
+    "hex": ("[0-9a-f]+", 0, 32),
+}
 
 
 def plain_spans(text):
@@ -54,7 +58,8 @@ def test_patterns_without_an_automaton_are_refused(pattern):
 def test_spans_equal_those_of_plain_searches(spark):
     dice = random.Random(0)
     bits = ["token", "SeCret", "api_key", "to\u212aen", "AKIA", "Q7" * 3, "0f" * 8, *"=:\"' é𝔘\n"]
-    texts = [None, "", "token=secret: abcdefghij", "é" * 99_000 + "ab" * 40_000, "token" + " " * 999]
+    texts = [None, "", "token=secret: abcdefghij", "token" + " " * 999]
+    texts += ["é" * 99_000 + "ab" * 40_000]
     texts += ["".join(dice.choices(bits, k=300)) for _ in range(150)]
     rows = [*enumerate(texts), (None, texts[-1]), (5, texts[5])]
     docs = with_clashing_columns(documents(spark, rows), "secrets")

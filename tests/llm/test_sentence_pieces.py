@@ -18,7 +18,8 @@ from tests.llm.corpus import documents, prose, with_clashing_columns
 
 
 def assert_equals_library(docs, model, chunk_chars):
-    library, encoded = SentencePieceProcessor(model_file=model), encode_pieces(docs, model, chunk_chars)
+    library = SentencePieceProcessor(model_file=model)
+    encoded = encode_pieces(docs, model, chunk_chars)
     rows = encoded.collect()
     assert Counter(row.text for row in rows) == Counter(values(docs, "text"))
     assert [row.ids for row in rows] == [library.encode(row.text or "") for row in rows]
@@ -34,14 +35,16 @@ def test_bpe_equals_the_library_wherever_the_cuts_fall(spark, chunk_chars):
     texts += ["".join(dice.choices(bits, k=size)) for size in range(1, 160, 2)]
     rows = [*enumerate(texts), (7, texts[7]), (None, texts[-1])]
     docs = with_clashing_columns(documents(spark, rows), "row_id", "chunk", "ids")
-    assert assert_equals_library(docs, tokenizer_file(PIECE_MODEL), chunk_chars).columns == docs.columns
+    encoded = assert_equals_library(docs, tokenizer_file(PIECE_MODEL), chunk_chars)
+    assert encoded.columns == docs.columns
 
 
 def unigram_model(scores: dict[str, float]) -> bytes:
     """A model file written by hand: an unknown piece, the given pieces and default settings."""
 
     def piece(text: str, score: float, kind: int) -> bytes:
-        body = b"\n%c%b\x15%b\x18%c" % (len(text.encode()), text.encode(), struct.pack("<f", score), kind)
+        spelling, weight = text.encode(), struct.pack("<f", score)
+        body = b"\n%c%b\x15%b\x18%c" % (len(spelling), spelling, weight, kind)
         return b"\n%c%b" % (len(body), body)
 
     return piece("<unk>", 0, 2) + b"".join(piece(text, score, 1) for text, score in scores.items())
@@ -58,7 +61,8 @@ def test_unigram_paths_are_as_good_as_the_librarys(spark, tmp_path):
     for row in encode_pieces(documents(spark, enumerate(texts)), str(model), 8).collect():
         best = library.encode(row.text)
         assert library.decode(row.ids) == library.decode(best)
-        assert sum(map(library.get_score, row.ids)) == pytest.approx(sum(map(library.get_score, best)))
+        own_score, best_score = (sum(map(library.get_score, ids)) for ids in (row.ids, best))
+        assert own_score == pytest.approx(best_score)
 
 
 @pytest.mark.parametrize("chunks", range(1, 8))

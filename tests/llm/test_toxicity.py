@@ -71,7 +71,8 @@ def test_gaps_and_inserted_characters(spark, model):
 
 def test_an_insult_counts_at_the_end_of_a_very_long_text(spark, model):
     long = prose(50_000, "long")
-    clean, toxic, *blank = scores(spark, model, [long, long + " Idiot!", None, "", "1 2 .", "b" * 9999])
+    texts = [long, long + " Idiot!", None, "", "1 2 .", "b" * 9999]
+    clean, toxic, *blank = scores(spark, model, texts)
     assert max(clean, *blank) < 0.5 <= toxic
     assert min(blank) > 0
 
