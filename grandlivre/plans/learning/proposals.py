@@ -43,7 +43,8 @@ def learn_words(translations: DataFrame) -> DataFrame:
 
     Words are aligned by evidence, never by position. Two correspond when they keep occurring in
     the same translations (Dice's coefficient, the ``confidence``) and each is the other's single
-    best match. Where such pairs explain all but one word on either side, those two correspond.
+    best match. Where such pairs explain all but one word on either side, those two correspond,
+    unless that French word is also left over for another English one.
     """
     sentences = materialize(_sentences(translations).distinct())
 
@@ -80,8 +81,10 @@ def learn_words(translations: DataFrame) -> DataFrame:
         .withColumns({"english": F.col("english")[0], "french": F.col("french")[0]})
         .join(recurring, "english", "anti")
         .transform(_likeliest, F.col("confidence"))
+        .withColumn("rivals", F.count("*").over(Window.partitionBy("french")) - 1)
+        .where((F.col("confidence") > 0.5) & (F.col("rivals") == 0))
     )
-    return recurring.unionByName(left_over.where(F.col("confidence") > 0.5))
+    return recurring.unionByName(left_over.drop("rivals"))
 
 
 def held_out_precision(translations: DataFrame, every: int = 5) -> DataFrame:
