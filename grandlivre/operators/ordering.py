@@ -144,7 +144,7 @@ def _slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
 def _one_task_per_slice(sliced: DataFrame) -> DataFrame:
     """Spare a window its hash shuffle, which would put several slices into some tasks."""
-    return sliced.repartitionById(max(1, sliced.rdd.getNumPartitions()), _SLICE)
+    return sliced.repartitionById(shuffle_partitions(sliced.sparkSession), _SLICE)
 
 
 def _across_slices(number: str, *keys: str) -> WindowSpec:
