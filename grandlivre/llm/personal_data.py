@@ -115,7 +115,8 @@ def train_personal_data(
     stored_votes = {labeler: F.col(labeler) for labeler in votes}
     labelers = fit_label_model(voted, stored_votes, specialists=True)
     sample = (
-        voted.orderBy("draw")
+        voted.sample(min(1.0, 1.1 * max_spans / max(voted.count(), 1)), seed=0)
+        .orderBy("draw")
         .limit(max_spans)
         .select("features", labelers.probability(stored_votes).alias("target"))
         .toArrow()

@@ -33,7 +33,7 @@ from grandlivre.llm.tasks import (
 )
 from grandlivre.workspace import materialize_as_table
 
-CHUNK_CHARS = 32_768
+CHUNK_CHARS = 16_384
 _IDS = pa.list_(pa.int32())
 _MATRIX = pa.list_(pa.list_(pa.float64()))
 
