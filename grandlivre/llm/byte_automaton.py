@@ -17,6 +17,7 @@ SEPARATOR = b"\xff"
 MAX_STATES = 50_000
 _BYTES = frozenset(range(255))
 _LANE_BYTES = 256
+_BLOCK_BYTES = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -28,15 +29,34 @@ class ByteAutomaton:
     start: int
 
     def accepted_after(self, data: bytes) -> np.ndarray:
-        """The accepting bits after each byte, in one pass.
+        """The accepting bits after each byte, in one pass."""
+        accepted, state = np.empty(len(data), self.accepts.dtype), self.start
+        for start in range(0, len(data), _BLOCK_BYTES):
+            states = self._states_after(data[start : start + _BLOCK_BYTES], state)
+            accepted[start : start + _BLOCK_BYTES], state = self.accepts.take(states), states[-1]
+        return accepted
 
-        The data is cut into lanes that all advance together from the start state. Each lane is
-        then corrected from its true first state, until it agrees with what was recorded.
+    def longest_match(self, data: bytes, start: int) -> int:
+        """Where the longest accepted run of bytes from ``start`` ends; ``start`` if none does."""
+        step, accepts = memoryview(self.steps), memoryview(self.accepts)
+        state, dead, end = self.start, step[self.start, SEPARATOR[0]], start
+        for place in range(start, len(data)):
+            if (state := step[state, data[place]]) == dead:
+                break
+            if accepts[state]:
+                end = place + 1
+        return end
+
+    def _states_after(self, data: bytes, first_state: int) -> np.ndarray:
+        """Cut the data into lanes that all advance together, guessing that each starts afresh.
+
+        A lane is then corrected from its true first state, until it agrees with what was recorded.
         """
         padded = data + SEPARATOR * (-len(data) % _LANE_BYTES)
         columns = np.frombuffer(padded, np.uint8).reshape(-1, _LANE_BYTES).T.copy()
         recorded, steps = np.empty(columns.shape, np.int32), self.steps.ravel()
         state = np.full(columns.shape[1], self.start, np.int32)
+        state[0] = first_state
         for place, column in enumerate(columns):
             state = recorded[place] = steps.take((state << 8) | column)
 
@@ -46,18 +66,7 @@ class ByteAutomaton:
             while place < len(data) and (to := step[trail[place - 1], data[place]]) != trail[place]:
                 trail[place] = to
                 place += 1
-        return self.accepts.take(states[: len(data)])
-
-    def longest_match(self, data: bytes, start: int) -> int:
-        """Where the longest accepted run of bytes from ``start`` ends; ``start`` if none does."""
-        step, accepts = memoryview(self.steps), memoryview(self.accepts)
-        state, dead, end = self.start, step[self.start, SEPARATOR[0]], start
-        for place in range(start, len(data)):
-            if (state := step[state, data[place]]) == dead:
-                break
-            if accepts[state]:
-                end = place + 1
-        return end
+        return states[: len(data)]
 
 
 def anchored(pattern: str) -> ByteAutomaton:

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from grandlivre.llm import byte_automaton
 from grandlivre.llm.byte_automaton import anchored, start_finder
 from grandlivre.llm.reports import secret_findings
 from grandlivre.llm.secret_scan import BASE_RULES, find_secrets, redact_secrets
@@ -44,6 +45,13 @@ def test_one_pass_marks_every_start(parts):
         assert np.flatnonzero(marks >> number & 1).tolist() == starts
 
 
+def test_state_carries_over_from_block_to_block(monkeypatch):
+    data = (b"a" + b"cd" * 400 + b"a")[::-1]
+    whole = FINDER.accepted_after(data)
+    monkeypatch.setattr(byte_automaton, "_BLOCK_BYTES", 300)
+    assert (FINDER.accepted_after(data) == whole).all()
+
+
 def test_automata_are_minimal():
     assert len(anchored("(a|b)*abb").steps) == 5
     assert len(anchored("a|aa|aaa+").steps) == len(anchored("a+").steps) == 3
