@@ -8,6 +8,7 @@ empty tables are handled as each operator's docstring says.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from grandlivre.llm import reports
 from grandlivre.llm.minhash import drop_near_duplicates
@@ -31,12 +32,12 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 words or more that an earlier document has; drop what is left wordless."""
-    return cut_repeated_passages(docs)
+    return _measured_again(cut_repeated_passages(docs))
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret by a placeholder. No document is dropped."""
-    return redact_secrets(docs)
+    return _measured_again(redact_secrets(docs))
 
 
 def packed_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,6 +46,12 @@ def packed_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return pack_documents(docs, tokenizer, reports.END_OF_DOCUMENT_ID)
 
 
+def _measured_again(docs: DataFrame) -> DataFrame:
+    if "n_chars" not in docs.columns:
+        return docs
+    return docs.withColumn("n_chars", F.length("text").cast("long"))
+
+
 STAGES = [
     ("toxicity", without_toxic_documents),
     ("near_duplicates", without_near_duplicates),
