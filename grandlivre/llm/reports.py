@@ -18,7 +18,8 @@ from grandlivre.llm.secret_scan import BASE_RULES, find_secrets
 from grandlivre.llm.sentence_pieces import decode_pieces, encode_pieces
 from grandlivre.llm.tasks import limit_arrow_batches
 from grandlivre.llm.tokenization import tokenizer_file
-from grandlivre.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from grandlivre.llm.toxicity import score_toxicity, train_toxicity
+from grandlivre.llm.toxicity_model import ToxicityModel
 from grandlivre.llm.url_filter import filter_urls
 
 PIECE_MODEL = "piece_bpe_32k.model"

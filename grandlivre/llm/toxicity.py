@@ -11,18 +11,17 @@ Training takes a bounded sample of labelled sentences. Scoring needs no shuffle.
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grandlivre.llm.string_kernel import SubsequenceKernel
 from grandlivre.llm.tasks import as_bytes, join_runs, offsets, once_per_worker, text_function
+from grandlivre.llm.toxicity_model import LOWEST_MARGIN, ToxicityModel, Training, fit_model
 from grandlivre.llm.words import WordCache, Words
 from grandlivre.workspace import materialize_as_table
 
@@ -33,35 +32,7 @@ _SENTENCE_END = re.compile(rb"[.!?](?<=[^\s.]{2}.)\s|\n")
 _SENTENCES = pa.list_(pa.list_(pa.string()))
 # The score is the logistic function of this multiple of the margin; 0.95 at a margin of one.
 _SHARPNESS = 3.0
-_LOWEST_MARGIN = -2.0
-# As suspect as a word that four toxic texts have and no clean one.
-_MIN_SUSPICION = 2.0
-
-
-@dataclass(frozen=True)
-class ToxicityModel:
-    """A word's margin is ``bias`` plus its kernels with the ``landmarks``, weighted."""
-
-    kernel: SubsequenceKernel = SubsequenceKernel()
-    landmarks: tuple[str, ...] = ()
-    coefficients: tuple[float, ...] = ()
-    bias: float = _LOWEST_MARGIN
-
-
-@dataclass(frozen=True)
-class Training:
-    """Bounds on the labelled sample, and the size and stiffness of the machine."""
-
-    max_toxic_texts: int = 2500
-    max_clean_texts: int = 20_000
-    max_toxic_sentences: int = 200_000
-    max_clean_words: int = 500_000
-    landmarks: int = 384
-    cost: float = 10.0
-    passes: int = 3
-    hard_words_per_pass: int = 1200
-    kernel: SubsequenceKernel = SubsequenceKernel()
-    seed: int = 0
+_SHARES = (0.0, 0.2, 0.4, 0.6, 0.8)
 
 
 def train_toxicity(
@@ -70,7 +41,7 @@ def train_toxicity(
     """Learn from the ``texts`` whose ``doc_id`` has ``toxic`` 0 or 1 in ``labels``.
 
     A labelled text may be one sentence or many. All sentences of a clean text are clean; of a
-    toxic one, the sentence with the highest margin is toxic and the others are left open. Null
+    toxic one, the sentences with the highest margins are toxic and the others are left open. Null
     labels are ignored and conflicting ones count as toxic. Without words in both classes, the
     model finds nothing toxic.
     """
@@ -98,7 +69,9 @@ def train_toxicity(
     first_words = words.offsets.to_numpy()[np.flatnonzero(np.diff(ids, prepend=-1))]
     bags = [np.unique(bag) for bag in np.split(encoded.indices.to_numpy(), first_words[1:])]
     clean_uses = dict(zip(clean["word"].to_numpy(), clean["count"].to_numpy().tolist()))
-    return _fit(encoded.dictionary.to_numpy(zero_copy_only=False), bags, clean_uses, training)
+    vocabulary = encoded.dictionary.to_numpy(zero_copy_only=False)
+    model = fit_model(vocabulary, bags, clean_uses, training)
+    return replace(model, runner_up=_runner_up_share(sentences, model))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -107,15 +80,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Only ``text`` is read, so repeated rows score alike and ids may be null. A text without
     letters, or a null one, gets the lowest score.
     """
-    margins = once_per_worker(docs.sparkSession, partial(_word_margins, model))
 
-    def score(texts: pa.Array) -> pa.Array:
-        words, first = _joined_words(as_bytes(texts))
-        worst = _maxima(margins().values(words).to_numpy(), first)
-        return pa.array(1 / (1 + np.exp(-_SHARPNESS * worst)))
+    def score(two: Column) -> Column:
+        margin = two[0] + model.runner_up * (two[1] - two[0])
+        return 1 / (1 + F.exp(-_SHARPNESS * margin))
 
-    text = F.col("text").cast("string")
-    return docs.withColumn("toxicity", text_function(score, pa.float64())(text))
+    worst = _two_worst(docs.sparkSession, F.col("text").cast("string"), model)
+    return docs.withColumn("toxicity", worst).withColumn("toxicity", score(F.col("toxicity")))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -124,6 +95,35 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return scored.where(F.col("toxicity") < threshold).select("row.*")
 
 
+def _two_worst(spark: SparkSession, text: Column, model: ToxicityModel) -> Column:
+    """The two highest margins among a text's words, a repeated word counting each time."""
+    word_margins = once_per_worker(spark, partial(_word_margins, model))
+
+    def pick(texts: pa.Array) -> pa.Array:
+        words, first = _joined_words(as_bytes(texts))
+        margins = word_margins().values(words).to_numpy().copy()
+        worst = _maxima(margins, first)
+        leaders = np.flatnonzero(margins == np.repeat(worst, np.diff(first)))
+        margins[leaders[np.searchsorted(leaders, first[:-1][np.diff(first) > 0])]] = LOWEST_MARGIN
+        return pa.array(np.column_stack([worst, _maxima(margins, first)]).tolist())
+
+    return text_function(pick, pa.list_(pa.float64()))(text)
+
+
+def _runner_up_share(sentences: DataFrame, model: ToxicityModel) -> float:
+    """The least share of the second worst word that misjudges the fewest sampled texts."""
+    margins = _two_worst(sentences.sparkSession, F.array_join("words", " "), model)
+    ranked = F.sort_array(F.flatten(F.collect_list("margins")), asc=False)
+    texts = sentences.withColumn("margins", margins).groupBy("doc_id", "toxic")
+    worst, second = F.col("worst"), F.col("second")
+    errors = (
+        texts.agg(ranked[0].alias("worst"), ranked[1].alias("second"))
+        .agg(*[F.count_if((worst + s * (second - worst) >= 0) != F.col("toxic")) for s in _SHARES])
+        .first()
+    )
+    return _SHARES[np.argmin(errors)]
+
+
 def _joined_words(texts: Sequence[bytes]) -> tuple[pa.Array, np.ndarray]:
     """The words of the texts and each text's first; single characters in a row make one word."""
     words = Words(texts)
@@ -147,8 +147,8 @@ def _spellings(word: bytes) -> list[str]:
 
 
 def _maxima(margins: np.ndarray, first: np.ndarray) -> np.ndarray:
-    highest = np.maximum.reduceat(np.append(margins, _LOWEST_MARGIN), first[:-1])
-    return np.where(first[:-1] < first[1:], np.maximum(highest, _LOWEST_MARGIN), _LOWEST_MARGIN)
+    highest = np.maximum.reduceat(np.append(margins, LOWEST_MARGIN), first[:-1])
+    return np.where(first[:-1] < first[1:], np.maximum(highest, LOWEST_MARGIN), LOWEST_MARGIN)
 
 
 def _word_margins(model: ToxicityModel) -> WordCache:
@@ -192,108 +192,3 @@ def _labelled_sentences(texts: DataFrame, labels: DataFrame, training: Training)
         .join(F.broadcast(sample), "doc_id")
         .select("doc_id", "toxic", F.posexplode(sentences).alias("number", "words"))
     )
-
-
-def _fit(
-    vocabulary: np.ndarray, bags: list[np.ndarray], clean_uses: dict[str, int], training: Training
-) -> ToxicityModel:
-    """Alternate between fitting the machine and letting it pick its own hardest examples.
-
-    ``bags`` are the toxic texts as indexes into ``vocabulary``; each is stood for by its worst
-    word, and one without any suspect word is taken for a wrong label. Every clean word is a
-    negative example, but only those near the margin join the fit.
-    """
-    kernel, random = training.kernel, np.random.default_rng(training.seed)
-    clean = np.array(list(clean_uses), object)
-    suspicion = _first_suspicion(vocabulary, bags, clean_uses)
-    is_suspect = suspicion >= min(_MIN_SUSPICION, suspicion.max())
-    bags = [bag[is_suspect[bag]] for bag in bags if is_suspect[bag].any()]
-    per_pass = training.hard_words_per_pass
-    hard = [*clean[:per_pass], *random.choice(clean, per_pass)]
-    negatives: dict[str, float] = {}
-    for _ in range(training.passes):
-        witnesses = Counter(vocabulary[bag[suspicion[bag].argmax()]] for bag in bags)
-        positives = {**_disguises(witnesses, clean_uses, random), **witnesses}
-        negatives = {word: clean_uses[word] for word in [*hard, *negatives]}
-        insults = [word for word, _ in witnesses.most_common(training.landmarks // 2)]
-        landmarks = tuple(dict.fromkeys([*insults, *negatives]))[: training.landmarks]
-        model = _fit_machine(positives, negatives, landmarks, training)
-
-        weights = kernel.fold(model.landmarks, model.coefficients)
-        suspicion[is_suspect] = kernel.weighted_sums(vocabulary[is_suspect], weights)
-        margins = kernel.weighted_sums(clean, weights)
-        hard = clean[np.argsort(-margins, kind="stable")[:per_pass]]
-    return model
-
-
-def _first_suspicion(
-    vocabulary: np.ndarray, bags: list[np.ndarray], clean_uses: dict[str, int]
-) -> np.ndarray:
-    """Rank words by the run of letters in them that most prefers toxic texts to clean ones."""
-
-    def runs(word: str) -> list[str]:
-        return [f" {word} "[start : start + 4] for start in range(max(len(word) - 1, 1))]
-
-    def tally(uses: Iterable[tuple[str, int]]) -> Counter:
-        counts = Counter()
-        for word, count in uses:
-            for run in runs(word):
-                counts[run] += count
-        return counts
-
-    distinct_bags = {bag.tobytes(): bag for bag in bags}.values()
-    holders = np.bincount(np.concatenate(list(distinct_bags))).tolist()
-    toxic, clean = tally(zip(vocabulary, holders)), tally(clean_uses.items())
-    odds = {run: count / (clean[run] + 2) for run, count in toxic.items()}
-    return np.array(
-        [
-            max(count / (clean_uses.get(word, 0) + 2), *map(odds.get, runs(word)))
-            for word, count in zip(vocabulary, holders)
-        ]
-    )
-
-
-def _disguises(
-    insults: Counter, clean_uses: dict[str, int], random: np.random.Generator
-) -> dict[str, float]:
-    """The commonest insults with a letter put in at each place, as light positive examples."""
-    letters = sorted(set("".join(insults)))
-    disguised = {
-        word[:place] + random.choice(letters) + word[place:]: count / len(word) / 10
-        for word, count in insults.most_common(200)
-        for place in range(1, len(word))
-    }
-    return {word: weight for word, weight in disguised.items() if word not in clean_uses}
-
-
-def _fit_machine(
-    positives: dict[str, float],
-    negatives: dict[str, float],
-    landmarks: tuple[str, ...],
-    training: Training,
-) -> ToxicityModel:
-    """Minimise the weighted squared hinge loss over Nyström features by Newton's method."""
-    kernel = training.kernel
-    spectrum, basis = np.linalg.eigh(kernel.gram(landmarks, landmarks))
-    whitening = basis[:, spectrum > 1e-6] / np.sqrt(spectrum[spectrum > 1e-6])
-    with_bias = np.pad(whitening, [(0, 0), (0, 1)])
-    features = kernel.gram([*positives, *negatives], landmarks) @ with_bias
-    features[:, -1] = 1
-    features[len(positives) :] *= -1
-    costs = training.cost * np.array([*positives.values(), *negatives.values()], float)
-
-    def loss(weights: np.ndarray) -> float:
-        return weights @ weights + costs @ np.maximum(1 - features @ weights, 0) ** 2
-
-    weights = np.zeros(features.shape[1])
-    while True:
-        inside = features @ weights < 1
-        support = features[inside]
-        pulled = support.T * costs[inside]
-        goal = np.linalg.solve(np.eye(len(weights)) + pulled @ support, pulled.sum(axis=1))
-        moved = min((weights + (goal - weights) / 2**halving for halving in range(10)), key=loss)
-        if loss(moved) > 0.9999 * loss(weights):
-            break
-        weights = moved
-    coefficients = tuple((whitening @ weights[:-1]).tolist())
-    return ToxicityModel(kernel, landmarks, coefficients, float(weights[-1]))

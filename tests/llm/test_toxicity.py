@@ -12,7 +12,8 @@ import pytest
 
 from grandlivre.llm.reports import toxicity_scores
 from grandlivre.llm.string_kernel import SubsequenceKernel
-from grandlivre.llm.toxicity import Training, drop_toxic, score_toxicity, train_toxicity
+from grandlivre.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
+from grandlivre.llm.toxicity_model import Training
 from tests.helpers import frame, tuples, values
 from tests.llm.corpus import documents, invented_words, prose, with_clashing_columns
 
