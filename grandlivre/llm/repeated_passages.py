@@ -3,7 +3,7 @@
 1. Every window of words has an anchor: the least fingerprint among its shorter runs of words
    (Schleimer et al., "Winnowing", 2003). Equal windows have equal anchors, so only a stretch of
    text whose anchor occurs in several documents can repeat.
-2. Anchors are dealt into shards of a fixed size. All documents stream past, and each such stretch
+2. Anchors are dealt into shards of bounded size. All documents stream past, and each such stretch
    goes to the one shard that owns its anchor, rather than every document to every shard.
 3. A shard confirms which windows recur, merges those that always come together into phrases,
    compiles the phrases into an automaton, and locates their occurrences word for word.
@@ -29,8 +29,11 @@ from grandlivre.llm.columns import unwrapped
 from grandlivre.llm.tasks import as_bytes, ranges, slices, text_function
 from grandlivre.llm.words import Words, over_windows
 from grandlivre.operators.joins import keyed_join
+from grandlivre.session import shuffle_partitions
 from grandlivre.workspace import materialize_as_table
 
+# Shards are hashed to tasks, so only several per task even out.
+_MIN_SHARDS_PER_TASK = 8
 _STRETCHES = pa.schema(
     {
         "shard": pa.int64(),
@@ -169,7 +172,10 @@ def _routes(rows: DataFrame, settings: Passages) -> DataFrame:
         .agg(F.count("*").alias("uses"), (F.min("doc_id") < F.max("doc_id")).alias("recurs"))
         .where("recurs")
     )
-    shards = (recurring.agg(F.sum("uses")).first()[0] or 0) // settings.shard_stretches + 1
+    shards = max(
+        (recurring.agg(F.sum("uses")).first()[0] or 0) // settings.shard_stretches,
+        _MIN_SHARDS_PER_TASK * shuffle_partitions(rows.sparkSession),
+    )
     parts = F.ceil(F.col("uses") * 4 / settings.shard_stretches)
     shard = F.pmod(F.xxhash64("anchor", F.pmod(F.xxhash64("doc_id"), parts)), F.lit(shards))
     return anchors.join(recurring, "anchor").select(
@@ -222,20 +228,23 @@ def _holders_across_shards(stretches: DataFrame, width: int) -> DataFrame:
             yield held.append_column("window", pa.array(hashes))
 
     window = ["anchor", "window"]
-    local = materialize_as_table(
+    local = (
         stretches.mapInArrow(list_windows, "shard long, anchor long, doc_id long, window long")
         .groupBy("shard", *window)
-        .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+        .agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("greatest"))
+    )
+    holders = local.groupBy(*window).agg(
+        F.min("least").alias("first"), F.max("greatest").alias("last")
     )
-    holders = local.groupBy(*window).agg(F.min("first").alias("first"), F.max("last").alias("last"))
-    return keyed_join(local.select("shard", *window), holders.where("first < last"), window, "inner")
+    return keyed_join(local, holders.where("first < last"), window, "inner")
 
 
 def _search_shard(shard: pa.Table, elsewhere: pa.Table, width: int) -> pa.Table:
     """Compile a shard's phrases into an automaton and run its stretches through it."""
     encoded = shard["stretch"].combine_chunks().dictionary_encode()
     words, stretch_of_row = Words(as_bytes(encoded.dictionary)), encoded.indices.to_numpy()
-    phrases = _recurring_phrases(words, stretch_of_row, shard["doc_id"].to_numpy(), elsewhere, width)
+    doc_ids = shard["doc_id"].to_numpy()
+    phrases = _recurring_phrases(words, stretch_of_row, doc_ids, elsewhere, width)
     if not phrases:
         return _OCCURRENCES.empty_table()
 
