@@ -3,13 +3,15 @@
 A step's weight depends on its piece and the piece before. In a unigram model it is the piece's
 score. A BPE model's result is the one sequence in which every two neighbours, merged on their own,
 come out as those two again (Berglund and van der Merwe, "Formalizing BPE Tokenization", 2023); all
-other steps weigh minus infinity. So for both kinds the best path is the library's own encoding.
+other steps weigh minus infinity. So for both kinds the best path is the library's own encoding,
+and from a given start, one best piece per place is all that a search has to remember.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from array import array
+from collections.abc import Iterable
 from itertools import pairwise
 
 import ahocorasick
@@ -51,23 +53,30 @@ class PieceLattice:
         self._score[SPACE_SIGN] = min(self._score.values()) - _UNKNOWN_PENALTY
         self._byte_ids = [piece for piece in range(len(processor)) if processor.is_byte(piece)]
         self.longest = max(map(len, self._score))
+        self._joinable = _joinable_bytes(self._score)
+        if not self._byte_ids:
+            # Such a model makes one piece of any run of unknown letters.
+            self._joinable[np.ix_(*[np.arange(256) != ord(" ")] * 2)] = True
 
         self._pieces = ahocorasick.Automaton()
         for piece, text in self._text.items():
             self._pieces.add_word(text, (piece, len(text), {}))
         self._pieces.make_automaton()
-        self._cache = WordCache(lambda words: map(self._path, words), pa.large_binary(), 400_000)
+        self._cache = WordCache(lambda words: map(self._path, words), pa.large_binary())
 
     def normalize(self, text: str | None) -> str:
         """The text as the model sees it."""
         return self._processor.normalize(text or "").replace(SPACE_SIGN, " ")
 
     def encode(self, texts: list[str]) -> pa.Array:
-        """The best path through each of some runs of whole words, as lists of ids."""
+        """The best path through each of some runs of whole words, as lists of ids.
+
+        Every path stops where no piece can span, so the parts between are solved once and reused.
+        """
         encoded = [text.encode() for text in texts]
         data, text_starts = b"".join(encoded), offsets(np.array([len(text) for text in encoded]))
-        is_space, cuts = np.frombuffer(data, np.uint8) == 32, np.zeros(len(data) + 1, bool)
-        cuts[1:-1] = is_space[1:] & ~is_space[:-1] & self._words_stand_alone
+        codes, cuts = np.frombuffer(data, np.uint8), np.zeros(len(data) + 1, bool)
+        cuts[1:-1] = ~self._joinable[codes[:-1], codes[1:]]
         cuts[text_starts] = True
         bounds = np.flatnonzero(cuts)
         paths = self._cache.values(cut_bytes(data, bounds).cast(pa.large_string()))
@@ -93,11 +102,11 @@ class PieceLattice:
             text, end = text[: inner.start] + text[inner.stop :], end - (inner.stop - inner.start)
         matrix = np.full((len(entries), len(exits)), NEVER)
         for row, (skipped, before) in enumerate(entries):
-            best = self._forward(text[start + skipped :], before)
+            totals, lasts = self._forward(text[start + skipped :], before)
             for column, (beyond, piece) in enumerate(exits):
-                for last, (weight, _) in best[end + beyond - start - skipped].items():
-                    if piece in (last, NO_PIECE):
-                        matrix[row, column] = max(matrix[row, column], weight)
+                place = end + beyond - len(self._text.get(piece, "")) - start - skipped - 1
+                if place >= -1:
+                    matrix[row, column] = totals[place] + self._weight(lasts[place], piece)
         return matrix
 
     def backtrace(self, text: str, start: int, end: int, entry: int, exit: int) -> np.ndarray:
@@ -122,35 +131,39 @@ class PieceLattice:
             return text
         return "".join(letter if letter in self._letters else SPACE_SIGN for letter in text)
 
-    def _forward(self, text: str, before: int) -> dict[int, dict[int, tuple[float, int]]]:
-        """Per place and piece that ends there: the best weight so far, and the piece before."""
-        best = defaultdict(dict, {0: {before: (0.0, NO_PIECE)}})
-        for last, (piece, size, weights) in self._pieces.iter(self._marked(text)):
-            for previous, (total, _) in best[last + 1 - size].items():
-                if (weight := weights.get(previous)) is None:
-                    weight = weights[previous] = self._weight(previous, piece)
-                if weight > NEVER:
-                    here = best[last + 1]
-                    if piece not in here or total + weight > here[piece][0]:
-                        here[piece] = total + weight, previous
-        return best
+    def _forward(self, text: str, before: int) -> tuple[list[float], list[int]]:
+        """Per letter: the best weight of a path that ends with it, and that path's last piece.
+
+        Index -1 stands for the start.
+        """
+        totals, lasts = [NEVER] * len(text) + [0.0], [NO_PIECE] * len(text) + [before]
+        for end, (piece, size, weights) in self._pieces.iter(self._marked(text)):
+            previous = lasts[end - size]
+            try:
+                weight = weights[previous]
+            except KeyError:
+                weight = weights[previous] = self._weight(previous, piece)
+            if (total := totals[end - size] + weight) > totals[end]:
+                totals[end], lasts[end] = total, piece
+        return totals, lasts
 
     def _path(self, text: str, before: int = NO_PIECE, last: int = NO_PIECE) -> bytes:
-        best, end, ids = self._forward(text, before), len(text), []
-        piece = max(best[end], key=best[end].get) if last == NO_PIECE else last
-        while end:
-            previous = best[end][piece][1]
-            end -= len(self._text[piece])
+        (_, lasts), end, ids = self._forward(text, before), len(text) - 1, array("i")
+        piece = lasts[end] if last == NO_PIECE else last
+        while end >= 0:
             if piece != self._unknown:
                 ids.append(piece)
             elif self._byte_ids:
-                ids += [self._byte_ids[byte] for byte in text[end].encode()[::-1]]
-            elif previous != piece:
+                ids.extend(self._byte_ids[byte] for byte in text[end].encode()[::-1])
+            elif lasts[end - 1] != piece:
                 ids.append(piece)
-            piece = previous
-        return np.array(ids[::-1], np.int32).tobytes()
+            end -= len(self._text[piece])
+            piece = lasts[end]
+        return ids[::-1].tobytes()
 
     def _weight(self, previous: int, piece: int) -> float:
+        if piece == NO_PIECE:
+            return 0.0
         if self._is_unigram:
             return self._score[self._text[piece]]
         pair = [self._text[one] for one in (previous, piece) if one != NO_PIECE]
@@ -164,6 +177,14 @@ class PieceLattice:
         return 0.0 if parts == pair else NEVER
 
 
+def _joinable_bytes(pieces: Iterable[str]) -> np.ndarray:
+    """Per pair of bytes: whether the second can follow the first inside a letter or a piece."""
+    joinable = np.zeros((256, 256), bool)
+    joinable[:, 0x80:0xC0] = True
+    joinable[*zip(*{pair for piece in pieces for pair in pairwise(piece.encode())})] = True
+    return joinable
+
+
 def _is_unigram(processor: sentencepiece.SentencePieceProcessor) -> bool:
     """Only a unigram model can list several encodings of a text."""
     try:

@@ -15,7 +15,7 @@ from grandlivre.llm.personal_data import CERTAIN_KINDS, find_personal_data, trai
 from grandlivre.llm.quality import score_quality
 from grandlivre.llm.repeated_passages import remove_repeated_passages
 from grandlivre.llm.secret_scan import BASE_RULES, find_secrets
-from grandlivre.llm.sentence_pieces import decode_pieces, encode_pieces
+from grandlivre.llm.sentence_pieces import encode_pieces
 from grandlivre.llm.tasks import limit_arrow_batches
 from grandlivre.llm.tokenization import tokenizer_file
 from grandlivre.llm.toxicity import score_toxicity, train_toxicity
@@ -57,12 +57,8 @@ def sentencepiece_ids(
     """Each document's SentencePiece ids, and whether they decode to its text again."""
     model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return encode_pieces(docs, model).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        "ids",
-        (decode_pieces(F.col("ids"), model) == F.coalesce("text", F.lit(""))).alias("round_trip"),
-    )
+    n_tokens = F.size("ids").cast("long").alias("n_tokens")
+    return encode_pieces(docs, model).select("doc_id", n_tokens, "ids", "round_trip")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

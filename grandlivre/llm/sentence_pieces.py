@@ -16,6 +16,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,61 +36,50 @@ from grandlivre.workspace import materialize_as_table
 
 CHUNK_CHARS = 16_384
 _IDS = pa.list_(pa.int32())
+_ENCODED = pa.struct({"ids": _IDS, "round_trip": pa.bool_()})
 _MATRIX = pa.list_(pa.list_(pa.float64()))
 
 
 def encode_pieces(docs: DataFrame, model_path: str, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
-    """Add ``ids``: the encoding of ``text`` by a unigram or BPE model, without control tokens.
+    """Add ``ids``, the encoding of ``text`` by a unigram or BPE model, and ``round_trip``.
 
-    ``chunk_chars`` changes only the plan. Every row is encoded on its own, so repeated rows and
-    null ids need no care; a null or empty text has no ids. Of equally good unigram paths any one
-    may come. User-defined symbols are treated as ordinary pieces.
+    ``round_trip`` tells whether the ids decode to the text again, which a model's normalisation
+    may prevent. ``chunk_chars`` changes only the plan. Every row is encoded on its own, so repeated
+    rows and null ids need no care; a null text counts as empty and has no ids. Of equally good
+    unigram paths any one may come. User-defined symbols are treated as ordinary pieces.
     """
     model = Path(model_path).read_bytes()
     lattice = once_per_worker(docs.sparkSession, partial(PieceLattice, model))
+    decoder = _Decoder(model)
+
+    def checked(texts: pa.Array, ids: pa.Array) -> pa.Array:
+        round_trip = pc.equal(decoder.decode(ids), texts.fill_null(""))
+        return pa.StructArray.from_arrays([ids.cast(_IDS), round_trip], fields=list(_ENCODED))
 
     def encode(texts: pa.Array) -> pa.Array:
-        return lattice().encode([lattice().normalize(text) for text in texts.to_pylist()])
+        return checked(texts, lattice().encode([*map(lattice().normalize, texts.to_pylist())]))
 
     rows, text = wrapped(docs), F.col("row.text").cast("string")
     is_long = F.coalesce(F.length(text) > chunk_chars, F.lit(False))
-    short = rows.where(~is_long).withColumn("ids", text_function(encode, _IDS)(text))
+    short = rows.where(~is_long).withColumn("encoded", text_function(encode, _ENCODED)(text))
     long = materialize_as_table(
         rows.where(is_long).withColumn("row_id", F.monotonically_increasing_id())
     )
-    scanned = _scan(long.select("row_id", text.alias("text")), lattice, chunk_chars)
-    encoded = short.unionByName(long.hint("merge").join(scanned, "row_id").drop("row_id"))
-    return unwrapped(encoded, F.struct("ids"))
+    scanned = (
+        _scan(long.select("row_id", text.alias("text")), lattice, chunk_chars)
+        .join(long.hint("merge"), "row_id")
+        .select("row", text_function(checked, _ENCODED)(text, "ids"))
+    )
+    return unwrapped(short.union(scanned), F.col("encoded"))
 
 
 def decode_pieces(ids: Column, model_path: str) -> Column:
     """The text of each list of ids; null for null. Bytes that are not UTF-8 become U+FFFD."""
-    processor = sentencepiece.SentencePieceProcessor(model_file=model_path)
-    pieces = range(len(processor))
-    silent = np.array([processor.is_control(piece) for piece in pieces])
-
-    def surface(piece: int, opens_text: bool) -> bytes:
-        if processor.is_byte(piece):
-            return bytes.fromhex(processor.id_to_piece(piece)[3:-1])
-        if opens_text or silent[piece] or processor.is_unknown(piece):
-            return processor.decode([piece]).encode()
-        return processor.id_to_piece(piece).replace(SPACE_SIGN, " ").encode()
-
-    surfaces = pa.array([surface(p, opens) for opens in (False, True) for p in pieces], pa.binary())
-
-    def decode_slice(lists: pa.Array) -> list[str]:
-        flat = lists.flatten().to_numpy()
-        spoken = np.flatnonzero(~silent[flat])
-        first = np.searchsorted(spoken, offsets(lists.value_lengths().fill_null(0).to_numpy()))
-        flat = flat[spoken]
-        flat[first[first < len(flat)]] += len(silent)
-        encoded = as_bytes(join_runs(surfaces.take(flat), first))
-        return [text.decode(errors="replace") for text in encoded]
+    decoder = _Decoder(Path(model_path).read_bytes())
 
     def decode(lists: pa.Array) -> pa.Array:
         bounds = slice_bounds(4 * lists.value_lengths().fill_null(0).to_numpy().astype(np.int64))
-        texts = [text for start, end in bounds for text in decode_slice(lists[start:end])]
-        return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
+        return pa.concat_arrays([decoder.decode(lists[start:end]) for start, end in bounds])
 
     return F.arrow_udf(decode, "string")(ids)
 
@@ -110,6 +100,34 @@ def best_states(matrices: Sequence[np.ndarray]) -> list[int]:
     return states
 
 
+class _Decoder:
+    """The bytes of every piece, once inside a text and once where it opens one."""
+
+    def __init__(self, model: bytes) -> None:
+        processor = sentencepiece.SentencePieceProcessor(model_proto=model)
+        pieces = range(len(processor))
+        self._silent = np.array([processor.is_control(piece) for piece in pieces])
+
+        def surface(piece: int, opens_text: bool) -> bytes:
+            if processor.is_byte(piece):
+                return bytes.fromhex(processor.id_to_piece(piece)[3:-1])
+            if opens_text or self._silent[piece] or processor.is_unknown(piece):
+                return processor.decode([piece]).encode()
+            return processor.id_to_piece(piece).replace(SPACE_SIGN, " ").encode()
+
+        self._surfaces = pa.array([surface(p, opens) for opens in (False, True) for p in pieces])
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        ids = lists.flatten().to_numpy()
+        spoken = np.flatnonzero(~self._silent[ids])
+        first = np.searchsorted(spoken, offsets(lists.value_lengths().fill_null(0).to_numpy()))
+        ids = ids[spoken]
+        ids[first[first < len(ids)]] += len(self._silent)
+        encoded = as_bytes(join_runs(self._surfaces.take(ids), first))
+        is_null = lists.is_null().to_numpy(zero_copy_only=False)
+        return pa.array([text.decode(errors="replace") for text in encoded], pa.string(), is_null)
+
+
 def _scan(texts: DataFrame, lattice: Callable[[], PieceLattice], chunk_chars: int) -> DataFrame:
     """The ``ids`` per ``row_id``. Only a document's small matrices meet before its ids do."""
 
@@ -135,7 +153,8 @@ def _scan(texts: DataFrame, lattice: Callable[[], PieceLattice], chunk_chars: in
 
     key = ["row_id", "chunk"]
     chunks = texts.mapInArrow(split, "row_id long, chunk long, text string, start long, end long")
-    chunks = chunks.repartition(*key)
+    # With the null check that the join would add anyway, both passes read the same shuffle.
+    chunks = chunks.where(F.isnotnull("row_id") & F.isnotnull("chunk")).repartition(*key)
     matrix = per_chunk(PieceLattice.transfer_matrix, _MATRIX)().alias("matrix")
     states = F.col("states")
     ends = F.arrays_zip(*[F.slice(states, first, F.size(states) - 1) for first in (1, 2)])

@@ -23,6 +23,7 @@ def assert_equals_library(docs, model, chunk_chars):
     rows = encoded.collect()
     assert Counter(row.text for row in rows) == Counter(values(docs, "text"))
     assert [row.ids for row in rows] == [library.encode(row.text or "") for row in rows]
+    assert all(row.round_trip == ("▁" not in (row.text or "")) for row in rows)
     return encoded
 
 
@@ -36,7 +37,7 @@ def test_bpe_equals_the_library_wherever_the_cuts_fall(spark, chunk_chars):
     rows = [*enumerate(texts), (7, texts[7]), (None, texts[-1])]
     docs = with_clashing_columns(documents(spark, rows), "row_id", "chunk", "ids")
     encoded = assert_equals_library(docs, tokenizer_file(PIECE_MODEL), chunk_chars)
-    assert encoded.columns == docs.columns
+    assert encoded.columns == [*docs.columns, "round_trip"]
 
 
 def unigram_model(scores: dict[str, float]) -> bytes:
