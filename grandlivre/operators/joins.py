@@ -14,6 +14,7 @@ from grandlivre.workspace import materialize
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 TILE_ROWS = 1000
 _SAMPLED_PER_TILE = 30
+_SALTS = 64
 
 
 def keyed_join(
@@ -30,6 +31,35 @@ def keyed_join(
     return rows.join(table.withColumnsRenamed(names), same_keys, how).drop(*names.values())
 
 
+def salt_of(*columns: Column | str) -> Column:
+    """A ``salt`` from 0 to 63. As part of a join key, it splits the rows of every key that far."""
+    return F.pmod(F.hash(*columns), F.lit(_SALTS)).alias("salt")
+
+
+def salts_used() -> Column:
+    """Aggregate: a group's ``salts``, as the bits of one number."""
+    return F.bit_or(F.expr("shiftleft(1L, salt)")).alias("salts")
+
+
+def per_salt(groups: DataFrame) -> DataFrame:
+    """Each row once for each of its ``salts``, so a small group is copied no more than needed."""
+    every_salt = F.sequence(F.lit(0), F.lit(_SALTS - 1))
+    used = F.filter(every_salt, lambda salt: F.bit_get("salts", salt) == 1)
+    return groups.withColumn("salt", F.explode(used)).drop("salts")
+
+
+def with_group_values(
+    rows: DataFrame, keys: Sequence[str], *values: Column, salt_by: str, having: str = "true"
+) -> DataFrame:
+    """Add aggregates of each row's group, keeping the groups of non-null keys that pass ``having``.
+
+    Unlike a window, this aggregates before it shuffles and shares a large group among tasks.
+    """
+    salted = rows.select("*", salt_of(salt_by))
+    groups = salted.groupBy(*keys).agg(*values, salts_used()).where(having)
+    return salted.hint("merge").join(per_salt(groups), [*keys, "salt"]).drop("salt")
+
+
 def join_past_nulls(
     rows: DataFrame, table: DataFrame, key: str, scatter_by: Sequence[str]
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from grandlivre.functions.amounts import total
 from grandlivre.operators.graphs import connected_components
-from grandlivre.operators.joins import keyed_join
+from grandlivre.operators.joins import keyed_join, with_group_values
 from grandlivre.operators.ordering import running_sums
 from grandlivre.sources.books import Books
 
@@ -47,8 +47,9 @@ def cluster_cleared(posted: DataFrame) -> DataFrame:
     # Linking each document to its letter's first connects them all, with one edge per document.
     edges = keyed_join(members, settled, LETTER, "inner").select("doc_number", "first_doc")
     clusters = connected_components(edges).toDF("doc_number", "cluster_id")
-    sizes = clusters.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
-    return keyed_join(clusters, sizes, "cluster_id")
+    size = F.count("*").alias("cluster_size")
+    sized = with_group_values(clusters, ["cluster_id"], size, salt_by="doc_number")
+    return sized.select("doc_number", "cluster_id", "cluster_size")
 
 
 def pair_offsetting(lines: DataFrame) -> DataFrame:

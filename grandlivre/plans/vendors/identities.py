@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from grandlivre.functions.amounts import total
 from grandlivre.operators.edit_distance import close_pairs
 from grandlivre.operators.graphs import connected_components
-from grandlivre.operators.joins import keyed_join, tiled_join
+from grandlivre.operators.joins import keyed_join, tiled_join, with_group_values
 from grandlivre.operators.lookups import vendor_columns
 from grandlivre.sources.books import Books
 from grandlivre.workspace import materialize
@@ -77,11 +77,13 @@ def cluster_vendors(vendors: DataFrame, max_edits: int = MAX_NAME_EDITS) -> Data
     members = keyed_join(named, clustered_names, "reduced").select(
         "vendor_no", "vendor_name", F.coalesce("component", "node", "vendor_no").alias("cluster_id")
     )
-    clusters = members.groupBy("cluster_id").agg(
+    return with_group_values(
+        members,
+        ["cluster_id"],
         F.min_by("vendor_name", "vendor_no").alias("cluster_name"),
         F.count("*").alias("cluster_size"),
-    )
-    return keyed_join(members.drop("vendor_name"), clusters, "cluster_id")
+        salt_by="vendor_no",
+    ).select("vendor_no", "cluster_id", "cluster_name", "cluster_size")
 
 
 def _with_reduced_name(vendors: DataFrame) -> DataFrame:

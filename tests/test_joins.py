@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from grandlivre.operators.joins import join_past_nulls, keyed_join, tiled_join
+from grandlivre.operators.joins import join_past_nulls, keyed_join, tiled_join, with_group_values
 from tests.helpers import final_plan, tuples, values
 
 
@@ -39,6 +39,14 @@ def test_rows_without_a_key_are_scattered_and_match_nothing(spark):
     assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) < 3000 / 5
 
 
+def test_salting_shares_out_a_large_group_without_adaptive_execution(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    rows = skewed(spark, 9000, "payload")
+    sized = with_group_values(rows, ["key"], F.count("*").alias("count"), salt_by="payload")
+    assert tuples(sized) == tuples(rows.join(rows.groupBy("key").count(), "key"))
+    assert max(values(sized.groupBy(F.spark_partition_id()).count(), "count")) < 9000 / 5
+
+
 def test_tiles_hold_every_pair_once_and_spread_a_crowded_key(spark):
     left, right = skewed(spark, 300, "a"), skewed(spark, 240, "b")
     tiled = tiled_join(left, right, ["key"], tile_rows=10)
