@@ -27,7 +27,14 @@ from grandlivre.llm.columns import wrapped
 from grandlivre.llm.tasks import as_bytes, once_per_worker, slices, text_function
 from grandlivre.llm.words import Words, chain, over_windows
 from grandlivre.operators.graphs import connected_components
-from grandlivre.operators.joins import broadcast_if_small, keyed_join
+from grandlivre.operators.joins import (
+    broadcast_if_small,
+    keyed_join,
+    per_salt,
+    salt_of,
+    salts_used,
+    with_group_values,
+)
 from grandlivre.workspace import materialize_as_table
 
 _SHINGLES_PER_STEP = 512
@@ -82,12 +89,17 @@ def near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
     sketches = materialize_as_table(_sketches(texts, settings))
     linkable = sketches.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
-    sets = linkable.groupBy("digest").agg(
-        F.min("node").alias("node"), F.min_by("doc_id", "node").alias("other_id")
-    )
-    copies = keyed_join(linkable, sets.drop("node"), "digest", "inner")
-
-    members = materialize_as_table(_bucket_members(linkable.join(sets, "node", "semi")))
+    copies = with_group_values(
+        linkable.select("digest", "node", "doc_id"),
+        ["digest"],
+        F.min("node").alias("other"),
+        F.min_by("doc_id", "node").alias("other_id"),
+        F.count("*").alias("size"),
+        salt_by="node",
+        having="size > 1",
+    ).where(F.col("node") != F.col("other"))
+
+    members = materialize_as_table(_bucket_members(linkable.join(copies, "node", "anti")))
     wanted = linkable.join(members, "node", "semi").select("node", "doc_id", "text_hash")
     candidates = materialize_as_table(
         texts.join(broadcast_if_small(materialize_as_table(wanted)), ["doc_id", "text_hash"])
@@ -171,17 +183,16 @@ def _sketches(texts: DataFrame, settings: MinHash) -> DataFrame:
 def _bucket_members(sketches: DataFrame) -> DataFrame:
     """The members of buckets with several; ``company`` adds up the sizes of a member's buckets."""
     entries = sketches.select("node", F.explode("bands").alias("bucket"))
-    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    return keyed_join(entries.hint("merge"), sizes, "bucket", "inner").withColumn(
-        "company", F.sum("size").over(Window.partitionBy("node"))
-    )
+    size = F.count("*").alias("size")
+    members = with_group_values(entries, ["bucket"], size, salt_by="node", having="size > 1")
+    return members.withColumn("company", F.sum("size").over(Window.partitionBy("node")))
 
 
 def _pivot_pairs(members: DataFrame) -> DataFrame:
     """Pair each member with its bucket's most typical one: the one with the most company."""
-    pivots = members.groupBy("bucket").agg(F.max(F.struct("company", "node")).alias("pivot"))
+    pivot = F.max(F.struct("company", "node")).alias("pivot")
     return (
-        keyed_join(members, pivots, "bucket", "inner")
+        with_group_values(members, ["bucket"], pivot, salt_by="node")
         .select("node", F.col("pivot.node").alias("other"), "pivot.company")
         .where(F.col("node") != F.col("other"))
         .distinct()
@@ -203,11 +214,15 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, settings: MinHash) -> DataFra
     def compare(ones: pa.Array, others: pa.Array) -> pa.Array:
         return pa.array(map(is_similar, as_bytes(ones), as_bytes(others)), pa.bool_())
 
+    # The text of a large group's pivot goes to many tasks, each with a share of the group.
+    salted = pairs.select("*", salt_of("node"))
+    others = texts.toDF("other", "other_id", "other_text")
+    others = others.join(salted.groupBy("other").agg(salts_used()), "other")
     return (
-        pairs.join(texts, "node")
-        .join(texts.toDF("other", "other_id", "other_text"), "other")
+        salted.join(texts, "node")
+        .join(per_salt(others), ["other", "salt"])
         .where(text_function(compare, pa.bool_())("text", "other_text"))
-        .drop("text", "other_text")
+        .drop("text", "other_text", "salt")
     )
 
 
@@ -219,8 +234,9 @@ def _unsettled(members: DataFrame, to_pivots: DataFrame) -> DataFrame:
         .join(groups, "node", "left")
         .select("bucket", "node", F.coalesce("pivot.other", "node").alias("group"))
     )
-    mixed = grouped.groupBy("bucket").agg((F.min("group") < F.max("group")).alias("mixed"))
-    return keyed_join(grouped, mixed.where("mixed"), "bucket", "semi").drop("bucket").distinct()
+    mixed = (F.min("group") < F.max("group")).alias("mixed")
+    in_mixed = with_group_values(grouped, ["bucket"], mixed, salt_by="node", having="mixed")
+    return in_mixed.select("node", "group").distinct()
 
 
 def _pairs_across_groups(texts: DataFrame, settings: MinHash) -> DataFrame:
@@ -240,11 +256,11 @@ def _pairs_across_groups(texts: DataFrame, settings: MinHash) -> DataFrame:
             yield pa.record_batch({**own, "size": np.repeat(sizes, sizes), "shingle": flat})
 
     shingles = texts.mapInArrow(explode, "node long, group long, size long, shingle long")
-    spread = shingles.groupBy("shingle").agg(F.count_distinct("group").alias("groups"))
+    spread = F.count_distinct("group").alias("groups")
     common_first = Window.partitionBy("node").orderBy(F.desc("groups"), "shingle")
     percent, size, left = settings.min_percent, F.col("size"), F.col("left")
     prefixes = materialize_as_table(
-        keyed_join(shingles.hint("merge"), spread.where("groups > 1"), "shingle", "inner")
+        with_group_values(shingles, ["shingle"], spread, salt_by="node", having="groups > 1")
         .withColumn("left", F.row_number().over(common_first).cast("long"))
         .where(100 * left >= percent * size)
         .withColumn("max_other", F.floor((100 + percent) * left / percent) - size)

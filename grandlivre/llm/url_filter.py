@@ -2,7 +2,7 @@
 
 With its labels reversed, a host starts with the key of each of its parent domains, and a path
 starts with each rule path that fits it. All keys with one prefix form an interval, so rules and
-URLs are sorted together and swept once. The rule table is never broadcast or collected and may be
+URLs are sorted together and swept once. The rule table is never collected, and may be
 as large as the crawl; a host with most of the URLs, or most of the rules, spans many tasks.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grandlivre.llm.columns import unwrapped, wrapped
-from grandlivre.operators.joins import keyed_join
+from grandlivre.operators.joins import per_salt, salt_of, salts_used
 from grandlivre.operators.ordering import running_sums
 
 _OPEN, _POINT, _CLOSE = 1, 0, -1
@@ -33,7 +33,7 @@ def url_path(url: Column) -> Column:
 
 
 def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
-    """Add ``host``, ``path``, ``rule`` and ``verdict`` to rows with a ``url``.
+    """Add ``host``, ``path``, ``rule`` and ``verdict`` to rows with a ``page_id`` and a ``url``.
 
     ``rules`` has ``host``, ``path`` and ``verdict``. A rule fits its host and all subdomains where
     the path starts with its own; a null path fits all, and a rule without host or verdict is
@@ -52,21 +52,24 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> D
     rule_key = _path_key(_host_key(F.col("host")), F.col("path")).alias("prefix")
 
     url = F.col("url")
-    rows = wrapped(pages, url_host(url).alias("host"), url_path(url).alias("path"))
-    hosts = rows.select("host").distinct().withColumn("key", _host_key(F.col("host")))
+    rows = wrapped(
+        pages, url_host(url).alias("host"), url_path(url).alias("path"), salt_of("page_id")
+    )
+    hosts = rows.groupBy("host").agg(salts_used()).withColumn("key", _host_key(F.col("host")))
     domains = prefix_join(hosts, listed.select(_host_key(F.col("host")).alias("prefix")))
-    places = keyed_join(rows.select("host", "path"), domains, "host", "inner").select(
-        "host", "path", _path_key(F.col("prefix"), F.col("path")).alias("key")
+    page = ["host", "path", "salt"]
+    places = rows.join(per_salt(domains), ["host", "salt"]).select(
+        *page, _path_key(F.col("prefix"), F.col("path")).alias("key")
     )
+    fits = prefix_join(places, listed.select(rule_key))
+    used = listed.select(rule_key, ranked).join(fits.groupBy("prefix").agg(salts_used()), "prefix")
     winners = (
-        keyed_join(
-            prefix_join(places, listed.select(rule_key)), listed.select(rule_key, ranked), "prefix"
-        )
-        .groupBy("host", "path")
+        fits.join(per_salt(used), ["prefix", "salt"])
+        .groupBy(*page)
         .agg(F.max("ranked").alias("winner"))
     )
     verdict = F.coalesce("winner.verdict", F.lit(default)).alias("verdict")
-    judged = keyed_join(rows, winners, ["host", "path"])
+    judged = rows.join(winners, page, "left")
     return unwrapped(judged, F.struct("host", "path", F.col("winner.rule").alias("rule"), verdict))
 
 
