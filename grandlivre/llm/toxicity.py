@@ -137,13 +137,20 @@ def _joined_words(texts: Sequence[bytes]) -> tuple[pa.Array, np.ndarray]:
 
 
 def _spellings(word: bytes) -> list[str]:
-    """A word's letters in lower case; an overlong run comes as overlapping parts."""
+    """A word's letters in lower case, both joined and as symbols part them.
+
+    An overlong run of letters comes as overlapping parts.
+    """
     letters = word.decode().lower()
-    letters = letters if letters.isalpha() else _NOT_LETTER.sub("", letters)
-    if len(letters) <= MAX_WORD_LETTERS:
-        return [letters] if letters else []
-    step = MAX_WORD_LETTERS // 2
-    return [letters[start : start + 2 * step] for start in range(0, len(letters) - step, step)]
+    if letters.isalpha() and len(letters) <= MAX_WORD_LETTERS:
+        return [letters]
+    parted, step = _NOT_LETTER.split(letters), MAX_WORD_LETTERS // 2
+    runs = dict.fromkeys(["".join(parted), *[run for run in parted if len(run) > 2]])
+    return [
+        run[start : start + MAX_WORD_LETTERS]
+        for run in filter(None, runs)
+        for start in range(0, max(len(run) - step, 1), step)
+    ]
 
 
 def _maxima(margins: np.ndarray, first: np.ndarray) -> np.ndarray:

@@ -67,6 +67,7 @@ def test_held_out_sentences(spark, model):
 
 def test_gaps_and_inserted_characters(spark, model):
     disguised = ["i d i o t", "m.o.r.o.n", "STU-PID", "stuupid", "worthqless", "mor0on", "idiiot"]
+    disguised += ["bakomira,idiot/tesunope"]
     assert (scores(spark, model, [sentence(1, insult) for insult in disguised]) >= 0.5).all()
 
 
