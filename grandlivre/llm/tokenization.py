@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+import re
+from array import array
 from functools import partial
-from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -13,11 +13,12 @@ import pyarrow as pa
 import tokenizers
 from pyspark.sql import Column, SparkSession
 
-from grandlivre.llm.tasks import as_bytes, join_runs, offsets, once_per_worker, text_function
+from grandlivre.llm.tasks import as_bytes, join_runs, once_per_worker, text_function
 from grandlivre.llm.words import WordCache, Words
 
-_WORDS_PER_CALL = 512
-_SPACING_PROBE = " One two,  three\nfour\t(5) it's ́a\x0b\x0c\r\nEnd. "
+_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+_LATIN_LETTERS = "".join(filter(_PLAIN_WORD.fullmatch, map(chr, range(256))))
+_PROBE = f" One two,  three\nfour\t(5) it's \u0301a\x0b\x0c\r\n{_LATIN_LETTERS}. "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -40,32 +41,53 @@ def token_ids(
 
 
 class _Encoder:
-    """Encodes each distinct word once, if the tokenizer ignores the white space between words."""
+    """Encodes each distinct word once, if the tokenizer ignores the white space between words.
+
+    Preparing a word costs a tokenizer more than splitting it. So if it prepares Latin letters one
+    by one, a word of those goes straight to its model. Probes establish both properties.
+    """
 
     def __init__(self, definition: str, id_type: np.dtype, end_id: int) -> None:
         tokenizer = tokenizers.Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._encode = partial(tokenizer.encode, add_special_tokens=False)
-        self._id_type, self._end = id_type, np.array([end_id], id_type).tobytes()
-        by_word = self._encode(_SPACING_PROBE.split(), is_pretokenized=True)
-        self._words_suffice = by_word.ids == self._encode(_SPACING_PROBE).ids
-        self._cache = WordCache(self._encode_words, pa.large_binary())
+        self._tokenizer, self._split = tokenizer, tokenizer.model.tokenize
+        self._id_code, self._end = id_type.char, np.array([end_id], id_type).tobytes()
+        self._endings = {ending: self._whole(ending) for ending in ("", ".", ",")}
+        self._prepared = {ord(letter): _prepared(tokenizer, letter) for letter in _LATIN_LETTERS}
+
+        added = tokenizer.get_added_tokens_decoder().values()
+        probe = " ".join([_PROBE, *[token.content for token in added]])
+        by_word = b"".join(map(self._whole, probe.split()))
+        self._words_suffice = by_word == self._whole(probe)
+        letters_suffice = by_word == b"".join(map(self._by_letters, probe.split()))
+        encode_word = self._by_letters if letters_suffice else self._whole
+        self._cache = WordCache(
+            lambda words: [encode_word(word.decode()) for word in words], pa.large_binary()
+        )
 
     def encode(self, texts: pa.Array) -> pa.Array:
         if self._words_suffice:
             words = Words(as_bytes(texts))
             ids = as_bytes(join_runs(self._cache.values(words.to_arrow()), words.first))
         else:
-            ids = [self._packed(self._encode(text.decode()).ids) for text in as_bytes(texts)]
+            ids = [self._whole(text.decode()) for text in as_bytes(texts)]
         return pa.array([own + self._end for own in ids], pa.binary())
 
-    def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
-        for some in batched(words, _WORDS_PER_CALL):
-            encoding = self._encode([word.decode() for word in some], is_pretokenized=True)
-            counts = np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(some))
-            ids, bounds = self._packed(encoding.ids), offsets(counts) * self._id_type.itemsize
-            yield from [ids[start:end] for start, end in pairwise(bounds.tolist())]
+    def _whole(self, text: str) -> bytes:
+        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        return array(self._id_code, ids).tobytes()
+
+    def _by_letters(self, word: str) -> bytes:
+        if not (plain := _PLAIN_WORD.fullmatch(word)):
+            return self._whole(word)
+        ids = [token.id for token in self._split(plain[1].translate(self._prepared))]
+        return array(self._id_code, ids).tobytes() + self._endings[plain[2]]
+
 
-    def _packed(self, ids: list[int]) -> bytes:
-        return np.array(ids, self._id_type).tobytes()
+def _prepared(tokenizer: tokenizers.Tokenizer, letter: str) -> str:
+    if tokenizer.normalizer is not None:
+        letter = tokenizer.normalizer.normalize_str(letter)
+    if tokenizer.pre_tokenizer is None:
+        return letter
+    return "".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(letter))

@@ -63,7 +63,8 @@ def expected_ids(name):
 @pytest.mark.parametrize("name", [PACKING_TOKENIZER, "byte_bpe_50k.json"])
 def test_every_id_lies_in_one_piece(spark, name):
     texts = [None, "", " \n", "It's ΟΔΟΣ e\u0301 \u0301x\xa0y\x1c 東京 <|endoftext|>!", "q" * 3000]
-    texts += [prose(9000, "long"), *[prose(size, size) for size in range(1, 200, 9)]]
+    texts += ["J\u030c Éßÿ, ÉSSŸ. a.. <|ENDOFTEXT|>", prose(9000, "long")]
+    texts += [prose(size, size) for size in range(1, 200, 9)]
     sources = ["a", "a", "b", None, "c"]
     rows = [(key, text, "en", sources[key % 5]) for key, text in enumerate(texts)]
     rows += [rows[7], (None, "no id", None, "a")]
