@@ -84,6 +84,8 @@ def near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame
 
     A text without words links with nothing. Rows that share an id share a component. A row
     without an id links with nothing, has a null component and is kept.
+
+    Texts of any length are read whole. Other columns are ignored; no rows give no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     texts = texts.withColumn("text_hash", F.xxhash64("text"))

@@ -101,6 +101,8 @@ def pack_documents(
     ``doc_tokens``, its ``sequence_id`` and ``offset`` there, and ``ids`` as little-endian 32-bit
     integers. A queue holds its documents by id, null first. Every row is packed, repeated ones as
     often as they come; a null or empty text gives just ``end_id``.
+
+    Texts of any length are read whole. Other columns are ignored; no rows give no rows.
     """
     text = F.col("text").cast("string")
     ids, id_type = token_ids(docs.sparkSession, text, tokenizer_path, end_id)

@@ -133,6 +133,9 @@ def find_personal_data(docs: DataFrame, model: PersonalDataModel) -> DataFrame:
     that order and then by start. Those of other kinds follow if the classifier accepts them and no
     certain span covers them. Every row is searched on its own, so repeated rows and null ids need
     no care; a null or empty text has an empty list.
+
+    Texts of any length are read whole, and no rows give no rows. Other columns stay, unless a new
+    one has their name.
     """
 
     def judged(span: Column) -> Column:

@@ -83,6 +83,8 @@ def score_quality(docs: DataFrame, model: LabelModel | None = None) -> DataFrame
 
     Without a ``model``, one is fitted to all rows, repeated ones counting as often as they come.
     Ids may be null or repeated. A text without words gets only the length rule's vote.
+
+    Texts of any length are read whole. Other columns are ignored; no rows give no rows.
     """
     measured = docs.select("doc_id", F.inline(F.array(quality_signals(F.col("text")))))
     signals, votes = materialize_as_table(measured), quality_votes()

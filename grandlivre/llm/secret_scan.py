@@ -66,6 +66,9 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFr
     not overlap; one whose value is too short is dropped, not retried. Different rules may overlap.
     Every row is scanned on its own, so repeated rows and null ids need no care; a null or empty
     text has an empty list.
+
+    Texts of any length are read whole, and no rows give no rows. Other columns stay, unless a new
+    one has their name.
     """
     scanner = _Scanner(rules)
     find = text_function(lambda texts: pa.array(scanner.spans(texts), _SPANS), _SPANS)

@@ -47,6 +47,9 @@ def encode_pieces(docs: DataFrame, model_path: str, chunk_chars: int = CHUNK_CHA
     may prevent. ``chunk_chars`` changes only the plan. Every row is encoded on its own, so repeated
     rows and null ids need no care; a null text counts as empty and has no ids. Of equally good
     unigram paths any one may come. User-defined symbols are treated as ordinary pieces.
+
+    Texts of any length are read whole, and no rows give no rows. Other columns stay, unless a new
+    one has their name.
     """
     model = Path(model_path).read_bytes()
     lattice = once_per_worker(docs.sparkSession, partial(PieceLattice, model))

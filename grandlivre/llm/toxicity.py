@@ -79,6 +79,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Only ``text`` is read, so repeated rows score alike and ids may be null. A text without
     letters, or a null one, gets the lowest score.
+
+    Texts of any length are read whole, and no rows give no rows. Other columns stay, unless a new
+    one has their name.
     """
 
     def score(two: Column) -> Column:

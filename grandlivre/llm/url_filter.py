@@ -40,6 +40,9 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> D
     ignored. The rule with the longest host and path together wins, then the longer host, then
     block over allow. Where none fits, ``rule`` is null and the verdict is ``default``. A null URL
     has an empty host and path. Repeated rows stay repeated.
+
+    URLs of any length are read whole, and no rows give no rows. Other columns stay, unless a new
+    one has their name.
     """
     rule_host, rule_path = _ascii_lower(F.col("host")), F.coalesce("path", F.lit(""))
     listed = (

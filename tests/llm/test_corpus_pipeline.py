@@ -1,6 +1,7 @@
 """Every stage's decisions reach the packed sequences. The insults and the password are made up."""
 
 from collections import defaultdict
+from itertools import cycle
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -13,7 +14,8 @@ from tests.llm.corpus import documents, prose, with_clashing_columns
 
 
 def packed_ids(spark, folder, texts, labels):
-    docs = documents(spark, [(key, text, None, f"source{key % 3}") for key, text in texts])
+    sources = cycle(["web", "books", None])
+    docs = documents(spark, [(key, text, None, next(sources)) for key, text in texts])
     docs = with_clashing_columns(docs, "toxicity", "kept", "ids")
     docs.write.parquet(f"{folder}/documents.parquet")
     frame(spark, labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
@@ -24,7 +26,7 @@ def packed_ids(spark, folder, texts, labels):
 
 
 def test_planted_cases(spark, tmp_path):
-    clean = {key: prose(180, key) for key in range(60)} | {60: None, 61: ""}
+    clean = {key: prose(180, key) for key in range(60)} | {60: None, 61: "", None: "No id."}
     toxic = {key: f"{prose(40, key)} You idiot." for key in range(100, 120)}
     planted = {
         200: clean[1],
