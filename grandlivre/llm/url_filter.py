@@ -2,8 +2,8 @@
 
 With its labels reversed, a host starts with the key of each of its parent domains, and a path
 starts with each rule path that fits it. All keys with one prefix form an interval, so rules and
-URLs are sorted together and swept once. The rule table is never collected, and may be
-as large as the crawl; a host with most of the URLs, or most of the rules, spans many tasks.
+URLs are sorted together and swept once. The rule table is never collected, and may be as large as
+the crawl; a host with most of the URLs, or most of the rules, spans many tasks.
 """
 
 from __future__ import annotations
