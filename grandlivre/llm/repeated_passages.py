@@ -28,11 +28,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from grandlivre.llm.columns import unwrapped
 from grandlivre.llm.tasks import as_bytes, ranges, slices, text_function
 from grandlivre.llm.words import Words, over_windows
-from grandlivre.operators.joins import keyed_join
+from grandlivre.operators.joins import keyed_join, with_group_values
 from grandlivre.session import shuffle_partitions
 from grandlivre.workspace import materialize_as_table
 
-# Shards are hashed to tasks, so only several per task even out.
+# An anchor's parts are hashed to shards, and shards to tasks; it takes several to even out.
+_PARTS_PER_SHARD = 16
 _MIN_SHARDS_PER_TASK = 8
 _STRETCHES = pa.schema(
     {
@@ -80,6 +81,9 @@ def remove_repeated_passages(docs: DataFrame, settings: Passages = Passages()) -
     rest of a text keeps its white space; a null text stays null. Repeats within a document, or
     between rows with the same id, stay. A row without an id neither loses words nor costs others
     any.
+
+    Texts of any length are read whole, and no rows give no rows. Other columns stay, unless a new
+    one has their name.
     """
     return unwrapped(_cut(docs, settings), F.col("counts"))
 
@@ -123,7 +127,7 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def _occurrences(rows: DataFrame, settings: Passages) -> DataFrame:
-    routes = materialize_as_table(_routes(rows, settings))
+    routes = _routes(rows, settings)
     stretches = _stretches(rows, routes, settings)
     crowded = _stretches(rows, routes.where("crowded"), settings)
 
@@ -167,20 +171,17 @@ def _routes(rows: DataFrame, settings: Passages) -> DataFrame:
         .select("doc_id", "text")
         .mapInArrow(list_anchors, "doc_id long, anchor long")
     )
+    uses, recurs = F.count("*").alias("uses"), (F.min("doc_id") < F.max("doc_id")).alias("recurs")
     recurring = materialize_as_table(
-        anchors.groupBy("anchor")
-        .agg(F.count("*").alias("uses"), (F.min("doc_id") < F.max("doc_id")).alias("recurs"))
-        .where("recurs")
+        with_group_values(anchors, ["anchor"], uses, recurs, salt_by="doc_id", having="recurs")
     )
     shards = max(
-        (recurring.agg(F.sum("uses")).first()[0] or 0) // settings.shard_stretches,
+        recurring.count() // settings.shard_stretches,
         _MIN_SHARDS_PER_TASK * shuffle_partitions(rows.sparkSession),
     )
-    parts = F.ceil(F.col("uses") * 4 / settings.shard_stretches)
+    parts = F.ceil(F.col("uses") * _PARTS_PER_SHARD / settings.shard_stretches)
     shard = F.pmod(F.xxhash64("anchor", F.pmod(F.xxhash64("doc_id"), parts)), F.lit(shards))
-    return anchors.join(recurring, "anchor").select(
-        "doc_id", "anchor", shard.alias("shard"), (parts > 1).alias("crowded")
-    )
+    return recurring.select("doc_id", "anchor", shard.alias("shard"), (parts > 1).alias("crowded"))
 
 
 def _stretches(rows: DataFrame, routes: DataFrame, settings: Passages) -> DataFrame:
