@@ -11,14 +11,16 @@ Training takes a bounded sample of labelled sentences. Scoring needs no shuffle.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from grandlivre.llm.tasks import as_bytes, join_runs, offsets, once_per_worker, text_function
 from grandlivre.llm.toxicity_model import LOWEST_MARGIN, ToxicityModel, Training, fit_model
@@ -30,6 +32,13 @@ MAX_SENTENCE_WORDS = 64
 _NOT_LETTER = re.compile(r"[\W\d_]+")
 _SENTENCE_END = re.compile(rb"[.!?](?<=[^\s.]{2}.)\s|\n")
 _SENTENCES = pa.list_(pa.list_(pa.string()))
+_FITTED = pa.schema(
+    {
+        "landmarks": pa.list_(pa.string()),
+        "coefficients": pa.list_(pa.float64()),
+        "bias": pa.float64(),
+    }
+)
 # The score is the logistic function of this multiple of the margin; 0.95 at a margin of one.
 _SHARPNESS = 3.0
 _SHARES = (0.0, 0.2, 0.4, 0.6, 0.8)
@@ -50,27 +59,25 @@ def train_toxicity(
         sentences.where("toxic")
         .orderBy(F.xxhash64("doc_id"), "number", "words")
         .limit(training.max_toxic_sentences)
-        .toArrow()
     )
     clean = (
         sentences.where("NOT toxic")
-        .select(F.explode("words").alias("word"))
-        .groupBy("word")
+        .select("toxic", F.explode("words").alias("word"))
+        .groupBy("toxic", "word")
         .count()
         .orderBy(F.desc("count"), F.xxhash64("word"))
         .limit(training.max_clean_words)
-        .toArrow()
     )
-    if not (toxic.num_rows and clean.num_rows):
+    fitted = (
+        toxic.unionByName(clean, allowMissingColumns=True)
+        .coalesce(1)
+        .mapInArrow(lambda sample: _fit_sample(list(sample), training), from_arrow_schema(_FITTED))
+        .collect()
+    )
+    if not fitted:
         return ToxicityModel(training.kernel)
-    words = toxic["words"].combine_chunks()
-    encoded = words.flatten().dictionary_encode()
-    ids = toxic["doc_id"].combine_chunks().dictionary_encode().indices.to_numpy()
-    first_words = words.offsets.to_numpy()[np.flatnonzero(np.diff(ids, prepend=-1))]
-    bags = [np.unique(bag) for bag in np.split(encoded.indices.to_numpy(), first_words[1:])]
-    clean_uses = dict(zip(clean["word"].to_numpy(), clean["count"].to_numpy().tolist()))
-    vocabulary = encoded.dictionary.to_numpy(zero_copy_only=False)
-    model = fit_model(vocabulary, bags, clean_uses, training)
+    landmarks, coefficients, bias = fitted[0]
+    model = ToxicityModel(training.kernel, tuple(landmarks), tuple(coefficients), bias)
     return replace(model, runner_up=_runner_up_share(sentences, model))
 
 
@@ -98,6 +105,24 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return scored.where(F.col("toxicity") < threshold).select("row.*")
 
 
+def _fit_sample(batches: list[pa.RecordBatch], training: Training) -> Iterator[pa.RecordBatch]:
+    """The machine for the bounded sample of toxic sentences and clean words, if it has both."""
+    if not batches:
+        return
+    sample = pa.Table.from_batches(batches)
+    toxic, clean = sample.filter(pc.field("toxic")), sample.filter(~pc.field("toxic"))
+    if toxic.num_rows and clean.num_rows:
+        words = toxic["words"].combine_chunks()
+        encoded = words.flatten().dictionary_encode()
+        ids = toxic["doc_id"].combine_chunks().dictionary_encode().indices.to_numpy()
+        first_words = words.offsets.to_numpy()[np.flatnonzero(np.diff(ids, prepend=-1))]
+        bags = [np.unique(bag) for bag in np.split(encoded.indices.to_numpy(), first_words[1:])]
+        clean_uses = dict(zip(clean["word"].to_numpy(), clean["count"].to_numpy().tolist()))
+        vocabulary = encoded.dictionary.to_numpy(zero_copy_only=False)
+        model = fit_model(vocabulary, bags, clean_uses, training)
+        yield pa.RecordBatch.from_pylist([vars(model)], _FITTED)
+
+
 def _two_worst(spark: SparkSession, text: Column, model: ToxicityModel) -> Column:
     """The two highest margins among a text's words, a repeated word counting each time."""
     word_margins = once_per_worker(spark, partial(_word_margins, model))
