@@ -7,6 +7,7 @@ home bucket, a vector probes those that differ from it in one runner-up axis.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import reduce
 
@@ -15,6 +16,8 @@ import numpy as np
 from grandlivre.llm.words import chain
 
 _MIN_WIDTH = 32
+_BUCKETS_PER_VECTOR = 1000
+_TRIAL_PAIRS = 500
 _VALUES_PER_STEP = 1 << 17
 
 
@@ -29,21 +32,33 @@ def hadamard(values: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class CrossPolytope:
-    """More ``tables`` miss fewer pairs; more ``hashes`` per table make buckets smaller.
-
-    With the defaults, a pair of 64 dimensions at a cosine of 0.95 is missed less than once in ten
-    thousand times, and a table has two million buckets.
-    """
+    """More ``tables`` miss fewer pairs; more ``hashes`` per table make buckets smaller."""
 
     tables: int = 16
     hashes: int = 3
     seed: int = 0
 
+    @classmethod
+    def sized_for(
+        cls, vectors: int, dimensions: int, min_cosine: float, miss_rate: float = 1e-4
+    ) -> CrossPolytope:
+        """So many buckets that strangers seldom meet, and so many tables that close pairs do.
+
+        How often one table finds a pair right at ``min_cosine`` is measured on random pairs.
+        """
+        hashes = math.ceil(math.log(_BUCKETS_PER_VECTOR * vectors, 2 * _width(dimensions)))
+        planes = np.random.default_rng(0).normal(size=(_TRIAL_PAIRS, max(dimensions, 2), 2))
+        one, across = np.linalg.qr(planes).Q.transpose(2, 0, 1)
+        other = min_cosine * one + math.sqrt(1 - min_cosine**2) * across
+        left, right = map(cls(4, hashes).buckets, (one, other))
+        met = ((left[..., :1] == right) | (left == right[..., :1])).any(axis=2)
+        missed = (np.count_nonzero(~met) + 1) / (met.size + 2)
+        return cls(math.ceil(math.log(miss_rate, missed)), hashes)
+
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """Per vector and table: its home bucket, then those that it probes."""
         count, dimensions = vectors.shape
-        width = max(_MIN_WIDTH, 1 << (dimensions - 1).bit_length())
-        shape = (3, width, self.hashes, self.tables, 1)
+        shape = (3, _width(dimensions), self.hashes, self.tables, 1)
         signs = np.random.default_rng(self.seed).choice(np.float32([-1, 1]), shape)
         step = max(1, _VALUES_PER_STEP // signs[0].size)
         parts = [self._hash(vectors[at : at + step], signs) for at in range(0, count, step)]
@@ -66,3 +81,7 @@ class CrossPolytope:
         probes = np.where(swapped, vertices[1], vertices[0])
         tables = chain(np.arange(self.tables, dtype=np.uint64), np.uint64(dimensions))
         return reduce(chain, probes, tables[:, None, None]).swapaxes(0, 1).view(np.int64)
+
+
+def _width(dimensions: int) -> int:
+    return max(_MIN_WIDTH, 1 << (dimensions - 1).bit_length())

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from grandlivre.llm.cross_polytope import CrossPolytope
 from grandlivre.llm.tasks import offsets
 from grandlivre.operators.graphs import connected_components
-from grandlivre.operators.joins import keyed_join
+from grandlivre.operators.joins import keyed_join, per_salt, salt_of, salts_used, with_group_values
 from grandlivre.session import shuffle_partitions
 from grandlivre.workspace import materialize_as_table
 
@@ -35,7 +35,7 @@ _ROUNDING = 1e-9
 def near_duplicate_vectors(
     embeddings: DataFrame,
     min_cosine: float = 0.95,
-    index: CrossPolytope = CrossPolytope(),
+    index: CrossPolytope | None = None,
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Per row: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
@@ -45,6 +45,10 @@ def near_duplicate_vectors(
     ``kept``. Vectors that are null, empty, zero, or have a null or non-finite component link with
     nothing, nor do vectors of different lengths. Repeated rows link with each other, and rows with
     one id share a component. A row without an id links with nothing, has no component and is kept.
+    Other columns are ignored; no rows give no rows.
+
+    By default the ``index`` is sized to miss one in ten thousand pairs right at the threshold, and
+    fewer above it, however many vectors there are.
     """
     rows = materialize_as_table(
         embeddings.select(
@@ -53,6 +57,9 @@ def near_duplicate_vectors(
     )
     squares = _dot(F.col("embedding"), F.col("embedding"))
     vectors = rows.where(F.col("vec_id").isNotNull() & (squares > 0) & (squares < math.inf))
+    if index is None:
+        count, dimensions = rows.agg(F.count("*"), F.mode(F.array_size("embedding"), True)).first()
+        index = CrossPolytope.sized_for(count or 1, dimensions or 1, min_cosine)
     hashed = materialize_as_table(_hashed(vectors, index))
     cliques = materialize_as_table(_cliques(vectors, hashed, min_cosine))
     tiles = _tiles(hashed.join(cliques, "node", "left"), block_rows)
@@ -61,9 +68,9 @@ def near_duplicate_vectors(
     components = connected_components(
         found.select("vec_id", "root_id").union(cliques.select("vec_id", "leader_id"))
     )
-    sizes = cliques.groupBy("clique").agg((F.count("*") - 1).alias("links"))
+    within_clique = (F.count("*") - 1).alias("links")
     n_links = (
-        keyed_join(cliques, sizes, "clique")
+        with_group_values(cliques, ["clique"], within_clique, salt_by="node")
         .select("node", "links")
         .union(found.select("node", "links"))
         .groupBy("node")
@@ -108,16 +115,13 @@ def _hashed(vectors: DataFrame, index: CrossPolytope) -> DataFrame:
 def _cliques(vectors: DataFrame, hashed: DataFrame, min_cosine: float) -> DataFrame:
     """The vectors close enough to the leader of a crowded home bucket to join its ``clique``."""
     homes = hashed.select("node", F.explode("homes").alias("bucket"))
-    leaders = (
-        homes.groupBy("bucket")
-        .agg(F.min_by("node", F.xxhash64("node")).alias("clique"), F.count("*").alias("size"))
-        .where(F.col("size") > _CROWDED_ROWS)
-    )
+    drawn = F.min_by("node", F.xxhash64("node")).alias("clique")
+    crowded = (F.count("*") > _CROWDED_ROWS).alias("crowded")
     own, leader = F.col("embedding"), F.col("leader")
     half_angle_cosine = math.sqrt((1 + min_cosine) / 2) + _ROUNDING
     lengths = F.sqrt(_dot(own, own)) * F.sqrt(_dot(leader, leader))
     return (
-        keyed_join(homes.hint("merge"), leaders, "bucket", "inner")
+        with_group_values(homes, ["bucket"], drawn, crowded, salt_by="node", having="crowded")
         .select("node", "clique")
         .distinct()
         .join(vectors, "node")
@@ -138,15 +142,17 @@ def _tiles(hashed: DataFrame, block_rows: int) -> DataFrame:
         F.coalesce("clique", "node").alias("clique"),
         F.posexplode(F.concat("homes", "probes")).alias("place", "bucket"),
         F.size("homes").alias("tables"),
-    ).select("node", "clique", "bucket", (F.col("place") < F.col("tables")).alias("at_home"))
+        salt_of("node"),
+    ).withColumn("at_home", F.col("place") < F.col("tables"))
     buckets = (
         entries.groupBy("bucket", "clique")
-        .agg(F.count("*").alias("size"), F.max("at_home").alias("at_home"))
+        .agg(F.count("*").alias("size"), F.max("at_home").alias("at_home"), salts_used())
         .groupBy("bucket")
         .agg(
             F.max("at_home").alias("inhabited"),
             F.sum("size").alias("size"),
             F.max(F.struct("size", "clique")).alias("main"),
+            F.bit_or("salts").alias("salts"),
         )
         .where(F.col("inhabited") & (F.col("size") > F.col("main.size")))
     )
@@ -160,7 +166,8 @@ def _tiles(hashed: DataFrame, block_rows: int) -> DataFrame:
     low = F.least("block", "partner").alias("low")
     high = F.greatest("block", "partner").alias("high")
     return (
-        keyed_join(entries.hint("merge"), buckets, "bucket", "inner")
+        entries.hint("merge")
+        .join(per_salt(buckets), ["bucket", "salt"])
         .withColumn("block", block)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .groupBy("node", "clique")

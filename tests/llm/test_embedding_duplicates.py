@@ -3,6 +3,7 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from grandlivre.llm.cross_polytope import CrossPolytope, hadamard
 from grandlivre.llm.embedding_duplicates import near_duplicate_vectors
@@ -52,13 +53,14 @@ def test_empty_table(spark):
     assert near_duplicate_vectors(frame(spark, [], VECTORS)).collect() == []
 
 
-def test_pairs_at_the_threshold_meet_and_strangers_do_not():
-    dice = np.random.default_rng(0)
+@pytest.mark.parametrize("vectors", [1000, 10**8])
+def test_pairs_at_the_threshold_meet_and_strangers_do_not(vectors):
+    dice, index = np.random.default_rng(1), CrossPolytope.sized_for(vectors, 64, 0.95)
     ones, away = unit(dice.normal(size=(1000, 64))), dice.normal(size=(1000, 64))
     away = unit(away - (away * ones).sum(axis=1, keepdims=True) * ones)
 
     def share_meeting(cosine):
-        a, b = map(CrossPolytope().buckets, (ones, cosine * ones + (1 - cosine**2) ** 0.5 * away))
+        a, b = map(index.buckets, (ones, cosine * ones + (1 - cosine**2) ** 0.5 * away))
         return ((a[..., :1] == b) | (a == b[..., :1])).any(axis=(1, 2)).mean()
 
     assert share_meeting(0.95) >= 0.999
