@@ -53,7 +53,8 @@ def partition_by_document(lines: DataFrame, like: DataFrame | None = None) -> Da
     """
     bounds, number = _document_bounds(lines if like is None else like), F.col("doc_number")
     dealt = _with_bounds_below(lines, number, [bound for bound in bounds if bound is not None])
-    if wide := {bound: ranges for bound, ranges in Counter(bounds).items() if ranges > 1}:
+    # The last range has no bound of its own; it ends with the lines that have no number.
+    if wide := {end: ranges for end, ranges in Counter([*bounds, None]).items() if ranges > 1}:
         ranges = F.coalesce(*[F.when(number.eqNullSafe(key), n) for key, n in wide.items()])
         settled = dealt.where(ranges.isNotNull()).sortWithinPartitions(*lines.columns)
         split = settled.withColumn(_SLICE, F.col(_SLICE) + F.monotonically_increasing_id() % ranges)
