@@ -48,6 +48,11 @@ def per_salt(groups: DataFrame) -> DataFrame:
     return groups.withColumn("salt", F.explode(used)).drop("salts")
 
 
+def salted_like(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """Each row of ``table`` once for every ``salt`` among the ``rows`` that have its ``key``."""
+    return per_salt(table.join(rows.groupBy(key).agg(salts_used()), key))
+
+
 def with_group_values(
     rows: DataFrame, keys: Sequence[str], *values: Column, salt_by: str, having: str = "true"
 ) -> DataFrame:

@@ -3,7 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from grandlivre.operators.joins import join_past_nulls, keyed_join, tiled_join, with_group_values
+from grandlivre.operators.joins import (
+    join_past_nulls,
+    keyed_join,
+    salt_of,
+    salted_like,
+    tiled_join,
+    with_group_values,
+)
 from tests.helpers import final_plan, tuples, values
 
 
@@ -47,6 +54,12 @@ def test_salting_shares_out_a_large_group_without_adaptive_execution(spark, conf
     assert max(values(sized.groupBy(F.spark_partition_id()).count(), "count")) < 9000 / 5
 
 
+def test_a_table_row_is_copied_only_for_the_salts_of_its_key(spark):
+    rows = skewed(spark, 3000, "payload").select("*", salt_of("payload"))
+    copies = salted_like(spark.range(-5, 400).toDF("key"), rows, "key")
+    assert tuples(copies) == tuples(rows.where("key < 400").select("key", "salt").distinct())
+
+
 def test_tiles_hold_every_pair_once_and_spread_a_crowded_key(spark):
     left, right = skewed(spark, 300, "a"), skewed(spark, 240, "b")
     tiled = tiled_join(left, right, ["key"], tile_rows=10)
