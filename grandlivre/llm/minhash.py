@@ -30,9 +30,8 @@ from grandlivre.operators.graphs import connected_components
 from grandlivre.operators.joins import (
     broadcast_if_small,
     keyed_join,
-    per_salt,
     salt_of,
-    salts_used,
+    salted_like,
     with_group_values,
 )
 from grandlivre.workspace import materialize_as_table
@@ -219,10 +218,9 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, settings: MinHash) -> DataFra
     # The text of a large group's pivot goes to many tasks, each with a share of the group.
     salted = pairs.select("*", salt_of("node"))
     others = texts.toDF("other", "other_id", "other_text")
-    others = others.join(salted.groupBy("other").agg(salts_used()), "other")
     return (
         salted.join(texts, "node")
-        .join(per_salt(others), ["other", "salt"])
+        .join(salted_like(others, salted, "other"), ["other", "salt"])
         .where(text_function(compare, pa.bool_())("text", "other_text"))
         .drop("text", "other_text", "salt")
     )

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grandlivre.llm.columns import unwrapped, wrapped
-from grandlivre.operators.joins import per_salt, salt_of, salts_used
+from grandlivre.operators.joins import per_salt, salt_of, salted_like, salts_used
 from grandlivre.operators.ordering import running_sums
 
 _OPEN, _POINT, _CLOSE = 1, 0, -1
@@ -65,9 +65,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> D
         *page, _path_key(F.col("prefix"), F.col("path")).alias("key")
     )
     fits = prefix_join(places, listed.select(rule_key))
-    used = listed.select(rule_key, ranked).join(fits.groupBy("prefix").agg(salts_used()), "prefix")
     winners = (
-        fits.join(per_salt(used), ["prefix", "salt"])
+        fits.join(salted_like(listed.select(rule_key, ranked), fits, "prefix"), ["prefix", "salt"])
         .groupBy(*page)
         .agg(F.max("ranked").alias("winner"))
     )
