@@ -23,7 +23,14 @@ from pyspark.sql import functions as F
 from grandlivre.llm.cross_polytope import CrossPolytope
 from grandlivre.llm.tasks import offsets
 from grandlivre.operators.graphs import connected_components
-from grandlivre.operators.joins import keyed_join, per_salt, salt_of, salts_used, with_group_values
+from grandlivre.operators.joins import (
+    keyed_join,
+    per_salt,
+    salt_of,
+    salted_like,
+    salts_used,
+    with_group_values,
+)
 from grandlivre.session import shuffle_partitions
 from grandlivre.workspace import materialize_as_table
 
@@ -117,15 +124,20 @@ def _cliques(vectors: DataFrame, hashed: DataFrame, min_cosine: float) -> DataFr
     homes = hashed.select("node", F.explode("homes").alias("bucket"))
     drawn = F.min_by("node", F.xxhash64("node")).alias("clique")
     crowded = (F.count("*") > _CROWDED_ROWS).alias("crowded")
+    followers = (
+        with_group_values(homes, ["bucket"], drawn, crowded, salt_by="node", having="crowded")
+        .select("node", "clique", salt_of("node"))
+        .distinct()
+        .transform(materialize_as_table)
+    )
+    leaders = salted_like(vectors.toDF("leader_id", "leader", "clique"), followers, "clique")
+
     own, leader = F.col("embedding"), F.col("leader")
     half_angle_cosine = math.sqrt((1 + min_cosine) / 2) + _ROUNDING
     lengths = F.sqrt(_dot(own, own)) * F.sqrt(_dot(leader, leader))
     return (
-        with_group_values(homes, ["bucket"], drawn, crowded, salt_by="node", having="crowded")
-        .select("node", "clique")
-        .distinct()
-        .join(vectors, "node")
-        .join(vectors.toDF("leader_id", "leader", "clique"), "clique")
+        followers.join(vectors, "node")
+        .join(leaders, ["clique", "salt"])
         .where(_dot(own, leader) >= half_angle_cosine * lengths)
         .groupBy("node", "vec_id")
         .agg(*[F.min_by(key, F.xxhash64("clique")).alias(key) for key in ("clique", "leader_id")])
