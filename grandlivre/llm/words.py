@@ -6,9 +6,10 @@ from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
-from grandlivre.llm.tasks import cut_bytes, offsets
+from grandlivre.llm.tasks import byte_lengths, cut_bytes, offsets
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _SHORT_WORD_BYTES = 32
@@ -57,22 +58,15 @@ class Words:
 
     def fingerprints(self) -> np.ndarray:
         """A 64-bit hash of each word."""
-        lengths = self.ends - self.starts
-        eights = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
-        hashes, longer = lengths.astype(np.uint64), np.arange(len(lengths))
-        for done in range(0, _SHORT_WORD_BYTES, 8):
-            left = lengths[longer] - done
-            surplus_bits = (8 * np.maximum(8 - left, 0)).astype(np.uint64)
-            own_bytes = eights[self.starts[longer] + done] << surplus_bits
-            hashes[longer] = chain(hashes[longer], own_bytes)
-            longer = longer[left > 8]
-        for word in longer:
-            hashes[word] = xxhash.xxh3_64_intdigest(self.data[self.starts[word] : self.ends[word]])
-        return hashes
+        return _fingerprints(self.data, self.starts, self.ends)
 
 
 class WordCache:
-    """Remembers a costly function of words, for a bounded number of short words."""
+    """Remembers a costly function of words, for a bounded number of short words.
+
+    Every Python worker of an executor holds one, idle or not. So words and values lie in flat
+    arrays, which take a fraction of the memory of as many Python objects.
+    """
 
     def __init__(
         self,
@@ -80,21 +74,62 @@ class WordCache:
         value_type: pa.DataType,
         capacity: int = 600_000,
     ) -> None:
-        self._compute, self._value_type, self._capacity = compute, value_type, capacity
-        self._known: dict = {}
+        self._compute, self._capacity = compute, capacity
+        self._words, self._values = pa.array([], pa.binary()), pa.array([], value_type)
+        # The fingerprints in ascending order, and the place of each one's word.
+        self._hashes, self._places = np.empty(0, np.uint64), np.empty(0, np.int32)
 
     def values(self, words: pa.Array) -> pa.Array:
         """The function's value for each word."""
         encoded = words.dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        values = list(map(self._known.get, distinct))
-        missing = [place for place, value in enumerate(values) if value is None]
-        for place, value in zip(missing, self._compute([distinct[place] for place in missing])):
-            values[place] = value
-            if len(distinct[place]) <= _SHORT_WORD_BYTES:
-                self._known[distinct[place]] = value
+        distinct = encoded.dictionary.cast(pa.binary())
+        bounds = offsets(byte_lengths(distinct))
+        data = b"".join([distinct.buffers()[2] or b"", bytes(8)])
+        hashes = _fingerprints(data, bounds[:-1], bounds[1:])
+        places = self._find(distinct, hashes)
+        known, missing = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
+        unknown = encoded.dictionary.take(missing).to_numpy(zero_copy_only=False).tolist()
+        computed = pa.array(list(self._compute(unknown)), self._values.type)
+        in_order = np.argsort(np.concatenate([known, missing]), kind="stable")
+        values = pa.concat_arrays([self._values.take(places[known]), computed]).take(in_order)
+        if len(short := missing[np.diff(bounds)[missing] <= _SHORT_WORD_BYTES]):
+            self._remember(distinct.take(short), hashes[short], values.take(short))
+        return values.take(encoded.indices)
+
+    def _find(self, words: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        """The place of each word, or -1. A fingerprint only proposes it; the bytes decide."""
+        if not len(self._hashes):
+            return np.full(len(words), -1)
+        places = self._places.take(np.searchsorted(self._hashes, hashes), mode="clip")
+        is_same = pc.equal(self._words.take(places), words).to_numpy(zero_copy_only=False)
+        return np.where(is_same, places, -1)
+
+    def _remember(self, words: pa.Array, hashes: np.ndarray, values: pa.Array) -> None:
+        order = np.argsort(hashes)
+        gaps = np.searchsorted(self._hashes, hashes[order])
+        self._hashes = np.insert(self._hashes, gaps, hashes[order])
+        self._places = np.insert(self._places, gaps, len(self._words) + order)
+        self._words = pa.concat_arrays([self._words, words])
+        self._values = pa.concat_arrays([self._values, values])
         # Frequent words are met early, so the latest arrivals are the ones to forget.
-        if len(self._known) > self._capacity:
-            while len(self._known) > 0.8 * self._capacity:
-                self._known.popitem()
-        return pa.array(values, self._value_type).take(encoded.indices)
+        if len(self._words) > self._capacity:
+            count = int(0.8 * self._capacity)
+            kept = self._places < count
+            self._hashes, self._places = self._hashes[kept], self._places[kept]
+            self._words, self._values = self._words[:count], self._values[:count]
+
+
+def _fingerprints(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each stretch of ``data``, which goes on for eight bytes after the last."""
+    lengths = ends - starts
+    eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    hashes, longer = lengths.astype(np.uint64), np.arange(len(lengths))
+    for done in range(0, _SHORT_WORD_BYTES, 8):
+        left = lengths[longer] - done
+        surplus_bits = (8 * np.maximum(8 - left, 0)).astype(np.uint64)
+        own_bytes = eights[starts[longer] + done] << surplus_bits
+        hashes[longer] = chain(hashes[longer], own_bytes)
+        longer = longer[left > 8]
+    for word in longer:
+        hashes[word] = xxhash.xxh3_64_intdigest(data[starts[word] : ends[word]])
+    return hashes

@@ -1,5 +1,7 @@
 """Splitting, fingerprinting and caching words."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
@@ -39,6 +41,32 @@ def test_a_full_cache_still_answers():
         assert cache.values(pa.array(words, pa.string())).to_pylist() == [*map(len, words)]
 
 
+def test_a_remembered_word_takes_few_bytes_and_is_not_computed_again():
+    words, asked = pa.array([f"word{number}" for number in range(50_000)]), []
+
+    def halves(some):
+        asked.append(len(some))
+        return [int(word[4:]) / 2 for word in some]
+
+    cache, in_arrow = WordCache(halves, pa.float64()), pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        cache.values(words)
+        held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - in_arrow
+    finally:
+        tracemalloc.stop()
+    assert held < 40 * len(words)
+    assert cache.values(words[::-1]).to_pylist() == [n / 2 for n in reversed(range(len(words)))]
+    assert sum(asked) == len(words)
+
+
+def test_cache_tells_words_with_one_fingerprint_apart(monkeypatch):
+    monkeypatch.setattr("grandlivre.llm.words.chain", lambda left, _: np.zeros_like(left))
+    cache = WordCache(lambda words: map(str.upper, words), pa.string())
+    for words in (["a", "b", ""], ["b", "c", "a", ""], ["c"]):
+        assert cache.values(pa.array(words)).to_pylist() == [*map(str.upper, words)]
+
+
 def test_slices_keep_every_row_whole():
     assert list(slice_bounds(np.array([4, 4, 4, 50, 1]), 10)) == [(0, 3), (3, 4), (4, 5)]
     assert list(slice_bounds(np.array([], int))) == []
