@@ -3,14 +3,17 @@
 import pytest
 from pyspark.sql import functions as F
 
+from grandlivre.operators import joins
 from grandlivre.operators.joins import (
     join_past_nulls,
     keyed_join,
     salt_of,
     salted_like,
+    split_by_match,
     tiled_join,
     with_group_values,
 )
+from grandlivre.operators.lookups import measured_vendor_columns, vendor_columns
 from tests.helpers import final_plan, tuples, values
 
 
@@ -66,3 +69,19 @@ def test_tiles_hold_every_pair_once_and_spread_a_crowded_key(spark):
     assert tuples(tiled) == tuples(left.join(right, "key"))
     sizes = values(tiled.groupBy(F.spark_partition_id()).count(), "count")
     assert max(sizes) < sum(sizes) / 3
+
+
+def test_split_by_match_loses_no_row_and_no_match(spark):
+    rows = skewed(spark, 3000, "payload").withColumn("key", F.nullifzero("key"))
+    matching = rows.where("key IS NULL OR key < 70")
+    likely, others = split_by_match(rows, matching, "key")
+    assert tuples(likely) == tuples(matching)
+    assert tuples(others) == tuples(rows.where("key >= 70"))
+
+
+def test_vendors_beyond_a_broadcast_are_found_through_a_crowded_bitmap(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "_BITMAP_WORDS", 2)
+    rows = skewed(spark, 3000, "amount").withColumn("offset_acct", F.nullifzero("key"))
+    vendors = spark.range(70).select("id", F.hex("id"))
+    assert tuples(measured_vendor_columns(rows, vendors)) == tuples(vendor_columns(rows, vendors))

@@ -75,6 +75,12 @@ def test_a_document_with_half_the_lines_is_split_and_stays_in_order(spark, hot):
     assert max(values(lines.groupBy(F.spark_partition_id()).count(), "count")) < len(numbers) / 4
 
 
+def test_a_larger_ledger_gets_more_ranges_instead_of_larger_ones(spark):
+    lines = spark.range(8_000_000).toDF("doc_number")
+    sizes = ordering.partition_by_document(lines).groupBy(F.spark_partition_id()).count()
+    assert max(values(sizes, "count")) < 700_000
+
+
 def test_partitions_do_not_depend_on_the_order_in_which_rows_arrive(table):
     def partitions(arrival):
         arrived = materialize(table.repartition(1).sortWithinPartitions(arrival))
