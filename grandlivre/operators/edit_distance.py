@@ -2,23 +2,31 @@
 
 Cut a text into one more segment than there may be edits, and one segment survives them intact, at
 nearly the same place (Li et al., "Pass-Join", 2011). Texts meet only in the bucket of such a
-segment. Where a common segment, such as a legal form, crowds a bucket, the bucket is split further
-by the strings left after deleting up to that many characters from the rest of each text.
+segment. Where a common segment, such as a legal form, crowds a bucket, the same is done again with
+what is left of its texts, for taking out an intact segment adds no edits. So a text costs a few
+rows per crowded bucket, and the cuts close in on the part that tells the texts apart.
 """
 
 from __future__ import annotations
 
 import json
-import math
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grandlivre.operators.evaluation import spread
-from grandlivre.operators.joins import broadcast_if_small, fit_in_broadcast, keyed_join
+from grandlivre.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small
 from grandlivre.workspace import materialize
 
+# How many pairs can be compared for the price of shuffling one more row.
+_PAIRS_PER_ROW = 8
+_TEXTS_PER_COUNTED = 4
+_ROW_OVERHEAD_BYTES = 40
+
+# Per number of characters that a text has more than its partner: the segments and their shifts.
+type Cuts = dict[int, list[tuple[int, int]]]
+
 
 def close_pairs(texts: DataFrame, max_edits: int) -> DataFrame:
     """Each unordered pair (``text``, ``other``, ``distance``) among a column of distinct texts."""
@@ -44,68 +52,89 @@ def _verified(candidates: DataFrame, max_edits: int) -> DataFrame:
 def _candidates(
     texts: DataFrame, others: DataFrame, max_edits: int, extra_lengths: Iterable[int]
 ) -> DataFrame:
+    left, right = _in_buckets(texts, others, max_edits, extra_lengths)
+    partners = right.select("bucket", F.col("text").alias("other"))
+    # Spark underestimates exploded inputs, so their measured size decides how they are joined.
+    (size,) = partners.agg(F.sum(F.octet_length("other") + _ROW_OVERHEAD_BYTES)).first()
+    strategy = "broadcast" if (size or 0) <= MAX_BROADCAST_BYTES else "merge"
+    return left.join(partners.hint(strategy), "bucket").select("text", "other")
+
+
+def _in_buckets(
+    texts: DataFrame, others: DataFrame, max_edits: int, extra_lengths: Iterable[int]
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides as rows of ``text`` and ``bucket``, such that every close pair shares a bucket."""
     segments = range(max_edits + 1)
+    in_place = {0: [(segment, 0) for segment in segments]}
     # Some intact segment has at most as many edits before it as there are segments before it.
-    probes = [
-        (extra, segment, shift)
+    probes = {
+        extra: [
+            (segment, shift)
+            for segment in segments
+            for shift in range(-segment, segment + 1)
+            if abs(extra - shift) <= max_edits - segment
+        ]
         for extra in extra_lengths
-        for segment in segments
-        for shift in range(-segment, segment + 1)
-        if abs(extra - shift) <= max_edits - segment
-    ]
-    left = _in_buckets(texts, [(0, segment, 0) for segment in segments], max_edits)
-    right = _in_buckets(others, probes, max_edits)
-    crowded = materialize(_crowded_buckets(left, right, max_edits))
-    if not crowded.isEmpty():
+    }
+    left, right = _in_one_bucket(texts, in_place), _in_one_bucket(others, probes)
+    while True:
+        left = _split_buckets(left, in_place, max_edits)
+        right = _split_buckets(right, probes, max_edits)
+        crowded = materialize(_crowded_buckets(left, right, max_edits))
+        if crowded.isEmpty():
+            return left, right
         crowded = broadcast_if_small(crowded)
-        left, right = (_split_buckets(side, crowded, max_edits) for side in (left, right))
-    partners = right.select("bucket", F.col("text").alias("other"))
-    # Spark underestimates exploded inputs, so their measured size decides how they are joined.
-    strategy = "broadcast" if fit_in_broadcast(partners) else "merge"
-    return left.join(partners.hint(strategy), "bucket").select("text", "other")
+        left, right = (side.join(crowded, "bucket", "left") for side in (left, right))
 
 
-def _in_buckets(texts: DataFrame, cuts: list[tuple[int, int, int]], max_edits: int) -> DataFrame:
-    """Per cut: the ``bucket`` of a shifted segment of a text that is ``extra`` shorter."""
-    extra, segment, shift = (F.col("cut")[place] for place in range(3))
-    length = F.length("text") - extra
+def _in_one_bucket(texts: DataFrame, cuts: Cuts) -> DataFrame:
+    return texts.toDF("text").select(
+        "text",
+        F.explode(F.lit(list(cuts))).alias("extra"),
+        F.lit(0).cast("long").alias("bucket"),
+        F.col("text").alias("rest"),
+        F.lit(True).alias("is_crowded"),
+    )
+
+
+def _split_buckets(rows: DataFrame, cuts: Cuts, max_edits: int) -> DataFrame:
+    """Move each row of a crowded bucket to one bucket per cut of its ``rest``.
+
+    A cut takes out a shifted segment of a partner that is ``extra`` shorter. The rows of other
+    buckets stay there for good, and so have no ``rest`` any more.
+    """
+    listed = json.dumps([cuts.get(extra, []) for extra in range(-max_edits, max_edits + 1)])
+    own = F.get(F.from_json(F.lit(listed), "array<array<array<int>>>"), F.col("extra") + max_edits)
+    rest, stays = F.col("rest"), F.col("cut").isNull()
+    segment, shift = (F.col("cut")[place] for place in range(2))
+    length = F.col("rest_length") - F.col("extra")
     start, end = (
         F.floor(length * edge / (max_edits + 1)).cast("int") + shift
         for edge in (segment, segment + 1)
     )
+    inner = F.xxhash64("bucket", length, segment, F.substr(rest, start + 1, end - start))
     return (
-        texts.toDF("text")
-        .withColumn("cut", F.explode(F.from_json(F.lit(json.dumps(cuts)), "array<array<int>>")))
-        .where((length >= 0) & (start >= 0) & (end <= F.length("text")))
+        rows.withColumn("rest_length", F.length(rest))
+        .withColumn("cut", F.explode_outer(F.when(F.col("is_crowded") & rest.isNotNull(), own)))
+        .where(stays | ((length >= 0) & (start >= 0) & (end <= F.col("rest_length"))))
         .select(
             "text",
-            F.xxhash64(length, segment, F.substr("text", start + 1, end - start)).alias("bucket"),
-            F.concat(F.left("text", start), F.substr("text", end + 1)).alias("rest"),
+            "extra",
+            F.when(stays, F.col("bucket")).otherwise(inner).alias("bucket"),
+            F.concat(F.left(rest, start), F.substr(rest, end + 1)).alias("rest"),
         )
     )
 
 
 def _crowded_buckets(left: DataFrame, right: DataFrame, max_edits: int) -> DataFrame:
-    """The buckets that hold more pairs than splitting them would make rows."""
+    """The new buckets whose pairs cost more than splitting them, and whose rests can be cut.
+
+    Their sizes are estimated from a share of the texts. That decides only where pairs meet.
+    """
     sides = left.withColumn("is_left", F.lit(True)).union(right.withColumn("is_left", F.lit(False)))
+    counted = sides.where(F.col("rest").isNotNull() & (F.hash("text") % _TEXTS_PER_COUNTED == 0))
     pairs = F.count_if("is_left").cast("double") * F.count_if(~F.col("is_left"))
-    variants = F.pow(F.max(F.length("rest")) + max_edits, max_edits) / math.factorial(max_edits)
-    is_crowded = (pairs > F.count("*") * variants).alias("is_crowded")
-    return sides.groupBy("bucket").agg(is_crowded).where("is_crowded")
-
-
-def _split_buckets(rows: DataFrame, crowded: DataFrame, max_edits: int) -> DataFrame:
-    variants = F.array("rest")
-    for _ in range(max_edits):
-        variants = F.array_distinct(F.flatten(F.transform(variants, _with_one_deletion)))
-    return (
-        keyed_join(rows, crowded, "bucket")
-        .withColumn("variant", F.explode_outer(F.when(F.col("is_crowded"), variants)))
-        .select("text", F.xxhash64("bucket", "variant").alias("bucket"))
-    )
-
-
-def _with_one_deletion(text: Column) -> Column:
-    """The text without each of its characters in turn, and the text itself."""
-    places = F.sequence(F.lit(0), F.length(text))
-    return F.transform(places, lambda kept: F.concat(F.left(text, kept), F.substr(text, kept + 2)))
+    new_rows = F.count("*") * (max_edits + 1) ** 2 / 2
+    can_be_cut = F.min(F.length("rest") - F.col("extra")) > max_edits
+    is_crowded = can_be_cut & (pairs * _TEXTS_PER_COUNTED > new_rows * _PAIRS_PER_ROW)
+    return counted.groupBy("bucket").agg(is_crowded.alias("is_crowded")).where("is_crowded")

@@ -6,6 +6,7 @@ from itertools import combinations, groupby, product
 
 import pytest
 
+from grandlivre.operators import edit_distance
 from grandlivre.operators.edit_distance import close_matches, close_pairs
 from grandlivre.plans.wording.variety import similar_labels
 from grandlivre.sources.books import Books
@@ -48,6 +49,14 @@ def test_close_pairs_miss_nothing(spark, texts):
     assert found == Counter(pair for pair in everything if pair[2] <= 2)
 
 
+def test_a_long_common_ending_costs_few_rows_and_few_comparisons(spark):
+    names = [f"{stem}EMBALLAGESSARL" for stem in random_texts(5, 2000, [10], "ABCDEFGHIJKLMNOP")]
+    texts = column(spark, names)
+    left, right = edit_distance._in_buckets(texts, texts, 2, range(3))
+    assert left.count() + right.count() < 100 * len(names)
+    assert left.join(right, "bucket").count() < 200 * len(names)
+
+
 def test_close_matches_miss_nothing(spark):
     texts, others = random_texts(3, 150, range(16)), random_texts(4, 60, range(16))
     everything = ((one, other, edits(one, other)) for one, other in product(texts, others))
