@@ -6,12 +6,9 @@ import csv
 import re
 import uuid
 from collections import defaultdict
-from collections.abc import Iterator
 from functools import reduce
-from itertools import islice
 from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -26,6 +23,7 @@ from grandlivre.sources.conversion import (
 )
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+MAX_WRITTEN_FILE_ROWS = 250_000
 
 # Quotes are doubled and nothing is trimmed, as in RFC 4180.
 EXACT_CSV = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -33,7 +31,6 @@ EXACT_CSV = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhi
 _ONE_TASK_PER_FILE = {
     "spark.sql.files.maxPartitionBytes": "1t",
     "spark.sql.files.openCostInBytes": "1t",
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "16",
 }
 
 
@@ -97,20 +94,20 @@ def read_cells(
 
 
 def write_delimited(rows: DataFrame, path: str, table: Table, separator: str = ",") -> None:
-    """Write rows to a new folder under their export headings, as ``read_delimited`` reads them."""
+    """Write rows to a new folder under their export headings, as ``read_delimited`` reads them.
+
+    A file whose cells may hold line breaks is read by one task, so more rows make more files.
+    """
     headed = rows.withColumnsRenamed({field.name: field.heading for field in table.fields})
-    headed.write.options(**EXACT_CSV).csv(path, sep=separator, header=True, lineSep="\n")
+    writer = headed.write.options(**EXACT_CSV, maxRecordsPerFile=MAX_WRITTEN_FILE_ROWS)
+    writer.csv(path, sep=separator, header=True, lineSep="\n")
 
 
 def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """The URI of every file, grouped by its first line. A task reads no further than that."""
-
-    def first_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (batch[:1] for batch in islice(batches, 1))
-
+    """The URI of every file, grouped by its first line. No other line leaves the scan."""
     with lent_settings(spark, _ONE_TASK_PER_FILE):
         lines = spark.read.text(path, lineSep="\n").select("_metadata.file_path", "value")
-        headers = lines.mapInArrow(first_only, "file_path string, value string").collect()
+        headers = lines.where(F.monotonically_increasing_id() % MAX_FILE_ROWS == 0).collect()
     layouts = defaultdict(list)
     for file, header in sorted(headers):
         layouts[header].append(file)

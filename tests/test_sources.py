@@ -41,6 +41,14 @@ def test_large_file_without_line_breaks_is_split(spark, tmp_path, configure):
     assert tuples(read) == {(1, 2): 5000}
 
 
+def test_a_large_partition_is_written_so_that_several_tasks_read_it(spark, tmp_path):
+    rows = spark.range(600_000, numPartitions=1).selectExpr("id AS gl_account", "1 AS balance")
+    write_delimited(rows, str(tmp_path / "balances"), schemas.OPENING_BALANCES)
+    read = read_delimited(spark, str(tmp_path / "balances"), schemas.OPENING_BALANCES)
+    assert len(read.inputFiles()) == 3
+    assert read.count() == 600_000
+
+
 def test_file_without_a_required_column_is_refused_by_name(spark, tmp_path):
     (tmp_path / "a.csv").write_text("G/L acct,Balance\n1,2\n")
     (tmp_path / "b.csv").write_text("G/L acct,Total\n1,2\n")
