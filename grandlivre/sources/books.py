@@ -10,7 +10,8 @@ from grandlivre import schemas
 from grandlivre.operators.entries import combine, drop_null_amount
 from grandlivre.operators.lookups import Maps, dedupe_last
 from grandlivre.rulebook import RuleBook
-from grandlivre.sources.tables import read_table
+from grandlivre.sources.tables import read_table, separator_of
+from grandlivre.workspace import materialize_as_table
 
 
 class Books:
@@ -42,6 +43,15 @@ class Books:
             raise ValueError(f"No location is given for {table.name}")
         return read_table(self.spark, f"{self._folder}/{table.name}.parquet", table)
 
+    def parsed_once(self, *tables: schemas.Table) -> list[DataFrame]:
+        """Like ``read``, for jobs that pass over single columns before they read whole rows.
+
+        Each such pass would parse delimited files in full, so those are stored as Parquet, once
+        all the tables are known to have their columns.
+        """
+        checked = [(self.read(table), self._locations.get(table.name, "")) for table in tables]
+        return [materialize_as_table(rows) if separator_of(at) else rows for rows, at in checked]
+
     @cached_property
     def posted(self) -> DataFrame:
         return self.read(schemas.POSTED)
@@ -62,7 +72,7 @@ class Books:
     @cached_property
     def lines_with_sides(self) -> DataFrame:
         """The ledger with the exports' ``own_debit`` and ``own_credit``; null if they have none."""
-        lines = combine(self.read(schemas.POSTED_WITH_SIDES), self.read(schemas.PARKED_WITH_SIDES))
+        lines = combine(*self.parsed_once(schemas.POSTED_WITH_SIDES, schemas.PARKED_WITH_SIDES))
         own = {"Debit": "own_debit", "Credit": "own_credit"}
         return drop_null_amount(lines).withColumnsRenamed(own)
 

@@ -19,11 +19,14 @@ def read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
     return stored.to(table.schema)
 
 
+def separator_of(path: str) -> str | None:
+    """What parts the cells of a file or folder that is named .csv or .tsv; none for any other."""
+    name = path.rstrip("/").lower()
+    return "," if name.endswith(".csv") else "\t" if name.endswith(".tsv") else None
+
+
 def read_table(spark: SparkSession, path: str, table: Table, line_breaks: bool = True) -> DataFrame:
     """Read a file or folder by how its name ends: .csv, .tsv, or else as Parquet."""
-    name = path.rstrip("/").lower()
-    if name.endswith(".csv"):
-        return read_delimited(spark, path, table, ",", line_breaks)
-    if name.endswith(".tsv"):
-        return read_delimited(spark, path, table, "\t", line_breaks)
+    if separator := separator_of(path):
+        return read_delimited(spark, path, table, separator, line_breaks)
     return read_parquet(spark, path, table)
