@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from grandlivre.functions.dates import month_name, month_start
 from grandlivre.operators.graphs import follow_parents
-from grandlivre.operators.joins import keyed_join
+from grandlivre.operators.joins import keyed_join, split_by_match
 from grandlivre.schemas import POSTED_WITH_CURRENCIES, TOTAL
 from grandlivre.sources.books import Books
 
@@ -44,10 +44,15 @@ def find_header_conflicts(posted: DataFrame) -> DataFrame:
 
 
 def find_repeats(posted: DataFrame) -> DataFrame:
-    """Sets of rows equal in every column, and the amount that the extra copies add."""
+    """Sets of rows equal in every column, and the amount that the extra copies add.
+
+    Only hashes are counted over the whole ledger. The rows that share one are then compared whole.
+    """
     copies = F.col("count")
+    hashed = posted.withColumn("_hash", F.xxhash64(*posted.columns))
+    suspects, _ = split_by_match(hashed, hashed.groupBy("_hash").count().where(copies > 1), "_hash")
     return (
-        posted.groupBy(*posted.columns)
+        suspects.groupBy(*posted.columns)
         .count()
         .where(copies > 1)
         .select(
