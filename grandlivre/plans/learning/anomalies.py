@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from grandlivre.functions.amounts import magnitude
 from grandlivre.functions.text import words
 from grandlivre.operators.evaluation import spread
-from grandlivre.operators.joins import broadcast_if_small, keyed_join
+from grandlivre.operators.joins import broadcast_if_small, fit_in_broadcast, keyed_join
 from grandlivre.operators.lookups import statutory_prefix
 from grandlivre.operators.ordering import running_sums
 from grandlivre.sources.books import Books
-from grandlivre.workspace import materialize
+from grandlivre.workspace import materialize, materialize_as_table
 
 ASPECTS = ("account", "amount", "dates", "wording")
 _DOCUMENT = ["doc_type", "doc_number"]
@@ -28,9 +28,10 @@ def rank_unusual(lines: DataFrame, accounts: DataFrame) -> DataFrame:
     usual there: rare words are ordinary in a journal of free texts. ``score`` adds up the aspects;
     ``reason`` and ``detail`` name the strongest, and are null if nothing stands out.
     """
-    traits = materialize(_traits(statutory_prefix(lines.dropna(subset="doc_number"), accounts)))
-    rarest = materialize(
-        _with_counts(traits)
+    traits = _traits(statutory_prefix(lines.dropna(subset="doc_number"), accounts))
+    counts = _counts(traits)
+    rarest = materialize_as_table(
+        _with_counts(traits, counts)
         .groupBy(*_DOCUMENT)
         .agg(*[_rarest_in(aspect).alias(aspect) for aspect in ASPECTS])
     )
@@ -47,8 +48,8 @@ def rank_unusual(lines: DataFrame, accounts: DataFrame) -> DataFrame:
         return F.round(F.greatest(above, F.lit(0.0)), 4)
 
     def finding(aspect: str) -> Column:
-        reason, detail = F.lit(aspect).alias("reason"), F.col(aspect).trait.alias("detail")
-        return F.struct(excess(aspect).alias("excess"), reason, detail)
+        reason, trait_no = F.lit(aspect).alias("reason"), F.col(aspect).trait_no.alias("trait_no")
+        return F.struct(excess(aspect).alias("excess"), reason, trait_no)
 
     scored = keyed_join(rarest, broadcast_if_small(materialize(usual)), "doc_type").select(
         *_DOCUMENT,
@@ -56,34 +57,52 @@ def rank_unusual(lines: DataFrame, accounts: DataFrame) -> DataFrame:
         F.greatest(*map(finding, ASPECTS)).alias("main"),
     )
     ranked = running_sums(scored, ["doc_type"], [F.desc("score"), "doc_number"], place=F.lit(1))
-    explained = ranked.withColumn("main", F.when(F.col("score") > 0, F.col("main")))
-    return explained.select(*_DOCUMENT, "place", "score", "main.reason", "main.detail")
+    details = broadcast_if_small(counts.select("trait_no", F.col("trait").alias("detail")))
+    named = keyed_join(ranked.select("*", "main.reason", "main.trait_no"), details, "trait_no")
+    explanation = [F.when(F.col("score") > 0, F.col(c)).alias(c) for c in ("reason", "detail")]
+    return named.select(*_DOCUMENT, "place", "score", *explanation)
 
 
-def _with_counts(traits: DataFrame) -> DataFrame:
-    """Add how many documents show each trait. Only rare words are shuffled to meet their count."""
-    counts = materialize(traits.groupBy(*_TRAIT).count())
-    is_common = (F.col("aspect") != "wording") | (F.col("count") >= _COMMON_WORD_DOCUMENTS)
-    looked_up = keyed_join(traits, broadcast_if_small(counts.where(is_common)), _TRAIT)
-    rare = looked_up.where(F.col("count").isNull()).drop("count")
-    common = looked_up.dropna(subset="count")
-    return common.union(keyed_join(rare, counts.where(~is_common), _TRAIT))
+def _counts(traits: DataFrame) -> DataFrame:
+    """How many documents show each trait, and a ``trait_no`` that ascends with count and trait.
+
+    Spark finds the least of some numbers by hashing, but sorts all rows for the least of texts.
+    """
+    rarest_first = traits.groupBy(*_TRAIT).count().orderBy("count", "trait", "doc_type", "aspect")
+    numbered = rarest_first.withColumn("trait_no", F.monotonically_increasing_id())
+    return materialize_as_table(numbered)
+
+
+def _with_counts(traits: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add each trait's count and number. At most the rare words are shuffled to meet them."""
+    if fit_in_broadcast(counts):
+        return keyed_join(traits, F.broadcast(counts), _TRAIT)
+    is_word = F.col("aspect") == "wording"
+    is_common = ~is_word | (F.col("count") >= _COMMON_WORD_DOCUMENTS)
+    common = broadcast_if_small(counts.where(is_common))
+    rare = keyed_join(traits.where(is_word), common, _TRAIT, "anti")
+    looked_up = keyed_join(traits, common, _TRAIT, "inner")
+    return looked_up.union(keyed_join(rare, counts.where(~is_common), _TRAIT))
 
 
 def _traits(lines: DataFrame) -> DataFrame:
-    """The distinct (``aspect``, ``trait``) pairs of each document, with traits in plain words."""
+    """The distinct (``aspect``, ``trait``) pairs of each document, with traits in plain words.
+
+    They are shuffled and stored as one row per document, and only taken apart when read.
+    """
     side = F.when(F.col("amount") < 0, "credit to ").otherwise("debit to ")
+    lags = _lag("entered", "entry_date"), _lag("voucher dated", "document_date")
     by_aspect = {
-        "account": F.array(F.concat(side, "prefix")),
-        "amount": F.array(F.concat(magnitude("amount"), F.lit(" digits"))),
-        "dates": F.array(_lag("entered", "entry_date"), _lag("voucher dated", "document_date")),
-        "wording": words(F.col("text")),
+        "account": F.collect_set(F.concat(side, "prefix")),
+        "amount": F.collect_set(F.concat(magnitude("amount"), F.lit(" digits"))),
+        "dates": F.concat(*map(F.collect_set, lags)),
+        "wording": F.array_distinct(words(F.array_join(F.collect_set("text"), " "))),
     }
-    return (
-        lines.unpivot(_DOCUMENT, [v.alias(k) for k, v in by_aspect.items()], "aspect", "traits")
-        .select(*_DOCUMENT, "aspect", F.explode("traits").alias("trait"))
-        .distinct()
+    documents = materialize_as_table(
+        lines.groupBy("doc_number", "doc_type").agg(*[v.alias(k) for k, v in by_aspect.items()])
     )
+    listed = documents.unpivot(_DOCUMENT, list(ASPECTS), "aspect", "traits")
+    return listed.select(*_DOCUMENT, "aspect", F.explode("traits").alias("trait"))
 
 
 def _lag(event: str, day: str) -> Column:
@@ -99,7 +118,8 @@ def _lag(event: str, day: str) -> Column:
 
 
 def _rarest_in(aspect: str) -> Column:
-    return F.min(F.when(F.col("aspect") == aspect, F.struct("count", "trait")))
+    is_own = F.col("aspect") == aspect
+    return F.struct(*[F.min(F.when(is_own, F.col(c))).alias(c) for c in ("count", "trait_no")])
 
 
 def unusual_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from grandlivre.operators import joins
 from grandlivre.operators.evaluation import spread
 from grandlivre.operators.profiles import CURRENT
 from grandlivre.plans.audit.stages import fiscal_window
@@ -14,7 +15,7 @@ from grandlivre.plans.learning import anomalies
 from grandlivre.plans.wording.translation import untranslated_phrases
 from grandlivre.sources.books import Books
 from grandlivre.workspace import materialize_as_table, shared_folder
-from tests.helpers import final_plan
+from tests.helpers import final_plan, line, tuples
 
 JVM_COMPILE_LIMIT = 8000
 
@@ -47,6 +48,24 @@ def test_no_join_of_the_ranking_shuffles_on_the_journal(spark, sample_dir, monke
     assert "hashpartitioning" not in plans[0]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, joins.MAX_BROADCAST_BYTES])
+def test_rarest_traits_are_found_without_sorting_them(books_of, monkeypatch, broadcast_bytes):
+    plans = []
+
+    def note_plan(rows):
+        plans.append(final_plan(rows))
+        return materialize_as_table(rows)
+
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    for name in ("materialize", "materialize_as_table"):
+        monkeypatch.setattr(anomalies, name, note_plan, raising=False)
+    odd = [line(99, text=text) for text in ("zèbre Loyer", "cadeau", "Zèbre", None)]
+    books = books_of(gl_posted=[*map(line, range(20)), *odd])
+    ranked = anomalies.rank_unusual(books.lines, books.accounts)
+    assert tuples(ranked, "reason", "detail") == {("wording", "CADEAU"): 1, (None, None): 20}
+    assert not any(re.search(r"SortAggregate\(key=\[doc_", plan) for plan in plans)
+
+
 def test_generated_code_stays_small_enough_to_be_compiled(audit_entries, capsys):
     audit_entries.collect()
     audit_entries.explain("codegen")
