@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 from operator import or_
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from grandlivre.functions.text import whole_cell_ampersand
+from grandlivre.operators.joins import broadcast_if_small, split_by_match
 from grandlivre.operators.layout import transform
 from grandlivre.operators.lookups import Maps
 from grandlivre.operators.profiles import CURRENT
@@ -43,13 +45,16 @@ class CorrectableAuditTable:
     def remap(self, maps: Maps, rules: RuleBook) -> bool:
         """Redo and log only the lines that the maps now treat differently; tell if there were any.
 
-        Finding them reads five narrow columns; only their buckets are then read whole. The log
-        is committed first and under the same tag, so a stop in between logs nothing twice.
+        Finding them reads five narrow columns; only their buckets are then read whole, and the
+        lines of other keys are dropped before any lookup. The log is committed first and under the
+        same tag, so a stop in between logs nothing twice.
         """
+        maps = replace(maps, vendors=broadcast_if_small(maps.vendors))
         stale_keys = materialize(_stale(self.entries.read(), maps).select(*_KEY).distinct())
         if stale_keys.isEmpty():
             return False
-        stale = _stale(self.entries.read(near=stale_keys), maps)
+        suspects, _ = split_by_match(self.entries.read(near=stale_keys), stale_keys, *_KEY)
+        stale = _stale(suspects, maps)
         corrected = materialize(CURRENT.finish(stale, rules, maps.codes))
         tag = f"correction of {self.entries.commits.last_number()}"
         after = {name: f"new_{name}" for name in _LOGGED}

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from grandlivre.operators.layout import transform
 from grandlivre.plans.audit.monthly import MonthlyAuditFile, audit_file_restart
 from grandlivre.plans.audit.remap import CorrectableAuditTable
 from grandlivre.plans.intake import deliveries
@@ -131,6 +132,23 @@ def test_remap_corrects_only_changed_lines_and_logs_them_once(
     )
 
 
+def test_remap_lays_out_again_only_the_lines_of_changed_keys(
+    spark, books_of, tmp_path, monkeypatch
+):
+    books = books_of(gl_posted=[line(number, offset_acct=number) for number in range(200)])
+    table, sizes = CorrectableAuditTable(spark, str(tmp_path)), []
+    table.build(books.lines, books.maps, books.rules())
+
+    def counting_transform(lines, maps):
+        sizes.append(lines.count())
+        return transform(lines, maps)
+
+    monkeypatch.setattr("grandlivre.plans.audit.remap.transform", counting_transform)
+    assert table.remap(books_of(vendor_map=[(1, 7, "Aube")]).maps, books.rules())
+    assert sizes[-1] == 1
+    assert tuples(table.change_log.read(), "EcritureNum", "new_CompAuxLib") == {("7", "Aube"): 1}
+
+
 def test_map_load_writes_lookup_tables_and_sets_keyless_rows_aside(spark, tmp_path):
     folder = write_books(tmp_path, vendor_map=[(1, 7, "Aube"), (2, 7, None), (3, None, "Cime")])
     mapping_tables_load(spark, folder, f"{folder}/out")
