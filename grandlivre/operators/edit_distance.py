@@ -2,27 +2,40 @@
 
 Cut a text into one more segment than there may be edits, and one segment survives them intact, at
 nearly the same place (Li et al., "Pass-Join", 2011). Texts meet only in the bucket of such a
-segment. Where a common segment, such as a legal form, crowds a bucket, the same is done again with
-what is left of its texts, for taking out an intact segment adds no edits. So a text costs a few
-rows per crowded bucket, and the cuts close in on the part that tells the texts apart.
+segment. That holds wherever the cuts lie, so they are put where every segment tells texts apart:
+a common part, such as a trade and legal form, gets no segment of its own. A bucket that is crowded
+even so is cut again by what is left of its texts, for taking out an intact segment adds no edits.
+
+Every such split multiplies the rows to be shuffled. Two bit masks per text rule out most pairs of
+a bucket at almost no cost, so that only large buckets are worth it.
 """
 
 from __future__ import annotations
 
 import json
+import sys
+from collections import Counter
 from collections.abc import Iterable
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grandlivre.operators.evaluation import spread
 from grandlivre.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small
 from grandlivre.workspace import materialize
 
-# How many pairs can be compared for the price of shuffling one more row.
-_PAIRS_PER_ROW = 8
+# Tasks carry this module's code with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# How many pairs can be compared, masks first, for the price of shuffling one more row.
+_PAIRS_PER_ROW = 128
 _TEXTS_PER_COUNTED = 4
-_ROW_OVERHEAD_BYTES = 40
+_ROW_OVERHEAD_BYTES = 56
+# The cuts of a bucket are chosen on about so many of its texts, and among so many places.
+_SAMPLED_PER_BUCKET = 500
+_PLACES_TO_CUT = 32
 
 # Per number of characters that a text has more than its partner: the segments and their shifts.
 type Cuts = dict[int, list[tuple[int, int]]]
@@ -31,39 +44,77 @@ type Cuts = dict[int, list[tuple[int, int]]]
 def close_pairs(texts: DataFrame, max_edits: int) -> DataFrame:
     """Each unordered pair (``text``, ``other``, ``distance``) among a column of distinct texts."""
     text, other = F.col("text"), F.col("other")
-    texts = spread(materialize(texts))
+    texts = _with_masks(texts)
     candidates = _candidates(texts, texts, max_edits, range(max_edits + 1))
     one_way = (F.length(text) < F.length(other)) | (text < other)
-    return _verified(candidates.where(one_way), max_edits)
+    return _verified(candidates, one_way, max_edits)
 
 
 def close_matches(texts: DataFrame, others: DataFrame, max_edits: int) -> DataFrame:
     """Each pair (``text``, ``other``, ``distance``) between two columns, the larger given first."""
-    texts, others = spread(materialize(texts)), materialize(others)
+    texts, others = _with_masks(texts), _with_masks(others)
     candidates = _candidates(texts, others, max_edits, range(-max_edits, max_edits + 1))
-    return _verified(candidates, max_edits)
+    return _verified(candidates, F.lit(True), max_edits)
+
 
+def _with_masks(texts: DataFrame) -> DataFrame:
+    """Each ``text`` with two masks, in which its ``letters`` and ``bigrams`` flip one bit each.
+
+    What two texts share cancels out between their masks, however long it is. One edit flips at
+    most two bits of the first mask and four of the second.
+    """
 
-def _verified(candidates: DataFrame, max_edits: int) -> DataFrame:
+    def flipped(mask: Column, number: Column) -> Column:
+        return mask.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), number))
+
+    letters = F.transform(F.split("text", ""), lambda letter: F.ascii(letter))
+    before, after = F.array_prepend(letters, 0), F.array_append(letters, 0)
+    bigrams = F.zip_with(before, after, lambda one, two: F.hash(one, two))
+    blank = F.lit(0).cast("long")
+    return materialize(
+        spread(texts.toDF("text").dropna()).select(
+            "text",
+            F.aggregate(letters, blank, flipped).alias("letters"),
+            F.aggregate(bigrams, blank, flipped).alias("bigrams"),
+        )
+    )
+
+
+def _verified(candidates: DataFrame, is_wanted: Column, max_edits: int) -> DataFrame:
     distance = F.levenshtein("text", "other", max_edits)
-    return candidates.where(distance >= 0).distinct().withColumn("distance", distance)
+    # One condition, cheapest first: Spark would put a later filter ahead of the masks.
+    close = candidates.where(_masks_allow(max_edits) & is_wanted & (distance >= 0))
+    return close.select("text", "other").distinct().withColumn("distance", distance)
+
+
+def _masks_allow(max_edits: int) -> Column:
+    letters, bigrams = (
+        F.bit_count(F.col(mask).bitwiseXOR(F.col(f"other_{mask}")))
+        for mask in ("letters", "bigrams")
+    )
+    return (letters <= 2 * max_edits) & (bigrams <= 4 * max_edits)
 
 
 def _candidates(
     texts: DataFrame, others: DataFrame, max_edits: int, extra_lengths: Iterable[int]
 ) -> DataFrame:
     left, right = _in_buckets(texts, others, max_edits, extra_lengths)
-    partners = right.select("bucket", F.col("text").alias("other"))
+    partners = right.select("bucket", "text", "letters", "bigrams").toDF(
+        "bucket", "other", "other_letters", "other_bigrams"
+    )
     # Spark underestimates exploded inputs, so their measured size decides how they are joined.
     (size,) = partners.agg(F.sum(F.octet_length("other") + _ROW_OVERHEAD_BYTES)).first()
     strategy = "broadcast" if (size or 0) <= MAX_BROADCAST_BYTES else "merge"
-    return left.join(partners.hint(strategy), "bucket").select("text", "other")
+    return left.join(partners.hint(strategy), "bucket")
 
 
 def _in_buckets(
     texts: DataFrame, others: DataFrame, max_edits: int, extra_lengths: Iterable[int]
 ) -> tuple[DataFrame, DataFrame]:
-    """Both sides as rows of ``text`` and ``bucket``, such that every close pair shares a bucket."""
+    """Both sides as rows of ``text`` and ``bucket``, such that every close pair shares a bucket.
+
+    The text is the first column of a side; further columns are carried along.
+    """
     segments = range(max_edits + 1)
     in_place = {0: [(segment, 0) for segment in segments]}
     # Some intact segment has at most as many edits before it as there are segments before it.
@@ -76,29 +127,65 @@ def _in_buckets(
         ]
         for extra in extra_lengths
     }
-    left, right = _in_one_bucket(texts, in_place), _in_one_bucket(others, probes)
+    left, right = _by_length(texts, in_place), _by_length(others, probes)
+    crowded = left.groupBy("bucket").agg(F.count("*").alias("size"))
     while True:
-        left = _split_buckets(left, in_place, max_edits)
-        right = _split_buckets(right, probes, max_edits)
+        edges = broadcast_if_small(materialize(_edges_of_buckets(left, crowded, max_edits)))
+        left = _split_buckets(left.join(edges, "bucket", "left"), in_place, max_edits)
+        right = _split_buckets(right.join(edges, "bucket", "left"), probes, max_edits)
         crowded = materialize(_crowded_buckets(left, right, max_edits))
         if crowded.isEmpty():
             return left, right
-        crowded = broadcast_if_small(crowded)
-        left, right = (side.join(crowded, "bucket", "left") for side in (left, right))
 
 
-def _in_one_bucket(texts: DataFrame, cuts: Cuts) -> DataFrame:
-    return texts.toDF("text").select(
-        "text",
-        F.explode(F.lit(list(cuts))).alias("extra"),
-        F.lit(0).cast("long").alias("bucket"),
-        F.col("text").alias("rest"),
-        F.lit(True).alias("is_crowded"),
+def _by_length(texts: DataFrame, cuts: Cuts) -> DataFrame:
+    """Each text in one bucket per length that its partners can have."""
+    return (
+        texts.toDF("text", *texts.columns[1:])
+        .withColumn("extra", F.explode(F.lit(list(cuts))))
+        .withColumn("bucket", F.xxhash64(F.length("text") - F.col("extra")))
+        .withColumn("rest", F.col("text"))
+    )
+
+
+def _edges_of_buckets(left: DataFrame, buckets: DataFrame, max_edits: int) -> DataFrame:
+    """The ``edges`` of the segments for buckets of known ``size``, chosen on a sample of each.
+
+    The sample decides only where pairs meet: any edges find them all.
+    """
+    best_edges = F.udf(_best_edges, "array<int>", useArrow=False)
+    return (
+        left.join(broadcast_if_small(buckets), "bucket")
+        .where(F.pmod(F.xxhash64("bucket", "text"), F.col("size")) < _SAMPLED_PER_BUCKET)
+        .groupBy("bucket")
+        .agg(best_edges(F.collect_list("rest"), F.lit(max_edits)).alias("edges"))
     )
 
 
+def _best_edges(texts: list[str], cuts: int) -> list[int]:
+    """Start, cuts and end of equally long texts, such that the fewest pairs share a segment."""
+    steps = max(_PLACES_TO_CUT, cuts + 1)
+    places = sorted({len(texts[0]) * step // steps for step in range(steps + 1)})
+
+    @cache
+    def cost(start: int, end: int) -> float:
+        sizes = Counter(text[start:end] for text in texts).values()
+        # Where the sample shows no difference, segments of equal length are the safest.
+        return sum(size * (size - 1) for size in sizes) + 1 / (1 + end - start)
+
+    def total(edges: list[int]) -> float:
+        return sum(map(cost, edges, edges[1:]))
+
+    best = [[0, end] for end in places]
+    for _ in range(cuts):
+        best = [
+            min(([*edges, end] for edges in best if edges[-1] <= end), key=total) for end in places
+        ]
+    return best[-1]
+
+
 def _split_buckets(rows: DataFrame, cuts: Cuts, max_edits: int) -> DataFrame:
-    """Move each row of a crowded bucket to one bucket per cut of its ``rest``.
+    """Move each row of a bucket that has ``edges`` to one bucket per cut of its ``rest``.
 
     A cut takes out a shifted segment of a partner that is ``extra`` shorter. The rows of other
     buckets stay there for good, and so have no ``rest`` any more.
@@ -107,34 +194,28 @@ def _split_buckets(rows: DataFrame, cuts: Cuts, max_edits: int) -> DataFrame:
     own = F.get(F.from_json(F.lit(listed), "array<array<array<int>>>"), F.col("extra") + max_edits)
     rest, stays = F.col("rest"), F.col("cut").isNull()
     segment, shift = (F.col("cut")[place] for place in range(2))
-    length = F.col("rest_length") - F.col("extra")
-    start, end = (
-        F.floor(length * edge / (max_edits + 1)).cast("int") + shift
-        for edge in (segment, segment + 1)
-    )
-    inner = F.xxhash64("bucket", length, segment, F.substr(rest, start + 1, end - start))
+    start, end = (F.get("edges", edge) + shift for edge in (segment, segment + 1))
+    inner = F.xxhash64("bucket", segment, F.substr(rest, start + 1, end - start))
     return (
-        rows.withColumn("rest_length", F.length(rest))
-        .withColumn("cut", F.explode_outer(F.when(F.col("is_crowded") & rest.isNotNull(), own)))
-        .where(stays | ((length >= 0) & (start >= 0) & (end <= F.col("rest_length"))))
-        .select(
-            "text",
-            "extra",
-            F.when(stays, F.col("bucket")).otherwise(inner).alias("bucket"),
-            F.concat(F.left(rest, start), F.substr(rest, end + 1)).alias("rest"),
-        )
+        rows.withColumn("cut", F.explode_outer(F.when(F.col("edges").isNotNull(), own)))
+        .where(stays | ((start >= 0) & (end <= F.get("edges", max_edits + 1) + F.col("extra"))))
+        .withColumn("bucket", F.when(stays, F.col("bucket")).otherwise(inner))
+        .withColumn("rest", F.concat(F.left(rest, start), F.substr(rest, end + 1)))
+        .drop("edges", "cut")
     )
 
 
 def _crowded_buckets(left: DataFrame, right: DataFrame, max_edits: int) -> DataFrame:
     """The new buckets whose pairs cost more than splitting them, and whose rests can be cut.
 
-    Their sizes are estimated from a share of the texts. That decides only where pairs meet.
+    Their ``size`` is estimated from a share of the texts. That decides only where pairs meet.
     """
     sides = left.withColumn("is_left", F.lit(True)).union(right.withColumn("is_left", F.lit(False)))
     counted = sides.where(F.col("rest").isNotNull() & (F.hash("text") % _TEXTS_PER_COUNTED == 0))
+    size = F.count_if("is_left") * _TEXTS_PER_COUNTED
     pairs = F.count_if("is_left").cast("double") * F.count_if(~F.col("is_left"))
     new_rows = F.count("*") * (max_edits + 1) ** 2 / 2
     can_be_cut = F.min(F.length("rest") - F.col("extra")) > max_edits
     is_crowded = can_be_cut & (pairs * _TEXTS_PER_COUNTED > new_rows * _PAIRS_PER_ROW)
-    return counted.groupBy("bucket").agg(is_crowded.alias("is_crowded")).where("is_crowded")
+    buckets = counted.groupBy("bucket").agg(size.alias("size"), is_crowded.alias("is_crowded"))
+    return buckets.where("is_crowded").drop("is_crowded")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from grandlivre.operators import edit_distance
 from grandlivre.plans.vendors.identities import pair_similar_names
-from tests.helpers import frame, tuples
+from tests.helpers import final_plan, frame, tuples
 
 
 def test_no_pair_is_lost_where_buckets_are_split_again_and_again(spark, monkeypatch):
@@ -28,3 +28,36 @@ def test_no_pair_is_lost_where_buckets_are_split_again_and_again(spark, monkeypa
     monkeypatch.setattr(edit_distance, "_PAIRS_PER_ROW", 2)
     found = pair_similar_names(vendors)
     assert tuples(found) == tuples(everything, *found.columns)
+
+
+def test_ten_times_the_names_cost_ten_times_the_rows(spark):
+    draw = random.Random(11)
+    syllables = [consonant + vowel for consonant in "BDGKLMNPRSTVZ" for vowel in "AEIOU"]
+    endings = ["TRANSPORTSSARL", "MAÇONNERIESA", "IMPRIMERIEEURL"]
+
+    def rows_per_name(count):
+        names = {"".join(draw.choices(syllables, k=4)) + draw.choice(endings) for _ in range(count)}
+        texts = frame(spark, [(name,) for name in names], "name string")
+        left, right = edit_distance._in_buckets(texts, texts, 2, range(3))
+        return (left.count() + right.count()) / len(names)
+
+    assert rows_per_name(3000) <= rows_per_name(300) <= 15
+
+
+def test_no_pair_is_lost_among_serial_numbers_that_crowd_every_bucket(spark, monkeypatch):
+    names = [(f"AGENCE{number:b}SA",) for number in range(400)] + [("",), ("É",), (None,)]
+    texts = frame(spark, names, "text string")
+    everything = (
+        texts.crossJoin(texts.toDF("other"))
+        .withColumn("distance", F.levenshtein("text", "other"))
+        .where("distance <= 2")
+    )
+    monkeypatch.setattr(edit_distance, "_PAIRS_PER_ROW", 2)
+    assert tuples(edit_distance.close_matches(texts, texts, 2)) == tuples(everything)
+
+
+def test_masks_are_compared_before_the_names(spark):
+    texts = frame(spark, [("DUPONTSA",), ("DUPONDSA",)], "name string")
+    plan = final_plan(edit_distance.close_pairs(texts, 2))
+    (join,) = (step for step in plan.splitlines() if "levenshtein" in step)
+    assert 0 <= join.rfind("bit_count") < join.find("levenshtein")
